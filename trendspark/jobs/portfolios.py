@@ -1,0 +1,18 @@
+"""The closing step of the jobs that trade a model across all assets."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trendspark.operators import strategy
+from trendspark.operators.performance import with_equity_curve
+from trendspark.sources.outputs import Outputs
+
+
+def write_model_portfolio(outputs: Outputs, trades: DataFrame, variant: strategy.Variant) -> None:
+    """Write the equal-weight ``portfolio_returns`` of ``strat_ret`` and their ``report``.
+
+    Only the dates of ``trades`` count as elapsed time.
+    """
+    daily = strategy.equal_weight(trades, [strategy.Book({"variant": variant.name}, F.col("strat_ret"))])
+    daily = outputs.write("portfolio_returns", with_equity_curve(daily, "port_ret", strategy.PORTFOLIO))
+    outputs.write("report", strategy.portfolio_report(daily))
