@@ -116,7 +116,7 @@ def export_sheets(
     """Export the observations as wide CSV files under ``sheets``, ``width`` assets to a file."""
     observations = panel.observations(DAILY_RETURNS.read(spark, returns))
     headers = sheets.sheet_headers(observations, width)
-    wide = stage(sheets.to_wide(observations, "ret", headers), "wide")
+    wide = stage(sheets.to_wide(observations, "ret", headers, width), "wide")
     wide_csv.write_sheets(wide, headers, Outputs(spark, output).path("sheets"))
     return wide.withColumnRenamed("cells", "rets")
 

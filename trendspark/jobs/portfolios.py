@@ -15,4 +15,4 @@ def write_model_portfolio(outputs: Outputs, trades: DataFrame, variant: strategy
     """
     daily = strategy.equal_weight(trades, [strategy.Book({"variant": variant.name}, F.col("strat_ret"))])
     daily = outputs.write("portfolio_returns", with_equity_curve(daily, "port_ret", strategy.PORTFOLIO))
-    outputs.write("report", strategy.portfolio_report(daily))
+    outputs.write("report", strategy.portfolio_report(daily, [variant]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from trendspark.jobs.running import side_by_side
-from trendspark.operators import backtests, panel, signals, statistics, strategy
+from trendspark.operators import backtests, panel, performance, signals, statistics, strategy
 from trendspark.operators.calendar import trading_dates
 from trendspark.operators.strategy import TARGET_VOLATILITY, VARIANTS, Variant
 from trendspark.sources.outputs import Outputs
@@ -26,6 +26,12 @@ def write_asset_summary(spark: SparkSession, returns: str, assets: str, output:
     return summary
 
 
+def write_performance_report(spark: SparkSession, returns: str, output: str) -> DataFrame:
+    """Write the six metrics of holding each asset as the ``performance`` CSV report."""
+    days = panel.current_panel(DAILY_RETURNS.read(spark, returns))
+    return Outputs(spark, output).write_csv("performance", performance.performance_report(days))
+
+
 def write_monthly_panel(spark: SparkSession, returns: str, output: str) -> DataFrame:
     """Write the ``monthly_asset_panel`` table, replacing an earlier one."""
     observations = panel.observations(DAILY_RETURNS.read(spark, returns))
@@ -64,8 +70,8 @@ def run_backtest(
         lambda: outputs.write("signals", _exposed_signals(feed, variants)),
         lambda: outputs.write("quarantine", panel.undated(feed)),
     )
-    daily = strategy.portfolio_returns(exposed, trading_dates(feed), variants)
-    return outputs.write("report", strategy.portfolio_report(outputs.write("portfolio_returns", daily)))
+    daily = outputs.write("portfolio_returns", strategy.portfolio_returns(exposed, trading_dates(feed), variants))
+    return outputs.write("report", strategy.portfolio_report(daily, variants))
 
 
 def write_target_positions(spark: SparkSession, returns: str, output: str) -> DataFrame:

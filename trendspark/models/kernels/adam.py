@@ -6,33 +6,28 @@ size, which saves two passes over the parameters on every step.
 
 import numpy as np
 
-_MOMENTUM_DECAY = 0.9
-_ENERGY_DECAY = 0.999
-_EPSILON = 1e-7 / (1 - _ENERGY_DECAY) ** 0.5
+_MOMENTUM_DECAY = np.array(0.9, np.float32)
+_ENERGY_DECAY = np.array(0.999, np.float32)
+_EPSILON = np.array(1e-7 / np.sqrt(1 - _ENERGY_DECAY), np.float32)
 
 
-def step_size(step_no: np.ndarray | float, learning_rate: float) -> np.ndarray | float:
-    """The bias-corrected size of a step, counted from 1."""
-    momentum_weight = (1 - _MOMENTUM_DECAY**step_no) / (1 - _MOMENTUM_DECAY)
-    energy_weight = (1 - _ENERGY_DECAY**step_no) / (1 - _ENERGY_DECAY)
-    return learning_rate * energy_weight**0.5 / momentum_weight
+def step_sizes(step_numbers: np.ndarray, learning_rate: float) -> np.ndarray:
+    """The bias-corrected size of each step, counted from 1."""
+    momentum_weight = (1 - _MOMENTUM_DECAY**step_numbers) / (1 - _MOMENTUM_DECAY)
+    energy_weight = (1 - _ENERGY_DECAY**step_numbers) / (1 - _ENERGY_DECAY)
+    return (learning_rate * np.sqrt(energy_weight) / momentum_weight).astype(np.float32)
 
 
 def update(
-    parameters: np.ndarray,
-    momentum: np.ndarray,
-    energy: np.ndarray,
-    gradient: np.ndarray,
-    size: np.ndarray | float,
+    parameters: np.ndarray, momentum: np.ndarray, energy: np.ndarray, gradient: np.ndarray, size: np.ndarray
 ) -> None:
     """Take one step. ``gradient`` serves as scratch space and is overwritten."""
     momentum *= _MOMENTUM_DECAY
     momentum += gradient
-    gradient *= gradient
     energy *= _ENERGY_DECAY
-    energy += gradient
-    step = np.sqrt(energy, out=gradient)
+    energy += np.square(gradient, gradient)
+    step = np.sqrt(energy, gradient)
     step += _EPSILON
-    np.divide(momentum, step, out=step)
+    np.divide(momentum, step, step)
     step *= size
     parameters -= step

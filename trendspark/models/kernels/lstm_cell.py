@@ -1,27 +1,17 @@
 """One step of an LSTM layer, forwards and backwards.
 
 A layer is one matrix whose rows are its kernel, its recurrent weights and its bias. The
-columns form four blocks: input gate, forget gate, candidate and output gate. Here those
-blocks are the first axis of a three-dimensional array.
+columns form four blocks: input gate, forget gate, candidate and output gate.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 
-# sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh call activates all blocks and cannot overflow.
-_SLOPE = np.array([0.5, 0.5, 1.0, 0.5], np.float32).reshape(4, 1, 1)
-_SHIFT = 1 - _SLOPE
-
-
-class Step(NamedTuple):
-    """The result of a step, with what its gradient needs."""
+# As arrays these need no conversion on each call, which is half the cost of a tiny operation.
+_HALF = np.array(0.5, np.float32)
+_ONE = np.array(1.0, np.float32)
 
-    hidden: np.ndarray
-    memory: np.ndarray
-    gates: np.ndarray
-    squashed_memory: np.ndarray
-    old_memory: np.ndarray
+# How many arrays of the hidden state's shape a step needs for its own use.
+STEP_ARRAYS = 7
 
 
 def initial_layer(random: np.random.Generator, inputs: int, units: int) -> np.ndarray:
@@ -33,36 +23,51 @@ def initial_layer(random: np.random.Generator, inputs: int, units: int) -> np.nd
     return np.vstack([kernel, (basis * np.sign(triangle.diagonal())).T, bias])
 
 
-def dropout_factors(random: np.random.Generator, shape: tuple[int, ...], rate) -> np.ndarray:
+def dropout_factors(random: np.random.Generator, rate, out: np.ndarray) -> np.ndarray:
     """Zero with probability ``rate``, else the factor that keeps the expected value."""
-    rate = np.asarray(rate, np.float32)
-    return (random.random(shape, np.float32) >= rate) / (1 - rate)
-
-
-def forward(blocks: np.ndarray, old_memory: np.ndarray) -> Step:
-    """Advance from the four blocks of pre-activations."""
-    gates = np.multiply(blocks, _SLOPE, order="C")
-    np.tanh(gates, out=gates)
-    gates *= _SLOPE
-    gates += _SHIFT
-    memory = gates[1] * old_memory
-    memory += gates[0] * gates[2]
-    squashed = np.tanh(memory)
-    return Step(gates[3] * squashed, memory, gates, squashed, old_memory)
-
-
-def backward(
-    step: Step, d_hidden: np.ndarray, d_memory: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of the pre-activations and of the old memory."""
-    _, _, gates, squashed, old_memory = step
-    total = d_hidden * (gates[3] - step.hidden * squashed)
-    if d_memory is not None:
-        total += d_memory
-    d_blocks = gates - gates * gates
-    admitted = total * gates[0]
-    np.multiply(admitted, 1 - gates[2] * gates[2], out=d_blocks[2])
-    d_blocks[0] *= total * gates[2]
-    d_blocks[1] *= total * old_memory
-    d_blocks[3] *= d_hidden * squashed
-    return d_blocks, total * gates[1]
+    rate = np.asarray(rate, out.dtype)
+    return np.multiply(random.random(dtype=out.dtype, out=out) >= rate, 1 / (1 - rate), out=out)
+
+
+def sigmoid_in_place(values: np.ndarray) -> None:
+    """The logistic function by way of tanh, which cannot overflow."""
+    values *= _HALF
+    np.tanh(values, values)
+    values *= _HALF
+    values += _HALF
+
+
+class Step:
+    """The arrays of one step for many columns at once: windows of a batch, or separate models.
+
+    Steps are run millions of times, so they work in place. ``sums`` takes the four blocks of
+    pre-activations as rows, and after :meth:`backward` holds their gradient.
+    """
+
+    def __init__(self, old_memory: np.ndarray, hidden: np.ndarray, own: np.ndarray):
+        self.old_memory, self.hidden = old_memory, hidden
+        self._input, self._forget, self._spare, self._output, self._candidate, self._squashed = own[:6]
+        self.sums, self.memory = own[:4].reshape(-1, hidden.shape[1]), own[6]
+
+    def forward(self) -> None:
+        """Turn ``sums`` and ``old_memory`` into ``memory`` and ``hidden``."""
+        np.tanh(self._spare, self._candidate)
+        sigmoid_in_place(self.sums)
+        np.multiply(self._forget, self.old_memory, self.memory)
+        self.memory += np.multiply(self._input, self._candidate, self._spare)
+        np.tanh(self.memory, self._squashed)
+        np.multiply(self._output, self._squashed, self.hidden)
+
+    def backward(self, d_hidden: np.ndarray, d_memory: np.ndarray | None = None) -> None:
+        """Replace ``sums`` by their gradient, and ``d_memory``, if given, by the old memory's."""
+        total = self._output - self.hidden * self._squashed
+        total *= d_hidden
+        if d_memory is not None:
+            total += d_memory
+            np.multiply(total, self._forget, d_memory)
+        d_candidate = self._input - self._spare * self._candidate
+        self.sums *= _ONE - self.sums
+        self._input *= total * self._candidate
+        self._forget *= total * self.old_memory
+        self._output *= d_hidden * self._squashed
+        np.multiply(total, d_candidate, self._spare)

@@ -40,7 +40,7 @@ def class_members(listings: DataFrame) -> DataFrame:
 
 def join_asset_metadata(per_asset: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per listing whose code has a row in ``per_asset``; the others vanish."""
-    return listings.select(*LISTING).join(per_asset, "asset")
+    return salted_join(listings.select(*LISTING), per_asset, ["asset"], spread_by=LISTING)
 
 
 def unmatched_assets(feed: DataFrame, listings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.aggregates import TRADING_DAYS
 from trendspark.functions.trading import position_size
 from trendspark.operators import panel, signals, strategy
-from trendspark.operators.performance import performance_report, with_equity_curve
+from trendspark.operators.performance import performance_report, report_of_each, with_equity_curve
 from trendspark.operators.reshape import stack
 from trendspark.operators.series import ASSET, CALENDAR_CLOCK, Series, with_row_clock
 from trendspark.operators.strategy import LAGGED, SAME_DAY, TARGET_VOLATILITY, Book, Variant
@@ -84,7 +84,7 @@ def parameter_sweep(observations: DataFrame, n_days: Column) -> DataFrame:
         labels = {"speed": speed, "lag_obs": lag, "scaling": scaling}
         books.append(Book(labels, exposure * F.col("ret")))
     daily = strategy.equal_weight(rows, books)
-    return performance_report(daily, "port_ret", Series(("speed", "lag_obs", "scaling")), n_days)
+    return report_of_each(daily, "port_ret", [book.labels for book in books], n_days=n_days)
 
 
 def cost_backtest(
@@ -105,11 +105,11 @@ def cost_backtest(
         {"cost_bps": cost, "net": F.col("gross") - F.col("turnover") * (cost / 10_000)}
         for cost in costs_bps
     )
-    return performance_report(
+    return report_of_each(
         stack(days, ["trade_date", "turnover"], cases),
         "net",
-        Series(("cost_bps",)),
-        n_days,
+        [{"cost_bps": cost} for cost in costs_bps],
+        n_days=n_days,
         extras=[F.avg("turnover").alias("mean_turnover")],
     )
 

@@ -88,17 +88,31 @@ def with_trend_labels(signals: DataFrame) -> DataFrame:
     )
 
 
+def with_label(observations: DataFrame) -> DataFrame:
+    """Add the same day's ``label``, and ``has_trend``: whether a trend stands behind it."""
+    labelled = with_trend_labels(with_signals(observations))
+    return labelled.select(*observations.columns, "label", F.isnotnull("trend").alias("has_trend"))
+
+
+def feature_days(observations: DataFrame) -> DataFrame:
+    """The days of :func:`feature_rows`, found without computing any feature.
+
+    All five windows are full if the longest is, and all of them vary if the shortest does.
+    """
+    tick, span = F.col(CALENDAR_CLOCK.tick), max(HORIZONS) - 1
+    is_full = tick - F.lag(tick, span).over(ASSET.ordered) == span
+    varies = F.col("ret") != F.lag("ret").over(ASSET.ordered)
+    return observations.withColumn("_complete", is_full & varies).where("_complete").drop("_complete")
+
+
 def feature_rows(observations: DataFrame) -> DataFrame:
     """The observations on the calendar that have all five features, with those features."""
     return with_normalized_returns(observations).dropna(subset=FEATURES)
 
 
 def feature_table(observations: DataFrame) -> DataFrame:
-    """The feature rows with the same day's ``label``, and whether a trend stands behind it."""
-    labelled = with_trend_labels(with_signals(observations)).select(
-        *observations.columns, "label", F.isnotnull("trend").alias("has_trend")
-    )
-    return feature_rows(labelled).select(*DAY_KEY, "ret", *FEATURES, "label", "has_trend")
+    """The feature rows with their labels."""
+    return feature_rows(with_label(observations)).select(*DAY_KEY, "ret", *FEATURES, "label", "has_trend")
 
 
 def _width(horizon: int) -> int:

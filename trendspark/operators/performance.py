@@ -1,7 +1,7 @@
 """Equity curves, drawdowns and the six performance metrics, for any set of return series."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +10,12 @@ from trendspark.functions import aggregates
 from trendspark.functions.aggregates import TRADING_DAYS
 from trendspark.functions.numeric import is_finite
 from trendspark.functions.trading import annual_return, calmar_ratio
+from trendspark.operators.reshape import stack
 from trendspark.operators.rolling import rolling_mean, rolling_std, with_rolling_moments
 from trendspark.operators.series import ASSET, OBSERVATION_CLOCK, Series, compounded, with_row_clock
 
+METRICS = ["sharpe", "annual_return", "annual_volatility", "max_drawdown", "sortino", "calmar"]
+
 # Drawdowns shallower than the first are floating-point noise; depths within the second tie.
 UNDERWATER = -1e-9
 SAME_DEPTH = 1e-12
@@ -57,7 +60,7 @@ def performance_report(
         .groupBy(*series.keys)
         .agg(
             *extras,
-            F.count(F.lit(1)).alias("n_days"),
+            F.count(series.time).alias("n_days"),
             F.count(ret).alias("n_returns"),
             aggregates.sharpe_ratio(ret).alias("sharpe"),
             aggregates.annual_volatility(ret).alias("annual_volatility"),
@@ -85,6 +88,15 @@ def performance_report(
     )
 
 
+def report_of_each(
+    rows: DataFrame, ret: str, labels: Sequence[Mapping[str, object]], **report_options
+) -> DataFrame:
+    """The :func:`performance_report` of a fixed list of series, also of those without any row."""
+    placeholders = stack(rows.sparkSession.sql("SELECT 1"), [], labels)
+    complete = rows.unionByName(placeholders, allowMissingColumns=True)
+    return performance_report(complete, ret, Series(tuple(labels[0])), **report_options)
+
+
 def rolling_risk(
     rows: DataFrame, ret: str, width: int = TRADING_DAYS, series: Series = ASSET
 ) -> DataFrame:

@@ -7,11 +7,10 @@ is then the tail of one block plus the head of the next, both plain running aggr
 and their moments are pooled without subtracting anything.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendspark.functions.numeric import finite, floor_divide
@@ -19,8 +18,10 @@ from trendspark.operators.series import ASSET, OBSERVATION_CLOCK, Clock, Series
 
 
 class _Moments(NamedTuple):
-    mean: Column
-    variance: Column
+    """SQL expressions for the mean and the population variance of some rows."""
+
+    mean: str
+    variance: str
 
 
 def with_rolling_moments(
@@ -35,26 +36,23 @@ def with_rolling_moments(
     Read them with :func:`rolling_mean`, :func:`rolling_sum` and :func:`rolling_std`. These
     are null unless the series has a value on every tick of the window.
     """
-    rows = rows.withColumns(
-        {f"_mean_{name}_1": F.col(name) for name in columns}
-        | {f"_variance_{name}_1": F.lit(0.0) for name in columns}
-    )
+    rows = _with_moments(rows, rows.columns, {name: _Moments(name, "0D") for name in columns}, 1)
     done = {1}
     for width in sorted(set(widths)):
         if width < 2:
             raise ValueError(f"a rolling window needs at least two ticks, not {width}")
         parts = next((n for n in (2, 3) if width % n == 0 and width // n in done), None)
         if parts:
-            rows = _from_narrower_windows(rows, columns, width, parts, clock, series)
+            rows = _from_narrower_windows(rows, columns, width, parts, clock.tick, series)
         else:
-            rows = _from_blocks(rows, columns, width, clock, series)
+            rows = _from_blocks(rows, columns, width, clock.tick, series)
         done.add(width)
     return rows
 
 
 def rolling_mean(column: str, width: int) -> Column:
     """Mean of a prepared window."""
-    return finite(f"_mean_{column}_{width}")
+    return finite(_stored(column, width).mean)
 
 
 def rolling_sum(column: str, width: int) -> Column:
@@ -64,86 +62,85 @@ def rolling_sum(column: str, width: int) -> Column:
 
 def rolling_std(column: str, width: int) -> Column:
     """Sample standard deviation of a prepared window; exactly 0 if its values are equal."""
-    return F.sqrt(finite(f"_variance_{column}_{width}") * (width / (width - 1)))
+    return F.sqrt(finite(_stored(column, width).variance) * (width / (width - 1)))
 
 
-def _from_blocks(
-    rows: DataFrame, columns: Sequence[str], width: int, clock: Clock, series: Series
-) -> DataFrame:
-    tick = F.col(clock.tick)
+def _from_blocks(rows: DataFrame, columns: Sequence[str], width: int, tick: str, series: Series) -> DataFrame:
     block = Window.partitionBy(*series.keys, "_block").rowsBetween(Window.unboundedPreceding, 0)
     # The same order as by tick alone, written so that the sort for the heads is reused.
     across_blocks = Window.partitionBy(*series.keys).orderBy("_block", tick)
 
     work = rows.withColumn("_block", floor_divide(tick, width))
-    for side, order in (("tail", tick.desc()), ("head", tick)):
-        work = _with_running_moments(work, columns, side, block.orderBy(order))
-    work = work.withColumns(
-        {"_is_full": F.lag(tick, width - 1).over(across_blocks) == tick - (width - 1)}
-        | _lagged(columns, "tail", "start", width - 1, across_blocks)
-    )
-    tail_share = (width - 1 - tick % width) / width
+    work = _with_running_moments(work, columns, "tail", block.orderBy(F.desc(tick)))
+    work = _with_running_moments(work, columns, "head", block.orderBy(tick))
+    work = work.withColumns(_lagged(columns, "tail", tick, width - 1, across_blocks))
+    tail_share = f"({width - 1} - {tick} % {width}) / {width}"
     pooled = {
-        name: _pool(_read(name, "head"), _read(name, "start"), tail_share) for name in columns
+        name: _pool(_stored(name, "head"), _stored(name, f"lag{width - 1}"), tail_share) for name in columns
     }
-    return _keep_full(work, rows.columns, pooled, width)
+    return _with_moments(work, rows.columns, pooled, width, _is_unbroken(tick, width - 1))
 
 
 def _from_narrower_windows(
-    rows: DataFrame, columns: Sequence[str], width: int, parts: int, clock: Clock, series: Series
+    rows: DataFrame, columns: Sequence[str], width: int, parts: int, tick: str, series: Series
 ) -> DataFrame:
     """Pool adjoining windows that are known already: one pass where blocks take three."""
     step = width // parts
-    tick = F.col(clock.tick)
-    earlier = {"_is_full": F.lag(tick, width - step).over(series.ordered) == tick - (width - step)}
-    pooled = {name: _read(name, step) for name in columns}
+    pooled = {name: _stored(name, step) for name in columns}
+    earlier = {}
     for part in range(1, parts):
-        earlier |= _lagged(columns, step, f"part{part}", part * step, series.ordered)
+        earlier |= _lagged(columns, step, tick, part * step, series.ordered)
         for name in columns:
-            pooled[name] = _pool(pooled[name], _read(name, f"part{part}"), 1 / (part + 1))
-    return _keep_full(rows.withColumns(earlier), rows.columns, pooled, width)
+            pooled[name] = _pool(pooled[name], _stored(name, f"lag{part * step}"), f"1 / {part + 1}")
+    is_full = _is_unbroken(tick, width - step)
+    return _with_moments(rows.withColumns(earlier), rows.columns, pooled, width, is_full)
 
 
-def _with_running_moments(rows: DataFrame, columns: Sequence[str], label: str, frame) -> DataFrame:
-    aggregates, exact_means = {}, {}
+def _with_running_moments(rows: DataFrame, columns: Sequence[str], label: str, frame: WindowSpec) -> DataFrame:
+    aggregates, exact = {}, {}
     for name in columns:
-        mean, variance = f"_mean_{name}_{label}", f"_variance_{name}_{label}"
+        mean, variance = _stored(name, label)
         # Aggregates skip nulls; as NaN, a missing value voids every window that holds it.
-        value = F.coalesce(name, F.lit(math.nan))
+        value = F.expr(f"coalesce({name}, double('NaN'))")
         aggregates |= {mean: F.avg(value).over(frame), variance: F.var_pop(value).over(frame)}
         # An average of equal values can be off in its last digit, and would pool to a spread.
-        exact_means[mean] = F.when(F.col(variance) == 0, value).otherwise(F.col(mean))
-    return rows.withColumns(aggregates).withColumns(exact_means)
+        exact[name] = _Moments(f"if({variance} = 0, {name}, {mean})", variance)
+    return _with_moments(rows.withColumns(aggregates), rows.columns, exact, label)
 
 
-def _lagged(columns: Sequence[str], label, new_label: str, offset: int, order) -> dict[str, Column]:
-    return {
-        f"_{moment}_{name}_{new_label}": F.lag(f"_{moment}_{name}_{label}", offset).over(order)
-        for name in columns
-        for moment in _Moments._fields
-    }
+def _pool(near: _Moments, far: _Moments, far_share: str) -> _Moments:
+    """The moments of two disjoint sets of rows taken together."""
+    share, gap = f"({far_share})", f"({far.mean} - {near.mean})"
+    return _Moments(
+        f"({near.mean} + {share} * {gap})",
+        f"((1 - {share}) * ({near.variance} + {share} * {gap} * {gap}) + {share} * {far.variance})",
+    )
+
+
+def _lagged(
+    columns: Sequence[str], label: str | int, tick: str, offset: int, order: WindowSpec
+) -> dict[str, Column]:
+    """The tick and the moments of the row ``offset`` places back, labelled ``lag<offset>``."""
+    sources = {f"_tick_lag{offset}": tick}
+    for name in columns:
+        sources.update(zip(_stored(name, f"lag{offset}"), _stored(name, label)))
+    return {target: F.lag(source, offset).over(order) for target, source in sources.items()}
 
 
-def _read(column: str, label: str | int) -> _Moments:
-    return _Moments(F.col(f"_mean_{column}_{label}"), F.col(f"_variance_{column}_{label}"))
+def _is_unbroken(tick: str, offset: int) -> str:
+    return f"_tick_lag{offset} = {tick} - {offset}"
 
 
-def _pool(near: _Moments, far: _Moments, far_share: Column | float) -> _Moments:
-    """Mean and population variance of two disjoint sets of rows taken together."""
-    gap = far.mean - near.mean
-    shift = far_share * gap
-    variance = (1 - far_share) * (near.variance + shift * gap) + far_share * far.variance
-    return _Moments(near.mean + shift, variance)
+def _stored(column: str, label: str | int) -> _Moments:
+    return _Moments(f"_mean_{column}_{label}", f"_variance_{column}_{label}")
 
 
-def _keep_full(
-    work: DataFrame, kept: Sequence[str], pooled: dict[str, _Moments], width: int
+def _with_moments(
+    rows: DataFrame, kept: Sequence[str], moments: dict[str, _Moments], label: str | int, valid: str = "true"
 ) -> DataFrame:
-    return work.select(
-        *kept,
-        *(
-            F.when(F.col("_is_full"), value).alias(f"_{moment}_{name}_{width}")
-            for name, moments in pooled.items()
-            for moment, value in moments._asdict().items()
-        ),
+    added = (
+        F.expr(f"if({valid}, {value}, NULL) AS {target}")
+        for name, values in moments.items()
+        for value, target in zip(values, _stored(name, label))
     )
+    return rows.select(*kept, *added)

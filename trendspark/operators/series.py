@@ -53,16 +53,17 @@ OBSERVATION_CLOCK = Clock("obs_idx", "obs_last")
 CALENDAR_CLOCK = Clock("cal_idx", "cal_last")
 
 
-def with_row_clock(
-    rows: DataFrame, series: Series = ASSET, clock: Clock = OBSERVATION_CLOCK
-) -> DataFrame:
-    """Add the columns of a clock that ticks once on each row of a series."""
-    return rows.withColumns(
-        {
-            clock.tick: F.row_number().over(series.ordered) - 1,
-            clock.last: F.count(F.lit(1)).over(series.whole) - 1,
-        }
-    )
+def row_clock(series: Series = ASSET, clock: Clock = OBSERVATION_CLOCK) -> dict[str, Column]:
+    """The columns of a clock that ticks once on each row of a series."""
+    return {
+        clock.tick: F.row_number().over(series.ordered) - 1,
+        clock.last: F.count(F.lit(1)).over(series.whole) - 1,
+    }
+
+
+def with_row_clock(rows: DataFrame, series: Series = ASSET, clock: Clock = OBSERVATION_CLOCK) -> DataFrame:
+    """Add the columns of :func:`row_clock`."""
+    return rows.withColumns(row_clock(series, clock))
 
 
 def compounded(ret: ColumnOrName, series: Series = ASSET) -> Column:

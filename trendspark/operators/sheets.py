@@ -25,7 +25,11 @@ def sheet_headers(rows: DataFrame, width: int = SHEET_WIDTH) -> DataFrame:
 
 
 def to_wide(
-    rows: DataFrame, value: str, headers: DataFrame, index: Sequence[str] = ("trade_date",)
+    rows: DataFrame,
+    value: str,
+    headers: DataFrame,
+    width: int = SHEET_WIDTH,
+    index: Sequence[str] = ("trade_date",),
 ) -> DataFrame:
     """One row per sheet and ``index``, whose ``cells`` hold each column's value or null."""
     columns = headers.select(
@@ -34,13 +38,13 @@ def to_wide(
         F.size("assets").alias("_width"),
         F.posexplode("assets").alias("_column", "asset"),
     )
+    # Gathering a sheet first spares the shuffle a mostly empty wide row for every single value.
     lines = (
         rows.join(columns, "asset")
+        .repartition("sheet")
         .groupBy("sheet", *index, "first_asset", "_width")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_column", value))).alias("_filled"))
-    )
-    cells = F.transform(
-        F.sequence(F.lit(0), F.col("_width") - 1),
-        lambda column: F.try_element_at("_filled", column),
+        .pivot("_column", list(range(width)))
+        .agg(F.first(value))
     )
+    cells = F.slice(F.array(*map(str, range(width))), 1, F.col("_width"))
     return lines.select("sheet", *index, "first_asset", cells.alias("cells"))

@@ -18,10 +18,11 @@ from trendspark.operators.rolling import rolling_std, with_rolling_moments
 from trendspark.operators.series import (
     ASSET,
     CALENDAR_CLOCK,
+    OBSERVATION_CLOCK,
     Clock,
     Series,
     compounded,
-    with_row_clock,
+    row_clock,
 )
 
 SIGNAL_COLUMNS = ["asset", "trade_date", "price", "trend", "position"]
@@ -65,10 +66,11 @@ def with_price(rows: DataFrame, series: Series = ASSET, reset_first: bool = True
     With ``reset_first`` the index opens at 1. Later prices still contain the first return,
     so the change into the second day spans two returns.
     """
-    price = compounded("ret", series)
-    if reset_first:
-        price = F.when(F.row_number().over(series.ordered) == 1, 1.0).otherwise(price)
-    return with_row_clock(rows, series).withColumn("price", price)
+    priced = rows.withColumns(row_clock(series) | {"price": compounded("ret", series)})
+    if not reset_first:
+        return priced
+    is_first = F.col(OBSERVATION_CLOCK.tick) == 0
+    return priced.withColumn("price", F.when(is_first, 1.0).otherwise(F.col("price")))
 
 
 def with_sigma(

@@ -10,7 +10,7 @@ from trendspark.functions.aggregates import TRADING_DAYS, last_present
 from trendspark.functions.numeric import ColumnOrName, as_column
 from trendspark.functions.trading import volatility_scaled
 from trendspark.operators.calendar import aggregate_by_month, monthly
-from trendspark.operators.performance import performance_report, with_equity_curve
+from trendspark.operators.performance import performance_report, report_of_each, with_equity_curve
 from trendspark.operators.reshape import stack
 from trendspark.operators.series import ASSET, Series, forward_fill
 from trendspark.operators.signals import STANDARD_RULE, TrendRule, with_sigma, with_signals
@@ -143,9 +143,12 @@ def portfolio_returns(
     return with_equity_curve(daily, "port_ret", PORTFOLIO)
 
 
-def portfolio_report(portfolio: DataFrame) -> DataFrame:
-    """The six metrics of each variant of :func:`portfolio_returns`."""
-    return performance_report(portfolio, "port_ret", PORTFOLIO)
+def portfolio_report(
+    portfolio: DataFrame, variants: Sequence[Variant] = VARIANTS, n_days: Column | None = None
+) -> DataFrame:
+    """The six metrics of each variant's daily ``port_ret``."""
+    labels = [{"variant": variant.name} for variant in variants]
+    return report_of_each(portfolio, "port_ret", labels, n_days=n_days)
 
 
 def yearly_report(portfolio: DataFrame) -> DataFrame:

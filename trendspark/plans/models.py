@@ -29,6 +29,11 @@ def walk_forward_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(logistic_study.search_pooled, spark, data_dir, DAILY_RETURNS)
 
 
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winner of the pooled search, refitted: its settings, scaling and coefficients."""
+    return run_job(logistic_study.select_pooled_model, spark, data_dir, DAILY_RETURNS)
+
+
 def logistic_direction_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predictions of the pooled logistic model that wins the search."""
     return run_job(logistic_study.run_pooled_study, spark, data_dir, DAILY_RETURNS)
@@ -44,6 +49,11 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(logistic_study.run_walk_forward_backtest, spark, data_dir, DAILY_RETURNS)
 
 
+def fit_sequence_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of a stateful LSTM classifier trained for every asset."""
+    return run_job(lstm_study.train_classifiers, spark, data_dir, DAILY_RETURNS)
+
+
 def lstm_direction_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout probabilities and returns of a stateful LSTM classifier per asset."""
     return run_job(lstm_study.run_study, spark, data_dir, DAILY_RETURNS)
@@ -54,6 +64,11 @@ def sequence_classifier_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(lstm_study.run_search, spark, data_dir, DAILY_RETURNS)
 
 
+def fit_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layers of one stacked LSTM trained on all assets' signals."""
+    return run_job(forecast_study.train_forecaster, spark, data_dir, SPLIT_SIGNALS)
+
+
 def signal_forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period forecasts and returns of one stacked LSTM trained on all assets' signals."""
     inputs = SPLIT_SIGNALS, SPLIT_SIGNALS, DAILY_RETURNS

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A backtest stacks a dozen window operators, each with several generated classes. With
     # the default of 100 entries they evict each other and are compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",

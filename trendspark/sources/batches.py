@@ -9,14 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendspark.sources import filesystem
 from trendspark.sources.filesystem import join_path
 
 DELETED = "deleted"
 
-# Every batch whose number is a multiple of this holds keyed tables in full, which bounds the
-# number of batches that a reader has to merge. It is part of the stored layout.
+# Every batch whose number is a multiple of this also stores keyed tables in full, which bounds
+# the number of batches that a reader has to merge. It is part of the stored layout.
 SNAPSHOT_INTERVAL = 32
 
 _BATCH = "batch"
@@ -24,7 +25,7 @@ _BATCH = "batch"
 
 @dataclass(frozen=True)
 class BatchTable:
-    """How the batches of one table combine.
+    """How the batches of one table, all with the same columns, combine.
 
     Without ``keys`` they are appended. With keys they are upserts, unique by key within a
     batch: the row with the greatest ``version`` wins, by default that of the latest batch.
@@ -35,6 +36,15 @@ class BatchTable:
     keys: tuple[str, ...] = ()
     version: str = _BATCH
 
+    @property
+    def snapshots(self) -> str:
+        """The name under which the table's full copies are stored."""
+        return f"{self.name}_snapshots"
+
+    def has_snapshot(self, batch: int) -> bool:
+        """Whether the batch stores a full copy of the table."""
+        return bool(self.keys) and batch > 0 and batch % SNAPSHOT_INTERVAL == 0
+
 
 class BatchStore:
     """The batch tables under one root. One writer at a time applies batches in rising order."""
@@ -42,6 +52,7 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._schemas: dict[str, StructType] = {}
 
     def committed(self) -> list[int]:
         """The numbers of the batches that have taken effect, ascending."""
@@ -53,14 +64,13 @@ class BatchStore:
 
     def write(self, table: BatchTable, batch: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a batch, still invisible, and return it as read back."""
-        if batch < self.next_batch():
+        committed = self.committed()
+        if committed and batch <= committed[-1]:
             raise ValueError(f"batch {batch} is not newer than those committed in {self.root}")
-        path = self._changes(table, batch)
-        rows.write.mode("overwrite").parquet(path)
-        if _has_snapshot(table, batch):
-            merged = _merge(table, self._scan([*self._live_paths(table, self.committed()), path]))
-            merged.write.mode("overwrite").parquet(self._snapshot(table, batch))
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._save(table.name, batch, rows)
+        if table.has_snapshot(batch):
+            self._save(table.snapshots, batch, self._current(table, committed, [batch]))
+        return self.read_batch(table, batch)
 
     def commit(self, batch: int) -> None:
         """Make everything written for the batch visible at once."""
@@ -68,54 +78,37 @@ class BatchStore:
 
     def read_batch(self, table: BatchTable, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self.spark.read.parquet(self._changes(table, batch))
+        return self._scan(table.name, [batch]).drop(_BATCH)
 
     def read(self, table: BatchTable, including: int | None = None) -> DataFrame:
         """The table's current rows. A writer may include its own uncommitted batch."""
-        batches = self.committed() + ([] if including is None else [including])
-        if not batches:
+        return self._current(table, self.committed(), [] if including is None else [including])
+
+    def _current(self, table: BatchTable, committed: list[int], pending: list[int]) -> DataFrame:
+        if not committed and not pending:
             raise LookupError(f"no batch has been committed in {self.root}")
-        paths = self._live_paths(table, batches)
-        rows = self._scan(paths)
-        return _merge(table, rows) if table.keys and len(paths) > 1 else _visible(rows)
-
-    def _live_paths(self, table: BatchTable, batches: list[int]) -> list[str]:
-        start = max((batch for batch in batches if _has_snapshot(table, batch)), default=None)
-        if start is None:
-            return [self._changes(table, batch) for batch in batches]
-        later = [self._changes(table, batch) for batch in batches if batch > start]
-        return [self._snapshot(table, start), *later]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        by_folder: dict[str, list[str]] = {}
-        for path in paths:
-            by_folder.setdefault(path.rpartition("/")[0], []).append(path)
-        first, *rest = (
-            self.spark.read.option("basePath", folder).parquet(*members)
-            for folder, members in by_folder.items()
-        )
-        for other in rest:
-            first = first.unionByName(other, allowMissingColumns=True)
-        return first
-
-    def _changes(self, table: BatchTable, batch: int) -> str:
-        return join_path(self.root, table.name, f"{_BATCH}={batch}")
-
-    def _snapshot(self, table: BatchTable, batch: int) -> str:
-        return join_path(self.root, f"{table.name}_snapshots", f"{_BATCH}={batch}")
-
-
-def _has_snapshot(table: BatchTable, batch: int) -> bool:
-    return bool(table.keys) and batch > 0 and batch % SNAPSHOT_INTERVAL == 0
-
-
-def _merge(table: BatchTable, rows: DataFrame) -> DataFrame:
-    columns = [name for name in rows.columns if name != _BATCH]
-    newest = [F.max_by(name, table.version).alias(name) for name in columns if name not in table.keys]
-    return _visible(rows.groupBy(*table.keys).agg(*newest).select(columns))
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    if DELETED in rows.columns:
-        rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-    return rows.drop(DELETED, _BATCH)
+        snapshots = list(filter(table.has_snapshot, committed))[-1:]
+        changes = [batch for batch in committed + pending if not snapshots or batch > snapshots[0]]
+        rows = self._scan(table.name, changes) if changes else self._scan(table.snapshots, snapshots)
+        if changes and snapshots:
+            rows = rows.unionByName(self._scan(table.snapshots, snapshots), allowMissingColumns=True)
+        if table.keys and len(snapshots + changes) > 1:
+            values = [name for name in rows.columns if name not in table.keys]
+            newest = (F.max_by(name, table.version).alias(name) for name in values)
+            rows = rows.groupBy(*table.keys).agg(*newest).select(*rows.columns)
+        if DELETED in rows.columns:
+            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
+        return rows.drop(DELETED, _BATCH)
+
+    def _save(self, name: str, batch: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self._path(name, batch))
+        self._schemas[name] = rows.schema
+
+    def _scan(self, name: str, batches: list[int]) -> DataFrame:
+        reader = self.spark.read.option("basePath", join_path(self.root, name))
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(*(self._path(name, batch) for batch in batches))
+
+    def _path(self, name: str, batch: int) -> str:
+        return join_path(self.root, name, f"{_BATCH}={batch}")

@@ -11,6 +11,12 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendspark.sources import filesystem
 from trendspark.sources.filesystem import join_path
-from trendspark.sources.quoted_csv import write_csv
+from trendspark.sources.quoted_csv import read_csv, write_csv
 
 _COMPLETE = "_COMPLETE"
 _STARTED_WITH = "_started_with"
@@ -60,10 +60,11 @@ class Outputs:
         self._mark_complete(name)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def write_csv(self, name: str, rows: DataFrame) -> None:
-        """Replace the named CSV report. Its part files keep the order of sorted rows."""
+    def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`write`, as a CSV report. Its part files keep the order of sorted rows."""
         write_csv(rows, self.path(name), mode="overwrite")
         self._mark_complete(name)
+        return read_csv(self.spark, self.path(name), rows.schema, line_ending="\n")
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The named table, built and written only if it is not complete yet."""

@@ -1,6 +1,7 @@
 """Ordinary CSV with a header and quoting, read and written so that text survives exactly."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trendspark.functions.dates import ISO_DATE
 
@@ -8,6 +9,7 @@ from trendspark.functions.dates import ISO_DATE
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": ISO_DATE,
@@ -20,7 +22,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, line_ending: str | None = None
+    spark: SparkSession, path: str, schema: StructType | str, line_ending: str | None = None
 ) -> DataFrame:
     """Read CSV files by position into the declared schema; quoted fields may span lines.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.dates import format_date, parse_date
 from trendspark.functions.text import csv_field, parse_decimal
 from trendspark.operators.partitioning import salted_join
+from trendspark.sources import filesystem
 
 DATE_HEADER = "Date"
 
@@ -18,14 +19,15 @@ _LINE_KEY = ["file_id", "line_no"]
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the files in a folder, with each file's name as its ``file_id``.
+    """The numbered lines of the files under a folder; a file's path within it is its ``file_id``.
 
     A large file is read in several splits. Lines are numbered within a split and shifted by
     the lengths of the splits before it, so no task ever needs a whole file.
     """
     split = ["file_id", "split_start"]
-    text = spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("file_id"),
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    text = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.replace(location, F.lit(filesystem.qualified(spark, folder) + "/")).alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
@@ -106,7 +108,7 @@ def _line(first: Column, rest: Column) -> Column:
 
 
 def _field_count() -> Column:
-    return (F.regexp_count("line_text", F.lit(",")) + 1).alias("n_fields")
+    return F.expr("octet_length(line_text) - octet_length(replace(line_text, ',')) + 1")
 
 
 def _fields_after_first() -> Column:
