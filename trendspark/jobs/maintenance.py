@@ -89,8 +89,7 @@ class StoredSignals:
             return self.store.read_batch(SIGNALS, batch).drop(DELETED)
         if applied:
             restarts = panel.dated(arrived).groupBy("asset").agg(F.min("trade_date").alias("restart_date"))
-            fresh = signals.signal_table(panel.of_assets(panel.observations(feed), restarts))
-            changes = signals.signal_changes(self.read(), fresh, restarts)
+            changes = signals.signal_changes(self.read(), panel.observations(feed), restarts)
         else:
             changes = signals.signal_table(panel.observations(feed)).select(
                 *DAY_KEY, F.lit("inserted").alias("outcome"), "price", "trend", "position"

@@ -26,17 +26,20 @@ def with_computed(
     kept: Sequence[str],
     added_schema: str,
     compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
+    most_rows: int = 10_000,
 ) -> DataFrame:
     """The ``kept`` columns, then those that ``compute`` derives from each batch, row for row.
 
-    Unlike a scalar UDF, this is never copied into a filter and so never runs twice.
+    A batch has ``most_rows`` at most. Unlike a scalar UDF, this is never copied into a filter
+    and so never runs twice.
     """
     schema = StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(added_schema)])
     names = schema.fieldNames()
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for received in batches:
+            for start in range(0, received.num_rows, most_rows):
+                batch = received.slice(start, most_rows)
                 yield pa.record_batch([*batch.select(kept).columns, *compute(batch)], names)
 
     return rows.mapInArrow(extend, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.operators.features import FEATURES
-from trendspark.operators.partitioning import hash_bucket, spread
+from trendspark.operators.partitioning import hash_bucket, task_count
 from trendspark.operators.sequences import pack_in_order
 from trendspark.operators.splits import TRAIN
 
@@ -18,14 +18,19 @@ _LANES = 1024
 
 
 def training_histories(split_rows: DataFrame) -> DataFrame:
-    """Each asset's training rows: ``features`` row after row, ``labels`` and fold ``blocks``."""
+    """Each asset's training rows: ``features`` row after row, ``labels`` and fold ``blocks``.
+
+    Every task gets about the same number of rows, from histories of similar length.
+    """
     lists = {
         "features": F.array(*FEATURES),
         "labels": F.col("label"),
         "blocks": F.coalesce("asset_block", F.lit(-1)),
     }
-    training = spread(split_rows.where(F.col("asset_split") == TRAIN), ["asset"])
-    return pack_in_order(training, ["asset"], lists).select(
+    by_length = ["last_row_no", "asset"]
+    training = split_rows.where(F.col("asset_split") == TRAIN)
+    training = training.repartitionByRange(task_count(training), *by_length)
+    return pack_in_order(training, by_length, lists).select(
         "asset", F.flatten("features").alias("features"), "labels", "blocks"
     )
 
@@ -40,4 +45,5 @@ def with_histories(models: DataFrame, feature_rows: DataFrame) -> DataFrame:
     lane = ["asset", "_lane"]
     laned = models.withColumn("_lane", hash_bucket(["model_id"], _LANES))
     copies = histories.join(laned.select(*lane).distinct(), "asset")
-    return spread(laned, lane).join(spread(copies, lane), lane).drop("_lane")
+    tasks = task_count(feature_rows)
+    return laned.repartition(tasks, *lane).join(copies.repartition(tasks, *lane), lane).drop("_lane")

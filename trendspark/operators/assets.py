@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.text import folded_code
-from trendspark.operators.partitioning import salted_join
+from trendspark.operators.partitioning import with_group_totals
 
 LISTING = ["asset", "asset_class", "description"]
 
@@ -29,8 +29,7 @@ def asset_dimension(listings: DataFrame) -> DataFrame:
         .groupBy(*LISTING)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    per_code = distinct.groupBy("asset").agg(F.count(F.lit(1)).alias("listings"))
-    return salted_join(distinct, per_code, ["asset"], spread_by=LISTING)
+    return with_group_totals(distinct, ["asset"], {"listings": (F.sum, F.lit(1))}, spread_by=LISTING)
 
 
 def class_members(listings: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def class_members(listings: DataFrame) -> DataFrame:
 
 def join_asset_metadata(per_asset: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per listing whose code has a row in ``per_asset``; the others vanish."""
-    return salted_join(listings.select(*LISTING), per_asset, ["asset"], spread_by=LISTING)
+    return listings.select(*LISTING).join(per_asset, "asset")
 
 
 def unmatched_assets(feed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -49,19 +48,18 @@ def unmatched_assets(feed: DataFrame, listings: DataFrame) -> DataFrame:
     ``near_matches`` counts the other side's codes that differ only in case or outer spaces.
     """
     sides = feed.select("asset", F.lit(True).alias("in_feed")).unionByName(
-        listings.select("asset", F.lit(False).alias("in_feed")).dropna()
+        listings.select("asset", F.lit(False).alias("in_feed"))
     )
     codes = (
-        sides.groupBy("asset")
+        sides.where(F.isnotnull("asset"))
+        .groupBy("asset")
         .agg(F.bool_or("in_feed").alias("in_feed"), (~F.bool_and("in_feed")).alias("in_list"))
         .withColumn("folded", folded_code("asset"))
     )
-    spellings = codes.groupBy("folded").agg(
-        F.count_if("in_feed").alias("n_in_feed"), F.count_if("in_list").alias("n_in_list")
-    )
-    one_sided = codes.where(F.col("in_feed") != F.col("in_list"))
-    in_feed = F.col("in_feed")
-    return salted_join(one_sided, spellings, ["folded"], spread_by=["asset"]).select(
+    in_feed, in_list = F.col("in_feed"), F.col("in_list")
+    spellings = {"n_in_feed": (F.sum, in_feed.cast("int")), "n_in_list": (F.sum, in_list.cast("int"))}
+    codes = with_group_totals(codes, ["folded"], spellings, spread_by=["asset"])
+    return codes.where(in_feed != in_list).select(
         "asset",
         F.when(in_feed, "asset_list").otherwise("daily_returns").alias("missing_from"),
         F.when(in_feed, F.col("n_in_list")).otherwise(F.col("n_in_feed")).alias("near_matches"),

@@ -119,13 +119,13 @@ def target_book(feed: DataFrame, as_of: datetime.date | None) -> DataFrame:
 
     Only assets with a return, a position and a positive volatility on that date take part.
     """
-    on_the_day = F.col("trade_date") == F.lit(as_of)
-    live = panel.observations(feed.where(on_the_day))
-    history = panel.of_assets(panel.observations_on_calendar(feed), live)
+    known = feed.where(F.col("trade_date") <= F.lit(as_of))
+    live = panel.observations(feed.where(F.col("trade_date") == F.lit(as_of)))
+    history = panel.of_assets(panel.observations_on_calendar(known), live)
     sized = (
-        signals.with_sigma(signals.with_signals(history))
+        signals.with_signals(signals.with_sigma(history), latest=F.lit(1))
         .select("asset", "trade_date", "trend", "position", "sigma", LAGGED.size().alias("exposure"))
-        .where(on_the_day & F.isnotnull("exposure"))
+        .where(F.isnotnull("exposure"))
     )
     book = stage(sized, "book")
     return book.withColumn("weight", F.col("exposure") / book.agg(F.count(F.lit(1))).scalar())

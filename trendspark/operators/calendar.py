@@ -22,9 +22,8 @@ def trading_dates(rows: DataFrame) -> DataFrame:
 def trading_calendar(rows: DataFrame) -> DataFrame:
     """The trading dates with the columns of the calendar clock."""
     dates = trading_dates(rows).agg(F.sort_array(F.collect_list("trade_date")).alias("dates"))
-    return dates.select(
-        F.posexplode("dates").alias(CALENDAR_CLOCK.tick, "trade_date"),
-        (F.size("dates") - 1).alias(CALENDAR_CLOCK.last),
+    return dates.withColumn(CALENDAR_CLOCK.last, F.size("dates") - 1).select(
+        F.posexplode("dates").alias(CALENDAR_CLOCK.tick, "trade_date"), CALENDAR_CLOCK.last
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.numeric import is_finite
 from trendspark.functions.trading import DOWN, UP, direction
 from trendspark.operators.ordering import SlicedOrder
-from trendspark.operators.partitioning import salted_join
+from trendspark.operators.partitioning import with_group_totals
 from trendspark.operators.reshape import stack
 from trendspark.sources.scratch import stage
 
@@ -134,28 +134,15 @@ def approximate_auc(
 
 
 def rank_models(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count each model's right predictions and place it among its asset's models.
-
-    Ties share a place. The window runs over an asset's distinct counts, which its number of
-    days bounds, not over its models, which nothing does.
-    """
+    """Count each model's right predictions and place it among its asset's models; ties share a place."""
     models = predictions.groupBy(*by, "asset").agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count_if(F.col("prediction") == F.col("label")).alias("n_right"),
     )
-    better = (
-        Window.partitionBy("asset")
-        .orderBy(F.desc("n_right"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     models = stage(models.withColumn("accuracy", F.col("n_right") / F.col("n_test")), "accuracy")
-    places = (
-        models.groupBy("asset", "n_right")
-        .count()
-        .withColumn("place", (1 + F.coalesce(F.sum("count").over(better), F.lit(0))).cast("int"))
-    )
-    ranked = salted_join(models, places, ["asset", "n_right"], spread_by=by)
-    return ranked.select(*models.columns, "place")
+    better = Window.partitionBy("asset").orderBy(F.desc("n_right")).rangeBetween(Window.unboundedPreceding, -1)
+    ranked = with_group_totals(models, ["asset", "n_right"], {"place": (F.sum, F.lit(1))}, by, better)
+    return ranked.withColumn("place", (1 + F.coalesce("place", F.lit(0))).cast("int"))
 
 
 def _cell(actual: int, predicted: int, threshold: float) -> Column:

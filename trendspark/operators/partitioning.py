@@ -1,14 +1,12 @@
 """Ways to keep hot keys and heavy rows from piling up in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SALTS = 16
 
-
-def hash_bucket(columns: Sequence[str], buckets: Column | int) -> Column:
+def hash_bucket(columns: Sequence[str], buckets: int) -> Column:
     """A bucket number that depends on the row's values alone, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
@@ -19,25 +17,52 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    salts: int = 32,
 ) -> DataFrame:
-    """Attach one narrow row of facts per key to rows among which a key may be very hot.
+    """Join rows among which a key may be very hot with a far smaller table of one row per key.
 
-    The salt splits every key ``SALTS`` ways by the ``spread_by`` columns. It also puts a
-    plain shuffle under both sides, which adaptive execution needs in order to split what is
-    still too large; it cannot when one side comes straight from an aggregation on the key.
+    Every key is split ``salts`` ways by the ``spread_by`` columns, and the small table is
+    copied as often.
     """
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", hash_bucket(spread_by, SALTS))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", hash_bucket(spread_by, salts))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
+    spread_by: Sequence[str],
+    frame: WindowSpec | None = None,
+    salts: int = 256,
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without gathering the group.
+
+    A total is a pair such as ``(F.sum, value)`` or ``(F.max, value)``. It is taken over
+    salted parts of the group first, so the window only sees one row per part. ``frame`` may
+    widen that window across groups, using nothing but the ``keys``.
+    """
+    part = [*keys, "_salt"]
+    frame = frame or Window.partitionBy(*keys)
+    salted = rows.withColumn("_salt", hash_bucket(spread_by, salts))
+    parts = salted.groupBy(*part).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    merged = parts.withColumns({name: total(F.col(name)).over(frame) for name, (total, _) in totals.items()})
+    return salted.join(merged, part).select(*rows.columns, *totals)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition rows that are small in bytes but costly to process over all cores.
+    """Partition rows that are small in bytes but costly to process over all cores."""
+    return rows.repartition(task_count(rows), *keys)
+
+
+def task_count(rows: DataFrame) -> int:
+    """A task per core, or up to the configured number if the rows come from that many files.
 
-    Adaptive execution sizes partitions by bytes and would merge them into a few tasks; it
-    leaves an explicit partition count alone.
+    Adaptive execution sizes partitions by bytes and would give heavy work on little data to
+    a few tasks. It leaves an explicit partition count alone.
     """
     spark = rows.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    wanted = int(configured) if configured.isdigit() else 1
-    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if configured <= cores else max(cores, min(configured, len(rows.inputFiles())))

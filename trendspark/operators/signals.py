@@ -8,12 +8,13 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.numeric import count_present, mean_present, sum_present
 from trendspark.functions.trading import position_size
 from trendspark.operators.exponential import centre_of_mass_alpha, ewm_mean, ewm_std, span_alpha
+from trendspark.operators.panel import DAY_KEY
 from trendspark.operators.rolling import rolling_std, with_rolling_moments
 from trendspark.operators.series import (
     ASSET,
@@ -25,7 +26,7 @@ from trendspark.operators.series import (
     row_clock,
 )
 
-SIGNAL_COLUMNS = ["asset", "trade_date", "price", "trend", "position"]
+SIGNAL_COLUMNS = [*DAY_KEY, "price", "trend", "position"]
 
 # The volatility that sizes trades has a span of 60 days. The one that is only reported has a
 # centre of mass of 60 days and is annualized over the 261 weekdays of a year.
@@ -56,6 +57,11 @@ class TrendRule:
         """The columns that hold the fully normalized trend of each speed."""
         return [f"y_{short}" for short, _ in self.speeds]
 
+    @property
+    def warm_up(self) -> int:
+        """How many earlier observations the two windows behind a score reach back over."""
+        return self.price_window + self.signal_window - 2
+
 
 STANDARD_RULE = TrendRule()
 
@@ -103,14 +109,20 @@ def with_macd(rows: DataFrame, rule: TrendRule = STANDARD_RULE, series: Series =
 
 
 def with_normalized_macd(
-    rows: DataFrame, rule: TrendRule = STANDARD_RULE, series: Series = ASSET
+    rows: DataFrame, rule: TrendRule = STANDARD_RULE, series: Series = ASSET, latest: Column | None = None
 ) -> DataFrame:
     """Add each speed's MACD in units that are comparable across assets.
 
     ``q_<short>`` is the MACD over the recent deviation of the price, and ``y_<short>`` is
     that over its own recent deviation. Both are null while a window is short or flat.
+
+    An update that needs only each series' ``latest`` rows can name their number. The means
+    still run over the whole history, the windows only over the rows that reach those.
     """
     gaps = with_macd(rows, rule, series)
+    age = F.col(OBSERVATION_CLOCK.last) - F.col(OBSERVATION_CLOCK.tick)
+    if latest is not None:
+        gaps = gaps.where(age < latest + rule.warm_up)
     price_spread = rolling_std("price", rule.price_window)
     scaled = {
         f"q_{short}": F.try_divide(f"macd_{short}_{long}", price_spread)
@@ -123,15 +135,16 @@ def with_normalized_macd(
     work = with_rolling_moments(gaps, ["price"], [rule.price_window], series=series)
     work = work.withColumns(scaled)
     work = with_rolling_moments(work, list(scaled), [rule.signal_window], series=series)
-    return work.withColumns(scores).select(*gaps.columns, *scaled, *scores)
+    scored = work.withColumns(scores).select(*gaps.columns, *scaled, *scores)
+    return scored if latest is None else scored.where(age < latest)
 
 
 def with_signals(
-    rows: DataFrame, rule: TrendRule = STANDARD_RULE, series: Series = ASSET
+    rows: DataFrame, rule: TrendRule = STANDARD_RULE, series: Series = ASSET, latest: Column | None = None
 ) -> DataFrame:
     """Add ``trend``, the mean of the speeds that have a score, and its ``position``."""
     return (
-        with_normalized_macd(rows, rule, series)
+        with_normalized_macd(rows, rule, series, latest)
         .withColumn("trend", mean_present(rule.scores))
         .withColumn("position", position_size("trend"))
     )
@@ -168,22 +181,17 @@ def with_accumulated_trend(
     )
 
 
-def signal_changes(stored: DataFrame, fresh: DataFrame, restarts: DataFrame) -> DataFrame:
-    """The rows that turn a stored signal table into a fresh one.
+def signal_changes(stored: DataFrame, observations: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The rows that turn a stored signal table into that of the current observations.
 
     ``restarts`` gives each affected asset's ``restart_date``. Signals never look ahead, so
     rows before it cannot differ and are left out.
     """
-
-    def from_restart(signals: DataFrame) -> DataFrame:
-        due = signals.join(restarts, "asset").where(F.col("trade_date") >= F.col("restart_date"))
-        return due.drop("restart_date")
-
-    old = from_restart(stored).select("asset", "trade_date", F.lit(True).alias("_old"))
-    new = from_restart(fresh).withColumn("_new", F.lit(True))
-    outcome = (
-        F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "deleted").otherwise("rewritten")
-    )
-    return new.join(old, ["asset", "trade_date"], "full_outer").select(
-        "asset", "trade_date", outcome.alias("outcome"), "price", "trend", "position"
+    is_due = F.col("trade_date") >= F.col("restart_date")
+    old = stored.join(restarts, "asset").where(is_due).select(*DAY_KEY, F.lit(True).alias("_old"))
+    histories = observations.join(restarts, "asset").withColumn("_due", F.count_if(is_due).over(ASSET.whole))
+    new = with_signals(histories, latest=F.col("_due")).select(*SIGNAL_COLUMNS, F.lit(True).alias("_new"))
+    outcome = F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "deleted").otherwise("rewritten")
+    return new.join(old, DAY_KEY, "full_outer").select(
+        *DAY_KEY, outcome.alias("outcome"), "price", "trend", "position"
     )

@@ -17,13 +17,13 @@ TEST = "test"
 TRAIN_SHARE = Fraction(9, 10)
 N_FOLDS = 8
 
-_ROW_CLOCK = Clock("row_no", "_last_row_no")
+_ROW_CLOCK = Clock("row_no", "last_row_no")
 
 
 def with_asset_split(
     rows: DataFrame, train_share: Fraction = TRAIN_SHARE, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """Split each asset's own rows: add ``row_no``, ``asset_split`` and ``asset_block``.
+    """Number each asset's rows from 0 to ``last_row_no`` and add ``asset_split`` and ``asset_block``.
 
     Walk-forward fold ``f`` validates on block ``f`` and trains on all lower blocks, from -1.
     The block is null on test rows, and where there are too few rows to form the folds.
@@ -33,7 +33,6 @@ def with_asset_split(
         with_row_clock(rows, ASSET, _ROW_CLOCK)
         .withColumns({"asset_split": split, "asset_block": block})
         .withColumn("row_no", F.col("row_no").cast("bigint"))
-        .drop(_ROW_CLOCK.last)
     )
 
 

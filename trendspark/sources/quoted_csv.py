@@ -1,5 +1,7 @@
 """Ordinary CSV with a header and quoting, read and written so that text survives exactly."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,8 @@ def read_csv(
     By default each file's line ending is detected, and line breaks inside fields are read
     as line feeds. Naming the ending keeps carriage returns inside fields as they are.
     """
+    # An empty field is null in any case. Unless the marker is something else, so is a quoted "".
+    no_marker = uuid.uuid4().hex
     return spark.read.csv(
-        path, schema=schema, multiLine=True, lineSep=line_ending, mode="FAILFAST", **_DIALECT
+        path, schema, multiLine=True, lineSep=line_ending, nullValue=no_marker, mode="FAILFAST", **_DIALECT
     )

@@ -45,7 +45,11 @@ class MonthlyReturns(PanelView):
     def restate(self, arrived: DataFrame, current: DataFrame, batch: int) -> DataFrame:
         month_end = business_month_end("trade_date")
         months = arrived.select("asset", month_end.alias("month_end")).distinct()
-        touched = current.withColumn("month_end", month_end).join(months, months.columns, "left_semi")
+        # A business month can begin with the last weekend of the month before. Unlike the join,
+        # this bound reaches the scan and skips the files of older history.
+        start = F.date_sub(F.trunc(F.lit(arrived.agg(F.min("trade_date")).first()[0]), "month"), 2)
+        recent = current.where(F.col("trade_date") >= start)
+        touched = recent.withColumn("month_end", month_end).join(months, months.columns, "left_semi")
         return statistics.monthly_returns(touched).withColumn(DELETED, F.col("n_obs") == 0)
 
 
@@ -79,7 +83,7 @@ class LatestPositions(LatestPerAsset):
     result_table = BatchTable("positions", keys=("asset",))
 
     def describe(self, observations: DataFrame) -> DataFrame:
-        days = signals.with_signals(observations).withColumn(
+        days = signals.with_signals(observations, latest=F.lit(2)).withColumn(
             "previous_position", F.lag("position").over(ASSET.ordered)
         )
         return _latest(days).select(*panel.DAY_KEY, "trend", "position", "previous_position")
