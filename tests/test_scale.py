@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.exact_queries import KEYS, brute_force
 from trendspark.operators.ordering import SLICE, SlicedOrder
-from trendspark.plans import backtests, data, evaluation, models, series, trends
+from trendspark.plans import backtests, data, datasets, evaluation, models, series, trends
 
 
 def physical_plan(frame, capsys):
@@ -62,3 +62,21 @@ def test_the_signal_chain_shuffles_once_after_reducing_the_feed(spark, odd, caps
 def test_plans_stay_in_the_jvm_without_cross_joins(spark, odd, capsys, query):
     plan = physical_plan(query(spark, odd.folder), capsys)
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        backtests.backtest_parameter_sweep,
+        backtests.rolling_strategy_risk,
+        datasets.normalized_returns,
+        datasets.standardize,
+        trends.approx_trend_quantiles,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, odd, capsys, spark_settings, query):
+    with spark_settings({"spark.sql.adaptive.enabled": "false"}):
+        query(spark, odd.folder).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000

@@ -1,10 +1,8 @@
-"""The feature table that the model jobs start from, and the reports they all end with."""
-
-from collections.abc import Callable, Sequence
+"""The feature table that the model jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendspark.operators import evaluation, features, panel, splits
+from trendspark.operators import features, panel, splits
 from trendspark.sources.outputs import Outputs
 from trendspark.sources.tables import DAILY_RETURNS
 
@@ -27,14 +25,3 @@ class ModelRun:
         self.features = self.outputs.once(
             "features", lambda: splits.with_asset_split(features.feature_table(self.observations))
         )
-
-    def holdout_reports(self, scores: DataFrame, by: Sequence[str]) -> list[Callable[[], DataFrame]]:
-        """The steps that write ``confusion_matrix`` and ``classification_metrics``."""
-        return [
-            self.step("confusion_matrix", lambda: evaluation.confusion_matrix(scores, by)),
-            self.step("classification_metrics", lambda: evaluation.classification_metrics(scores, by)),
-        ]
-
-    def step(self, name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        """A step that writes the named table unless it is complete."""
-        return lambda: self.outputs.once(name, build)

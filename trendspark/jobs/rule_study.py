@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,16 @@ from trendspark.sources.outputs import Outputs
 from trendspark.sources.scratch import stage
 from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS
 
+STUDY_TABLES = (
+    "asset_summary",
+    "monthly_asset_panel",
+    "signal_table",
+    "vol_target_return",
+    "portfolio_return",
+    "monthly_portfolio",
+    "momentum_backtest",
+)
+
 
 def write_asset_summary(spark: SparkSession, returns: str, assets: str, output: str) -> DataFrame:
     """Write the sorted ``asset_summary`` CSV report, replacing an earlier one."""
@@ -70,7 +80,8 @@ def run_backtest(
         lambda: outputs.write("signals", _exposed_signals(feed, variants)),
         lambda: outputs.write("quarantine", panel.undated(feed)),
     )
-    daily = outputs.write("portfolio_returns", strategy.portfolio_returns(exposed, trading_dates(feed), variants))
+    daily = strategy.portfolio_returns(exposed, trading_dates(feed), variants)
+    daily = outputs.write("portfolio_returns", daily)
     return outputs.write("report", strategy.portfolio_report(daily, variants))
 
 
@@ -89,37 +100,33 @@ def run_rule_study(spark: SparkSession, returns: str, assets: str, output: str)
     """
     feed, listings = DAILY_RETURNS.read(spark, returns), ASSET_LIST.read(spark, assets)
     outputs = Outputs.resume(spark, output, [returns, assets])
-    tables: dict[str, DataFrame] = {}
-
-    def keep(name: str, build) -> DataFrame:
-        tables[name] = outputs.once(name, build)
-        return tables[name]
+    observations, dates = panel.observations(feed), trading_dates(feed)
 
-    def store_portfolio(exposed) -> None:
-        daily = keep("portfolio_return", lambda: strategy.portfolio_returns(exposed(), trading_dates(feed)))
-        keep("monthly_portfolio", lambda: strategy.monthly_portfolio(daily))
-        keep("momentum_backtest", lambda: strategy.portfolio_report(daily))
+    def store_portfolio(exposed: DataFrame) -> None:
+        daily = outputs.once("portfolio_return", lambda: strategy.portfolio_returns(exposed, dates))
+        side_by_side(
+            spark,
+            outputs.step("monthly_portfolio", lambda: strategy.monthly_portfolio(daily)),
+            outputs.step("momentum_backtest", lambda: strategy.portfolio_report(daily)),
+        )
 
     def store_strategy() -> None:
-        exposed = cache(lambda: stage(_exposed_signals(feed, VARIANTS), "exposures"))
-        if not all(map(outputs.is_complete, ["signal_table", "vol_target_return", "portfolio_return"])):
-            exposed()
+        exposed = outputs.once("exposures", lambda: _exposed_signals(feed, VARIANTS))
         side_by_side(
             spark,
-            lambda: keep("signal_table", lambda: exposed().select(*signals.SIGNAL_COLUMNS)),
-            lambda: keep("vol_target_return", lambda: strategy.strategy_returns(exposed())),
+            outputs.step("signal_table", lambda: exposed.select(*signals.SIGNAL_COLUMNS)),
+            outputs.step("vol_target_return", lambda: strategy.strategy_returns(exposed)),
             lambda: store_portfolio(exposed),
         )
 
-    observations = panel.observations(feed)
     side_by_side(
         spark,
         store_strategy,
-        lambda: keep("asset_summary", lambda: statistics.asset_summary(observations, listings)),
-        lambda: keep("monthly_asset_panel", lambda: statistics.monthly_asset_panel(observations)),
-        lambda: outputs.once("quarantine", lambda: panel.undated(feed)),
+        outputs.step("asset_summary", lambda: statistics.asset_summary(observations, listings)),
+        outputs.step("monthly_asset_panel", lambda: statistics.monthly_asset_panel(observations)),
+        outputs.step("quarantine", lambda: panel.undated(feed)),
     )
-    return reduce(DataFrame.unionByName, (_describe(name, tables[name]) for name in sorted(tables)))
+    return reduce(DataFrame.unionByName, (_describe(name, outputs.read(name)) for name in STUDY_TABLES))
 
 
 def _exposed_signals(feed: DataFrame, variants: Sequence[Variant]) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 def write_tables(store: BatchStore, batch: int, tables: Mapping[BatchTable, DataFrame]) -> list[DataFrame]:
     """Write several independent tables of one batch side by side."""
-    steps = (lambda item=item: store.write(item[0], batch, item[1]) for item in tables.items())
+    steps = (partial(store.write, table, batch, rows) for table, rows in tables.items())
     return side_by_side(store.spark, *steps)
 
 
@@ -49,9 +50,6 @@ def process_new_keys(
     for part in range(n_batches):
         share = rows.where(hash_bucket([key], n_batches) == part) if n_batches > 1 else rows
         batch = store.next_batch()
-        side_by_side(
-            store.spark,
-            lambda: write_batch(share, batch),
-            lambda: store.write(finished, batch, share.select(key).distinct()),
-        )
+        list_keys = partial(store.write, finished, batch, share.select(key).distinct())
+        side_by_side(store.spark, partial(write_batch, share, batch), list_keys)
         store.commit(batch)

@@ -9,16 +9,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.functions.numeric import floor_divide
 from trendspark.models.arrow_lists import to_arrays, to_lists, with_computed
 from trendspark.models.histories import N_FEATURES
 from trendspark.models.kernels import newton
 from trendspark.models.logistic import FITTED_SCHEMA
+from trendspark.operators.partitioning import spread
 from trendspark.operators.splits import N_FOLDS
 from trendspark.operators.tuning import CANDIDATE, Candidate, grid_literal, l1_share
 
+# Training sets whose Newton steps are taken together, to spread the cost of each NumPy call.
+_SETS_AT_ONCE = 64
+
+
+class _Rows(NamedTuple):
+    features: np.ndarray
+    labels: np.ndarray
+
+    def between(self, start: int, stop: int) -> "_Rows":
+        return _Rows(self.features[start:stop], self.labels[start:stop])
+
 
 class _Models(NamedTuple):
-    """Models by training prefix and penalty, with each prefix's scaling."""
+    """Weights and objectives by training set and penalty, with each set's scaling."""
 
     weights: np.ndarray
     objectives: np.ndarray
@@ -33,85 +46,78 @@ def fit(histories: DataFrame) -> DataFrame:
     """
     kept = [name for name in histories.columns if name not in ("features", "labels", "blocks")]
     strengths = F.array(F.col("alpha") * l1_share(), F.col("alpha") * (1 - l1_share()))
-    both_labels = histories.where(F.array_min("labels") < F.array_max("labels"))
-    return with_computed(both_labels.withColumn("strengths", strengths), kept, FITTED_SCHEMA, _fit_batch)
+    work = histories.where(F.array_min("labels") < F.array_max("labels")).withColumn("strengths", strengths)
+    return with_computed(spread(work, ["asset"]), kept, FITTED_SCHEMA, _fit_batch, _SETS_AT_ONCE)
 
 
 def search(histories: DataFrame, grid: Sequence[Candidate]) -> DataFrame:
     """Validation ``accuracy`` per asset, candidate and fold whose training rows hold both labels."""
-    strengths, model_of = np.unique([c.strengths for c in grid], axis=0, return_inverse=True)
+    strengths, model_of = np.unique([candidate.strengths for candidate in grid], axis=0, return_inverse=True)
     searched = with_computed(
-        histories, ["asset"], "accuracies array<double>", partial(_search_batch, strengths, model_of)
+        spread(histories, ["asset"]),
+        ["asset"],
+        "accuracies array<double>",
+        partial(_search_batch, strengths, model_of),
+        _SETS_AT_ONCE // N_FOLDS,
     )
     fits = searched.select("asset", F.posexplode("accuracies").alias("place", "accuracy")).dropna()
     return fits.withColumn("candidate", F.get(grid_literal(grid), F.col("place") % len(grid))).select(
         "asset",
         *(f"candidate.{name}" for name in CANDIDATE),
-        (F.col("place") / len(grid)).cast("int").alias("fold"),
+        floor_divide("place", len(grid)).cast("int").alias("fold"),
         "accuracy",
     )
 
 
+def _histories(batch: pa.RecordBatch) -> list[_Rows]:
+    return list(map(_Rows, to_arrays(batch["features"], N_FEATURES), to_arrays(batch["labels"])))
+
+
 def _fit_batch(batch: pa.RecordBatch) -> list[pa.Array]:
-    all_labels = to_arrays(batch["labels"])
-    fitted = [
-        _fit_prefixes(features, labels, [len(labels)], strengths)
-        for features, labels, strengths in zip(
-            to_arrays(batch["features"], N_FEATURES), all_labels, to_arrays(batch["strengths"], 2)
-        )
-    ]
-    weights, objectives, means, scales = map(np.concatenate, zip(*fitted))
+    models = _fit_sets(_histories(batch), np.array(to_arrays(batch["strengths"], 2)))
     return [
-        pa.array(map(len, all_labels), pa.int64()),
-        pa.array(objectives[:, 0]),
-        pa.array(weights[:, 0, 0]),
-        to_lists(weights[:, 0, 1:]),
-        to_lists(means),
-        to_lists(scales),
+        batch["labels"].value_lengths().cast(pa.int64()),
+        pa.array(models.objectives[:, 0]),
+        pa.array(models.weights[:, 0, 0]),
+        to_lists(models.weights[:, 0, 1:]),
+        to_lists(models.means),
+        to_lists(models.scales),
     ]
 
 
 def _search_batch(strengths: np.ndarray, model_of: np.ndarray, batch: pa.RecordBatch) -> list[pa.Array]:
-    histories = zip(
-        to_arrays(batch["features"], N_FEATURES), to_arrays(batch["labels"]), to_arrays(batch["blocks"])
-    )
-    return [to_lists([_validate(*history, strengths)[:, model_of].ravel() for history in histories])]
-
-
-def _validate(
-    features: np.ndarray, labels: np.ndarray, blocks: np.ndarray, strengths: np.ndarray
-) -> np.ndarray:
-    """Accuracy by fold and penalty; NaN for a fold that cannot be trained or validated."""
-    starts = np.searchsorted(blocks, np.arange(N_FOLDS + 1))
-    folds = [f for f in range(N_FOLDS) if starts[f] < starts[f + 1] and np.ptp(labels[: starts[f]])]
-    accuracies = np.full((N_FOLDS, len(strengths)), np.nan)
+    """Each asset's accuracies by fold and candidate; null for a fold that cannot be used."""
+    folds = {}
+    for asset, (history, blocks) in enumerate(zip(_histories(batch), to_arrays(batch["blocks"]))):
+        for fold in range(N_FOLDS):
+            start, stop = np.searchsorted(blocks, [fold, fold + 1])
+            if start < stop and np.ptp(history.labels[:start]):
+                folds[asset, fold] = history.between(0, start), history.between(start, stop)
+
+    accuracies = np.full((batch.num_rows, N_FOLDS, len(model_of)), np.nan)
     if folds:
-        models = _fit_prefixes(features, labels, starts[folds], strengths)
-        for fold, weights, means, scales in zip(folds, models.weights, models.means, models.scales):
-            rows = slice(starts[fold], starts[fold + 1])
-            margins = weights[:, :1] + weights[:, 1:] @ ((features[rows] - means) / scales).T
-            accuracies[fold] = ((margins > 0) == (labels[rows] > 0)).mean(axis=1)
-    return accuracies
-
-
-def _fit_prefixes(
-    features: np.ndarray, labels: np.ndarray, lengths: Sequence[int], strengths: np.ndarray
-) -> _Models:
-    """Fit every penalty on each prefix of the rows, all in one Newton iteration."""
-    prefixes = [features[:length] for length in lengths]
-    means = np.array([rows.mean(axis=0) for rows in prefixes])
-    scales = np.array([np.where(np.ptp(rows, axis=0) > 0, rows.std(axis=0), 1.0) for rows in prefixes])
+        training, validation = zip(*folds.values())
+        models = _fit_sets(training, np.tile(strengths, (len(folds), 1, 1)))
+        for place, rows, (weights, _, means, scales) in zip(folds, validation, zip(*models)):
+            margins = weights[:, :1] + weights[:, 1:] @ ((rows.features - means) / scales).T
+            accuracies[place] = ((margins > 0) == (rows.labels > 0)).mean(axis=1)[model_of]
+    return [to_lists(accuracies.reshape(batch.num_rows, -1))]
+
+
+def _fit_sets(sets: Sequence[_Rows], strengths: np.ndarray) -> _Models:
+    """Fit each training set, on its own scaling, with each of its (L1, L2) ``strengths``."""
+    n_sets, n_penalties, _ = strengths.shape
+    means = np.array([features.mean(axis=0) for features, _ in sets])
+    scales = np.array([np.where(np.ptp(features, axis=0), features.std(axis=0), 1.0) for features, _ in sets])
     samples = [
-        newton.Sample((rows - mean) / scale, labels[: len(rows)])
-        for rows, mean, scale in zip(prefixes, means, scales)
+        newton.Sample((features - mean) / scale, labels)
+        for (features, labels), mean, scale in zip(sets, means, scales)
     ]
 
     def mean_loss(active: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        prefix_of = active // len(strengths)
-        return np.concatenate(
-            [samples[i].loss_sums(weights[prefix_of == i]) / lengths[i] for i in np.unique(prefix_of)]
-        )
-
-    weights, objectives = newton.minimize(mean_loss, np.tile(strengths, (len(lengths), 1)), 1 + N_FEATURES)
-    shape = (len(lengths), len(strengths))
-    return _Models(weights.reshape(*shape, -1), objectives.reshape(shape), means, scales)
+        numbers, firsts = np.unique(active // n_penalties, return_index=True)
+        parts = zip(numbers, np.split(weights, firsts[1:]))
+        return np.concatenate([samples[i].loss_sums(own) / len(sets[i].labels) for i, own in parts])
+
+    weights, objectives = newton.minimize(mean_loss, strengths.reshape(-1, 2), 1 + N_FEATURES)
+    return _Models(weights.reshape(n_sets, n_penalties, -1), objectives.reshape(n_sets, -1), means, scales)

@@ -11,7 +11,7 @@ from trendspark.functions.aggregates import TRADING_DAYS
 from trendspark.functions.trading import position_size
 from trendspark.operators import panel, signals, strategy
 from trendspark.operators.performance import performance_report, report_of_each, with_equity_curve
-from trendspark.operators.reshape import stack
+from trendspark.operators.reshape import stack, where_present
 from trendspark.operators.series import ASSET, CALENDAR_CLOCK, Series, with_row_clock
 from trendspark.operators.strategy import LAGGED, SAME_DAY, TARGET_VOLATILITY, Book, Variant
 from trendspark.sources.scratch import stage
@@ -122,12 +122,10 @@ def target_book(feed: DataFrame, as_of: datetime.date | None) -> DataFrame:
     known = feed.where(F.col("trade_date") <= F.lit(as_of))
     live = panel.observations(feed.where(F.col("trade_date") == F.lit(as_of)))
     history = panel.of_assets(panel.observations_on_calendar(known), live)
-    sized = (
-        signals.with_signals(signals.with_sigma(history), latest=F.lit(1))
-        .select("asset", "trade_date", "trend", "position", "sigma", LAGGED.size().alias("exposure"))
-        .where(F.isnotnull("exposure"))
+    sized = signals.with_signals(signals.with_sigma(history), latest=F.lit(1)).select(
+        *panel.DAY_KEY, "trend", "position", "sigma", LAGGED.size().alias("exposure")
     )
-    book = stage(sized, "book")
+    book = stage(where_present(sized, ["exposure"]), "book")
     return book.withColumn("weight", F.col("exposure") / book.agg(F.count(F.lit(1))).scalar())
 
 

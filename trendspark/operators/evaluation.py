@@ -140,7 +140,8 @@ def rank_models(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(F.col("prediction") == F.col("label")).alias("n_right"),
     )
     models = stage(models.withColumn("accuracy", F.col("n_right") / F.col("n_test")), "accuracy")
-    better = Window.partitionBy("asset").orderBy(F.desc("n_right")).rangeBetween(Window.unboundedPreceding, -1)
+    best_first = Window.partitionBy("asset").orderBy(F.desc("n_right"))
+    better = best_first.rangeBetween(Window.unboundedPreceding, -1)
     ranked = with_group_totals(models, ["asset", "n_right"], {"place": (F.sum, F.lit(1))}, by, better)
     return ranked.withColumn("place", (1 + F.coalesce("place", F.lit(0))).cast("int"))
 

@@ -5,10 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions.numeric import finite
 from trendspark.functions.trading import DOWN, direction
 from trendspark.operators.panel import DAY_KEY
-from trendspark.operators.reshape import stack
+from trendspark.operators.reshape import stack, where_present
 from trendspark.operators.rolling import rolling_std, rolling_sum, with_rolling_moments
 from trendspark.operators.series import (
     ASSET,
@@ -47,7 +46,7 @@ def with_normalized_returns(rows: DataFrame, clock: Clock = CALENDAR_CLOCK) -> D
     features = {}
     for name, horizon in zip(FEATURES, HORIZONS):
         move = F.col("ret") if horizon == 1 else rolling_sum("ret", horizon)
-        features[name] = finite(F.try_divide(move, _volatility(horizon)))
+        features[name] = F.try_divide(move, _volatility(horizon))
     return _with_windows(rows, clock).withColumns(features).select(*rows.columns, *FEATURES)
 
 
@@ -107,7 +106,7 @@ def feature_days(observations: DataFrame) -> DataFrame:
 
 def feature_rows(observations: DataFrame) -> DataFrame:
     """The observations on the calendar that have all five features, with those features."""
-    return with_normalized_returns(observations).dropna(subset=FEATURES)
+    return where_present(with_normalized_returns(observations), FEATURES)
 
 
 def feature_table(observations: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ group and slice carries totals from each slice to the next.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendspark.functions.numeric import ColumnOrName

@@ -53,7 +53,9 @@ def with_group_totals(
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows that are small in bytes but costly to process over all cores."""
-    return rows.repartition(task_count(rows), *keys)
+    # Partitioning by the keys themselves would be dropped as redundant after a join on them,
+    # even if that join later turns into a broadcast.
+    return rows.repartition(task_count(rows), F.xxhash64(*keys))
 
 
 def task_count(rows: DataFrame) -> int:

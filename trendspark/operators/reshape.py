@@ -1,4 +1,4 @@
-"""Turn one row into several, so that alternatives share the work that leads up to them."""
+"""Small changes of shape: several rows from one, one or none, and tables of constants."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -19,6 +19,17 @@ def stack(rows: DataFrame, kept: Sequence[str], cases: Iterable[Mapping[str, obj
     return rows.select(*kept, F.inline(F.array(*structs)))
 
 
+def where_present(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``dropna``, for columns that were just computed by long formulas.
+
+    The optimizer would copy those formulas into a filter. That computes them twice and makes
+    the generated method too large for the JIT compiler. Emitting each row once or not at all
+    is left where it stands.
+    """
+    once_or_never = F.expr(f"if({' AND '.join(f'{name} IS NOT NULL' for name in columns)}, array(0), NULL)")
+    return rows.withColumn("_copy", F.explode(once_or_never)).drop("_copy")
+
+
 def literal_rows(records: Sequence[Mapping[str, object]], schema: str) -> Column:
     """A short, fixed list of settings as a constant array of structs, to index or ``inline``."""
     return F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")

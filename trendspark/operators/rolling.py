@@ -4,18 +4,28 @@ Spark aggregates a sliding frame afresh for every row, which is 252 updates per
 one-year window. Differences of running sums are cheap but lose all precision where a
 series goes quiet. Instead the clock is cut into blocks as long as the window. Every window
 is then the tail of one block plus the head of the next, both plain running aggregates,
-and their moments are pooled without subtracting anything.
+and their moments are pooled without subtracting any row's share.
+
+Within this module a missing value is NaN: unlike null it is not skipped by aggregates, and it
+needs no check on each of the many terms. The formulas are SQL text because every operation on
+a ``Column`` is a call into the JVM.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trendspark.functions.numeric import finite, floor_divide
+from trendspark.functions.numeric import floor_divide
 from trendspark.operators.series import ASSET, OBSERVATION_CLOCK, Clock, Series
 
+# A window that is at most this many times as wide as another one is pooled from copies of it.
+_MOST_PARTS = 4
+
+_MISSING = "double('NaN')"
+
 
 class _Moments(NamedTuple):
     """SQL expressions for the mean and the population variance of some rows."""
@@ -27,7 +37,7 @@ class _Moments(NamedTuple):
 def with_rolling_moments(
     rows: DataFrame,
     columns: Sequence[str],
-    widths: Sequence[int],
+    widths: Iterable[int],
     clock: Clock = OBSERVATION_CLOCK,
     series: Series = ASSET,
 ) -> DataFrame:
@@ -36,23 +46,28 @@ def with_rolling_moments(
     Read them with :func:`rolling_mean`, :func:`rolling_sum` and :func:`rolling_std`. These
     are null unless the series has a value on every tick of the window.
     """
-    rows = _with_moments(rows, rows.columns, {name: _Moments(name, "0D") for name in columns}, 1)
-    done = {1}
+    single = {_stored(name, 1): _Moments(_or_missing(name), "0D") for name in columns}
+    rows = _add(rows, rows.columns, single)
+    depths: dict[int, int] = {1: 0}
+    passes: dict[int, dict[int, int]] = {}
     for width in sorted(set(widths)):
         if width < 2:
             raise ValueError(f"a rolling window needs at least two ticks, not {width}")
-        parts = next((n for n in (2, 3) if width % n == 0 and width // n in done), None)
-        if parts:
-            rows = _from_narrower_windows(rows, columns, width, parts, clock.tick, series)
-        else:
+        part = max(known for known in depths if width % known == 0)
+        if width > part * _MOST_PARTS:
             rows = _from_blocks(rows, columns, width, clock.tick, series)
-        done.add(width)
+            depths[width] = 0
+        else:
+            depths[width] = depths[part] + 1
+            passes.setdefault(depths[width], {})[width] = part
+    for depth in sorted(passes):
+        rows = _from_parts(rows, columns, passes[depth], clock.tick, series)
     return rows
 
 
 def rolling_mean(column: str, width: int) -> Column:
     """Mean of a prepared window."""
-    return finite(_stored(column, width).mean)
+    return F.nanvl(_stored(column, width).mean, F.lit(None))
 
 
 def rolling_sum(column: str, width: int) -> Column:
@@ -62,7 +77,7 @@ def rolling_sum(column: str, width: int) -> Column:
 
 def rolling_std(column: str, width: int) -> Column:
     """Sample standard deviation of a prepared window; exactly 0 if its values are equal."""
-    return F.sqrt(finite(_stored(column, width).variance) * (width / (width - 1)))
+    return F.sqrt(F.nanvl(_stored(column, width).variance, F.lit(None)) * (width / (width - 1)))
 
 
 def _from_blocks(rows: DataFrame, columns: Sequence[str], width: int, tick: str, series: Series) -> DataFrame:
@@ -73,74 +88,90 @@ def _from_blocks(rows: DataFrame, columns: Sequence[str], width: int, tick: str,
     work = rows.withColumn("_block", floor_divide(tick, width))
     work = _with_running_moments(work, columns, "tail", block.orderBy(F.desc(tick)))
     work = _with_running_moments(work, columns, "head", block.orderBy(tick))
-    work = work.withColumns(_lagged(columns, "tail", tick, width - 1, across_blocks))
-    tail_share = f"({width - 1} - {tick} % {width}) / {width}"
-    pooled = {
-        name: _pool(_stored(name, "head"), _stored(name, f"lag{width - 1}"), tail_share) for name in columns
-    }
-    return _with_moments(work, rows.columns, pooled, width, _is_unbroken(tick, width - 1))
+    tails = [(_stored(name, "tail"), width - 1) for name in columns]
+    work = _with_lags(work, tails, tick, [width - 1], across_blocks)
+
+    tail_share = f"(({width - 1} - {tick} % {width}) * {1 / width}D)"
+    pooled = {}
+    for name in columns:
+        tail = _lagged(_stored(name, "tail"), width - 1)
+        moments = _pool(_stored(name, "head"), [tail], tail_share)
+        pooled[_stored(name, width)] = _if_unbroken(moments, tick, width - 1)
+    return _add(work, rows.columns, pooled)
 
 
-def _from_narrower_windows(
-    rows: DataFrame, columns: Sequence[str], width: int, parts: int, tick: str, series: Series
+def _from_parts(
+    rows: DataFrame, columns: Sequence[str], part_widths: Mapping[int, int], tick: str, series: Series
 ) -> DataFrame:
-    """Pool adjoining windows that are known already: one pass where blocks take three."""
-    step = width // parts
-    pooled = {name: _stored(name, step) for name in columns}
-    earlier = {}
-    for part in range(1, parts):
-        earlier |= _lagged(columns, step, tick, part * step, series.ordered)
+    """Pool adjoining windows that are known already: one pass for all widths instead of three each."""
+    lags, reaches, pooled = [], [], {}
+    for width, part_width in part_widths.items():
+        offsets = range(part_width, width, part_width)
+        reaches.append(offsets[-1])
         for name in columns:
-            pooled[name] = _pool(pooled[name], _stored(name, f"lag{part * step}"), f"1 / {part + 1}")
-    is_full = _is_unbroken(tick, width - step)
-    return _with_moments(rows.withColumns(earlier), rows.columns, pooled, width, is_full)
+            part = _stored(name, part_width)
+            lags += [(part, offset) for offset in offsets]
+            moments = _pool(part, [_lagged(part, offset) for offset in offsets], f"{part_width / width}D")
+            pooled[_stored(name, width)] = _if_unbroken(moments, tick, offsets[-1])
+    return _add(_with_lags(rows, lags, tick, reaches, series.ordered), rows.columns, pooled)
 
 
-def _with_running_moments(rows: DataFrame, columns: Sequence[str], label: str, frame: WindowSpec) -> DataFrame:
+def _with_running_moments(rows: DataFrame, columns: Sequence[str], side: str, frame: WindowSpec) -> DataFrame:
     aggregates, exact = {}, {}
     for name in columns:
-        mean, variance = _stored(name, label)
-        # Aggregates skip nulls; as NaN, a missing value voids every window that holds it.
-        value = F.expr(f"coalesce({name}, double('NaN'))")
+        mean, variance = target = _stored(name, side)
+        value = F.expr(_or_missing(name))
         aggregates |= {mean: F.avg(value).over(frame), variance: F.var_pop(value).over(frame)}
         # An average of equal values can be off in its last digit, and would pool to a spread.
-        exact[name] = _Moments(f"if({variance} = 0, {name}, {mean})", variance)
-    return _with_moments(rows.withColumns(aggregates), rows.columns, exact, label)
+        exact[target] = _Moments(_or_missing(f"if({variance} = 0, {name}, {mean})"), _or_missing(variance))
+    return _add(rows.withColumns(aggregates), rows.columns, exact)
 
 
-def _pool(near: _Moments, far: _Moments, far_share: str) -> _Moments:
-    """The moments of two disjoint sets of rows taken together."""
-    share, gap = f"({far_share})", f"({far.mean} - {near.mean})"
+def _pool(latest: _Moments, others: Sequence[_Moments], share: str) -> _Moments:
+    """The moments of disjoint sets of rows together; each of the ``others`` has ``share`` of the rows."""
+    gaps = [f"({other.mean} - {latest.mean})" for other in others]
+    shift = f"({share} * ({' + '.join(gaps)}))"
+    spreads = " + ".join(f"{other.variance} + {gap} * {gap}" for other, gap in zip(others, gaps))
     return _Moments(
-        f"({near.mean} + {share} * {gap})",
-        f"((1 - {share}) * ({near.variance} + {share} * {gap} * {gap}) + {share} * {far.variance})",
+        f"{latest.mean} + {shift}",
+        f"(1 - {len(others)} * {share}) * {latest.variance} + {share} * ({spreads}) - {shift} * {shift}",
     )
 
 
-def _lagged(
-    columns: Sequence[str], label: str | int, tick: str, offset: int, order: WindowSpec
-) -> dict[str, Column]:
-    """The tick and the moments of the row ``offset`` places back, labelled ``lag<offset>``."""
-    sources = {f"_tick_lag{offset}": tick}
-    for name in columns:
-        sources.update(zip(_stored(name, f"lag{offset}"), _stored(name, label)))
-    return {target: F.lag(source, offset).over(order) for target, source in sources.items()}
-
-
-def _is_unbroken(tick: str, offset: int) -> str:
-    return f"_tick_lag{offset} = {tick} - {offset}"
+def _if_unbroken(moments: _Moments, tick: str, offset: int) -> _Moments:
+    unbroken = f"{_lag_name(tick, offset)} = {tick} - {offset}"
+    return _Moments(*(f"if({unbroken}, {moment}, {_MISSING})" for moment in moments))
 
 
 def _stored(column: str, label: str | int) -> _Moments:
     return _Moments(f"_mean_{column}_{label}", f"_variance_{column}_{label}")
 
 
-def _with_moments(
-    rows: DataFrame, kept: Sequence[str], moments: dict[str, _Moments], label: str | int, valid: str = "true"
+def _lagged(stored: _Moments, offset: int) -> _Moments:
+    return _Moments(*(_lag_name(name, offset) for name in stored))
+
+
+def _lag_name(column: str, offset: int) -> str:
+    return f"{column}_lag{offset}"
+
+
+def _with_lags(
+    rows: DataFrame,
+    moments: Iterable[tuple[_Moments, int]],
+    tick: str,
+    tick_offsets: Iterable[int],
+    order: WindowSpec,
 ) -> DataFrame:
-    added = (
-        F.expr(f"if({valid}, {value}, NULL) AS {target}")
-        for name, values in moments.items()
-        for value, target in zip(values, _stored(name, label))
-    )
-    return rows.select(*kept, *added)
+    lags = {(name, offset): math.nan for stored, offset in moments for name in stored}
+    lags |= {(tick, offset): None for offset in tick_offsets}
+    lagged = {_lag_name(*lag): F.lag(*lag, default).over(order) for lag, default in lags.items()}
+    return rows.withColumns(lagged)
+
+
+def _or_missing(value: str) -> str:
+    return f"coalesce({value}, {_MISSING})"
+
+
+def _add(rows: DataFrame, kept: Sequence[str], values: Mapping[_Moments, _Moments]) -> DataFrame:
+    added = (f"{value} AS {name}" for names, moments in values.items() for name, value in zip(names, moments))
+    return rows.select(*kept, *map(F.expr, added))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.dates import business_month_end
 from trendspark.operators.panel import dated
+from trendspark.operators.reshape import where_present
 
 RETURN_QUANTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
 TREND_QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
@@ -35,7 +36,7 @@ def return_quantiles(
 def trend_quantiles(signals: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Each day's spread of trends, to a rank error of ``n / accuracy``, and how many point up."""
     days = (
-        signals.where(F.isnotnull("trend"))
+        where_present(signals, ["trend"])
         .groupBy("trade_date")
         .agg(
             F.count(F.lit(1)).alias("n"),

@@ -1,5 +1,7 @@
 """Backtests of the trend rule, and of signals and scores that were produced elsewhere."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from trendspark.jobs import files, rule_study
 from trendspark.operators import assets, backtests, model_trading, panel, performance, sequences, strategy
 from trendspark.operators.calendar import trading_dates
 from trendspark.operators.splits import TEST
-from trendspark.operators.strategy import SAME_DAY, VARIANTS
+from trendspark.operators.strategy import SAME_DAY, VARIANTS, Variant
 from trendspark.plans.inputs import calendar_length, observations_on_calendar, run_job
 from trendspark.sources.scratch import scratch_folder
 from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS, HOLDOUT_SCORES, PANEL_LINES, SPLIT_SIGNALS
@@ -66,7 +68,8 @@ def asset_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's metrics under 24 settings of speed, lag and volatility scaling."""
-    return backtests.parameter_sweep(observations_on_calendar(spark, data_dir), calendar_length(spark, data_dir))
+    observations = observations_on_calendar(spark, data_dir)
+    return backtests.parameter_sweep(observations, calendar_length(spark, data_dir))
 
 
 def turnover_cost_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def _exposed(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy.trend_strategy(observations_on_calendar(spark, data_dir))
 
 
-def _portfolio(spark: SparkSession, data_dir: str, variants) -> DataFrame:
+def _portfolio(spark: SparkSession, data_dir: str, variants: Sequence[Variant]) -> DataFrame:
     dates = trading_dates(DAILY_RETURNS.load(spark, data_dir))
     return strategy.portfolio_returns(_exposed(spark, data_dir), dates, variants)
 

@@ -11,7 +11,8 @@ from importlib.resources import files
 
 def names() -> list[str]:
     """The names of all statements."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    found = (file.name for file in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

@@ -10,6 +10,7 @@ from trendspark.operators import assets, calendar, evaluation, sequences, series
 from trendspark.operators.model_trading import COMPARISON_DAYS
 from trendspark.operators.panel import DAY_KEY
 from trendspark.operators.performance import METRICS
+from trendspark.operators.reshape import where_present
 from trendspark.plans.inputs import observations, run_job
 from trendspark.plans.series import annualized_moments, performance_report
 from trendspark.sources.tables import (
@@ -127,7 +128,7 @@ def trend_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position that the rule takes on each day with a trend, before volatility scaling."""
-    return signals.signal_table(observations(spark, data_dir)).drop("price").dropna()
+    return where_present(signals.signal_table(observations(spark, data_dir)), ["trend"]).drop("price")
 
 
 def threshold_direction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # A backtest stacks a dozen window operators, each with several generated classes. With
     # the default of 100 entries they evict each other and are compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A megabyte of returns is seconds of window work, so small inputs should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Decades of daily rows should stay in a window's plain buffer, not move to a spillable one.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
     # Streams here accept rows of any age, so their state must not have to fit on the heap.

@@ -2,9 +2,11 @@
 
 import hashlib
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendspark.sources import filesystem
 from trendspark.sources.filesystem import join_path
@@ -24,6 +26,7 @@ class Outputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def resume(
@@ -52,13 +55,15 @@ class Outputs:
 
     def read(self, name: str) -> DataFrame:
         """A table written earlier."""
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table and return it as read back from storage."""
         rows.write.mode("overwrite").parquet(self.path(name))
         self._mark_complete(name)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        self._schemas[name] = rows.schema
+        return self.read(name)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`write`, as a CSV report. Its part files keep the order of sorted rows."""
@@ -70,6 +75,10 @@ class Outputs:
         """The named table, built and written only if it is not complete yet."""
         return self.read(name) if self.is_complete(name) else self.write(name, build())
 
+    def step(self, name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        """:meth:`once` as a step that can run beside others."""
+        return partial(self.once, name, build)
+
     def _mark_complete(self, name: str) -> None:
         filesystem.touch(self.spark, join_path(self.root, name, _COMPLETE))
 

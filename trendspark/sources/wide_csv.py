@@ -98,9 +98,8 @@ def write_sheets(sheets: DataFrame, headers: DataFrame, path: str) -> None:
         sheets.select("sheet", "trade_date", values), allowMissingColumns=True
     )
     in_order = lines.repartition("sheet").sortWithinPartitions("sheet", F.asc_nulls_first("trade_date"))
-    in_order.drop("trade_date").write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("sheet").text(path)
+    writer = in_order.drop("trade_date").write.partitionBy("sheet")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
 
 
 def _line(first: Column, rest: Column) -> Column:

@@ -49,9 +49,7 @@ class ForecastService(StreamJob):
         days = panel.drop_missing(rows, ["signal_value"]).select(*panel.DAY_KEY, "signal_value")
         if self.store.committed():
             remembered = panel.of_assets(self.store.read(self.window_table), days)
-            days = remembered.select("asset", F.inline(F.arrays_zip("dates", "values"))).toDF(
-                *days.columns
-            ).union(days)
+            days = days.union(remembered.select("asset", F.inline(F.arrays_zip("dates", "values"))))
         latest = slice_rows(days.distinct(), tail=WINDOW_STEPS)
         windows = sequences.pack_in_order(latest, ["asset"], {"values": F.col("signal_value")})
         windows = self.store.write(self.window_table, batch, windows)

@@ -135,9 +135,10 @@ def _asset_returns(current: DataFrame, assets: DataFrame, dates: DataFrame) -> D
     """One row per asset with its life span and its list of strategy returns."""
     history = with_calendar_clock(panel.of_assets(panel.observed(current), assets), trading_calendar(dates))
     days = strategy.trend_strategy(history, [LAGGED]).withColumn("strat_ret", LAGGED.strategy_return)
+    earned = F.when(F.isnotnull("strat_ret"), F.struct("trade_date", "strat_ret"))
     lives = days.groupBy("asset").agg(
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
-        F.collect_list(F.when(F.isnotnull("strat_ret"), F.struct("trade_date", "strat_ret"))).alias("returns"),
+        F.collect_list(earned).alias("returns"),
     )
     return assets.join(lives, "asset", "left").withColumn(DELETED, F.isnull("last_date"))
