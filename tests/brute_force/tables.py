@@ -95,14 +95,14 @@ class Tables:
     @cached_property
     def lines(self):
         """The body lines of the wide files with their ``reason``, header and parsed fields."""
-        judged = []
+        checked = []
         for lines in grouped(self.rows("panel_lines"), "file_id", order="line_no").values():
             header = next((line["line_text"].split(",") for line in lines if line["line_no"] == 0), None)
             later_dates = set()
             for line in reversed(lines):
                 if line["line_no"] != 0:
-                    judged.append(line | _judge(line["line_text"].split(","), header, later_dates))
-        return judged
+                    checked.append(line | _check_line(line["line_text"].split(","), header, later_dates))
+        return checked
 
     @cached_property
     def cells(self):
@@ -143,7 +143,7 @@ def observations_by_asset(panel):
     return grouped([dict(row) for row in panel if is_finite(row["ret"])], "asset", order="trade_date")
 
 
-def _judge(fields, header, later_dates):
+def _check_line(fields, header, later_dates):
     if header is None:
         return {"reason": "no_header"}
     if len(fields) != len(header):

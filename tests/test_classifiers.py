@@ -1,6 +1,7 @@
 """The stateful LSTM jobs: held-out quality, no leakage, restarts."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import odd_tables
@@ -24,6 +25,10 @@ def probabilities(model, days):
     return f.sigmoid(f.lstm_states(model, datasets.matrix(days)) @ model["out_weights"] + model["out_bias"])
 
 
+def split_frame(spark, days):
+    return with_asset_split(spark.createDataFrame(pd.DataFrame(days)[["asset", "trade_date", *FEATURES, "label"]]))
+
+
 def test_the_narrow_classifier_ranks_its_holdout_well(spark, medium):
     rows = rows_of(models.lstm_direction_study(spark, medium.folder))
     assert f.auc(f.column(rows, "label"), f.column(rows, "probability")) > 0.85
@@ -42,17 +47,14 @@ def test_the_wide_classifier_validates_well(spark, medium):
 
 
 def test_a_stopped_study_finishes_and_trades_its_saved_models(spark, odd, tmp_path):
-    def study():
-        settings = ClassifierSettings(epochs=2)
-        return lstm_study.run_study(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), settings, 7)
-
+    arguments = spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), ClassifierSettings(epochs=2), 7
     with stopping_at(BatchStore, "commit", 2):
-        study()
+        lstm_study.run_study(*arguments)
     finished = data_files(tmp_path, "training/*/batch=0")
-    trades = study()
+    trades = lstm_study.run_study(*arguments)
     assert finished <= data_files(tmp_path)
 
-    saved = rows_of(BatchStore(spark, str(tmp_path / "training")).read(lstm_study.MODELS))
+    saved = rows_of(lstm_study.train_classifiers(*arguments))
     assert sorted(model["asset"] for model in saved) == sorted(a for a in odd.features if len(odd.features[a]) > 1)
     expected, reports = [], []
     for model in saved:
@@ -72,9 +74,8 @@ def test_a_stopped_study_finishes_and_trades_its_saved_models(spark, odd, tmp_pa
 @pytest.mark.parametrize("epochs", [1, 2])
 def test_each_fold_equals_a_fresh_fit_on_its_training_rows_alone(spark, odd, epochs):
     settings = ClassifierSettings(units=4, epochs=epochs, recurrent_dropout=0.4, learning_rate=0.01)
-    columns = ["asset", "trade_date", *FEATURES, "label"]
     days = odd.features["LONG1"]
-    rows = with_asset_split(spark.createDataFrame([[day[name] for name in columns] for day in _plain(days)], columns))
+    rows = split_frame(spark, days)
     searched = classifier.search(training_histories(rows), settings).first()
 
     training, validation = datasets.folds(datasets.training(days))[5]
@@ -84,11 +85,17 @@ def test_each_fold_equals_a_fresh_fit_on_its_training_rows_alone(spark, odd, epo
     assert searched["kernel"] == classifier.fit(training_histories(rows), settings).first()["kernel"]
 
 
+def test_neither_the_holdout_nor_other_assets_influence_a_model(spark, odd):
+    def model_of_one_asset(days):
+        histories = training_histories(split_frame(spark, days)).coalesce(1)
+        return classifier.fit(histories, ClassifierSettings(epochs=2)).where("asset = 'LONG1'").first()
+
+    spoiled = {"label": 1, "nr_63": 99.0}
+    alone = [day | spoiled if day["asset_split"] == "test" else day for day in odd.features["LONG1"]]
+    assert model_of_one_asset(alone) == model_of_one_asset(datasets.feature_table(odd))
+
+
 def test_without_feature_rows_there_are_no_results(spark, odd, tmp_path):
     returns = odd_tables.write_table(tmp_path / "feed", "daily_returns", odd.feed[:50])
     assert lstm_study.run_study(spark, returns, str(tmp_path / "study")).isEmpty()
     assert lstm_study.run_search(spark, returns, str(tmp_path / "search")).isEmpty()
-
-
-def _plain(days):
-    return [day | {name: float(day[name]) for name in FEATURES} for day in days]

@@ -4,6 +4,7 @@ import csv
 import datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_tables
@@ -122,3 +123,9 @@ def test_from_wide_files_to_a_backtest_on_the_command_line(spark, tmp_path, caps
     cli.main(["backtest", "--returns", feed, "--output", f"{tmp_path}/run", *options])
     assert spark.read.parquet(f"{tmp_path}/run/report").first()[:3] == ("same_day", 330, 17)
     assert spark.read.parquet(f"{tmp_path}/run/signals").where("exposure_same_day = position").count() == 17
+
+
+def test_the_command_line_explains_a_refusal(spark, odd, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["signals", "--returns", ASSET_LIST.path(odd.folder), "--output", str(tmp_path)])
+    assert "is not a daily_returns table" in capsys.readouterr().err

@@ -52,7 +52,8 @@ def test_resumed_training_equals_uninterrupted_training(spark, odd, tmp_path, mo
 
     weights = str(tmp_path / "resumed" / "weights")
     windows = [row for row in datasets.sequence_windows(odd) if row["split"] == "test"]
-    forecasts = f.stacked_forecasts(rows_of(spark.read.parquet(weights)), [row["seq"] for row in windows])
+    layers = rows_of(forecast_study.train_forecaster(spark, signals, str(tmp_path / "resumed"), 2, TINY))
+    forecasts = f.stacked_forecasts(layers, [row["seq"] for row in windows])
     market = [odd.days.get((row["asset"], row["trade_date"]), {"ret": None, "sigma": None}) for row in windows]
     earned = f.column(market, "ret") * f.exposures(forecasts, f.column(market, "sigma"))["same_day"]
     f.assign(windows, forecast=forecasts, strat_ret=earned)

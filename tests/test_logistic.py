@@ -93,7 +93,9 @@ def test_pooled_study(spark, odd, tmp_path):
     assert_same_rows(predictions, [day | winner for day in holdout], "asset trade_date", absolute=1e-4)
 
     outputs = Outputs(spark, str(tmp_path))
-    assert outputs.read("model").first()["mean_accuracy"] == pytest.approx(max(means))
+    model = logistic_study.select_pooled_model(*arguments).first()
+    assert (candidate_of(model), model["mean_accuracy"]) == (winner, pytest.approx(max(means)))
+    assert_is_minimum(model, pooled_rows(odd, "train"), winner)
     assert outputs.read("roc_auc").first()["auc"] == pytest.approx(exact.auc(holdout))
     assert outputs.read("classification_metrics").first()["accuracy"] == pytest.approx(exact.accuracy(holdout))
     assert [outputs.read(name).count() for name in ("confusion_matrix", "accuracy_by_ratio")] == [4, 6]

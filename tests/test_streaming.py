@@ -9,6 +9,7 @@ from tests import odd_tables
 from tests.brute_force import Tables, streams
 from tests.comparing import assert_same_rows
 from tests.restarting import Stopped
+from trendspark.sources import batches
 from trendspark.sources.tables import FORECASTER_LAYERS
 from trendspark.streaming import ingest, models, panel_views
 
@@ -109,3 +110,17 @@ def test_batches_without_a_dated_row_change_no_portfolio_day(spark, odd, tmp_pat
     for rows in (undated, odd.feed[:20], undated):
         scenario.deliver(rows)
     scenario.assert_current()
+
+
+def test_a_running_job_takes_one_file_at_a_time_across_snapshots(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
+    for part in range(4):
+        odd_tables.write_table(tmp_path / "landing" / f"{part}.parquet", "daily_returns", odd.feed[part::4])
+    job = panel_views.MonthlyReturns(spark, str(tmp_path / "output"))
+    running = job.start(job.source.stream(spark, str(tmp_path / "landing"), max_files=1))
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.store.committed() == [0, 1, 2, 3]
+    assert_same_rows(job.result(), streams.stream_monthly_returns(odd), "asset month_end")

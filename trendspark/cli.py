@@ -18,7 +18,10 @@ from trendspark.jobs import (
     rule_study,
     scoring,
 )
+from trendspark.models.forecaster import InvalidModel
 from trendspark.session import build_session
+from trendspark.sources.outputs import InputsChanged
+from trendspark.sources.tables import SchemaMismatch
 from trendspark.streaming import ingest, models, panel_views
 from trendspark.streaming.job import StreamJob
 
@@ -103,9 +106,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its main table."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job = options.pop("job")
-    job(build_session(), **options).show()
+    try:
+        job(build_session(), **options).show()
+    except (SchemaMismatch, InputsChanged, InvalidModel) as refusal:
+        parser.exit(1, f"trendspark: {refusal}\n")
 
 
 def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:

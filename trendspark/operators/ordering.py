@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendspark.functions.numeric import ColumnOrName
+from trendspark.operators.partitioning import summary_window
 from trendspark.sources.scratch import stage
 
 SLICE = "_slice"
@@ -79,10 +80,16 @@ class SlicedOrder:
 
     @property
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(SLICE)
+        return summary_window(self.keys, SLICE).orderBy(SLICE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Put the rows' place in the given order, counted from 1, in front as column ``name``."""
+    """Put the rows' place in the given order, counted from 1, in front as column ``name``.
+
+    Copies of a row would all fall into one slice, so they are sorted as one row with a count.
+    """
     table = SlicedOrder((), order)
-    return table.running_sums(table.cut(rows), {name: F.lit(1)}).select(name, *rows.columns)
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = table.running_sums(table.cut(distinct), {"_through": "_copies"})
+    places = F.sequence(F.col("_through") - F.col("_copies") + 1, "_through")
+    return counted.select(F.explode(places).alias(name), *rows.columns)

@@ -44,13 +44,22 @@ def with_group_totals(
     widen that window across groups, using nothing but the ``keys``.
     """
     part = [*keys, "_salt"]
-    frame = frame or Window.partitionBy(*keys)
+    frame = frame or summary_window(keys, "_salt")
     salted = rows.withColumn("_salt", hash_bucket(spread_by, salts))
     parts = salted.groupBy(*part).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
     merged = parts.withColumns({name: total(F.col(name)).over(frame) for name, (total, _) in totals.items()})
     return salted.join(merged, part).select(*rows.columns, *totals)
 
 
+def summary_window(keys: Sequence[str], part: str) -> WindowSpec:
+    """A window over one summary row per numbered part of each group.
+
+    Without keys the few rows all form one group. A key that is always true then spares the log
+    Spark's warning about moving a whole table to one task.
+    """
+    return Window.partitionBy(*keys) if keys else Window.partitionBy(F.col(part) >= 0)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows that are small in bytes but costly to process over all cores."""
     # Partitioning by the keys themselves would be dropped as redundant after a join on them,

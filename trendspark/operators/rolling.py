@@ -48,7 +48,8 @@ def with_rolling_moments(
     """
     single = {_stored(name, 1): _Moments(_or_missing(name), "0D") for name in columns}
     rows = _add(rows, rows.columns, single)
-    depths: dict[int, int] = {1: 0}
+    # A width's depth is the number of pooling passes before it; widths of one depth share a pass.
+    depths = {1: 0}
     passes: dict[int, dict[int, int]] = {}
     for width in sorted(set(widths)):
         if width < 2:

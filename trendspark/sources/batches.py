@@ -65,7 +65,7 @@ class BatchStore:
     def write(self, table: BatchTable, batch: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a batch, still invisible, and return it as read back."""
         committed = self.committed()
-        if committed and batch <= committed[-1]:
+        if batch <= max(committed, default=-1):
             raise ValueError(f"batch {batch} is not newer than those committed in {self.root}")
         self._save(table.name, batch, rows)
         if table.has_snapshot(batch):
@@ -80,9 +80,13 @@ class BatchStore:
         """The rows that one batch wrote."""
         return self._scan(table.name, [batch]).drop(_BATCH)
 
-    def read(self, table: BatchTable, including: int | None = None) -> DataFrame:
-        """The table's current rows. A writer may include its own uncommitted batch."""
-        return self._current(table, self.committed(), [] if including is None else [including])
+    def read(self, table: BatchTable, including: int | None = None, since: int = 0) -> DataFrame:
+        """The table's current rows, or just those of the batches from number ``since`` on.
+
+        A writer may include its own uncommitted batch.
+        """
+        committed = [batch for batch in self.committed() if batch >= since]
+        return self._current(table, committed, [] if including is None else [including])
 
     def _current(self, table: BatchTable, committed: list[int], pending: list[int]) -> DataFrame:
         if not committed and not pending:

@@ -24,11 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder is not there."""
+    """The names of a folder's marker files, which hold no comma; none if the folder is not there."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined in the JVM, since fetching the entries one by one would be a call for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths).strip("{}")
+    return listing.replace(qualified(spark, folder) + "/", "").split(",") if listing else []
 
 
 def touch(spark: SparkSession, path: str) -> None:

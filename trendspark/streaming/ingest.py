@@ -19,30 +19,39 @@ class ReturnIngest(StreamJob):
     """Append each feed record once, quarantine undated ones and count each day's arrivals.
 
     Repeats can be any time apart, so streaming state would have to hold every id for ever.
-    The stored records already do. A repeat carries its first arrival time, so only the files
-    of the batch's own arrival dates have to be searched.
+    The stored records already do. A repeat carries its first arrival time, so only the batches
+    since its arrival date first appeared have to be searched.
     """
 
     source = DAILY_RETURNS
     result_table = ARRIVALS
 
+    def result(self) -> DataFrame:
+        return super().result().drop("first_batch")
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        rows = rows.withColumn("received_date", F.col("received_at").cast("date"))
+        received_date = F.col("received_at").cast("date")
+        rows = rows.withColumns({"received_date": received_date, "ingest_batch": F.lit(batch).cast("bigint")})
         first, last = rows.agg(F.min("received_date"), F.max("received_date")).first()
         on_these_days = F.col("received_date").between(F.lit(first), F.lit(last))
 
-        new = {RECORDS: panel.dated(rows).distinct(), QUARANTINE: panel.undated(rows).distinct()}
+        since = batch
         if self.store.committed():
+            counted = self.store.read(ARRIVALS).where(on_these_days)
+            since = counted.agg(F.least(F.min("first_batch"), F.lit(batch))).first()[0]
+
+        new = {RECORDS: panel.dated(rows).distinct(), QUARANTINE: panel.undated(rows).distinct()}
+        if since < batch:
             for table, records in new.items():
-                known = self.store.read(table).where(on_these_days)
+                known = self.store.read(table, since=since).where(on_these_days)
                 new[table] = records.join(known, "record_id", "left_anti")
         write_tables(self.store, batch, new)
 
-        dated, undated = (self.store.read(table, including=batch) for table in new)
-        self.store.write(ARRIVALS, batch, daily_arrivals(dated.unionByName(undated).where(on_these_days)))
+        dated, undated = (self.store.read(table, including=batch, since=since) for table in new)
+        self.store.write(ARRIVALS, batch, _daily_arrivals(dated.unionByName(undated).where(on_these_days)))
 
 
-def daily_arrivals(records: DataFrame) -> DataFrame:
+def _daily_arrivals(records: DataFrame) -> DataFrame:
     """Per ``received_date``: its distinct records and how many are undated, unusable or late."""
     delay = F.datediff("received_date", "trade_date")
     return records.groupBy("received_date").agg(
@@ -52,4 +61,5 @@ def daily_arrivals(records: DataFrame) -> DataFrame:
         F.count_if(~is_finite("ret")).alias("n_missing"),
         F.count_if(delay > 0).alias("n_late"),
         F.max(delay).alias("max_delay_days"),
+        F.min("ingest_batch").alias("first_batch"),
     )
