@@ -25,9 +25,9 @@ def squared_error(rows, forecasts):
     return np.mean((f.column(rows, "target") - forecasts) ** 2)
 
 
-def test_the_forecaster_beats_the_mean(spark, small):
-    rows = rows_of(models.signal_forecast_study(spark, small.folder))
-    windows = f.grouped(datasets.sequence_windows(small), "split")
+def test_the_forecaster_beats_the_mean(spark, medium):
+    rows = rows_of(models.signal_forecast_study(spark, medium.folder))
+    windows = f.grouped(datasets.sequence_windows(medium), "split")
     assert len(rows) == len(windows["test"])
     mean = f.column(windows["train"], "target").mean()
     assert squared_error(rows, f.column(rows, "forecast")) < 0.3 * squared_error(rows, mean)

@@ -175,4 +175,4 @@ def _or_missing(value: str) -> str:
 
 def _add(rows: DataFrame, kept: Sequence[str], values: Mapping[_Moments, _Moments]) -> DataFrame:
     added = (f"{value} AS {name}" for names, moments in values.items() for name, value in zip(names, moments))
-    return rows.select(*kept, *map(F.expr, added))
+    return rows.selectExpr(*(f"`{name}`" for name in kept), *added)
