@@ -59,16 +59,18 @@ def test_no_file_is_loaded_twice(spark, tmp_path):
 
 def test_exported_sheets_load_back_exactly(spark, odd, tmp_path):
     feed = [row for row in odd.feed if "," not in row["asset"]]
-    returns = odd_tables.write_table(tmp_path / "feed", "daily_returns", feed)
+    padded = {"record_id": -9, "asset": " #a\\b\t ", "trade_date": odd_tables.DATES[0], "ret": -1.5e-300}
+    returns = odd_tables.write_table(tmp_path / "feed", "daily_returns", [*feed, padded])
+    files.export_sheets(spark, returns, str(tmp_path), width=3)
     files.export_sheets(spark, returns, str(tmp_path), width=10)
 
     sheets = sorted(data_files(tmp_path, "sheets/*"))
     assert [sheet.parent.name for sheet in sheets] == ["sheet=0", "sheet=1", "sheet=2"]
     for sheet in sheets:
         header, *lines = sheet.read_text().splitlines()
-        assert header.startswith("Date,") and lines == sorted(lines)
+        assert sheet.suffix == ".csv" and header.startswith("Date,") and lines == sorted(lines)
     imported = files.import_returns(spark, str(tmp_path / "sheets"), str(tmp_path / "imported"))
-    expected = [day for day in odd.days.values() if "," not in day["asset"]]
+    expected = [padded, *(day for day in odd.days.values() if "," not in day["asset"])]
     assert_same_rows(imported.select("asset", "trade_date", "ret"), expected, "asset trade_date", 0, 0)
 
 

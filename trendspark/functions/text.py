@@ -22,10 +22,3 @@ def parse_decimal(text: ColumnOrName) -> Column:
 def folded_code(code: ColumnOrName) -> Column:
     """An asset code without the usual typing slips: outer spaces and ASCII case."""
     return F.translate(F.trim(code), string.ascii_uppercase, string.ascii_lowercase)
-
-
-def csv_field(text: ColumnOrName) -> Column:
-    """The text as one CSV field, quoted only if it holds a comma, quote or line break."""
-    text = as_column(text)
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)

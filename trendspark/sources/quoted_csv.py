@@ -8,15 +8,15 @@ from pyspark.sql.types import StructType
 from trendspark.functions.dates import ISO_DATE
 
 # Spark's defaults escape quotes with a backslash and trim fields on writing; both change text.
-_DIALECT = {
-    "header": True,
+VERBATIM = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "dateFormat": ISO_DATE,
 }
 
+_DIALECT = VERBATIM | {"header": True, "dateFormat": ISO_DATE}
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the rows as CSV files whose records end in a line feed."""

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.dates import format_date, parse_date
-from trendspark.functions.text import csv_field, parse_decimal
+from trendspark.functions.text import parse_decimal
 from trendspark.operators.partitioning import salted_join
 from trendspark.sources import filesystem
+from trendspark.sources.quoted_csv import VERBATIM
 
 DATE_HEADER = "Date"
 
@@ -92,18 +93,25 @@ def write_sheets(sheets: DataFrame, headers: DataFrame, path: str) -> None:
 
     ``sheets`` has ``sheet``, ``trade_date`` and ``cells``; ``headers`` has each sheet's ``assets``.
     """
-    titles = _line(F.lit(DATE_HEADER), F.transform("assets", csv_field))
-    values = _line(format_date("trade_date"), F.col("cells").cast("array<string>"))
+    titles = F.array_prepend("assets", DATE_HEADER).alias("fields")
+    values = F.array_prepend(F.col("cells").cast("array<string>"), format_date("trade_date")).alias("fields")
     lines = headers.select("sheet", titles).unionByName(
         sheets.select("sheet", "trade_date", values), allowMissingColumns=True
     )
-    in_order = lines.repartition("sheet").sortWithinPartitions("sheet", F.asc_nulls_first("trade_date"))
-    writer = in_order.drop("trade_date").write.partitionBy("sheet")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
-
-
-def _line(first: Column, rest: Column) -> Column:
-    return F.array_join(F.array_prepend(rest, first), ",", null_replacement="").alias("line_text")
+    # One write has one width. Only the last sheet can be narrower, so there are two at most.
+    widths = [width for (width,) in headers.select(F.size("assets") + 1).distinct().collect()] or [1]
+    for width in widths:
+        fields = (f"fields[{place}] AS field_{place}" for place in range(width))
+        (
+            lines.where(F.size("fields") == width)
+            .repartition("sheet")
+            .sortWithinPartitions("sheet", F.asc_nulls_first("trade_date"))
+            .selectExpr("sheet", *fields)
+            .write.partitionBy("sheet")
+            .option("partitionOverwriteMode", "static")
+            .mode("overwrite" if width == widths[0] else "append")
+            .csv(path, emptyValue="", lineSep="\n", **VERBATIM)
+        )
 
 
 def _field_count() -> Column:
