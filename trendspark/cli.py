@@ -20,6 +20,7 @@ from trendspark.jobs import (
 )
 from trendspark.models.forecaster import InvalidModel
 from trendspark.session import build_session
+from trendspark.sources.batches import NothingCommitted
 from trendspark.sources.outputs import InputsChanged
 from trendspark.sources.tables import SchemaMismatch
 from trendspark.streaming import ingest, models, panel_views
@@ -111,7 +112,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     try:
         job(build_session(), **options).show()
-    except (SchemaMismatch, InputsChanged, InvalidModel) as refusal:
+    except (SchemaMismatch, InputsChanged, InvalidModel, NothingCommitted) as refusal:
         parser.exit(1, f"trendspark: {refusal}\n")
 
 

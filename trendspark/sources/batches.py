@@ -23,6 +23,10 @@ SNAPSHOT_INTERVAL = 32
 _BATCH = "batch"
 
 
+class NothingCommitted(LookupError):
+    """A table was read before any batch had taken effect."""
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """How the batches of one table, all with the same columns, combine.
@@ -90,7 +94,7 @@ class BatchStore:
 
     def _current(self, table: BatchTable, committed: list[int], pending: list[int]) -> DataFrame:
         if not committed and not pending:
-            raise LookupError(f"no batch has been committed in {self.root}")
+            raise NothingCommitted(f"no batch has been committed in {self.root}")
         snapshots = list(filter(table.has_snapshot, committed))[-1:]
         changes = [batch for batch in committed + pending if not snapshots or batch > snapshots[0]]
         rows = self._scan(table.name, changes) if changes else self._scan(table.snapshots, snapshots)
