@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from trendspark.llm import mixing, packing, personal_data, quality, token_files
 from trendspark.llm.anchors import SELF_EVIDENT_KINDS
-from trendspark.llm.tables import DOCUMENTS, LABELS
+from trendspark.llm.embedding_duplicates import CosineRule, embedding_duplicate_groups
+from trendspark.llm.html_extraction import extract_main_text
+from trendspark.llm.licenses import scan_licenses
+from trendspark.llm.near_duplicates import NearDuplicateRule, near_duplicate_groups
+from trendspark.llm.neighbours import nearest_neighbours
+from trendspark.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from trendspark.llm.tokenizing import vocabulary_path
 from trendspark.sources.filesystem import join_path
 from trendspark.sources.scratch import scratch_folder
@@ -36,6 +41,32 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_plan(DOCUMENTS.load(spark, sf_dir))
 
 
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names, comma-joined, with the number and best containment of its notices."""
+    return scan_licenses(DOCUMENTS.load(spark, sf_dir)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("matches").cast("long").alias("n_matches"),
+        F.array_max("matches.containment").alias("containment"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_main_text(PAGES.load(spark, sf_dir))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100, the ten nearest among all others."""
+    vectors = EMBEDDINGS.load(spark, sf_dir)
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a similarity of 0.8 or more on four-word shingles."""
+    return near_duplicate_groups(DOCUMENTS.load(spark, sf_dir), NearDuplicateRule(shingle_words=4, similarity=0.8))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 1, 2 and 3 in turn and repeat thrice at most."""
     return mixing.plan_mix(DOCUMENTS.load(spark, sf_dir), mixing.cycled_weights(SOURCE_WEIGHTS))
@@ -65,6 +96,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "merit")
 
 
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.93 or more."""
+    return embedding_duplicate_groups(EMBEDDINGS.load(spark, sf_dir), CosineRule(cosine=0.93))
+
+
 def token_file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' token ids as ORC and report what the files hold for each document."""
     path = join_path(scratch_folder(spark, "token-files"), "tokens")
