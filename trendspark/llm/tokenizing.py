@@ -85,8 +85,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, one after another, and each text's offsets."""
         data, text_offsets = raw_bytes(texts)
-        cuts = _word_boundaries(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        cuts = np.zeros(len(data) + 1, bool)
         cuts[text_offsets] = True
+        if self._cuts_words:
+            _mark_word_boundaries(data, cuts)
         bounds = np.flatnonzero(cuts)
         fragments = binary_array(data, bounds, pa.string()).dictionary_encode()
         ids = self._ids_of(fragments.dictionary).take(fragments.indices)
@@ -120,21 +122,19 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
 
 
-def _word_boundaries(data: np.ndarray) -> np.ndarray:
-    """Marks the places in UTF-8 text at which both supported pre-tokenizers always split."""
-    cuts = np.zeros(len(data) + 1, bool)
+def _mark_word_boundaries(data: np.ndarray, cuts: np.ndarray) -> None:
+    """To the ``cuts`` between UTF-8 texts, add those within them that both supported pre-tokenizers always make."""
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    gaps = gaps[_SOLID[data[gaps + 1]]]
+    gaps = gaps[_SOLID[data[gaps + 1]] & ~cuts[gaps + 1]]
     cuts[gaps] = True
     # A space belongs to the word after it, but a line break stands alone.
     cuts[gaps[data[gaps] == ord("\n")] + 1] = True
     stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     cuts[stops[_LETTER[data[stops]]] + 1] = True
-    return cuts
 
 
 def _splits_into_words(definition: dict) -> bool:
-    """Whether :func:`_word_boundaries` holds for this tokenizer. Any other one is given whole texts."""
+    """Whether :func:`_mark_word_boundaries` holds for this tokenizer. Any other one is given whole texts."""
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     for token in definition["added_tokens"]:
