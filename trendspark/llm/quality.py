@@ -104,11 +104,11 @@ def cut_at_quantile(merits: DataFrame, quantile: float) -> Cut:
 def cut_by_labels(merits: DataFrame, labels: DataFrame) -> Cut:
     """The cut at the quantile of all merits that contradicts the fewest labels; among equals, the middle one.
 
-    Without bad examples it rejects nothing.
+    Without examples of both kinds it rejects nothing.
     """
     cuts, shares, good_below, bad_below = _possible_cuts(merits.join(_usable(labels), "doc_id", "left"))
     errors = good_below - bad_below
-    best = np.flatnonzero(errors == errors.min()) if bad_below[-1] else np.array([0])
+    best = np.flatnonzero(errors == errors.min()) if good_below[-1] and bad_below[-1] else np.array([0])
     place = best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()]
     return Cut(float(cuts[place]), float(shares[place]))
 
