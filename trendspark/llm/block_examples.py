@@ -80,14 +80,15 @@ class LayoutComposer:
     def __init__(self, prose: Sequence[str], seed: int):
         self._sources = [[text.replace(_ARTICLE_FLAG, "?") for text in prose] or _STOCK_PROSE] * 3 + [_STOCK_PROSE]
         self._random = random.Random(seed)
-        self._prose, self._candour = _STOCK_PROSE, 1.0
+        self._prose, self._marked = _STOCK_PROSE, True
 
     def example(self, reader: BlockReader) -> Example:
-        """A new page. Its parts are all marked, all unmarked, or some of each."""
-        self._prose, self._candour = self._random.choice(self._sources), self._random.choice((1.0, 1.0, 0.6, 0.0))
+        """A new page. Its middle is marked throughout or not at all, and so is the furniture around it."""
+        self._prose, self._marked = self._random.choice(self._sources), self._random.random() < 0.6
         middle = self._some("sidebar", "advert", chance=0.25) + self._article() + self._some("comments", "sidebar")
         if self._random.random() < 0.4:
             middle = self._wrap("article", middle)
+        self._marked ^= self._random.random() < 0.25
         before, after = self._some("notice", "header", "menu", "advert"), self._some("form", "menu", "footer", "notice")
         page = before + middle + after
         blocks = reader.blocks(page if self._random.random() < 0.1 else f"<html><body>{page}")
@@ -98,14 +99,14 @@ class LayoutComposer:
         parts = [f"<h1>{_ARTICLE_FLAG}{self._words(2, 12)}</h1>"] if self._random.random() < 0.8 else []
         if parts and self._random.random() < 0.25:
             parts = [self._wrap("header", parts[0])]
-        parts += [self._article_part() for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14)))]
+        parts += [self._article_part() for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14, 30)))]
         return self._wrap("article", "".join(parts) + self._some("menu", "comments", "footer", chance=0.15))
 
     def _article_part(self) -> str:
         shapes = {
             "<p>{long}</p>": 12,
             "<p>{short}</p>": 2,
-            "<p>{long} <a>{link}</a> {short}</p>": 2,
+            "<p>{long} <a>{short}</a>.</p>": 2,
             "<p><b>{long}</b></p>": 1,
             "<div>{long}</div>": 1,
             "<h2>{short}</h2><p>{long}</p>": 2,
@@ -115,12 +116,12 @@ class LayoutComposer:
             "<pre><code>{short}</code></pre><figure><figcaption>{short}</figcaption></figure>": 0.5,
             "<table><tr><th>{short}<tr><td>{short}<td>{short}</table>": 0.5,
             # Inside a marked article, even a bare link or the wording of a footer is part of it.
-            "<p>{stock}</p>": self._candour == 1,
-            "<p><a>{short}</a></p>": (self._candour == 1) / 2,
+            "<p>{stock}</p><p>{short}</p>": self._marked * 2,
+            "<p><a>{short}</a></p>": self._marked / 2,
         }
         (shape,) = self._random.choices(list(shapes), list(shapes.values()))
         stock = self._random.choice(self._random.choice(list(_PHRASES.values())))
-        texts = {"long": self._words(15, 90), "short": self._words(1, 9), "link": self._words(1, 4), "stock": stock}
+        texts = {"long": self._words(15, 60), "short": self._words(1, 9), "stock": stock}
         inset = self._some("advert", "sidebar", "form", "notice", chance=0.04)
         return shape.format(**{name: _ARTICLE_FLAG + text for name, text in texts.items()}) + inset
 
@@ -132,15 +133,17 @@ class LayoutComposer:
             return self._links(2)
         stock = self._random.choice(_PHRASES[role])
         if role == "sidebar":
-            return f"<h3>{stock}</h3>{self._links(9)}" + f"<p>{self._words(5, 60)}</p>" * (self._candour == 1)
+            return f"<h3>{stock}</h3>{self._links(9)}" + f"<p>{self._words(5, 60)}</p>" * self._marked
         if role == "comments":
             counts = range(self._random.randint(1, 4))
             posts = [(self._words(1, 2), self._words(4, 70)) for _ in counts]
-            if self._candour == 1 and self._random.random() < 0.5:
-                return "".join(f"<p>{text}</p>" for _, text in posts)
+            if self._marked and self._random.random() < 0.5:
+                # Sites often mark each comment as an article of its own.
+                nested = self._random.random() < 0.5
+                return "".join(self._wrap("article" if nested else role, f"<p>{text}</p>") for _, text in posts)
             signed = (f"<div>{who} says:<p>{text}</p><a>Reply</a></div>" for who, text in posts)
             return f"<h3>{stock}</h3>" + "".join(signed)
-        text = self._words(1, 60) if self._random.random() < self._candour**4 / 2 else stock
+        text = self._words(1, 60) if self._marked and self._random.random() < 0.5 else stock
         shapes = "{}", "<p>{}</p>", "<p>{}</p>" + self._links(2), "<h2><a>{}</a></h2>"
         return self._random.choice(shapes + ("<h1>{}</h1>",) * (role == "header")).replace("{}", text, 1)
 
@@ -152,7 +155,7 @@ class LayoutComposer:
         return "<ul>" + "".join(f"<li><a>{text}</a></li>" for text in links) + "</ul>"
 
     def _wrap(self, role: str, inner: str) -> str:
-        mark = self._random.choice(_MARKS[role].split()) if self._random.random() < self._candour else "div"
+        mark = self._random.choice(_MARKS[role].split()) if self._marked else "div"
         # Made-up class names teach the labeller to disregard names that it does not know.
         classes = [self._random.choice(_NEUTRAL_CLASSES), "".join(self._random.choices("bcdfghjklm", k=4))]
         classes = self._random.sample(classes, self._random.randint(0, 2))

@@ -20,9 +20,9 @@ from trendspark.models.kernels import adam
 _TABLE_SHAPES = {"paths": (1 << 14, 12), "words": (1 << 12, 4)}
 _N_MEASURES = 5
 _DIRECTIONS = ("forward", "backward")
-_PAGES_PER_STEP = 32
-_TRAINING_BLOCKS = 64
-_LEARNING_RATE = 0.02
+_PAGES_PER_STEP = 48
+_TRAINING_BLOCKS = 48
+_LEARNING_RATE = 0.04
 
 Weights = dict[str, np.ndarray]
 
@@ -76,8 +76,10 @@ def train_labeller(examples: Sequence[Example], units: int, epochs: int, seed: i
         for blocks, labels in examples
         for start in range(0, len(blocks), _TRAINING_BLOCKS)
     ]
+    # A step takes as long as its longest page, so pages of similar length go together.
+    by_length = np.argsort([len(labels) for _, labels in stretches] + random.normal(0, 3, len(stretches)))
     steps = []
-    for chosen in np.array_split(random.permutation(len(stretches)), -(-len(stretches) // _PAGES_PER_STEP)):
+    for chosen in np.array_split(by_length, -(-len(stretches) // _PAGES_PER_STEP)):
         pages, labels = zip(*(stretches[number] for number in chosen))
         steps.append((Pages.of(pages), np.concatenate(labels)))
 
@@ -93,7 +95,7 @@ def train_labeller(examples: Sequence[Example], units: int, epochs: int, seed: i
 
 def loss_and_gradients(weights: Weights, pages: Pages, labels: np.ndarray) -> tuple[float, Weights]:
     """The mean cross-entropy of the blocks, and its gradient by backpropagation through whole pages."""
-    run = _Pass(weights, pages)
+    run = _Pass(weights, pages, for_training=True)
     errors = (_sigmoid(run.logits) - labels) / len(labels)
     gradients = {"output": errors @ run.states}
     width = run.inputs.shape[1]
@@ -114,13 +116,15 @@ def loss_and_gradients(weights: Weights, pages: Pages, labels: np.ndarray) -> tu
 class _Pass:
     """The network's values on some pages."""
 
-    def __init__(self, weights: Weights, pages: Pages):
+    def __init__(self, weights: Weights, pages: Pages, for_training: bool = False):
         vectors = [
             np.add.reduceat(weights[name].take(ids, axis=0), offsets[:-1]) * _bag_scales(name, offsets)
             for name, (ids, offsets) in pages.bags.items()
         ]
         self.inputs = np.column_stack([*vectors, pages.measures, np.ones(len(pages.measures), np.float32)])
-        self.directions = {name: _Direction(weights[name], self.inputs, pages.lengths, name) for name in _DIRECTIONS}
+        self.directions = {
+            name: _Direction(weights[name], self.inputs, pages.lengths, name, for_training) for name in _DIRECTIONS
+        }
         self.states = np.hstack([self.inputs, *(direction.hidden for direction in self.directions.values())])
         self.logits = self.states @ weights["output"]
 
@@ -128,7 +132,7 @@ class _Pass:
 class _Direction:
     """One LSTM run over all pages together. Longest pages come first, so each step works on a prefix of them."""
 
-    def __init__(self, layer: np.ndarray, inputs: np.ndarray, lengths: np.ndarray, direction: str):
+    def __init__(self, layer: np.ndarray, inputs: np.ndarray, lengths: np.ndarray, direction: str, for_training: bool):
         self._inputs, self._kernel, self._recurrent = inputs, *np.vsplit(layer, [inputs.shape[1]])
         order, offsets = np.argsort(-lengths, kind="stable"), offsets_of(lengths)
         firsts, stride = (offsets[order], 1) if direction == "forward" else (offsets[order + 1] - 1, -1)
@@ -143,7 +147,8 @@ class _Direction:
             (admit, retain, emit), candidate = _sigmoid(sums[:3]), np.tanh(sums[3])
             cell = retain * earlier + admit * candidate
             squashed = np.tanh(cell)
-            self._steps.append((rows, hidden, earlier, admit, retain, emit, candidate, squashed))
+            if for_training:
+                self._steps.append((rows, hidden, earlier, admit, retain, emit, candidate, squashed))
             self.hidden[rows] = hidden = emit * squashed
 
     def backpropagate(self, by_hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
