@@ -1,17 +1,22 @@
 """Jobs on CSV files: loading, checking, backtesting and exporting them.
 
 The jobs on wide files take a table of lines, either an archive of them or a folder as read
-by :func:`trendspark.sources.wide_csv.read_lines`.
+by :func:`trendspark.sources.wide_csv.read_lines`. Those that take each file once warn of files that
+have changed since, and list them in ``changed_files``.
 """
 
+import warnings
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.jobs.running import process_new_keys, side_by_side, write_tables
+from trendspark.jobs.running import COMMITS, changed_keys, process_new_keys, side_by_side, write_tables
 from trendspark.operators import assets, backtests, panel, sheets
+from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.sources import wide_csv
 from trendspark.sources.batches import BatchStore, BatchTable
-from trendspark.sources.outputs import Outputs
+from trendspark.sources.outputs import Outputs, insist_on
 from trendspark.sources.quoted_csv import read_csv
 from trendspark.sources.scratch import stage
 from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS, SPLIT_SIGNALS
@@ -21,10 +26,8 @@ REJECTED_LINES = BatchTable("quarantine")
 FILE_PORTFOLIOS = BatchTable("portfolio_returns")
 FILE_REPORT = BatchTable("report")
 
-FILES_PER_COMMIT = 100_000
-
 
-def load_panel(lines: DataFrame, output: str, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
+def load_panel(lines: DataFrame, output: str, commits: int = COMMITS) -> DataFrame:
     """Add the files not loaded yet to the long ``panel``; rejected lines go to ``quarantine``."""
     store = BatchStore(lines.sparkSession, output)
 
@@ -32,13 +35,13 @@ def load_panel(lines: DataFrame, output: str, files_per_commit: int = FILES_PER_
         tables = {FILE_PANEL: wide_csv.parse_panel(new), REJECTED_LINES: wide_csv.rejected_lines(new)}
         write_tables(store, batch, tables)
 
-    process_new_keys(store, lines, "file_id", load, files_per_commit)
+    _process_new_files(store, lines, load, commits)
     return store.read(FILE_PANEL)
 
 
-def load_panel_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def load_panel_folder(spark: SparkSession, folder: str, output: str, commits: int = COMMITS) -> DataFrame:
     """Load a folder of wide CSV return files into one long table; no file is loaded twice."""
-    return load_panel(wide_csv.read_lines(spark, folder), output)
+    return load_panel(wide_csv.read_lines(spark, folder), output, commits)
 
 
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -51,28 +54,33 @@ def validate_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return validate_lines(wide_csv.read_lines(spark, folder), output)
 
 
-def backtest_files(lines: DataFrame, output: str, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
+def backtest_files(
+    lines: DataFrame, output: str, commits: int = COMMITS, rule: TrendRule = STANDARD_RULE
+) -> DataFrame:
     """Backtest each file not finished yet as a universe of its own, and return the ``report``.
 
     The trend accumulates over a file's columns and positions are sized on the same day.
     """
     store = BatchStore(lines.sparkSession, output)
+    insist_on(store.spark, output, rule)
 
     def backtest(new: DataFrame, batch: int) -> None:
         tables = {
-            FILE_PORTFOLIOS: backtests.file_portfolios(wide_csv.parse_panel(new)),
+            FILE_PORTFOLIOS: backtests.file_portfolios(wide_csv.parse_panel(new), rule),
             REJECTED_LINES: wide_csv.rejected_lines(new),
         }
         portfolios, _ = write_tables(store, batch, tables)
         store.write(FILE_REPORT, batch, backtests.file_report(portfolios))
 
-    process_new_keys(store, lines, "file_id", backtest, files_per_commit)
+    _process_new_files(store, lines, backtest, commits)
     return store.read(FILE_REPORT)
 
 
-def backtest_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def backtest_folder(
+    spark: SparkSession, folder: str, output: str, commits: int = COMMITS, rule: TrendRule = STANDARD_RULE
+) -> DataFrame:
     """Backtest each wide CSV return file in a folder; no finished file is repeated."""
-    return backtest_files(wide_csv.read_lines(spark, folder), output)
+    return backtest_files(wide_csv.read_lines(spark, folder), output, commits, rule)
 
 
 def import_returns(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -121,6 +129,17 @@ def export_sheets(
     return wide.withColumnRenamed("cells", "rets")
 
 
+def _process_new_files(
+    store: BatchStore, lines: DataFrame, write_batch: Callable[[DataFrame, int], object], commits: int
+) -> None:
+    if store.next_batch():
+        outputs = Outputs(store.spark, store.root)
+        if n_changed := outputs.write("changed_files", changed_keys(store, lines, "file_id")).count():
+            listed = outputs.path("changed_files")
+            warnings.warn(f"{n_changed} finished file(s) changed and are not taken again; see {listed}", stacklevel=3)
+    process_new_keys(store, lines, "file_id", write_batch, commits)
+
+
 def _imported_values(spark: SparkSession, folder: str, output: str) -> DataFrame:
     lines = wide_csv.read_lines(spark, folder)
     validate_lines(lines, output)

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from trendspark.jobs.running import side_by_side, write_tables
 from trendspark.operators import panel, signals
 from trendspark.operators.panel import DAY_KEY
+from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.sources import wide_csv
 from trendspark.sources.batches import DELETED, BatchStore, BatchTable
 from trendspark.sources.filesystem import join_path
-from trendspark.sources.outputs import Outputs
+from trendspark.sources.outputs import InputsChanged, Outputs, fingerprint
 from trendspark.sources.tables import DAILY_RETURNS
 
 RECORDS = BatchTable("panel", keys=tuple(DAY_KEY), version="record_id")
 QUARANTINE = BatchTable("quarantine")
 DIFFERENCES = BatchTable("differences")
-CONFLICTS = BatchTable("conflicts")
+CONFLICTS = BatchTable("conflicts", keys=tuple(DAY_KEY))
+REJECTED_LINES = BatchTable("quarantine", keys=("file_id", "line_no"))
 SIGNALS = BatchTable("signals", keys=tuple(DAY_KEY))
 
 
@@ -30,16 +32,18 @@ class StoredPanel:
         self.deliveries = BatchStore(spark, join_path(root, "deliveries"))
         self.backfills = BatchStore(spark, join_path(root, "backfills"))
 
-    def merge(self, delivery: DataFrame, batch: int) -> None:
-        """Upsert one batch of feed rows, unless that batch number was applied before.
+    def merge(self, delivery: DataFrame, batch: int, stamp: str) -> None:
+        """Upsert one batch of feed rows, unless it was applied before. The ``stamp`` identifies the rows.
 
         Only the batch is written. The greatest ``record_id`` wins when the panel is read, so
         an old record that arrives late never replaces a newer one.
         """
-        if batch not in self.deliveries.committed():
-            tables = {RECORDS: panel.current_panel(delivery), QUARANTINE: panel.undated(delivery)}
-            write_tables(self.deliveries, batch, tables)
-            self.deliveries.commit(batch)
+        store = self.deliveries
+        if batch >= store.next_batch():
+            write_tables(store, batch, {RECORDS: panel.current_panel(delivery), QUARANTINE: panel.undated(delivery)})
+            store.commit(batch, stamp)
+        elif store.stamp_of(batch) != stamp:
+            raise InputsChanged(f"this delivery is not batch {batch} of {store.root}; the next is {store.next_batch()}")
 
     def records(self) -> DataFrame:
         """The feed's record in force per asset and day; ``ret`` is null after a withdrawal."""
@@ -48,7 +52,7 @@ class StoredPanel:
     def observations(self) -> DataFrame:
         """The feed's returns, with its holes filled from the archive."""
         delivered = panel.observed(self.records())
-        if not self.backfills.committed():
+        if not self.backfills.next_batch():
             return delivered
         fills = self.backfills.read(DIFFERENCES).where(F.col("outcome") == "inserted")
         return delivered.join(fills, DAY_KEY, "full_outer").select(
@@ -56,12 +60,15 @@ class StoredPanel:
         )
 
     def backfill(self, lines: DataFrame) -> DataFrame:
-        """Fill holes from the lines of wide files; returns what was inserted or contradicts."""
+        """Fill holes from the lines of wide files; returns what was inserted or contradicts.
+
+        Conflicts are kept by asset and day, and rejected lines by file and line, so a repeat adds nothing.
+        """
         store, batch = self.backfills, self.backfills.next_batch()
         archive = panel.archive_values(wide_csv.parse_panel(lines))
         tables = {
             DIFFERENCES: panel.compare_with_archive(self.observations(), archive),
-            QUARANTINE: wide_csv.rejected_lines(lines),
+            REJECTED_LINES: wide_csv.rejected_lines(lines),
         }
         differences, _ = write_tables(store, batch, tables)
         store.write(CONFLICTS, batch, differences.where(F.col("outcome") == "conflict"))
@@ -72,38 +79,44 @@ class StoredPanel:
 class StoredSignals:
     """A signal table that is rewritten only from each affected asset's first changed day."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rule: TrendRule = STANDARD_RULE):
         self.store = BatchStore(spark, root)
+        self._rule = rule
 
     def read(self) -> DataFrame:
         """The current signal table."""
         return self.store.read(SIGNALS).select(*signals.SIGNAL_COLUMNS)
 
-    def refresh(self, feed: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
+    def refresh(self, feed: DataFrame, arrived: DataFrame, stamp: str) -> DataFrame:
         """Take in the ``arrived`` rows of the ``feed``; returns the changes with their ``outcome``.
 
-        Repeating a batch number changes nothing and returns the same changes.
+        The ``stamp`` identifies these inputs. If the latest refresh had the same, its changes are
+        returned again and nothing is written.
         """
-        applied = self.store.committed()
-        if batch in applied:
-            return self.store.read_batch(SIGNALS, batch).drop(DELETED)
-        if applied:
+        batch = self.store.next_batch()
+        if self.store.stamp_of(batch - 1) == stamp:
+            return self.store.read_batch(SIGNALS, batch - 1).drop(DELETED)
+        if batch:
             restarts = panel.dated(arrived).groupBy("asset").agg(F.min("trade_date").alias("restart_date"))
-            changes = signals.signal_changes(self.read(), panel.observations(feed), restarts)
+            affected = panel.observations(panel.feed_of(feed, restarts))
+            changes = signals.signal_changes(self.read(), affected, restarts, self._rule)
         else:
-            changes = signals.signal_table(panel.observations(feed)).select(
+            changes = signals.signal_table(panel.observations(feed), self._rule).select(
                 *DAY_KEY, F.lit("inserted").alias("outcome"), "price", "trend", "position"
             )
         marked = changes.withColumn(DELETED, F.col("outcome") == "deleted")
         written = self.store.write(SIGNALS, batch, marked)
-        self.store.commit(batch)
+        self.store.commit(batch, stamp)
         return written.drop(DELETED)
 
 
 def merge_delivery(spark: SparkSession, returns: str, output: str, batch: int) -> DataFrame:
-    """Upsert one numbered delivery of feed rows into the stored panel."""
+    """Upsert one numbered delivery of feed rows into the stored panel.
+
+    Repeating a delivery changes nothing. Other files under a number that was used before are refused.
+    """
     stored = StoredPanel(spark, output)
-    stored.merge(DAILY_RETURNS.read(spark, returns), batch)
+    stored.merge(DAILY_RETURNS.read(spark, returns), batch, fingerprint(spark, [returns]))
     return stored.records()
 
 
@@ -118,7 +131,7 @@ def merge_feed(spark: SparkSession, returns: str, output: str, batches: int = 3)
     cutoffs = [first + (last - first) * i / batches for i in range(1, batches)] if first else []
     stored = StoredPanel(spark, output)
     for batch, span in enumerate(_arrival_spans(cutoffs)):
-        stored.merge(feed.where(span), batch)
+        stored.merge(feed.where(span), batch, "part of the whole feed")
     return stored.records()
 
 
@@ -128,18 +141,21 @@ def backfill_panel(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 
 def refresh_signals(
-    spark: SparkSession, returns: str, output: str, since: datetime.datetime, batch: int = 1
+    spark: SparkSession, returns: str, output: str, since: datetime.datetime, rule: TrendRule = STANDARD_RULE
 ) -> DataFrame:
     """Bring the stored signal table up to date with the rows received from ``since`` on.
 
-    If there is no table yet, it is first built from the rows received before that time.
+    If there is no table yet, it is first built from the rows received before that time. Repeating the
+    latest refresh on unchanged files writes nothing. A table keeps the rule that it was built with.
     """
     feed = DAILY_RETURNS.read(spark, returns)
     before, after = _arrival_spans([since])
-    stored = StoredSignals(spark, output)
-    if not stored.store.committed():
-        stored.refresh(feed.where(before), feed.where(before), batch - 1)
-    return stored.refresh(feed, feed.where(after), batch)
+    stored = StoredSignals(spark, output, rule)
+    if not stored.store.next_batch():
+        stored.refresh(feed.where(before), feed.where(before), repr(rule))
+    elif (original := stored.store.stamp_of(0)) != repr(rule):
+        raise InputsChanged(f"{output} holds the signals of {original}; use a new folder")
+    return stored.refresh(feed, feed.where(after), fingerprint(spark, [returns], since))
 
 
 def _arrival_spans(cutoffs: Sequence[datetime.datetime]) -> list[Column]:

@@ -10,7 +10,8 @@ from pyspark.sql.types import DateType
 
 from trendspark.jobs.running import side_by_side
 from trendspark.operators import backtests, panel, performance, signals, statistics, strategy
-from trendspark.operators.calendar import trading_dates
+from trendspark.operators.market import Market
+from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.strategy import TARGET_VOLATILITY, VARIANTS, Variant
 from trendspark.sources.outputs import Outputs
 from trendspark.sources.scratch import stage
@@ -48,12 +49,14 @@ def write_monthly_panel(spark: SparkSession, returns: str, output: str) -> DataF
     return Outputs(spark, output).write("monthly_asset_panel", statistics.monthly_asset_panel(observations))
 
 
-def write_signal_table(spark: SparkSession, returns: str, output: str) -> DataFrame:
+def write_signal_table(
+    spark: SparkSession, returns: str, output: str, rule: TrendRule = STANDARD_RULE
+) -> DataFrame:
     """Write the ``signal_table``, replacing an earlier one; undated records go to ``quarantine``."""
     feed, outputs = DAILY_RETURNS.read(spark, returns), Outputs(spark, output)
     table, _ = side_by_side(
         spark,
-        lambda: outputs.write("signal_table", signals.signal_table(panel.observations(feed))),
+        lambda: outputs.write("signal_table", signals.signal_table(panel.observations(feed), rule)),
         lambda: outputs.write("quarantine", panel.undated(feed)),
     )
     return table
@@ -65,6 +68,7 @@ def run_backtest(
     output: str,
     target_volatility: float | None = TARGET_VOLATILITY,
     variant: str | None = None,
+    rule: TrendRule = STANDARD_RULE,
 ) -> DataFrame:
     """Backtest the trend portfolio and write ``signals``, ``portfolio_returns`` and the ``report``.
 
@@ -75,35 +79,40 @@ def run_backtest(
     if not variants:
         raise ValueError(f"variant must be one of {[v.name for v in VARIANTS]}, not {variant!r}")
     feed, outputs = DAILY_RETURNS.read(spark, returns), Outputs(spark, output)
+    market = Market(feed)
     exposed, _ = side_by_side(
         spark,
-        lambda: outputs.write("signals", _exposed_signals(feed, variants)),
+        lambda: outputs.write("signals", _exposed_signals(market, variants, rule)),
         lambda: outputs.write("quarantine", panel.undated(feed)),
     )
-    daily = strategy.portfolio_returns(exposed, trading_dates(feed), variants)
+    daily = strategy.portfolio_returns(exposed, market.dates, variants)
     daily = outputs.write("portfolio_returns", daily)
     return outputs.write("report", strategy.portfolio_report(daily, variants))
 
 
-def write_target_positions(spark: SparkSession, returns: str, output: str) -> DataFrame:
+def write_target_positions(
+    spark: SparkSession, returns: str, output: str, rule: TrendRule = STANDARD_RULE
+) -> DataFrame:
     """Write the next session's book as ``books/<latest date>``; other dates' books stay."""
     feed = DAILY_RETURNS.read(spark, returns)
     as_of = feed.agg(F.max("trade_date")).first()[0]
-    book = backtests.target_book(feed, as_of)
+    book = backtests.target_book(feed, as_of, rule)
     return Outputs(spark, output).write(f"books/{as_of}", book) if as_of else book
 
 
-def run_rule_study(spark: SparkSession, returns: str, assets: str, output: str) -> DataFrame:
+def run_rule_study(
+    spark: SparkSession, returns: str, assets: str, output: str, rule: TrendRule = STANDARD_RULE
+) -> DataFrame:
     """Store the seven tables of the rule-based study and return their manifest.
 
     Started again on the same inputs, it keeps the complete tables and builds only the others.
     """
     feed, listings = DAILY_RETURNS.read(spark, returns), ASSET_LIST.read(spark, assets)
-    outputs = Outputs.resume(spark, output, [returns, assets])
-    observations, dates = panel.observations(feed), trading_dates(feed)
+    outputs = Outputs.resume(spark, output, [returns, assets], rule)
+    observations, market = panel.observations(feed), Market(feed)
 
     def store_portfolio(exposed: DataFrame) -> None:
-        daily = outputs.once("portfolio_return", lambda: strategy.portfolio_returns(exposed, dates))
+        daily = outputs.once("portfolio_return", lambda: strategy.portfolio_returns(exposed, market.dates))
         side_by_side(
             spark,
             outputs.step("monthly_portfolio", lambda: strategy.monthly_portfolio(daily)),
@@ -111,7 +120,7 @@ def run_rule_study(spark: SparkSession, returns: str, assets: str, output: str)
         )
 
     def store_strategy() -> None:
-        exposed = outputs.once("exposures", lambda: _exposed_signals(feed, VARIANTS))
+        exposed = outputs.once("exposures", lambda: _exposed_signals(market, VARIANTS, rule))
         side_by_side(
             spark,
             outputs.step("signal_table", lambda: exposed.select(*signals.SIGNAL_COLUMNS)),
@@ -129,9 +138,9 @@ def run_rule_study(spark: SparkSession, returns: str, assets: str, output: str)
     return reduce(DataFrame.unionByName, (_describe(name, outputs.read(name)) for name in STUDY_TABLES))
 
 
-def _exposed_signals(feed: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+def _exposed_signals(market: Market, variants: Sequence[Variant], rule: TrendRule) -> DataFrame:
     """The signals with all that needs an asset's history, so later steps only aggregate."""
-    return strategy.trend_strategy(panel.observations_on_calendar(feed), variants).select(
+    return strategy.trend_strategy(market.observations(), variants, rule).select(
         *signals.SIGNAL_COLUMNS, "ret", "sigma", *(variant.exposure_column for variant in variants)
     )
 

@@ -1,18 +1,19 @@
 """How jobs overlap independent writes and pick up where a stopped run left off."""
 
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendspark.operators.partitioning import hash_bucket
 from trendspark.sources.batches import BatchStore, BatchTable
+from trendspark.sources.scratch import stage
 
-# Every commit scans the input once more, so their number is limited.
-MOST_COMMITS = 32
+# The shares in which a job commits its assets or files by default, however many there are.
+COMMITS = 4
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -28,28 +29,60 @@ def write_tables(store: BatchStore, batch: int, tables: Mapping[BatchTable, Data
     return side_by_side(store.spark, *steps)
 
 
+def commit_each(store: BatchStore, writers: Sequence[Callable[[int], object]], at_once: int = 2) -> None:
+    """Give each writer of appended tables a new batch, and commit it as soon as it and those before it are done.
+
+    A few run at once, so that one's last tasks do not leave the cluster idle.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        numbered = enumerate(writers, store.next_batch())
+        started = {batch: pool.submit(inheritable_thread_target(store.spark)(write), batch) for batch, write in numbered}
+        for batch, writing in started.items():
+            writing.result()
+            store.commit(batch)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def process_new_keys(
     store: BatchStore,
     rows: DataFrame,
     key: str,
     write_batch: Callable[[DataFrame, int], object],
-    keys_per_commit: int,
+    commits: int = COMMITS,
 ) -> None:
     """Hand ``write_batch`` the rows of every key that the store has not finished yet.
 
-    The keys are worked off in a few batches, each committed together with the list of its
-    keys. A stopped run therefore loses one batch at most, and no key is ever processed twice.
+    The rows are dealt by key into ``commits`` shares and written once, so that each batch reads only its own.
+    A batch is committed together with the list of its keys. A stopped run therefore loses only the batches
+    under way, and no key is ever processed twice.
     """
-    finished = BatchTable(f"finished_{key}")
-    started = bool(store.committed())
+    finished = _finished(key)
+    started = store.next_batch() > 0
     if started:
         rows = rows.join(store.read(finished), key, "left_anti")
-    n_keys = rows.select(key).distinct().count()
+    dealt = stage(rows.withColumn("share", hash_bucket([key], commits)), "shares", partition_by="share")
+    shares = sorted(row["share"] for row in dealt.select("share").distinct().collect())
+
+    def process(share: int, batch: int) -> None:
+        own = dealt.where(F.col("share") == share).drop("share")
+        list_keys = partial(store.write, finished, batch, _digests(own, key))
+        side_by_side(store.spark, partial(write_batch, own, batch), list_keys)
+
     # Even without any key, a first run leaves its tables behind, empty.
-    n_batches = min(max(math.ceil(n_keys / keys_per_commit), 0 if started else 1), MOST_COMMITS)
-    for part in range(n_batches):
-        share = rows.where(hash_bucket([key], n_batches) == part) if n_batches > 1 else rows
-        batch = store.next_batch()
-        list_keys = partial(store.write, finished, batch, share.select(key).distinct())
-        side_by_side(store.spark, partial(write_batch, share, batch), list_keys)
-        store.commit(batch)
+    commit_each(store, [partial(process, share) for share in (shares if shares or started else [0])])
+
+
+def changed_keys(store: BatchStore, rows: DataFrame, key: str) -> DataFrame:
+    """The keys that :func:`process_new_keys` has finished, but with other rows than they have now."""
+    earlier = store.read(_finished(key)).withColumnRenamed("digest", "earlier")
+    return _digests(rows, key).join(earlier, key).where(F.col("digest") != F.col("earlier")).select(key)
+
+
+def _finished(key: str) -> BatchTable:
+    return BatchTable(f"finished_{key}")
+
+
+def _digests(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.bit_xor(F.xxhash64(*rows.columns)).alias("digest"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from trendspark.jobs.running import side_by_side
 from trendspark.models import classifier, forecaster, logistic
-from trendspark.operators import evaluation, features, panel, sequences, splits
+from trendspark.operators import evaluation, features, sequences, splits
+from trendspark.operators.market import Market
 from trendspark.operators.panel import DAY_KEY
 from trendspark.operators.series import ASSET
 from trendspark.sources import tables
@@ -80,4 +81,4 @@ def _set_faulty_aside(outputs: Outputs, name: str, checked: DataFrame) -> DataFr
 
 def _observations_of(models: DataFrame, returns: str) -> DataFrame:
     feed = tables.DAILY_RETURNS.read(models.sparkSession, returns)
-    return panel.of_assets(panel.observations_on_calendar(feed), models)
+    return Market(feed).observations(models)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from trendspark.functions.aggregates import TRADING_DAYS
 from trendspark.functions.trading import position_size
 from trendspark.operators import panel, signals, strategy
+from trendspark.operators.market import Market
 from trendspark.operators.performance import performance_report, report_of_each, with_equity_curve
 from trendspark.operators.reshape import stack, where_present
 from trendspark.operators.series import ASSET, CALENDAR_CLOCK, Series, with_row_clock
+from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.strategy import LAGGED, SAME_DAY, TARGET_VOLATILITY, Book, Variant
 from trendspark.sources.scratch import stage
 
@@ -114,39 +116,39 @@ def cost_backtest(
     )
 
 
-def target_book(feed: DataFrame, as_of: datetime.date | None) -> DataFrame:
+def target_book(feed: DataFrame, as_of: datetime.date | None, rule: TrendRule = STANDARD_RULE) -> DataFrame:
     """The exposure and portfolio weight that the session after ``as_of`` should hold.
 
     Only assets with a return, a position and a positive volatility on that date take part.
     """
     known = feed.where(F.col("trade_date") <= F.lit(as_of))
     live = panel.observations(feed.where(F.col("trade_date") == F.lit(as_of)))
-    history = panel.of_assets(panel.observations_on_calendar(known), live)
-    sized = signals.with_signals(signals.with_sigma(history), latest=F.lit(1)).select(
+    history = signals.with_sigma(Market(known).observations(live), span=rule.span)
+    sized = signals.with_signals(history, rule, latest=F.lit(1)).select(
         *panel.DAY_KEY, "trend", "position", "sigma", LAGGED.size().alias("exposure")
     )
     book = stage(where_present(sized, ["exposure"]), "book")
     return book.withColumn("weight", F.col("exposure") / book.agg(F.count(F.lit(1))).scalar())
 
 
-def file_signals(file_panel: DataFrame) -> DataFrame:
+def file_signals(file_panel: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFrame:
     """Accumulated trend, position and volatility for every cell of wide return files.
 
     Each file is a universe of its own. Its columns all have a cell on each of its dates, so
     numbering a column's cells gives the file's calendar without a join.
     """
     cells = with_row_clock(file_panel, FILE_COLUMN, CALENDAR_CLOCK)
-    scored = signals.with_normalized_macd(cells.where(F.isnotnull("ret")), series=FILE_COLUMN)
-    all_cells = signals.with_sigma(scored, series=FILE_COLUMN).unionByName(
+    scored = signals.with_normalized_macd(cells.where(F.isnotnull("ret")), rule, FILE_COLUMN)
+    all_cells = signals.with_sigma(scored, series=FILE_COLUMN, span=rule.span).unionByName(
         file_panel.where(F.isnull("ret")), allowMissingColumns=True
     )
-    return signals.with_accumulated_trend(all_cells, FILE_LINE)
+    return signals.with_accumulated_trend(all_cells, FILE_LINE, rule)
 
 
-def file_portfolios(file_panel: DataFrame) -> DataFrame:
+def file_portfolios(file_panel: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFrame:
     """Each file's daily same-day portfolio return and growth curve, with its ``n_columns``."""
     days = (
-        file_signals(file_panel)
+        file_signals(file_panel, rule)
         .groupBy("file_id", "trade_date")
         .agg(
             F.count(F.lit(1)).alias("n_columns"),

@@ -16,7 +16,7 @@ from trendspark.operators.series import (
     Clock,
     with_row_clock,
 )
-from trendspark.operators.signals import with_signals
+from trendspark.operators.signals import STANDARD_RULE, TrendRule, with_signals
 
 # Trading days in a day, a month, a quarter, half a year and a year.
 HORIZONS = (1, 21, 63, 126, 252)
@@ -87,10 +87,9 @@ def with_trend_labels(signals: DataFrame) -> DataFrame:
     )
 
 
-def with_label(observations: DataFrame) -> DataFrame:
+def with_label(observations: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFrame:
     """Add the same day's ``label``, and ``has_trend``: whether a trend stands behind it."""
-    labelled = with_trend_labels(with_signals(observations))
-    return labelled.select(*observations.columns, "label", F.isnotnull("trend").alias("has_trend"))
+    return _labelled(with_signals(observations, rule)).select(*observations.columns, "label", "has_trend")
 
 
 def feature_days(observations: DataFrame) -> DataFrame:
@@ -109,9 +108,18 @@ def feature_rows(observations: DataFrame) -> DataFrame:
     return where_present(with_normalized_returns(observations), FEATURES)
 
 
-def feature_table(observations: DataFrame) -> DataFrame:
+def feature_table(observations: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFrame:
     """The feature rows with their labels."""
-    return feature_rows(with_label(observations)).select(*DAY_KEY, "ret", *FEATURES, "label", "has_trend")
+    return labelled_features(with_signals(observations, rule).select(*observations.columns, "trend"))
+
+
+def labelled_features(signals: DataFrame) -> DataFrame:
+    """:func:`feature_table` for observations that already have their ``trend``."""
+    return feature_rows(_labelled(signals)).select(*DAY_KEY, "ret", *FEATURES, "label", "has_trend")
+
+
+def _labelled(signals: DataFrame) -> DataFrame:
+    return with_trend_labels(signals).withColumn("has_trend", F.isnotnull("trend"))
 
 
 def _width(horizon: int) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.numeric import finite, is_finite
 from trendspark.operators.calendar import trading_calendar, with_calendar_clock
+from trendspark.operators.partitioning import salted_join
 
 DAY_KEY = ["asset", "trade_date"]
 
@@ -69,6 +70,12 @@ def of_assets(rows: DataFrame, assets: DataFrame) -> DataFrame:
     return rows.join(assets.select("asset").distinct(), "asset", "left_semi")
 
 
+def feed_of(feed: DataFrame, assets: DataFrame) -> DataFrame:
+    """:func:`of_assets` for the raw feed, before it is reduced: a hot asset is spread over tasks by date."""
+    chosen = salted_join(feed, assets.select("asset").distinct(), ["asset"], ["trade_date"], "left_semi")
+    return chosen.select(*feed.columns)
+
+
 def profile_feed(feed: DataFrame) -> DataFrame:
     """Per asset: deliveries, versions, days, usable returns, their date range and its gaps."""
     records = feed.groupBy(*DAY_KEY, "record_id").agg(
@@ -106,7 +113,11 @@ def align_series(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> D
 
 
 def archive_values(file_panel: DataFrame) -> DataFrame:
-    """One return per asset and day from overlapping files: the last file's last column wins."""
+    """One return per asset and day from overlapping files: the greatest ``file_id`` and its last column win.
+
+    The files of a folder go by the code-point order of their paths, in which ``9.csv`` comes after ``10.csv``.
+    Name them by date, or pad their numbers with zeros.
+    """
     return (
         file_panel.where(F.isnotnull("ret"))
         .groupBy(*DAY_KEY)

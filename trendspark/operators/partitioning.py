@@ -1,8 +1,9 @@
 """Ways to keep hot keys and heavy rows from piling up in one task."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -68,12 +69,18 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def task_count(rows: DataFrame) -> int:
-    """A task per core, or up to the configured number if the rows come from that many files.
+    """The configured number of shuffle partitions, and at least a task per core.
 
     Adaptive execution sizes partitions by bytes and would give heavy work on little data to
     a few tasks. It leaves an explicit partition count alone.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return cores if configured <= cores else max(cores, min(configured, len(rows.inputFiles())))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, n_items: int, items_per_task: int) -> int:
+    """Tasks for costly items of known number: none gets more than ``items_per_task``, and no core is left idle.
+
+    The count follows the work, so a cluster that grows on demand is asked for the executors it needs.
+    """
+    return max(1, math.ceil(n_items / items_per_task), min(n_items, spark.sparkContext.defaultParallelism))

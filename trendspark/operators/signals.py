@@ -37,11 +37,12 @@ WEEKDAYS_PER_YEAR = 261
 
 @dataclass(frozen=True)
 class TrendRule:
-    """The (short, long) time scales of the trend and the two windows that normalize it."""
+    """The (short, long) time scales of the trend, the two windows that normalize it, and the span of ``sigma``."""
 
     speeds: tuple[tuple[int, int], ...] = ((8, 24), (16, 48), (32, 96))
     price_window: int = 63
     signal_window: int = 252
+    span: int = TRADING_SPAN
 
     def __post_init__(self):
         if len(set(self.scores)) != len(self.speeds):
@@ -80,10 +81,14 @@ def with_price(rows: DataFrame, series: Series = ASSET, reset_first: bool = True
 
 
 def with_sigma(
-    rows: DataFrame, clock: Clock = CALENDAR_CLOCK, series: Series = ASSET, name: str = "sigma"
+    rows: DataFrame,
+    clock: Clock = CALENDAR_CLOCK,
+    series: Series = ASSET,
+    name: str = "sigma",
+    span: int = TRADING_SPAN,
 ) -> DataFrame:
     """Add the daily volatility that positions are scaled with."""
-    return ewm_std(rows, "ret", span_alpha(TRADING_SPAN), name, clock, series)
+    return ewm_std(rows, "ret", span_alpha(span), name, clock, series)
 
 
 def with_ex_ante_volatility(rows: DataFrame, series: Series = ASSET) -> DataFrame:
@@ -181,7 +186,9 @@ def with_accumulated_trend(
     )
 
 
-def signal_changes(stored: DataFrame, observations: DataFrame, restarts: DataFrame) -> DataFrame:
+def signal_changes(
+    stored: DataFrame, observations: DataFrame, restarts: DataFrame, rule: TrendRule = STANDARD_RULE
+) -> DataFrame:
     """The rows that turn a stored signal table into that of the current observations.
 
     ``restarts`` gives each affected asset's ``restart_date``. Signals never look ahead, so
@@ -190,7 +197,7 @@ def signal_changes(stored: DataFrame, observations: DataFrame, restarts: DataFra
     is_due = F.col("trade_date") >= F.col("restart_date")
     old = stored.join(restarts, "asset").where(is_due).select(*DAY_KEY, F.lit(True).alias("_old"))
     histories = observations.join(restarts, "asset").withColumn("_due", F.count_if(is_due).over(ASSET.whole))
-    new = with_signals(histories, latest=F.col("_due")).select(*SIGNAL_COLUMNS, F.lit(True).alias("_new"))
+    new = with_signals(histories, rule, latest=F.col("_due")).select(*SIGNAL_COLUMNS, F.lit(True).alias("_new"))
     outcome = F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "deleted").otherwise("rewritten")
     return new.join(old, DAY_KEY, "full_outer").select(
         *DAY_KEY, outcome.alias("outcome"), "price", "trend", "position"

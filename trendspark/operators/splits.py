@@ -44,11 +44,13 @@ def with_pooled_split(
     The blocks are those of :func:`with_asset_split`, counted in distinct dates. ``rows`` is
     read twice, so pass a stored table if it is costly to compute.
     """
+    return rows.join(F.broadcast(pooled_dates(rows, train_share, n_folds)), "trade_date")
+
+
+def pooled_dates(rows: DataFrame, train_share: Fraction = TRAIN_SHARE, n_folds: int = N_FOLDS) -> DataFrame:
+    """The distinct dates of the rows, each with its ``pooled_split`` and ``pooled_block``."""
     split, block = _split_and_block(CALENDAR_CLOCK, train_share, n_folds)
-    dates = trading_calendar(rows).select(
-        "trade_date", split.alias("pooled_split"), block.alias("pooled_block")
-    )
-    return rows.join(F.broadcast(dates), "trade_date")
+    return trading_calendar(rows).select("trade_date", split.alias("pooled_split"), block.alias("pooled_block"))
 
 
 def fold_layout(split_rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
@@ -98,6 +100,7 @@ def standardize(split_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def _split_and_block(clock: Clock, train_share: Fraction, n_folds: int) -> tuple[Column, Column]:
     """Equal validation blocks end where training ends; the remainder goes to block -1."""
+    train_share = Fraction(train_share).limit_denominator()
     place, count = F.col(clock.tick), F.col(clock.last).cast("bigint") + 1
     n_train = floor_divide(count * train_share.numerator, train_share.denominator)
     block_size = floor_divide(n_train, n_folds + 1)

@@ -64,6 +64,17 @@ def monthly_asset_panel(observations: DataFrame) -> DataFrame:
     )
 
 
+def monthly_changes(observations: DataFrame) -> DataFrame:
+    """``pct_change``: what each asset gained from one business month end to the next.
+
+    It is null for the first month and after a total loss, and 0 for a month without observations.
+    """
+    months = monthly(ASSET)
+    closes = resample_month_end(with_price(observations, reset_first=False), ["price"])
+    change = pct_change("price", months).alias("pct_change")
+    return forward_fill(closes, ["price"], months).select("asset", "month_end", change)
+
+
 def monthly_returns(panel: DataFrame) -> DataFrame:
     """Count, last value and compound of the returns in each business month with panel rows."""
     return panel.groupBy("asset", business_month_end("trade_date").alias("month_end")).agg(

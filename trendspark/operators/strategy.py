@@ -88,7 +88,7 @@ def trend_strategy(
     observations: DataFrame, variants: Sequence[Variant] = VARIANTS, rule: TrendRule = STANDARD_RULE
 ) -> DataFrame:
     """Add signals, volatility and exposures to observations on the calendar clock."""
-    return with_exposures(with_sigma(with_signals(observations, rule)), variants)
+    return with_exposures(with_sigma(with_signals(observations, rule), span=rule.span), variants)
 
 
 def strategy_returns(exposed: DataFrame, variants: Sequence[Variant] = VARIANTS) -> DataFrame:

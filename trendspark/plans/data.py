@@ -30,7 +30,7 @@ def merge_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived returns that fill a hole in the feed or contradict it."""
     stored = maintenance.StoredPanel(spark, scratch_folder(spark, "panel"))
-    stored.merge(DAILY_RETURNS.load(spark, data_dir), batch=0)
+    stored.merge(DAILY_RETURNS.load(spark, data_dir), batch=0, stamp=data_dir)
     return stored.backfill(PANEL_LINES.load(spark, data_dir))
 
 
@@ -57,7 +57,7 @@ def unmatched_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_series(spark: SparkSession, data_dir: str, asset_class: str = "currency") -> DataFrame:
     """The observations of the assets of one class."""
     members = ASSET_LIST.load(spark, data_dir).where(F.col("asset_class") == asset_class)
-    return panel.of_assets(panel.observations(DAILY_RETURNS.load(spark, data_dir)), members)
+    return panel.observations(panel.feed_of(DAILY_RETURNS.load(spark, data_dir), members))
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:

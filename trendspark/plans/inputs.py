@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from trendspark.operators import calendar, panel
+from trendspark.operators import panel
+from trendspark.operators.market import Market
 from trendspark.sources.scratch import scratch_folder
 from trendspark.sources.tables import DAILY_RETURNS, InputTable
 
@@ -19,9 +20,9 @@ def observations_on_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.observations_on_calendar(DAILY_RETURNS.load(spark, data_dir))
 
 
-def calendar_length(spark: SparkSession, data_dir: str) -> Column:
-    """The number of trading dates."""
-    return calendar.calendar_length(DAILY_RETURNS.load(spark, data_dir))
+def market(spark: SparkSession, data_dir: str) -> Market:
+    """The feed with its calendar."""
+    return Market(DAILY_RETURNS.load(spark, data_dir))
 
 
 def run_job(

@@ -40,9 +40,7 @@ def slice_rows(spark: SparkSession, data_dir: str, tail: int = COMPARISON_DAYS)
 
 def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of each asset's price index from one business month end to the next."""
-    months = statistics.monthly_asset_panel(observations(spark, data_dir))
-    change = series.pct_change("price", calendar.monthly(series.ASSET))
-    return months.select("asset", "month_end", change.alias("pct_change"))
+    return statistics.monthly_changes(observations(spark, data_dir))
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Parquet tables that grow by numbered batches, each of which takes effect exactly once.
 
-A batch writes ``<root>/<table>/batch=<n>`` for each of its tables, then the empty file
-``<root>/_commits/<n>``. Readers see committed batches only. A batch that was cut short is
-invisible and is simply written again; committed files are never touched.
+A batch writes ``<root>/<table>/batch=<n>`` for each of its tables, then an empty marker under
+``<root>/_commits``. Readers see committed batches only. A batch that was cut short is invisible and is
+simply written again; committed files are never touched. Markers are filed by millions and thousands, so
+finding the latest ones costs the same however many there are.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,14 @@ from trendspark.sources import filesystem
 from trendspark.sources.filesystem import join_path
 
 DELETED = "deleted"
+BUCKET = "bucket"
 
 # Every batch whose number is a multiple of this also stores keyed tables in full, which bounds
 # the number of batches that a reader has to merge. It is part of the stored layout.
 SNAPSHOT_INTERVAL = 32
 
 _BATCH = "batch"
+_MARKER_LEVELS = (1_000_000, 1_000, 1)
 
 
 class NothingCommitted(LookupError):
@@ -29,16 +34,22 @@ class NothingCommitted(LookupError):
 
 @dataclass(frozen=True)
 class BatchTable:
-    """How the batches of one table, all with the same columns, combine.
+    """How the batches of one table, all with the same columns, combine and are laid out.
 
     Without ``keys`` they are appended. With keys they are upserts, unique by key within a
     batch: the row with the greatest ``version`` wins, by default that of the latest batch.
     A winning row whose optional ``deleted`` column is true removes its key.
+
+    A table with ``bucket`` among its keys gets a folder per bucket. As an empty batch then leaves no file,
+    it must declare its ``schema``. Its files are in order of the date column ``period``, if it names one,
+    so filters on bucket and date both skip what they do not need.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     version: str = _BATCH
+    schema: str | None = None
+    period: str | None = None
 
     @property
     def snapshots(self) -> str:
@@ -51,55 +62,66 @@ class BatchTable:
 
 
 class BatchStore:
-    """The batch tables under one root. One writer at a time applies batches in rising order."""
+    """The batch tables under one root. One writer at a time commits batches in rising order."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._schemas: dict[str, StructType] = {}
 
-    def committed(self) -> list[int]:
-        """The numbers of the batches that have taken effect, ascending."""
-        return sorted(map(int, filesystem.list_names(self.spark, join_path(self.root, "_commits"))))
+    def committed(self, since: int = 0) -> list[int]:
+        """The numbers of the batches that have taken effect, from ``since`` upwards."""
+        return sorted(self._newest_first(since))
 
     def next_batch(self) -> int:
-        """The first number after all committed batches."""
-        return max(self.committed(), default=-1) + 1
+        """The first number after all committed batches; 0 if there is none."""
+        return next(self._newest_first(), -1) + 1
+
+    def is_committed(self, batch: int) -> bool:
+        """Whether this batch has taken effect."""
+        return batch >= 0 and filesystem.exists(self.spark, self._marker(batch))
 
     def write(self, table: BatchTable, batch: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a batch, still invisible, and return it as read back."""
-        committed = self.committed()
-        if batch <= max(committed, default=-1):
+        if batch < self.next_batch():
             raise ValueError(f"batch {batch} is not newer than those committed in {self.root}")
-        self._save(table.name, batch, rows)
+        self._save(table, table.name, batch, rows)
         if table.has_snapshot(batch):
-            self._save(table.snapshots, batch, self._current(table, committed, [batch]))
+            self._save(table, table.snapshots, batch, self.read(table, including=batch))
         return self.read_batch(table, batch)
 
-    def commit(self, batch: int) -> None:
-        """Make everything written for the batch visible at once."""
-        filesystem.touch(self.spark, join_path(self.root, "_commits", str(batch)))
+    def commit(self, batch: int, stamp: str | None = None) -> None:
+        """Make everything written for the batch visible at once. A ``stamp`` says what it was made from."""
+        if stamp is not None:
+            filesystem.write_note(self.spark, join_path(self.root, "_stamps", str(batch)), stamp)
+        filesystem.touch(self.spark, self._marker(batch))
+
+    def stamp_of(self, batch: int) -> str | None:
+        """The stamp that the batch was committed with, if it was."""
+        if not self.is_committed(batch):
+            return None
+        return filesystem.read_note(self.spark, join_path(self.root, "_stamps", str(batch)))
 
     def read_batch(self, table: BatchTable, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan(table.name, [batch]).drop(_BATCH)
+        return self._scan(table, table.name, [batch]).drop(_BATCH)
 
     def read(self, table: BatchTable, including: int | None = None, since: int = 0) -> DataFrame:
         """The table's current rows, or just those of the batches from number ``since`` on.
 
         A writer may include its own uncommitted batch.
         """
-        committed = [batch for batch in self.committed() if batch >= since]
-        return self._current(table, committed, [] if including is None else [including])
-
-    def _current(self, table: BatchTable, committed: list[int], pending: list[int]) -> DataFrame:
-        if not committed and not pending:
+        changes, snapshots = [] if including is None else [including], []
+        for batch in self._newest_first(since):
+            if table.has_snapshot(batch):
+                snapshots.append(batch)
+                break
+            changes.append(batch)
+        sources = {table.name: changes, table.snapshots: snapshots}
+        scans = [self._scan(table, name, batches) for name, batches in sources.items() if batches]
+        if not scans:
             raise NothingCommitted(f"no batch has been committed in {self.root}")
-        snapshots = list(filter(table.has_snapshot, committed))[-1:]
-        changes = [batch for batch in committed + pending if not snapshots or batch > snapshots[0]]
-        rows = self._scan(table.name, changes) if changes else self._scan(table.snapshots, snapshots)
-        if changes and snapshots:
-            rows = rows.unionByName(self._scan(table.snapshots, snapshots), allowMissingColumns=True)
+        rows = scans[0].unionByName(scans[1], allowMissingColumns=True) if len(scans) > 1 else scans[0]
         if table.keys and len(snapshots + changes) > 1:
             values = [name for name in rows.columns if name not in table.keys]
             newest = (F.max_by(name, table.version).alias(name) for name in values)
@@ -108,13 +130,31 @@ class BatchStore:
             rows = rows.where(~F.col(DELETED).eqNullSafe(True))
         return rows.drop(DELETED, _BATCH)
 
-    def _save(self, name: str, batch: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._path(name, batch))
+    def _marker(self, batch: int) -> str:
+        return join_path(self.root, "_commits", *(str(batch // size) for size in _MARKER_LEVELS))
+
+    def _newest_first(self, since: int = 0) -> Iterator[int]:
+        """The committed batches; folders are listed only as far as the caller reads on."""
+
+        def descend(folder: str, levels: int) -> Iterator[int]:
+            for number in sorted(map(int, filesystem.list_names(self.spark, folder)), reverse=True):
+                yield from descend(join_path(folder, str(number)), levels - 1) if levels > 1 else [number]
+
+        return takewhile(lambda batch: batch >= since, descend(join_path(self.root, "_commits"), len(_MARKER_LEVELS)))
+
+    def _save(self, table: BatchTable, name: str, batch: int, rows: DataFrame) -> None:
         self._schemas[name] = rows.schema
+        if table.period:
+            years = rows.withColumn("_year", F.year(table.period)).hint("rebalance", BUCKET, "_year")
+            rows = years.drop("_year").sortWithinPartitions(BUCKET, table.period)
+        folders = [BUCKET] if BUCKET in table.keys else None
+        rows.write.parquet(self._path(name, batch), mode="overwrite", partitionBy=folders)
 
-    def _scan(self, name: str, batches: list[int]) -> DataFrame:
+    def _scan(self, table: BatchTable, name: str, batches: list[int]) -> DataFrame:
         reader = self.spark.read.option("basePath", join_path(self.root, name))
-        if name in self._schemas:
+        if table.schema:
+            reader = reader.schema(f"{table.schema}, {_BATCH} bigint")
+        elif name in self._schemas:
             reader = reader.schema(self._schemas[name])
         return reader.parquet(*(self._path(name, batch) for batch in batches))
 

@@ -3,6 +3,8 @@
 PySpark has no file API of its own, so this module is the one place that calls Hadoop's.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +42,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_note(spark: SparkSession, path: str, note: str) -> None:
+    """Create or replace a file with a short text."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.writeUTF(note)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of :func:`write_note`; None if the file is not there."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readUTF()
+
+
 def make_session_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, location = _resolve(spark, path)

@@ -37,12 +37,7 @@ class Outputs:
         Finished and new work only fit together if they stem from the same input files and
         settings, so a start with other ones is refused.
         """
-        stamp = _fingerprint(spark, inputs, settings)
-        earlier = filesystem.list_names(spark, join_path(root, _STARTED_WITH))
-        if not earlier:
-            filesystem.touch(spark, join_path(root, _STARTED_WITH, stamp))
-        elif earlier != [stamp]:
-            raise InputsChanged(f"{root} holds a run on other inputs or settings; use a new folder")
+        insist_on(spark, root, fingerprint(spark, inputs, settings))
         return cls(spark, root)
 
     def path(self, name: str) -> str:
@@ -83,8 +78,22 @@ class Outputs:
         filesystem.touch(self.spark, join_path(self.root, name, _COMPLETE))
 
 
-def _fingerprint(spark: SparkSession, inputs: Sequence[str], settings: object) -> str:
+def insist_on(spark: SparkSession, root: str, settings: object) -> None:
+    """Tie a folder to the settings of its first use, and refuse any others."""
+    stamp = _digest(settings)
+    earlier = filesystem.list_names(spark, join_path(root, _STARTED_WITH))
+    if not earlier:
+        filesystem.touch(spark, join_path(root, _STARTED_WITH, stamp))
+    elif earlier != [stamp]:
+        raise InputsChanged(f"{root} holds a run on other inputs or settings; use a new folder")
+
+
+def fingerprint(spark: SparkSession, inputs: Sequence[str], settings: object = None) -> str:
     """A digest of the settings and of the input files' names, sizes and change times."""
     files = spark.read.load(sorted(set(inputs)), format="binaryFile", recursiveFileLookup=True)
     listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(repr((listing, settings)).encode()).hexdigest()[:32]
+    return _digest((listing, settings))
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:32]

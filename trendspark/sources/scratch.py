@@ -36,9 +36,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def stage(rows: DataFrame, purpose: str, **write_options) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, now, and return them as a scan of the written table."""
     spark = rows.sparkSession
     path = join_path(scratch_folder(spark, purpose), "rows")
-    rows.write.options(**write_options).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

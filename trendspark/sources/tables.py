@@ -66,6 +66,7 @@ PANEL_LINES = InputTable("panel_lines", "file_id bigint, line_no int, line_text
 SPLIT_SIGNALS = InputTable(
     "split_signals", "asset string, trade_date date, split string, signal_value double"
 )
+LINKED_SIGNALS = InputTable("linked_signals", SPLIT_SIGNALS.schema)
 HOLDOUT_SCORES = InputTable(
     "holdout_scores", "run_id bigint, asset string, trade_date date, label int, score double"
 )

@@ -36,7 +36,7 @@ class ReturnIngest(StreamJob):
         on_these_days = F.col("received_date").between(F.lit(first), F.lit(last))
 
         since = batch
-        if self.store.committed():
+        if self.store.next_batch():
             counted = self.store.read(ARRIVALS).where(on_these_days)
             since = counted.agg(F.least(F.min("first_batch"), F.lit(batch))).first()[0]
 

@@ -52,7 +52,7 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.store.committed():
+        if self.store.is_committed(batch):
             # Stateful operators only save their state when their output is consumed.
             rows.write.format("noop").mode("append").save()
         else:

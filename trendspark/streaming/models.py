@@ -47,7 +47,7 @@ class ForecastService(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         days = panel.drop_missing(rows, ["signal_value"]).select(*panel.DAY_KEY, "signal_value")
-        if self.store.committed():
+        if self.store.next_batch():
             remembered = panel.of_assets(self.store.read(self.window_table), days)
             days = days.union(remembered.select("asset", F.inline(F.arrays_zip("dates", "values"))))
         latest = slice_rows(days.distinct(), tail=WINDOW_STEPS)
