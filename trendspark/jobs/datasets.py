@@ -1,27 +1,132 @@
-"""The feature table that the model jobs start from."""
+"""The data sets that the model jobs start from."""
+
+from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendspark.operators import features, panel, splits
+from trendspark.operators import features, panel, signals, splits, strategy
+from trendspark.operators.market import Market
+from trendspark.operators.series import CALENDAR_CLOCK
+from trendspark.operators.signals import STANDARD_RULE, TrendRule
+from trendspark.operators.splits import N_FOLDS, TEST, TRAIN, TRAIN_SHARE
+from trendspark.operators.strategy import SAME_DAY
+from trendspark.sources.filesystem import join_path
 from trendspark.sources.outputs import Outputs
-from trendspark.sources.tables import DAILY_RETURNS
+from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS, SPLIT_SIGNALS
+
+
+@dataclass(frozen=True)
+class StudyDesign:
+    """Which assets a model job studies, which rule labels their days, and how their rows are split.
+
+    Assets are chosen by their exact codes, by the ``asset_class`` that the table at ``asset_list`` gives them,
+    or by both at once; by default all take part. The calendar is always that of the whole feed, so an asset's
+    features do not depend on the choice.
+    """
+
+    codes: tuple[str, ...] = ()
+    asset_class: str | None = None
+    asset_list: str | None = None
+    train_share: Fraction = TRAIN_SHARE
+    n_folds: int = N_FOLDS
+    rule: TrendRule = STANDARD_RULE
 
-ASSETS_PER_COMMIT = 100_000
+    def __post_init__(self):
+        if (self.asset_class is None) != (self.asset_list is None):
+            raise ValueError("give an asset class together with the asset list that defines it")
+        if not 0 < self.train_share < 1 or self.n_folds < 1:
+            raise ValueError("the training share must lie between 0 and 1, and there must be a fold")
 
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen assets, from the raw feed or any other table by asset and day."""
+        if self.codes:
+            rows = rows.where(F.col("asset").isin(*self.codes))
+        if self.asset_list:
+            listings = ASSET_LIST.read(rows.sparkSession, self.asset_list)
+            rows = panel.feed_of(rows, listings.where(F.col("asset_class") == self.asset_class))
+        return rows
 
-def write_feature_table(spark: SparkSession, returns: str, output: str) -> DataFrame:
+
+ALL_ASSETS = StudyDesign()
+
+
+def write_feature_table(
+    spark: SparkSession, returns: str, output: str, rule: TrendRule = STANDARD_RULE
+) -> DataFrame:
     """Write the classifiers' ``feature_table``, replacing an earlier one."""
     observations = panel.observations_on_calendar(DAILY_RETURNS.read(spark, returns))
-    return Outputs(spark, output).write("feature_table", features.feature_table(observations))
+    return Outputs(spark, output).write("feature_table", features.feature_table(observations, rule))
+
+
+def export_signals(
+    spark: SparkSession,
+    returns: str,
+    output: str,
+    train_share: Fraction = TRAIN_SHARE,
+    rule: TrendRule = STANDARD_RULE,
+) -> DataFrame:
+    """Export the trend rule's positions as the forecasters' train and test inputs.
+
+    All assets are cut on the same date of the feed's calendar, and signals do not restart there. The two
+    tables are ``signals/part=train`` and ``signals/part=test``; one write replaces both.
+    """
+    feed = DAILY_RETURNS.read(spark, returns)
+    positions = signals.signal_table(panel.observations(feed), rule).withColumnRenamed("position", "signal_value")
+    dates = splits.pooled_dates(feed, train_share).withColumnRenamed("pooled_split", "split")
+    exported = positions.dropna(subset="signal_value").join(F.broadcast(dates), "trade_date")
+    exported = exported.select(*panel.DAY_KEY, "split", "signal_value")
+    folder = join_path(output, "signals")
+    writer = exported.withColumn("part", F.col("split")).write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy="part")
+    parts = [join_path(folder, f"part={split}") for split in (TRAIN, TEST)]
+    for part in parts:
+        # A split without rows still needs a table that its readers can open.
+        spark.createDataFrame([], SPLIT_SIGNALS.schema).write.parquet(part, mode="ignore")
+    return spark.read.schema(SPLIT_SIGNALS.schema).parquet(*parts)
 
 
 class ModelRun:
-    """A restartable model job's feed, output folder and stored ``features`` with their splits."""
-
-    def __init__(self, spark: SparkSession, returns: str, output: str, settings: object):
-        self.feed = DAILY_RETURNS.read(spark, returns)
-        self.outputs = Outputs.resume(spark, output, [returns], settings)
-        self.observations = panel.observations_on_calendar(self.feed)
-        self.features = self.outputs.once(
-            "features", lambda: splits.with_asset_split(features.feature_table(self.observations))
+    """A restartable model job's market, output folder and stored ``features`` with their splits.
+
+    A job ``against_rule`` also needs the whole feed's rule portfolio. Its ``signals`` are then stored
+    first, so that one trend chain serves both the labels and the portfolio.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        returns: str,
+        output: str,
+        settings: object,
+        design: StudyDesign = ALL_ASSETS,
+        against_rule: bool = False,
+    ):
+        self.design = design
+        self.market = Market(DAILY_RETURNS.read(spark, returns))
+        inputs = [returns, design.asset_list] if design.asset_list else [returns]
+        self.outputs = Outputs.resume(spark, output, inputs, (settings, design))
+        self.features = self.outputs.once("features", lambda: self._split_features(against_rule))
+
+    def rule_portfolio(self) -> DataFrame:
+        """The daily returns of the same-day trend portfolio of all assets, stored as ``rule_portfolio``."""
+        return self.outputs.once(
+            "rule_portfolio", lambda: strategy.portfolio_returns(self._signals(), self.market.dates, [SAME_DAY])
         )
+
+    def _signals(self) -> DataFrame:
+        def trade() -> DataFrame:
+            exposed = strategy.trend_strategy(self.market.observations(), [SAME_DAY], self.design.rule)
+            clock = CALENDAR_CLOCK.tick, CALENDAR_CLOCK.last
+            return exposed.select(*panel.DAY_KEY, *clock, "ret", "trend", SAME_DAY.exposure_column)
+
+        return self.outputs.once("signals", trade)
+
+    def _split_features(self, against_rule: bool) -> DataFrame:
+        design = self.design
+        if against_rule:
+            table = features.labelled_features(design.chosen(self._signals()))
+        else:
+            table = features.feature_table(self.market.on_calendar(design.chosen(self.market.feed)), design.rule)
+        return splits.with_asset_split(table, design.train_share, design.n_folds)

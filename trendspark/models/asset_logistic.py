@@ -50,15 +50,15 @@ def fit(histories: DataFrame) -> DataFrame:
     return with_computed(spread(work, ["asset"]), kept, FITTED_SCHEMA, _fit_batch, _SETS_AT_ONCE)
 
 
-def search(histories: DataFrame, grid: Sequence[Candidate]) -> DataFrame:
+def search(histories: DataFrame, grid: Sequence[Candidate], n_folds: int = N_FOLDS) -> DataFrame:
     """Validation ``accuracy`` per asset, candidate and fold whose training rows hold both labels."""
     strengths, model_of = np.unique([candidate.strengths for candidate in grid], axis=0, return_inverse=True)
     searched = with_computed(
         spread(histories, ["asset"]),
         ["asset"],
         "accuracies array<double>",
-        partial(_search_batch, strengths, model_of),
-        _SETS_AT_ONCE // N_FOLDS,
+        partial(_search_batch, strengths, model_of, n_folds),
+        max(1, _SETS_AT_ONCE // n_folds),
     )
     fits = searched.select("asset", F.posexplode("accuracies").alias("place", "accuracy")).dropna()
     return fits.withColumn("candidate", F.get(grid_literal(grid), F.col("place") % len(grid))).select(
@@ -85,16 +85,16 @@ def _fit_batch(batch: pa.RecordBatch) -> list[pa.Array]:
     ]
 
 
-def _search_batch(strengths: np.ndarray, model_of: np.ndarray, batch: pa.RecordBatch) -> list[pa.Array]:
+def _search_batch(strengths: np.ndarray, model_of: np.ndarray, n_folds: int, batch: pa.RecordBatch) -> list[pa.Array]:
     """Each asset's accuracies by fold and candidate; null for a fold that cannot be used."""
     folds = {}
     for asset, (history, blocks) in enumerate(zip(_histories(batch), to_arrays(batch["blocks"]))):
-        for fold in range(N_FOLDS):
+        for fold in range(n_folds):
             start, stop = np.searchsorted(blocks, [fold, fold + 1])
             if start < stop and np.ptp(history.labels[:start]):
                 folds[asset, fold] = history.between(0, start), history.between(start, stop)
 
-    accuracies = np.full((batch.num_rows, N_FOLDS, len(model_of)), np.nan)
+    accuracies = np.full((batch.num_rows, n_folds, len(model_of)), np.nan)
     if folds:
         training, validation = zip(*folds.values())
         models = _fit_sets(training, np.tile(strengths, (len(folds), 1, 1)))

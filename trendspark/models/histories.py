@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.operators.features import FEATURES
-from trendspark.operators.partitioning import hash_bucket, task_count
+from trendspark.operators.partitioning import hash_bucket, task_count, tasks_for
 from trendspark.operators.sequences import pack_in_order
 from trendspark.operators.splits import TRAIN
 
@@ -15,12 +15,14 @@ N_FEATURES = len(FEATURES)
 
 # The greatest number of tasks that share the models of one asset.
 _LANES = 1024
+_ASSETS_PER_TASK = 1000
 
 
 def training_histories(split_rows: DataFrame) -> DataFrame:
     """Each asset's training rows: ``features`` row after row, ``labels`` and fold ``blocks``.
 
-    Every task gets about the same number of rows, from histories of similar length.
+    Every task gets about the same number of rows, from histories of similar length. The assets are
+    counted to size the tasks, so ``split_rows`` should be a stored table.
     """
     lists = {
         "features": F.array(*FEATURES),
@@ -29,7 +31,8 @@ def training_histories(split_rows: DataFrame) -> DataFrame:
     }
     by_length = ["last_row_no", "asset"]
     training = split_rows.where(F.col("asset_split") == TRAIN)
-    training = training.repartitionByRange(task_count(training), *by_length)
+    n_assets = training.where(F.col("row_no") == 0).count()
+    training = training.repartitionByRange(tasks_for(training.sparkSession, n_assets, _ASSETS_PER_TASK), *by_length)
     return pack_in_order(training, by_length, lists).select(
         "asset", F.flatten("features").alias("features"), "labels", "blocks"
     )

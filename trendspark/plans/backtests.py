@@ -1,17 +1,17 @@
 """Backtests of the trend rule, and of signals and scores that were produced elsewhere."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.jobs import files, rule_study
+from trendspark.jobs import files, rule_choice, rule_study
 from trendspark.operators import assets, backtests, model_trading, panel, performance, sequences, strategy
-from trendspark.operators.calendar import trading_dates
+from trendspark.operators.market import Market
+from trendspark.operators.signals import STANDARD_RULE
 from trendspark.operators.splits import TEST
-from trendspark.operators.strategy import SAME_DAY, VARIANTS, Variant
-from trendspark.plans.inputs import calendar_length, observations_on_calendar, run_job
-from trendspark.sources.scratch import scratch_folder
+from trendspark.operators.strategy import SAME_DAY
+from trendspark.plans import inputs
+from trendspark.plans.inputs import observations_on_calendar, run_job
+from trendspark.sources.scratch import scratch_folder, stage
 from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS, HOLDOUT_SCORES, PANEL_LINES, SPLIT_SIGNALS
 
 
@@ -42,7 +42,8 @@ def vol_target_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equal-weight portfolio's daily return and growth curve."""
-    return _portfolio(spark, data_dir, VARIANTS)
+    market, exposed = _traded_market(spark, data_dir)
+    return strategy.portfolio_returns(exposed, market.dates)
 
 
 def monthly_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_class_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a separate trend portfolio for each asset class."""
     members = assets.class_members(ASSET_LIST.load(spark, data_dir))
-    return backtests.class_backtest(_exposed(spark, data_dir), members, calendar_length(spark, data_dir))
+    market, exposed = _traded_market(spark, data_dir)
+    return backtests.class_backtest(exposed, members, market.n_days)
 
 
 def asset_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +70,21 @@ def asset_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's metrics under 24 settings of speed, lag and volatility scaling."""
-    observations = observations_on_calendar(spark, data_dir)
-    return backtests.parameter_sweep(observations, calendar_length(spark, data_dir))
+    market = inputs.market(spark, data_dir)
+    return backtests.parameter_sweep(market.observations(), market.n_days)
+
+
+def walk_forward_rule_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight variations of the trend rule year by year, and which had the best record before each year."""
+    years = run_job(rule_choice.run_rule_choice, spark, data_dir, DAILY_RETURNS)
+    factor = (F.col("speeds")[0][0] / STANDARD_RULE.speeds[0][0]).cast("int")
+    return years.withColumn("speeds", factor).withColumnRenamed("speeds", "speed_factor")
 
 
 def turnover_cost_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tradable portfolio's turnover, and how trading costs erode its metrics."""
-    return backtests.cost_backtest(_exposed(spark, data_dir), calendar_length(spark, data_dir))
+    market, exposed = _traded_market(spark, data_dir)
+    return backtests.cost_backtest(exposed, market.n_days)
 
 
 def rolling_strategy_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,22 +100,24 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a portfolio that holds the test period's outside signals as positions."""
     signals = sequences.usable_signals(SPLIT_SIGNALS.load(spark, data_dir).where(F.col("split") == TEST))
-    return model_trading.forecast_backtest(
-        observations_on_calendar(spark, data_dir),
-        signals.select(*panel.DAY_KEY, F.col("signal_value").alias("position")),
-        calendar_length(spark, data_dir),
-    )
+    positions = signals.select(*panel.DAY_KEY, F.col("signal_value").alias("position"))
+    return model_trading.forecast_backtest(inputs.market(spark, data_dir), positions)
 
 
 def probability_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of trading each classifier run's holdout probabilities, per asset."""
-    return model_trading.series_report(_probability_strategy(spark, data_dir))
+    scores = _scores(spark, data_dir)
+    days = model_trading.market_of(inputs.market(spark, data_dir), scores)
+    return model_trading.series_report(model_trading.probability_strategy(days, scores))
 
 
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier strategy's cumulative return beside the rule portfolio's."""
-    returns = _probability_strategy(spark, data_dir).withColumn("strat_ret", SAME_DAY.strategy_return)
-    rule = _portfolio(spark, data_dir, [SAME_DAY])
+    market, exposed = _traded_market(spark, data_dir)
+    days = stage(exposed.select(*panel.DAY_KEY, "ret", "sigma", SAME_DAY.exposure_column), "exposures")
+    models = model_trading.probability_strategy(days, _scores(spark, data_dir))
+    returns = models.withColumn("strat_ret", SAME_DAY.strategy_return)
+    rule = strategy.portfolio_returns(days, market.dates, [SAME_DAY])
     return model_trading.compare_strategies(returns, rule, model_trading.RUN_ASSET)
 
 
@@ -113,11 +125,10 @@ def _exposed(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy.trend_strategy(observations_on_calendar(spark, data_dir))
 
 
-def _portfolio(spark: SparkSession, data_dir: str, variants: Sequence[Variant]) -> DataFrame:
-    dates = trading_dates(DAILY_RETURNS.load(spark, data_dir))
-    return strategy.portfolio_returns(_exposed(spark, data_dir), dates, variants)
+def _traded_market(spark: SparkSession, data_dir: str) -> tuple[Market, DataFrame]:
+    market = inputs.market(spark, data_dir)
+    return market, strategy.trend_strategy(market.observations())
 
 
-def _probability_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = panel.drop_missing(HOLDOUT_SCORES.load(spark, data_dir).drop("label"), ["score"])
-    return model_trading.probability_strategy(observations_on_calendar(spark, data_dir), scores.distinct())
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.drop_missing(HOLDOUT_SCORES.load(spark, data_dir).drop("label"), ["score"]).distinct()

@@ -1,13 +1,18 @@
 """Training, tuning and applying the logistic and recurrent models."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trendspark.jobs import forecast_study, logistic_study, lstm_study, scoring
+from trendspark.jobs import asset_study, forecast_study, logistic_study, lstm_study, scoring
+from trendspark.jobs.datasets import StudyDesign
 from trendspark.models import logistic
 from trendspark.plans.inputs import run_job
 from trendspark.sources.tables import (
+    ASSET_LIST,
     DAILY_RETURNS,
     FORECASTER_LAYERS,
+    LINKED_SIGNALS,
     LOGISTIC_MODELS,
     LSTM_CLASSIFIERS,
     SPLIT_SIGNALS,
@@ -64,6 +69,21 @@ def sequence_classifier_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(lstm_study.run_search, spark, data_dir, DAILY_RETURNS)
 
 
+def tune_sequence_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide and the narrow LSTM classifier on every asset's folds, and the winner on its holdout."""
+    report = run_job(lstm_study.tune_classifiers, spark, data_dir, DAILY_RETURNS)
+    settings = "candidate_no", "units", "epochs", "recurrent_dropout"
+    verdicts = "fold_accuracies", "cv_accuracy", "chosen", "test_accuracy"
+    return report.select("asset", *settings, "n_train", "n_test", *verdicts)
+
+
+def chosen_asset_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned logistic and LSTM probabilities for the last fifth of each currency's days, from four folds."""
+    listings = ASSET_LIST.path(data_dir)
+    design = StudyDesign(asset_class="currency", asset_list=listings, train_share=Fraction(4, 5), n_folds=4)
+    return run_job(asset_study.run_asset_study, spark, data_dir, DAILY_RETURNS, design=design)
+
+
 def fit_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layers of one stacked LSTM trained on all assets' signals."""
     return run_job(forecast_study.train_forecaster, spark, data_dir, SPLIT_SIGNALS)
@@ -80,6 +100,11 @@ def joint_signal_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(forecast_study.run_joint_study, spark, data_dir, SPLIT_SIGNALS, SPLIT_SIGNALS)
 
 
+def linked_signal_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joint forecaster's test-period forecasts for the universe in which some assets lead others."""
+    return run_job(forecast_study.run_joint_study, spark, data_dir, LINKED_SIGNALS, LINKED_SIGNALS)
+
+
 def predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's feature history scored with each of its stored logistic models."""
     return run_job(scoring.score_logistic, spark, data_dir, LOGISTIC_MODELS, DAILY_RETURNS)
