@@ -1,40 +1,75 @@
 """Tables derived from the return panel and kept current as the feed streams in.
 
-A correction to an old day changes everything computed from the days after it, so no small
-running state would do. Each job upserts its batch into a stored panel and recomputes, with
-the batch operators, just the months or assets that the batch touches.
+A micro-batch costs what it brings. The stored panel is laid out by asset bucket and date, and is only ever
+read within the buckets and dates concerned. Days that arrive in order continue a small state per asset and
+need no history at all. A late day, correction or withdrawal changes everything after it, so that one asset is
+replayed from its stored records.
 """
 
+import datetime
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.functions.dates import business_month_end
-from trendspark.jobs.maintenance import RECORDS
+from trendspark.functions.trading import position_size
+from trendspark.jobs.running import write_tables
+from trendspark.models.kernels.running_signals import SignalTracker
+from trendspark.models.signal_states import advance_states
 from trendspark.operators import panel, signals, statistics, strategy
-from trendspark.operators.calendar import trading_calendar, trading_dates, with_calendar_clock
+from trendspark.operators.calendar import trading_dates
+from trendspark.operators.exponential import centre_of_mass_alpha, span_alpha
+from trendspark.operators.partitioning import hash_bucket
 from trendspark.operators.performance import with_drawdown
-from trendspark.operators.series import ASSET, OBSERVATION_CLOCK
+from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.strategy import LAGGED, PORTFOLIO, Book
-from trendspark.sources.batches import DELETED, BatchTable
+from trendspark.sources.batches import BUCKET, DELETED, BatchTable
+from trendspark.sources.outputs import insist_on
 from trendspark.sources.tables import DAILY_RETURNS
 from trendspark.streaming.job import StreamJob
 
+BUCKETS = 8
+
+_ASSET = ["asset", BUCKET]
+
+RECORDS = BatchTable(
+    "panel",
+    keys=(*_ASSET, "trade_date"),
+    version="record_id",
+    schema="asset string, trade_date date, record_id bigint, ret double, bucket int",
+    period="trade_date",
+)
+# ``seen_through`` is an asset's latest date with any record, and ``recent`` holds its last two observations.
+STATES = BatchTable(
+    "states",
+    keys=tuple(_ASSET),
+    schema="asset string, first_date date, seen_through date, n_obs bigint, state binary, "
+    "recent array<struct<trade_date: date, ret: double, price: double, sigma: double, trend: double>>, bucket int",
+)
+
 
 class PanelView(StreamJob):
-    """A job whose table is a function of the stored panel."""
+    """A job whose table is a function of the stored panel. Its ``buckets`` stay as it was first started."""
 
     source = DAILY_RETURNS
 
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS):
+        super().__init__(spark, output)
+        insist_on(spark, self.store.root, buckets)
+        self._bucket = hash_bucket(["asset"], buckets)
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.store.write(RECORDS, batch, panel.current_panel(rows))
-        current = self.store.read(RECORDS, including=batch)
-        self.store.write(self.result_table, batch, self.restate(arrived, current, batch))
+        self.restate(self.store.write(RECORDS, batch, panel.current_panel(rows).withColumn(BUCKET, self._bucket)), batch)
 
     @abstractmethod
-    def restate(self, arrived: DataFrame, current: DataFrame, batch: int) -> DataFrame:
-        """The rows to upsert, given the days that ``arrived`` and the ``current`` panel."""
+    def restate(self, arrived: DataFrame, batch: int) -> None:
+        """Write what the days that ``arrived`` change."""
+
+    def history(self, batch: int, buckets: list[int]) -> DataFrame:
+        """The records in force in some buckets, those of the running batch included."""
+        return self.store.read(RECORDS, including=batch).where(F.col(BUCKET).isin(buckets))
 
 
 class MonthlyReturns(PanelView):
@@ -42,103 +77,166 @@ class MonthlyReturns(PanelView):
 
     result_table = BatchTable("monthly_returns", keys=("asset", "month_end"))
 
-    def restate(self, arrived: DataFrame, current: DataFrame, batch: int) -> DataFrame:
+    def restate(self, arrived: DataFrame, batch: int) -> None:
         month_end = business_month_end("trade_date")
         months = arrived.select("asset", month_end.alias("month_end")).distinct()
-        # A business month can begin with the last weekend of the month before. Unlike the join,
-        # this bound reaches the scan and skips the files of older history.
-        start = F.date_sub(F.trunc(F.lit(arrived.agg(F.min("trade_date")).first()[0]), "month"), 2)
-        recent = current.where(F.col("trade_date") >= start)
+        first, buckets = arrived.agg(F.min("trade_date"), F.collect_set(BUCKET)).first()
+        # A business month can begin with the last weekend of the month before.
+        recent = self.history(batch, buckets).where(F.col("trade_date") >= F.date_sub(F.trunc(F.lit(first), "month"), 2))
         touched = recent.withColumn("month_end", month_end).join(months, months.columns, "left_semi")
-        return statistics.monthly_returns(touched).withColumn(DELETED, F.col("n_obs") == 0)
+        restated = statistics.monthly_returns(touched).withColumn(DELETED, F.col("n_obs") == 0)
+        self.store.write(self.result_table, batch, restated)
 
 
-class LatestPerAsset(PanelView):
-    """A job whose table describes each asset's latest observation."""
+class AssetStates(PanelView):
+    """A job that keeps a state for each asset, and whose table by default describes its latest observation."""
 
-    def restate(self, arrived: DataFrame, current: DataFrame, batch: int) -> DataFrame:
-        touched = arrived.select("asset").distinct()
-        latest = self.describe(panel.of_assets(panel.observed(current), touched))
-        return touched.join(latest, "asset", "left").withColumn(DELETED, F.isnull("trade_date"))
+    result_table = STATES
 
     @abstractmethod
-    def describe(self, observations: DataFrame) -> DataFrame:
-        """One row per asset, from its whole history."""
+    def tracker(self) -> SignalTracker:
+        """What the states hold."""
+
+    def restate(self, arrived: DataFrame, batch: int) -> None:
+        restarts = arrived.select(*_ASSET, "trade_date")
+        self.store.write(STATES, batch, _states(self.advance(arrived, restarts, batch, self.tracker())))
+
+    def latest(self) -> DataFrame:
+        """Each observed asset's last day, its ``n_obs`` and the day ``before``."""
+        observed = self.store.read(STATES).where(F.col("n_obs") > 0)
+        days = {"last": F.element_at("recent", -1), "before": F.try_element_at("recent", F.lit(-2))}
+        return observed.withColumns(days).select("asset", "n_obs", "last.*", "before")
+
+    def advance(self, arrived: DataFrame, restarts: DataFrame, batch: int, tracker: SignalTracker) -> DataFrame:
+        """Bring the assets of ``restarts`` up to date from the least date that it gives each.
+
+        The result has their new states and, as ``days``, their new or replayed days after the recent ones.
+        """
+        restart = restarts.groupBy(*_ASSET).agg(F.min("trade_date").alias("restart"))
+        known, records = self.store.spark.createDataFrame([], STATES.schema), arrived
+        if self.store.next_batch():
+            known = self.store.read(STATES).where(F.col(BUCKET).isin(_buckets_of(restarts)))
+            late = restart.join(known, _ASSET).where(F.col("restart") <= F.col("seen_through")).select(*_ASSET)
+            if late_buckets := _buckets_of(late):
+                known = known.join(late, _ASSET, "left_anti")
+                replayed = self.history(batch, late_buckets).join(late, _ASSET, "left_semi")
+                records = arrived.join(late, _ASSET, "left_anti").unionByName(replayed)
+
+        observed = F.isnotnull("ret")
+        additions = records.groupBy(*_ASSET).agg(
+            F.min("trade_date").alias("from_date"),
+            F.max("trade_date").alias("seen_through"),
+            F.sort_array(F.collect_list(F.when(observed, F.struct("trade_date", "ret")))).alias("days"),
+            F.collect_list(F.when(~observed, F.col("trade_date"))).alias("withdrawn"),
+        )
+        work = additions.join(restart, _ASSET).join(known.drop("seen_through"), _ASSET, "left")
+        return advance_states(work, tracker).withColumns(
+            {
+                "first_date": F.least("first_date", "from_date"),
+                "n_obs": F.coalesce("n_obs", F.lit(0)) + F.size("days"),
+                "days": F.concat(F.coalesce("recent", F.array()), "days"),
+            }
+        )
 
 
-class LatestVolatility(LatestPerAsset):
+class LatestVolatility(AssetStates):
     """Keep each asset's latest price index and ex-ante volatility current."""
 
-    result_table = BatchTable("volatility", keys=("asset",))
+    def tracker(self) -> SignalTracker:
+        return SignalTracker(1 - centre_of_mass_alpha(signals.EX_ANTE_CENTRE_OF_MASS))
 
-    def describe(self, observations: DataFrame) -> DataFrame:
-        days = signals.with_ex_ante_volatility(signals.with_price(observations))
-        n_obs = F.col(OBSERVATION_CLOCK.last).cast("bigint") + 1
-        return _latest(days).select(*panel.DAY_KEY, n_obs.alias("n_obs"), "price", "vol")
+    def result(self) -> DataFrame:
+        vol = F.col("sigma") * signals.WEEKDAYS_PER_YEAR**0.5
+        return self.latest().select(*panel.DAY_KEY, "n_obs", "price", vol.alias("vol"))
 
 
-class LatestPositions(LatestPerAsset):
-    """Keep each asset's latest trend score and position current."""
+class TrendStates(AssetStates):
+    """A job that follows a trend ``rule``, which stays as it was first started."""
 
-    result_table = BatchTable("positions", keys=("asset",))
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS, rule: TrendRule = STANDARD_RULE):
+        super().__init__(spark, output, buckets)
+        insist_on(spark, output, rule)
+        self._rule = rule
 
-    def describe(self, observations: DataFrame) -> DataFrame:
-        days = signals.with_signals(observations, latest=F.lit(2)).withColumn(
-            "previous_position", F.lag("position").over(ASSET.ordered)
-        )
-        return _latest(days).select(*panel.DAY_KEY, "trend", "position", "previous_position")
+    def tracker(self, calendar: np.ndarray | None = None) -> SignalTracker:
+        rule = self._rule
+        return SignalTracker(1 - span_alpha(rule.span), rule.speeds, rule.price_window, rule.signal_window, calendar)
+
+
+class LatestPositions(TrendStates):
+    """Keep each asset's latest trend score and position current."""
 
+    def result(self) -> DataFrame:
+        positions = position_size("trend").alias("position"), position_size("before.trend").alias("previous_position")
+        return self.latest().select(*panel.DAY_KEY, "trend", *positions)
 
-class PortfolioReturns(PanelView):
+
+class PortfolioReturns(TrendStates):
     """Keep the tradable portfolio's daily return and drawdown current, restating its history.
 
-    Each asset's strategy returns are stored, so that a day's mean can be taken again without
-    recomputing the signals of the assets that did not change.
+    Each asset's strategy returns are stored by date, so that a day's mean can be taken again without
+    recomputing the assets that did not change.
     """
 
     result_table = BatchTable("portfolio", keys=("trade_date",))
-    asset_table = BatchTable("asset_returns", keys=("asset",))
+    asset_table = BatchTable(
+        "asset_returns",
+        keys=(*_ASSET, "trade_date"),
+        schema="asset string, trade_date date, strat_ret double, bucket int",
+        period="trade_date",
+    )
 
-    def restate(self, arrived: DataFrame, current: DataFrame, batch: int) -> DataFrame:
-        dates, touched = trading_dates(arrived), arrived.select("asset")
-        restart = F.lit(dates.agg(F.min("trade_date")).first()[0])
-        stored = self.result() if self.store.committed() else None
-        if stored is not None:
-            touched = touched.union(self._aged_by(dates.join(stored, "trade_date", "left_anti")))
-            dates = dates.union(stored.select("trade_date"))
-        self.store.write(self.asset_table, batch, _asset_returns(current, touched.distinct(), dates))
-
-        restated = F.col("trade_date") >= restart
-        alive = self.store.read(self.asset_table, including=batch).where(F.col("last_date") >= restart)
-        days = strategy.equal_weight(
-            alive.select(F.inline("returns")).where(restated),
-            [Book({}, F.col("strat_ret"))],
-            dates=dates.where(restated),
-        )
+    def restate(self, arrived: DataFrame, batch: int) -> None:
+        dates, restarts = trading_dates(arrived), arrived.select(*_ASSET, "trade_date")
+        stored = self.result() if self.store.next_batch() else None
+        delivered, known = _date_set(dates), set() if stored is None else _date_set(stored)
+        last_known = max(known, default=datetime.date.min)
+        if inserted := [date for date in delivered - known if date < last_known]:
+            restarts = restarts.unionByName(self._aged_by(min(inserted), max(inserted)))
+        calendar = np.array(sorted(delivered | known), "datetime64[D]").astype(np.int64)
+        advanced = self.advance(arrived, restarts, batch, self.tracker(calendar)).persist()
+        write_tables(self.store, batch, {STATES: _states(advanced), self.asset_table: _strategy_returns(advanced)})
+        advanced.unpersist()
+
+        restated = F.col("trade_date") >= F.lit(min(delivered, default=None))
+        returns = self.store.read(self.asset_table, including=batch).where(restated)
+        days = strategy.equal_weight(returns, [Book({}, F.col("strat_ret"))])
         if stored is not None:
             days = days.unionByName(stored.where(~restated).select(*days.columns))
-        curve = with_drawdown(days.withColumn("variant", F.lit(LAGGED.name)), "port_ret", PORTFOLIO)
-        return curve.where(restated).select(*days.columns, (F.col("wealth") - 1).alias("cum_ret"), "drawdown")
+        curve = with_drawdown(days.withColumn("variant", F.lit(LAGGED.name)), "port_ret", PORTFOLIO).where(restated)
+        cum_ret = (F.col("wealth") - 1).alias("cum_ret")
+        self.store.write(self.result_table, batch, curve.select(*days.columns, cum_ret, "drawdown"))
 
-    def _aged_by(self, new_dates: DataFrame) -> DataFrame:
-        """The assets whose life may span a date new to the calendar, which ages their weights."""
-        first, last = new_dates.agg(F.min("trade_date"), F.max("trade_date")).first()
-        spans = (F.col("last_date") > F.lit(first)) & (F.col("first_date") < F.lit(last))
-        return self.store.read(self.asset_table).where(spans).select("asset")
+    def _aged_by(self, first: datetime.date, last: datetime.date) -> DataFrame:
+        """Restarts for the assets whose life may span dates new to the calendar, which age their weights."""
+        spanning = self.store.read(STATES).where((F.col("seen_through") > first) & (F.col("first_date") < last))
+        return spanning.select(*_ASSET, F.lit(first).alias("trade_date"))
 
 
-def _latest(days: DataFrame) -> DataFrame:
-    return days.where(F.col(OBSERVATION_CLOCK.tick) == F.col(OBSERVATION_CLOCK.last))
+def _buckets_of(rows: DataFrame) -> list[int]:
+    return rows.agg(F.collect_set(BUCKET)).first()[0]
 
 
-def _asset_returns(current: DataFrame, assets: DataFrame, dates: DataFrame) -> DataFrame:
-    """One row per asset with its life span and its list of strategy returns."""
-    history = with_calendar_clock(panel.of_assets(panel.observed(current), assets), trading_calendar(dates))
-    days = strategy.trend_strategy(history, [LAGGED]).withColumn("strat_ret", LAGGED.strategy_return)
-    earned = F.when(F.isnotnull("strat_ret"), F.struct("trade_date", "strat_ret"))
-    lives = days.groupBy("asset").agg(
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
-        F.collect_list(earned).alias("returns"),
-    )
-    return assets.join(lives, "asset", "left").withColumn(DELETED, F.isnull("last_date"))
+def _date_set(days: DataFrame) -> set[datetime.date]:
+    """For tables with one row per date, which the calendar bounds."""
+    return set(days.select("trade_date").toArrow()["trade_date"].to_pylist())
+
+
+def _states(advanced: DataFrame) -> DataFrame:
+    recent = F.slice("days", F.greatest(F.size("days") - 1, F.lit(1)), 2).alias("recent")
+    return advanced.select(*_ASSET, "first_date", "seen_through", "n_obs", "state", recent)
+
+
+def _strategy_returns(advanced: DataFrame) -> DataFrame:
+    """A row for every record from each asset's restart on, so that every date has one; null where nothing is earned."""
+
+    def entry(date: Column, earned: Column) -> Column:
+        return F.struct(date.alias("trade_date"), earned.cast("double").alias("strat_ret"))
+
+    def traded(day: Column, place: Column) -> Column:
+        before = F.get("days", place - 1)
+        return entry(day["trade_date"], LAGGED.size(position_size(before["trend"]), before["sigma"]) * day["ret"])
+
+    entries = F.concat(F.transform("days", traded), F.transform("withdrawn", lambda date: entry(date, F.lit(None))))
+    days = advanced.select(*_ASSET, "restart", F.inline(entries))
+    return days.where(F.col("trade_date") >= F.col("restart")).drop("restart")
