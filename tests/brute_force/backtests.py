@@ -89,14 +89,21 @@ def rule_strategy_run(t):
         }
 
 
-def file_backtest(t):
+def file_portfolios(t):
     days = [
-        {"file_id": file_id, "trade_date": date, "n_assets": len(line)}
-        | {"ret": f.mean_of(f.divide(cell["ret"] * cell["position"] * 0.15, cell["sigma"]) for cell in line)}
+        {"file_id": file_id, "trade_date": date, "n_columns": len(line)}
+        | {"port_ret": f.mean_of(f.divide(cell["ret"] * cell["position"] * 0.15, cell["sigma"]) for cell in line)}
         for (file_id, date), line in t.file_days.items()
     ]
     for file in grouped(days, "file_id", order="trade_date").values():
-        yield file[0] | f.metrics(column(file, "ret"))
+        returns = column(file, "port_ret")
+        f.assign(file, equity=np.where(np.isnan(returns), NAN, f.growth(returns)), cum_ret=f.growth(returns) - 1)
+    return days
+
+
+def file_backtest(t):
+    for file in grouped(file_portfolios(t), "file_id", order="trade_date").values():
+        yield file[0] | {"n_assets": file[0]["n_columns"]} | f.metrics(column(file, "port_ret"))
 
 
 def target_positions(t):
@@ -204,3 +211,37 @@ def compare_strategies(t):
         rule_growth = dict(zip((day["trade_date"] for day in rule), f.growth(column(rule, "port_ret"))))
         for day, grown in zip(days, f.growth(column(days, "same_day"))):
             yield day | {"model_cum_ret": grown - 1, "rule_cum_ret": rule_growth[day["trade_date"]] - 1}
+
+
+def rule_returns(t, speeds, windows, span):
+    """The tradable portfolio's return on each calendar date under another trend rule."""
+
+    def earned(days):
+        ret = column(days, "ret")
+        sigma = f.weighted_deviations(ret, (span - 1) / (span + 1), [day["tick"] for day in days])
+        return ret * f.exposures(f.trend_columns(ret, speeds, *windows)["position"], sigma)["lagged"]
+
+    return np.array([f.mean_of(values) for values in _by_date(t, earned)])
+
+
+def walk_forward_rule_choice(t):
+    rules = list(product((1, 2), ((63, 252), (21, 126)), (60, 20)))
+    daily = [rule_returns(t, factor * np.array(f.SPEEDS), windows, span) for factor, windows, span in rules]
+    years = np.array([date.year for date in t.calendar])
+    for year in np.unique(years):
+        sharpes = np.array([f.metrics(returns[years < year])["sharpe"] for returns in daily])
+        winner = np.argmax(sharpes >= np.nan_to_num(sharpes, nan=-np.inf).max() - 1e-9)
+        for number, ((factor, windows, span), returns) in enumerate(zip(rules, daily)):
+            own = returns[(years == year) & ~np.isnan(returns)]
+            yield {
+                "rule_no": number,
+                "trade_year": year,
+                "speed_factor": factor,
+                "price_window": windows[0],
+                "signal_window": windows[1],
+                "span": span,
+                "n_returns": len(own),
+                "year_ret": np.prod(1 + own) - 1 if len(own) else NAN,
+                "prior_sharpe": sharpes[number],
+                "chosen": number == winner,
+            }

@@ -11,10 +11,10 @@ def training(days):
     return [day for day in days if day["asset_split"] == "train"]
 
 
-def folds(items):
-    """The eight (training, validation) parts of a list; none if it is too short."""
-    size = len(items) // 9
-    starts = [len(items) - (8 - fold) * size for fold in range(8) if size]
+def folds(items, n_folds=8):
+    """The (training, validation) parts of a list; none if it is too short."""
+    size = len(items) // (n_folds + 1)
+    starts = [len(items) - (n_folds - fold) * size for fold in range(n_folds) if size]
     return [(items[:start], items[start : start + size]) for start in starts]
 
 
@@ -71,3 +71,10 @@ def sequence_windows(t):
     for rows in grouped(usable, "asset", "split", order="trade_date").values():
         values = [row["signal_value"] for row in rows]
         yield from (rows[i] | {"seq": values[i - 63 : i], "target": values[i]} for i in range(63, len(rows)))
+
+
+def export_forecaster_signals(t, tenths=9):
+    for day in t.days.values():
+        if is_finite(day["position"]):
+            split = "train" if day["tick"] < tenths * len(t.calendar) // 10 else "test"
+            yield day | {"split": split, "signal_value": day["position"]}

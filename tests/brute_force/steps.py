@@ -25,10 +25,13 @@ def slice_rows(t):
 
 
 def pct_change(t):
-    for months in grouped(series.monthly_asset_panel(t), "asset").values():
-        prices = column(months, "price")
-        f.assign(months, pct_change=f.divide(prices, f.previous(prices)) - 1)
-        yield from months
+    for asset, days in t.series.items():
+        by_month = grouped([day | {"month_end": f.month_end(day["trade_date"])} for day in days], "month_end")
+        has_base = None
+        for month_end in f.month_ends(days[0]["trade_date"], days[-1]["trade_date"]):
+            factor = np.prod(1 + column(by_month[month_end], "ret"))
+            yield {"asset": asset, "month_end": month_end, "pct_change": factor - 1 if has_base else NAN}
+            has_base = has_base is not False and bool(factor)
 
 
 def forward_fill(t):

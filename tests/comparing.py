@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 
+from tests.brute_force import formulas as f
+
 
 def rows_of(frame):
     return frame.toArrow().to_pylist()
@@ -12,7 +14,8 @@ def rows_of(frame):
 def assert_same_rows(actual, expected, key, relative=1e-7, absolute=1e-9):
     """Rows with equal keys must agree in all of the actual columns.
 
-    Expected rows may have further columns, and may say NaN where a result has to say null.
+    Expected rows may have further columns, and may say NaN where a result has to say null. That a result
+    lacks none is for :func:`tests.schemas.checked` to see.
     """
     actual = actual if isinstance(actual, list) else rows_of(actual)
     expected = list(expected)
@@ -30,6 +33,22 @@ def assert_same_rows(actual, expected, key, relative=1e-7, absolute=1e-9):
     assert not faults, f"{len(faults)} values differ, such as {faults[:3]}"
 
 
+def assert_portfolio_of(trades, outputs, variant):
+    """A model job's ``portfolio_returns`` and ``report`` must be those of weighting its trades equally."""
+    days = [
+        {"variant": variant, "trade_date": date, "port_ret": f.mean_of(f.column(rows, "strat_ret"))}
+        | {"n_assets": sum(row["strat_ret"] is not None for row in rows)}
+        for date, rows in f.grouped(trades, "trade_date", order="trade_date").items()
+    ]
+    returns = f.column(days, "port_ret")
+    f.assign(days, equity=np.where(np.isnan(returns), np.nan, f.growth(returns)), cum_ret=f.growth(returns) - 1)
+    portfolio, report = outputs.read("portfolio_returns"), outputs.read("report")
+    metrics = {"variant": variant} | f.metrics(returns)
+    assert set(portfolio.columns) == days[0].keys() and set(report.columns) == metrics.keys()
+    assert_same_rows(portfolio, days, "trade_date")
+    assert_same_rows(report, [metrics], "variant")
+
+
 def _agree(value, expected, relative, absolute):
     if isinstance(expected, (float, np.floating)) and math.isnan(expected):
         expected = None

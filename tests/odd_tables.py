@@ -46,6 +46,7 @@ SCHEMAS = {
     "forecaster_layers": {"layer_no": pa.int64(), "units": pa.int32()}
     | dict.fromkeys(["kernel", "recurrent", "bias"], DOUBLES),
 }
+SCHEMAS["linked_signals"] = SCHEMAS["split_signals"]
 
 # Weekdays without one whole month, and Saturday sessions before and after a month's last weekday.
 _DAYS = [datetime.date(2021, 6, 1) + datetime.timedelta(n) for n in range(1310)]

@@ -1,30 +1,48 @@
 """The stateful LSTM jobs: held-out quality, no leakage, restarts."""
 
+from dataclasses import asdict
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests import odd_tables
-from tests.brute_force import datasets
+from tests.brute_force import backtests, datasets
 from tests.brute_force import formulas as f
+from tests.brute_force.models import ExactLogistic, has_both_labels
 from tests.brute_force.tables import FEATURES
 from tests.comparing import assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
+from trendspark import cli
 from trendspark.jobs import lstm_study
+from trendspark.jobs.datasets import ModelRun, StudyDesign
 from trendspark.models import classifier
 from trendspark.models.classifier import ClassifierSettings
 from trendspark.models.histories import training_histories
+from trendspark.operators import market, signals
 from trendspark.operators.splits import with_asset_split
+from trendspark.operators.tuning import parameter_grid
 from trendspark.plans import models
 from trendspark.sources.batches import BatchStore
 from trendspark.sources.outputs import Outputs
-from trendspark.sources.tables import DAILY_RETURNS
+from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS, LSTM_CLASSIFIERS
 
 
 def probabilities(model, days):
     return f.sigmoid(f.lstm_states(model, datasets.matrix(days)) @ model["out_weights"] + model["out_bias"])
 
 
+def comparison(tables, trades):
+    period = f.grouped(backtests.portfolio_return(tables), "variant")["same_day"][-831:]
+    recent = [day for day in trades if day["trade_date"] >= period[0]["trade_date"]]
+    for days in f.grouped(recent, "asset", order="trade_date").values():
+        rule = [day for day in period if day["trade_date"] >= days[0]["trade_date"]]
+        rule_growth = dict(zip((day["trade_date"] for day in rule), f.growth(f.column(rule, "port_ret"))))
+        for day, grown in zip(days, f.growth(f.column(days, "strat_ret"))):
+            yield day | {"model_cum_ret": grown - 1, "rule_cum_ret": rule_growth[day["trade_date"]] - 1}
+
+
 def split_frame(spark, days):
     return with_asset_split(spark.createDataFrame(pd.DataFrame(days)[["asset", "trade_date", *FEATURES, "label"]]))
 
@@ -47,7 +65,7 @@ def test_the_wide_classifier_validates_well(spark, medium):
 
 
 def test_a_stopped_study_finishes_and_trades_its_saved_models(spark, odd, tmp_path):
-    arguments = spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), ClassifierSettings(epochs=2), 7
+    arguments = spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), ClassifierSettings(epochs=2)
     with stopping_at(BatchStore, "commit", 2):
         lstm_study.run_study(*arguments)
     finished = data_files(tmp_path, "training/*/batch=0")
@@ -68,12 +86,84 @@ def test_a_stopped_study_finishes_and_trades_its_saved_models(spark, odd, tmp_pa
     outputs = Outputs(spark, str(tmp_path))
     assert_same_rows(trades, expected, "asset trade_date")
     assert_same_rows(outputs.read("performance"), reports, "asset")
-    assert outputs.read("comparison").count() == len(expected)
-
+    assert_same_rows(outputs.read("comparison"), comparison(odd, expected), "asset trade_date")
+
+
+def test_the_study_computes_one_trend_chain_and_one_calendar(spark, odd, tmp_path):
+    with (
+        mock.patch.object(signals, "with_macd", wraps=signals.with_macd) as chains,
+        mock.patch.object(market, "trading_calendar", wraps=market.trading_calendar) as calendars,
+    ):
+        run = ModelRun(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), None, against_rule=True)
+        run.rule_portfolio()
+    assert (chains.call_count, calendars.call_count) == (1, 1)
+
+
+def test_a_stopped_tuning_keeps_its_fits_and_saves_each_winner(spark, odd, tmp_path):
+    candidates = [ClassifierSettings(3, 1, learning_rate=0.01), ClassifierSettings(1, 2, 0.1, 0.2, 0.03, batch_size=4)]
+    returns, design = DAILY_RETURNS.path(odd.folder), StudyDesign(n_folds=3)
+    with stopping_at(BatchStore, "commit", 6):
+        lstm_study.tune_classifiers(spark, returns, str(tmp_path), candidates, design)
+    finished = data_files(tmp_path, "search/0/**") | data_files(tmp_path, "search/1/*/batch=0")
+    report = rows_of(lstm_study.tune_classifiers(spark, returns, str(tmp_path), candidates, design))
+    assert finished <= data_files(tmp_path)
 
-@pytest.mark.parametrize("epochs", [1, 2])
-def test_each_fold_equals_a_fresh_fit_on_its_training_rows_alone(spark, odd, epochs):
-    settings = ClassifierSettings(units=4, epochs=epochs, recurrent_dropout=0.4, learning_rate=0.01)
+    winners = {model["asset"]: model for model in rows_of(LSTM_CLASSIFIERS.read(spark, f"{tmp_path}/models"))}
+    assert winners.keys() == {asset for asset, days in odd.features.items() if len(datasets.training(days)) >= 4}
+    logs = [rows_of(BatchStore(spark, f"{tmp_path}/search/{number}").read(lstm_study.FITS)) for number in (0, 1)]
+    expected = []
+    for asset, model in winners.items():
+        by_fold = [f.column(f.grouped(log, "asset", order="fold")[asset], "accuracy") for log in logs]
+        n_train, best = len(datasets.training(odd.features[asset])), np.argmax(np.mean(by_fold, axis=1).round(12))
+        holdout = odd.features[asset][n_train:]
+        accuracy = np.mean((probabilities(model, holdout) > 0.5) == (f.column(holdout, "label") > 0))
+        assert model["units"] == candidates[best].units
+        expected += [
+            {"asset": asset, "candidate_no": number, "n_train": n_train, "n_test": len(holdout), **asdict(settings)}
+            | {"fold_accuracies": list(by_fold[number]), "cv_accuracy": by_fold[number].mean()}
+            | {"chosen": number == best, "test_accuracy": accuracy if number == best else None}
+            for number, settings in enumerate(candidates)
+        ]
+    assert_same_rows(report, expected, "asset candidate_no")
+
+    lstm_study.run_search(spark, returns, f"{tmp_path}/alone", candidates[1], design, commits=1)
+    summaries = [row | {"mean_accuracy": row["cv_accuracy"]} for row in expected if row["candidate_no"]]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/alone/summary"), summaries, "asset")
+
+
+def test_a_study_of_one_class_on_the_calendar_of_the_whole_feed(spark, odd, tmp_path):
+    options = f"""asset-study --returns {DAILY_RETURNS.path(odd.folder)} --output {tmp_path} --commits 1
+        --asset-class currency --asset-list {ASSET_LIST.path(odd.folder)} --train-share 4/5 --n-folds 4
+        --alphas 0.001,0.2 --l1-ratios 0.5 --penalties l1,elasticnet --units 2 --epochs 3 --dropout 0.1"""
+    cli.main(options.split())
+    outputs, grid = Outputs(spark, str(tmp_path)), parameter_grid([0.001, 0.2], [0.5], ["l1", "elasticnet"])
+    recurrent = {model["asset"]: model for model in rows_of(outputs.read("lstm_models"))}
+    assert {model["units"] for model in recurrent.values()} == {2}
+
+    expected, areas, accuracies = [], [], {}
+    for asset in odd.classes["currency"] & odd.features.keys():
+        days = [dict(day) for day in odd.features[asset]]
+        training, holdout = days[: 4 * len(days) // 5], days[4 * len(days) // 5 :]
+        if folds := [fold for fold in datasets.folds(training, 4) if has_both_labels(fold[0])]:
+            means = [np.mean([ExactLogistic(fit, *each).accuracy(check) for fit, check in folds]) for each in grid]
+            winner = grid[np.argmax(np.round(means, 12))]
+            exact, is_up = ExactLogistic(training, *winner), f.column(holdout, "label") > 0
+            chances = {"logistic": exact.probabilities(holdout), "lstm": probabilities(recurrent[asset], holdout)}
+            f.assign(holdout, **{f"{family}_probability": own for family, own in chances.items()})
+            facts = {"n_train": len(training), "n_folds": len(folds), "cv_accuracy": max(means), **winner._asdict()}
+            expected += [day | facts for day in holdout]
+            areas.append({"asset": asset, "n_up": is_up.sum(), "n_down": (~is_up).sum(), "auc": exact.auc(holdout)})
+            accuracies |= {(asset, family): np.mean((own > 0.5) == is_up) for family, own in chances.items()}
+    assert_same_rows(outputs.read("predictions"), expected, "asset trade_date", absolute=1e-4)
+    assert_same_rows(outputs.read("roc_auc"), areas, "asset")
+    measured = {(row["asset"], row["family"]): row["accuracy"] for row in rows_of(outputs.read("classification_metrics"))}
+    assert measured == pytest.approx(accuracies)
+    assert_same_rows(outputs.read("comparison"), comparison(odd, rows_of(outputs.read("trades"))), "asset trade_date")
+
+
+@pytest.mark.parametrize(("epochs", "batch_size"), [(1, 1), (2, 1), (1, 7)])
+def test_each_fold_equals_a_fresh_fit_on_its_training_rows_alone(spark, odd, epochs, batch_size):
+    settings = ClassifierSettings(4, epochs, recurrent_dropout=0.4, learning_rate=0.01, batch_size=batch_size)
     days = odd.features["LONG1"]
     rows = split_frame(spark, days)
     searched = classifier.search(training_histories(rows), settings).first()

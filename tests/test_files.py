@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.brute_force import Tables
+from tests.brute_force import backtests as slow_backtests
 from tests.brute_force import data as slow
+from tests.brute_force import formulas as f
 from tests.comparing import assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
 from trendspark import cli
-from trendspark.jobs import files, rule_study
+from trendspark.jobs import files, maintenance, rule_study
 from trendspark.sources import wide_csv
 from trendspark.sources.batches import BatchStore
 from trendspark.sources.quoted_csv import write_csv
@@ -47,16 +49,56 @@ def test_no_file_is_loaded_twice(spark, tmp_path):
     with stopping_at(BatchStore, "commit", 1):
         files.load_panel_folder(spark, folder, output)
     files.load_panel_folder(spark, folder, output)
-    complete = data_files(output)
+    complete = data_files(output, "*/batch=*")
     panel = files.load_panel_folder(spark, folder, output)
 
     day = datetime.date(2024, 1, 2)
     expected = [("a.csv", 0, day, "X", 0.5), ("b.csv", 0, day, "X", None), ("b.csv", 1, day, "Y", 1.0)]
     assert sorted(map(tuple, panel.collect())) == expected
-    assert loaded < complete == data_files(output)
+    assert loaded < complete == data_files(output, "*/batch=*")
     assert BatchStore(spark, output).read(files.REJECTED_LINES).collect() == [("a.csv", 2, "field_count", "oops")]
 
 
+def test_a_file_that_changed_after_loading_is_reported(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {name: "Date,X\n2024-01-02,0.5\n" for name in ("a.csv", "b.csv")})
+    files.load_panel_folder(spark, folder, str(tmp_path / "out"))
+    write_files(tmp_path / "in", {"b.csv": "Date,X\n2024-01-02,0.7\n"})
+    with pytest.warns(UserWarning, match="1 finished file"):
+        panel = files.load_panel_folder(spark, folder, str(tmp_path / "out"))
+    assert [row["ret"] for row in panel.collect()] == [0.5, 0.5]
+    assert spark.read.parquet(f"{tmp_path}/out/changed_files").collect() == [("b.csv",)]
+
+
+def test_a_stopped_backtest_of_a_folder_repeats_no_finished_file(spark, odd, tmp_path):
+    by_file = f.grouped(odd.rows("panel_lines"), "file_id", order="line_no")
+    contents = {f"{n}.csv": [line["line_text"] for line in lines] for n, lines in by_file.items() if not lines[0]["line_no"]}
+    folder = write_files(tmp_path / "in", {name: "\n".join(lines) + "\n" for name, lines in contents.items()})
+    stored = [(int(row["file_id"][:-4]), *row[1:]) for row in wide_csv.read_lines(spark, folder).collect()]
+    tables, output = Tables(odd_tables.write_folder(tmp_path / "tables", {"panel_lines": stored})), f"{tmp_path}/out"
+
+    def named(rows):
+        return [row | {"file_id": f"{row['file_id']}.csv"} for row in rows]
+
+    with stopping_at(BatchStore, "commit", 2):
+        files.backtest_folder(spark, folder, output)
+    finished = data_files(output, "*/batch=0")
+    assert_same_rows(files.backtest_folder(spark, folder, output), named(slow_backtests.file_backtest(tables)), "file_id")
+    assert finished <= data_files(output)
+    daily = BatchStore(spark, output).read(files.FILE_PORTFOLIOS)
+    assert_same_rows(daily, named(slow_backtests.file_portfolios(tables)), "file_id trade_date")
+    faults = files.validate_folder(spark, folder, f"{tmp_path}/checked")
+    assert_same_rows(faults, named(slow.validate_panel_files(tables)), "file_id line_no")
+
+
+def test_a_backfill_from_a_folder_takes_the_last_file_by_name(spark, tmp_path):
+    first, second = datetime.date(2024, 1, 2), datetime.date(2024, 1, 3)
+    feed = odd_tables.write_table(tmp_path / "feed", "daily_returns", [(1, "X", first, 0.1, None)])
+    maintenance.merge_delivery(spark, feed, f"{tmp_path}/out", 0)
+    texts = {"9.csv": "Date,X\n2024-01-02,0.9\n2024-01-03,0.8\n", "10.csv": "Date,X\n2024-01-03,0.2\n"}
+    differences = maintenance.backfill_panel(spark, write_files(tmp_path / "in", texts), f"{tmp_path}/out")
+    assert sorted(differences.collect()) == [("X", first, "conflict", 0.9, 0.1), ("X", second, "inserted", 0.8, None)]
+
+
 def test_exported_sheets_load_back_exactly(spark, odd, tmp_path):
     feed = [row for row in odd.feed if "," not in row["asset"]]
     padded = {"record_id": -9, "asset": " #a\\b\t ", "trade_date": odd_tables.DATES[0], "ret": -1.5e-300}

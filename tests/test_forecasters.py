@@ -2,35 +2,42 @@
 
 import datetime
 import math
+import re
+from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.brute_force import datasets
 from tests.brute_force import formulas as f
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_portfolio_of, assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
 from trendspark.jobs import forecast_study, scoring
-from trendspark.models import forecaster, forecaster_training
-from trendspark.models.forecaster_training import ForecasterSettings
+from trendspark.models import array_sums, forecaster
+from trendspark.models.epochs import EpochLog, ForecasterSettings
+from trendspark.operators.sequences import sequence_segments
+from trendspark.operators.series import ASSET
 from trendspark.plans import models
 from trendspark.sources.batches import BatchStore
+from trendspark.sources.outputs import Outputs
 from trendspark.sources.tables import DAILY_RETURNS, FORECASTER_LAYERS, SPLIT_SIGNALS
 
-TINY = ForecasterSettings(units=(3, 3, 3, 3), batch_size=4, target_loss=0)
+TINY = ForecasterSettings(units=(3, 3, 3, 3), batch_size=4, batches_per_shard=8)
 
 
 def squared_error(rows, forecasts):
     return np.mean((f.column(rows, "target") - forecasts) ** 2)
 
 
-def test_the_forecaster_beats_the_mean(spark, medium):
+def test_the_forecaster_beats_repeating_the_previous_value(spark, medium):
     rows = rows_of(models.signal_forecast_study(spark, medium.folder))
-    windows = f.grouped(datasets.sequence_windows(medium), "split")
-    assert len(rows) == len(windows["test"])
-    mean = f.column(windows["train"], "target").mean()
-    assert squared_error(rows, f.column(rows, "forecast")) < 0.3 * squared_error(rows, mean)
+    windows = f.grouped(datasets.sequence_windows(medium), "split")["test"]
+    assert len(rows) == len(windows)
+    no_change = squared_error(windows, [window["seq"][-1] for window in windows])
+    assert squared_error(rows, f.column(rows, "forecast")) < no_change
 
 
 def test_resumed_training_equals_uninterrupted_training(spark, odd, tmp_path, monkeypatch, spark_settings):
@@ -45,8 +52,7 @@ def test_resumed_training_equals_uninterrupted_training(spark, odd, tmp_path, mo
     resumed = rows_of(study(tmp_path / "resumed"))
     assert first_epoch <= data_files(tmp_path)
 
-    monkeypatch.setattr(forecaster_training, "_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(forecaster_training, "_FAN_IN", 2)
+    monkeypatch.setattr(array_sums, "_FAN_IN", 2)
     with spark_settings({"spark.sql.shuffle.partitions": "3"}):
         assert_same_rows(study(tmp_path / "straight"), resumed, "asset trade_date", absolute=1e-5)
 
@@ -60,27 +66,78 @@ def test_resumed_training_equals_uninterrupted_training(spark, odd, tmp_path, mo
     served = scoring.score_forecaster(spark, weights, signals, str(tmp_path / "served"))
     assert_same_rows(resumed, windows, "asset trade_date", absolute=1e-6)
     assert_same_rows(served, windows, "asset trade_date", absolute=1e-6)
+    assert_portfolio_of(resumed, Outputs(spark, str(tmp_path / "resumed")), "same_day")
 
 
-def test_a_joint_model_learns_that_one_asset_follows_another(spark, tmp_path):
-    leader, loner = np.random.default_rng(5).normal(0, 0.02, (2, 701)).cumsum(axis=1).tolist()
+def test_only_relative_gains_decide_on_convergence(spark, tmp_path):
+    log = EpochLog(BatchStore(spark, str(tmp_path)), ForecasterSettings(patience=2))
+    losses = [1e-6, 1e-7, 2e-7, 0.98e-7, 0.979e-7, 0.978e-7, 0.0]
+    for epoch in log.pending():
+        log.record(losses[epoch], np.zeros(3, np.float32))
+    assert (log.n_epochs, log.best_epoch, log.rate_share) == (6, 5, 1 / 8)
+
+
+def test_a_rerun_with_more_epochs_trains_on_even_after_convergence(spark, odd, tmp_path):
+    impatient = replace(TINY, steps=5, least_gain=0.99, patience=1)
+
+    def trained_epochs(most):
+        forecast_study.train_forecaster(spark, SPLIT_SIGNALS.path(odd.folder), str(tmp_path), most, impatient)
+        return spark.read.parquet(f"{tmp_path}/losses").count()
+
+    assert [trained_epochs(most) for most in (1, 10, 10, 20)] == [1, 2, 2, 3]
+
+
+def test_forecasting_sends_no_weights_with_the_rows(spark, odd, capsys):
+    segments = sequence_segments(SPLIT_SIGNALS.load(spark, odd.folder), F.array("signal_value"), ASSET)
+    forecaster.forecast(segments, ["asset"], forecaster.load(FORECASTER_LAYERS.load(spark, odd.folder))).explain()
+    (arrow_input,) = re.findall(r"MapInArrow \w+\((.*?)\)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", arrow_input) == ["asset", "segment", "dates", "values"]
+
+
+def write_universe(path, series, n_train):
     rows = [
-        (asset, datetime.date(2020, 1, 1) + datetime.timedelta(day), "train" if day < 600 else "test", value)
-        for asset, values in {"A leads": leader[1:], "B follows": leader[:-1], "C": loner[1:]}.items()
-        for day, value in enumerate(values)
-        if (asset, day) != ("B follows", 300)
+        (asset, datetime.date(2015, 1, 1) + datetime.timedelta(day), "train" if day < n_train else "test", value)
+        for asset, values in series.items()
+        for day, value in enumerate(values.tolist())
     ]
-    signals = odd_tables.write_table(tmp_path / "signals", "split_signals", rows)
-    settings = ForecasterSettings(units=(8, 8), steps=5, dropout=0.0, batch_size=4, learning_rate=0.02)
-    result = forecast_study.run_joint_study(spark, signals, signals, str(tmp_path / "out"), 5, 2, settings)
-
-    by_asset = f.grouped(rows_of(result), "universe", "asset")
-    assert {key: len(days) for key, days in by_asset.items()} == dict.fromkeys(
-        [(0, "A leads"), (0, "B follows"), (1, "C")], 94
-    )
-    follower = by_asset[0, "B follows"]
-    no_change = squared_error(follower, f.column(follower, "previous"))
-    assert squared_error(follower, f.column(follower, "forecast")) < 0.3 * no_change
+    return odd_tables.write_table(path, "split_signals", rows)
+
+
+def test_one_joint_model_links_the_first_and_last_of_many_assets(spark, tmp_path):
+    series = {f"A{n:03}": values for n, values in enumerate(np.random.default_rng(5).normal(0, 0.2, (140, 2600)))}
+    series["A139"] = -np.roll(series["A000"], 1)
+    series["A139"][300] = np.nan
+    signals = write_universe(tmp_path / "signals", series, 2500)
+    settings = ForecasterSettings((8, 8), steps=3, dropout=0.0, batch_size=64, learning_rate=0.01, assets_per_task=30)
+    result = forecast_study.run_joint_study(spark, signals, signals, str(tmp_path), 20, settings)
+
+    by_asset = f.grouped(rows_of(result), "asset")
+    assert {asset: len(days) for asset, days in by_asset.items()} == dict.fromkeys(series, 97)
+    unexplained = {
+        asset: squared_error(days, f.column(days, "forecast")) / squared_error(days, 0) for asset, days in by_asset.items()
+    }
+    assert unexplained.pop("A139") < 0.3 and min(unexplained.values()) > 0.8
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("weights", "channels")] == [3, 140]
+    shares = [pq.read_metadata(file).num_rows for file in data_files(tmp_path, "training/inputs/batch=0")]
+    assert len(shares) == 5 and max(shares) < 50
+
+
+def test_joint_training_resumes_exactly_and_never_sees_the_test_period(spark, tmp_path):
+    series = dict(zip("ABCDEF", np.random.default_rng(6).normal(0, 0.2, (6, 60))))
+    series["D"][:], series["E"][1:50], series["F"][:50] = 0.5, np.nan, np.nan
+    signals = write_universe(tmp_path / "signals", series, 50)
+    series["A"][55:] = 0.9
+    altered = write_universe(tmp_path / "altered", series, 50)
+
+    def study(path, folder):
+        result = forecast_study.run_joint_study(spark, path, path, f"{tmp_path}/{folder}", 2, replace(TINY, steps=3))
+        return rows_of(result.where("trade_date <= date'2015-01-01' + 55").drop("target"))
+
+    with stopping_at(BatchStore, "commit", 2):
+        study(signals, "resumed")
+    resumed = study(signals, "resumed")
+    assert len(resumed) == 5 * 3 and np.isfinite(f.column(resumed, "forecast")).all()
+    assert_same_rows(study(altered, "straight"), resumed, "asset trade_date", 0, 0)
 
 
 def test_without_training_windows_there_are_no_forecasts(spark, odd, tmp_path):

@@ -1,5 +1,6 @@
 """The logistic jobs against a slow exact minimizer and against MLlib."""
 
+from fractions import Fraction
 from functools import cache
 
 import numpy as np
@@ -12,9 +13,10 @@ from tests.brute_force import datasets
 from tests.brute_force import formulas as f
 from tests.brute_force.evaluation import GRID
 from tests.brute_force.models import ExactLogistic, has_both_labels, pooled_folds
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_portfolio_of, assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
 from trendspark.jobs import logistic_study, scoring
+from trendspark.jobs.datasets import StudyDesign
 from trendspark.operators.tuning import parameter_grid
 from trendspark.plans import models
 from trendspark.sources.batches import BatchStore
@@ -116,7 +118,7 @@ def test_a_restarted_search_runs_only_the_missing_fits(spark, odd, tmp_path):
     grid = parameter_grid([0.5], [0.0], ["l2"])
 
     def search():
-        return logistic_study.search_pooled(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), grid, 1)
+        return logistic_study.search_pooled(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), grid)
 
     with stopping_at(BatchStore, "commit", 4):
         search()
@@ -128,7 +130,7 @@ def test_a_restarted_search_runs_only_the_missing_fits(spark, odd, tmp_path):
 def test_per_asset_tuning_survives_a_stop(spark, odd, tmp_path):
     def tune():
         returns = DAILY_RETURNS.path(odd.folder)
-        return logistic_study.tune_per_asset(spark, returns, str(tmp_path), assets_per_commit=7)
+        return logistic_study.tune_per_asset(spark, returns, str(tmp_path))
 
     with stopping_at(BatchStore, "commit", 2):
         tune()
@@ -163,7 +165,7 @@ def test_per_asset_tuning_survives_a_stop(spark, odd, tmp_path):
             assert winner == GRID[np.argmax(np.round([cv_accuracy(candidate) for candidate in GRID], 12))]
 
 
-def test_walk_forward_backtest(spark, odd):
+def test_walk_forward_backtest(spark, odd, tmp_path):
     scored = {}
     for fold, (training, validation) in enumerate(pooled_folds(odd)):
         if has_both_labels(training):
@@ -173,8 +175,25 @@ def test_walk_forward_backtest(spark, odd):
         rows = [scored.get((asset, day["trade_date"]), {"probability": f.NAN}) for day in days]
         exposure = f.exposures(2 * f.column(rows, "probability") - 1, f.column(days, "sigma"))["lagged"]
         f.assign(rows, strat_ret=exposure * f.column(days, "ret"))
-    actual = models.walk_forward_backtest(spark, odd.folder)
-    assert_same_rows(actual, scored.values(), "asset trade_date", absolute=1e-4)
+    trades = rows_of(logistic_study.run_walk_forward_backtest(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path)))
+    assert_same_rows(trades, scored.values(), "asset trade_date", absolute=1e-4)
+    assert_portfolio_of(trades, Outputs(spark, str(tmp_path)), "lagged")
+
+
+def test_a_pooled_search_on_chosen_assets_with_its_own_split(spark, odd, tmp_path):
+    design = StudyDesign(codes=("LONG1", "GAPPY"), train_share=Fraction(3, 4), n_folds=2)
+    grid = parameter_grid([0.01], [0.0], ["l2"])
+    fits = rows_of(logistic_study.search_pooled(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), grid, design))
+    days = [day for code in design.codes for day in odd.features.get(code, [])]
+    dates = sorted({day["trade_date"] for day in days})
+    expected = []
+    for fold, parts in enumerate(datasets.folds(dates[: 3 * len(dates) // 4], 2)):
+        training, validation = ([day for day in days if day["trade_date"] in part] for part in parts)
+        exact = ExactLogistic(training, *grid[0])
+        sizes = {"fold": fold, "candidate_no": 0, "n_train": len(training), "n_valid": len(validation)}
+        scores = {"accuracy": exact.accuracy(validation), "auc": exact.auc(validation)}
+        expected.append(sizes | grid[0]._asdict() | scores)
+    assert_same_rows(fits, expected, "fold", absolute=0.003)
 
 
 @pytest.mark.parametrize(("asset", "n_fits"), [("DAYS5", 0), ("DAYS254", 0), ("DAYS313", 432)])

@@ -1,4 +1,7 @@
-"""Every fully determined query against its brute-force version."""
+"""Every query's columns, and every fully determined query against its brute-force version."""
+
+import datetime
+import inspect
 
 import pytest
 
@@ -6,7 +9,14 @@ from tests import odd_tables
 from tests.brute_force import Tables
 from tests.comparing import assert_same_rows
 from tests.exact_queries import KEYS, brute_force, run_ahead
-from trendspark.plans import models
+from trendspark.plans import backtests, data, datasets, evaluation, models, series, steps, trends
+
+ALL_QUERIES = [
+    query
+    for module in (backtests, data, datasets, evaluation, models, series, steps, trends)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+]
 
 each_query = pytest.mark.parametrize("query", KEYS, ids=lambda query: query.__name__)
 
@@ -42,3 +52,18 @@ def test_odd_rows(query, odd, odd_results):
 @each_query
 def test_nothing_to_compute(query, barren, barren_results):
     assert_same_rows(barren_results[query].result(), brute_force(query, barren), KEYS[query])
+
+
+@pytest.mark.parametrize("query", [query for query in ALL_QUERIES if query not in KEYS], ids=lambda q: q.__name__)
+def test_models_and_estimates_keep_their_columns_with_nothing_to_compute(query, barren_results):
+    assert len(barren_results[query].result()) == (query is data.approx_active_assets)
+
+
+def test_monthly_changes_worked_by_hand(spark, tmp_path):
+    returns = {(1, 30): 0.10, (1, 31): 0.20, (2, 1): -0.50, (2, 29): 0.50, (4, 2): 0.04}
+    feed = [(n, "X", datetime.date(2024, *day), ret, None) for n, (day, ret) in enumerate(returns.items())]
+    feed += [(8, "Y", datetime.date(2024, 1, 31), 0.5, None), (9, "Y", datetime.date(2024, 2, 1), 0.1, None)]
+    changes = steps.pct_change(spark, odd_tables.write_folder(tmp_path, {"daily_returns": feed}))
+    # X closes at 1.32, 0.99, 0.99 and 1.0296. Y's only January return must not leak into February.
+    expected = [None, -0.25, 0.0, 0.04, None, 0.1]
+    assert [row["pct_change"] for row in changes.orderBy("asset", "month_end").collect()] == pytest.approx(expected)

@@ -1,5 +1,6 @@
 """The streaming jobs end with the right table in any order of arrival and after any stop."""
 
+import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -9,6 +10,8 @@ from tests import odd_tables
 from tests.brute_force import Tables, streams
 from tests.comparing import assert_same_rows
 from tests.restarting import Stopped
+from tests.schemas import checked
+from trendspark.operators.partitioning import hash_bucket
 from trendspark.sources import batches
 from trendspark.sources.tables import FORECASTER_LAYERS
 from trendspark.streaming import ingest, models, panel_views
@@ -51,7 +54,7 @@ class Scenario:
         tables = Tables(odd_tables.write_folder(self.folder / f"seen{len(self.delivered)}", so_far))
         expected, key = JOBS[self.job_type]
         absolute = 1e-6 if self.job_type is models.ForecastService else 1e-9
-        assert_same_rows(self.job().result(), expected(tables), key, absolute=absolute)
+        assert_same_rows(checked(expected.__name__, self.job().result()), expected(tables), key, absolute=absolute)
 
     def _stopping_job(self, stop):
         job = self.job()
@@ -112,6 +115,32 @@ def test_batches_without_a_dated_row_change_no_portfolio_day(spark, odd, tmp_pat
     scenario.assert_current()
 
 
+def damage(files):
+    """Overwrite stored files on purpose, so that any attempt to read them fails."""
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
+@pytest.mark.parametrize("job_type", [panel_views.LatestPositions, panel_views.PortfolioReturns])
+def test_days_that_arrive_in_order_replay_no_history(spark, odd, tmp_path, job_type):
+    scenario, last_day = Scenario(spark, job_type, odd, tmp_path), odd_tables.DATES[-1]
+    scenario.deliver([row for row in odd.feed if row["trade_date"] != last_day])
+    damage(list(tmp_path.glob("output/tables/panel/**/part-*")))
+    scenario.deliver([row for row in odd.feed if row["trade_date"] == last_day])
+    scenario.assert_current()
+
+
+@pytest.mark.parametrize("job_type", [panel_views.LatestVolatility, panel_views.MonthlyReturns])
+def test_a_correction_reads_only_the_bucket_of_its_asset(spark, odd, tmp_path, job_type):
+    scenario = Scenario(spark, job_type, odd, tmp_path)
+    scenario.deliver(odd.feed)
+    (own,) = spark.sql("SELECT 'LONG1' AS asset").select(hash_bucket(["asset"], panel_views.BUCKETS)).first()
+    damage([file for file in tmp_path.glob("output/tables/panel/**/part-*") if file.parent.name != f"bucket={own}"])
+    scenario.deliver([(10**9, "LONG1", odd_tables.DATES[-40], 0.25, datetime.datetime(2025, 2, 1))])
+    scenario.assert_current()
+
+
 def test_a_running_job_takes_one_file_at_a_time_across_snapshots(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
     for part in range(4):

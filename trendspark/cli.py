@@ -4,21 +4,23 @@ import argparse
 import datetime
 import inspect
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from trendspark.jobs import (
+    asset_study,
     datasets,
     files,
     forecast_study,
     logistic_study,
     lstm_study,
     maintenance,
+    rule_choice,
     rule_study,
     scoring,
 )
 from trendspark.models.forecaster import InvalidModel
+from trendspark.options import add_options, job_arguments
 from trendspark.session import build_session
 from trendspark.sources.batches import NothingCommitted
 from trendspark.sources.outputs import InputsChanged
@@ -45,7 +47,9 @@ BATCH_JOBS = {
     "backtest": rule_study.run_backtest,
     "target-positions": rule_study.write_target_positions,
     "rule-study": rule_study.run_rule_study,
+    "rule-choice": rule_choice.run_rule_choice,
     "features": datasets.write_feature_table,
+    "export-signals": datasets.export_signals,
     "fit-logistic": logistic_study.fit_pooled,
     "fit-logistic-per-asset": logistic_study.fit_per_asset,
     "logistic-search": logistic_study.search_pooled,
@@ -56,6 +60,8 @@ BATCH_JOBS = {
     "train-lstm": lstm_study.train_classifiers,
     "lstm-study": lstm_study.run_study,
     "lstm-search": lstm_study.run_search,
+    "tune-lstm": lstm_study.tune_classifiers,
+    "asset-study": asset_study.run_asset_study,
     "train-forecaster": forecast_study.train_forecaster,
     "forecast-study": forecast_study.run_study,
     "joint-forecast-study": forecast_study.run_joint_study,
@@ -76,42 +82,31 @@ STREAM_JOBS = {
 }
 
 
-def _number_or_none(text: str) -> float | None:
-    return None if text == "none" else float(text)
-
-
-# Parameters of other types, such as model settings, can only be passed from Python.
-_OPTION_TYPES = {
-    str: str,
-    str | None: str,
-    int: int,
-    float | None: _number_or_none,
-    datetime.datetime: datetime.datetime.fromisoformat,
-}
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; each sets ``job`` to what it runs."""
     parser = argparse.ArgumentParser("trendspark", description="Trend-following research on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in BATCH_JOBS.items():
-        _add_command(commands, name, job).set_defaults(job=job)
+        _add_command(commands, name, job)
     for name, job_type in STREAM_JOBS.items():
         command = _add_command(commands, name, job_type)
         command.add_argument("--source", required=True, help=f"folder of {job_type.source.name} files")
         command.add_argument("--max-files", type=int, help="most files per micro-batch")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-        command.set_defaults(job=partial(_run_stream, job_type))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its main table."""
     parser = build_parser()
-    options = vars(parser.parse_args(arguments))
-    job = options.pop("job")
+    options = parser.parse_args(arguments)
+    try:
+        settings = job_arguments(options.job, vars(options))
+    except ValueError as contradiction:
+        parser.error(str(contradiction))
     try:
-        job(build_session(), **options).show()
+        outcome = options.job(build_session(), **settings)
+        (_run_stream(outcome, options) if isinstance(outcome, StreamJob) else outcome).show()
     except (SchemaMismatch, InputsChanged, InvalidModel, NothingCommitted) as refusal:
         parser.exit(1, f"trendspark: {refusal}\n")
 
@@ -119,31 +114,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    for parameter in inspect.signature(job).parameters.values():
-        if parameter.annotation in _OPTION_TYPES:
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_OPTION_TYPES[parameter.annotation],
-                required=required,
-                default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
-            )
+    command.set_defaults(job=job)
+    add_options(command, job)
     return command
 
 
-def _run_stream(
-    job_type: type[StreamJob],
-    spark: SparkSession,
-    source: str,
-    max_files: int | None,
-    every: str | None,
-    **options,
-) -> DataFrame:
-    job = job_type(spark, **options)
-    stream = job.source.stream(spark, source, max_files)
-    if every:
-        job.start(stream, processingTime=every).awaitTermination()
+def _run_stream(job: StreamJob, options: argparse.Namespace) -> DataFrame:
+    stream = job.source.stream(job.store.spark, options.source, options.max_files)
+    if options.every:
+        job.start(stream, processingTime=options.every).awaitTermination()
     else:
         job.catch_up(stream)
     return job.result()
