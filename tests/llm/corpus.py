@@ -27,7 +27,7 @@ def documents(spark, rows):
 
 def embeddings(spark, rows):
     """An embeddings table from (vec_id, vector, label)."""
-    listed = [(vec_id, vector.tolist() if hasattr(vector, "tolist") else vector, label) for vec_id, vector, label in rows]
+    listed = [(vec_id, own.tolist() if hasattr(own, "tolist") else own, label) for vec_id, own, label in rows]
     return spark.createDataFrame(listed, EMBEDDINGS.schema).coalesce(3)
 
 

@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpus import prose, with_clashing_columns
 from trendspark.llm import block_labeller
 from trendspark.llm.block_examples import LayoutComposer, training_examples
+from trendspark.llm.block_labeller import initial_weights, loss_and_gradients
 from trendspark.llm.html_blocks import BlockReader
 from trendspark.llm.html_extraction import LabellerSettings, extract_main_text
 from trendspark.llm.tables import PAGES
@@ -19,7 +20,8 @@ LAYOUTS = {
         <section id="comments"><article><p>{REMARK}</p></article></section></article><aside><p>{REMARK}</aside></main>
         <form><label>Name</label><button>Send</button></form><footer>{REMARK}</footer>""",
     "classes": f"""<body class="has-sidebar"><div id="cookieBanner">{REMARK}</div><div class="post"><h1>New bridge</h1>
-        <p>{FIRST}</p><p>{SECOND}</p></div><div class="comment-list"><p>{REMARK}</p></div><div id=footer>Imprint</div>""",
+        <p>{FIRST}</p><p>{SECOND}</p></div><div class="comment-list"><p>{REMARK}</p></div>
+        <div id=footer>Imprint</div>""",
     "unmarked": f"""<body><div><ul><li><a>Start</a><li><a>World</a><li><a>Sport</a></ul></div><div class="x1">
         <h1>New bridge</h1><p>{FIRST}</p><p>{SECOND}</p></div><div>© 2020 Daily Paper. All rights reserved.</div>""",
 }
@@ -34,7 +36,8 @@ def labeller():
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
-        ("<p>a <b>b</b><i>c</i>\n\t d<br>e<p>f&amp;g&nbsp;&#233;&#x1F600; &lt;p&gt;", ["a bc d e", "f&g é\U0001f600 <p>"]),
+        ("<p>a <b>b</b><i>c</i>\n\t d<br>e<p>f", ["a bc d e", "f"]),
+        ("f&amp;g&nbsp;&#233;&#x1F600; &lt;p&gt;", ["f&g é\U0001f600 <p>"]),
         ("<title>t</title><style>p{}</style><SCRIPT>x='</p>'</script ><!-- <p>c -->a", ["a"]),
         ("<div title='a>b'>1 < 2</div></div></span>x<svg><text>y</text></svg><svg/>z<p hidden>h</p>", ["1 < 2", "xz"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", list("abcdef")),
@@ -43,7 +46,7 @@ def labeller():
         ("<a " * 50_000, []),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks(page, texts):
     assert [block.text for block in BlockReader().blocks(page)] == texts
@@ -59,10 +62,10 @@ def test_a_block_has_the_path_of_the_element_around_all_its_text():
 def test_gradients_equal_finite_differences():
     pages, labels = zip(*training_examples([], 3, seed=1))
     random, given = np.random.default_rng(0), (block_labeller.Pages.of(pages), np.concatenate(labels))
-    weights = {name: random.normal(0, 0.3, own.shape) for name, own in block_labeller.initial_weights(3, random).items()}
-    for name, gradient in block_labeller.loss_and_gradients(weights, *given)[1].items():
+    weights = {name: random.normal(0, 0.3, own.shape) for name, own in initial_weights(3, random).items()}
+    for name, gradient in loss_and_gradients(weights, *given)[1].items():
         step = random.normal(0, 1e-6, gradient.shape)
-        up, down = (block_labeller.loss_and_gradients(weights | {name: weights[name] + s}, *given) for s in (step, -step))
+        up, down = (loss_and_gradients(weights | {name: weights[name] + s}, *given) for s in (step, -step))
         assert (up[0] - down[0]) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 

@@ -41,7 +41,7 @@ def test_retrieval_loses_no_match_at_any_place_or_damage(n_words):
 
 
 def test_each_wording_yields_its_own_license_only():
-    texts = [f"{prose(number, number)} {text.upper()} {prose(1, 5)}" for number, (_, text) in enumerate(COMMON_LICENSES)]
+    texts = [f"{prose(n, n)} {text.upper()} {prose(1, 5)}" for n, (_, text) in enumerate(COMMON_LICENSES)]
     found = TemplateIndex(COMMON_LICENSES, ScanSettings()).matches(pa.array(texts))
     assert [[match.license for match in matches] for matches in found] == [[name] for name, _ in COMMON_LICENSES]
     assert [matches[0].first_word for matches in found] == list(range(len(texts)))

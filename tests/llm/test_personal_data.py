@@ -40,7 +40,7 @@ def by_patterns(text):
     ]
 
 
-PIECES = [*"@@..+- (0159aé٣\n", "a@b.c", "256", "0000", "1.2.3", "4111 1111", "4111111111111111", "+1 555", "\U0001f600"]
+PIECES = [*"@@..+- (0159aé٣\n\U0001f600", "a@b.c", "256", "0000", "1.2.3", "4111 1111", "4111111111111111", "+1 555"]
 
 
 @settings(max_examples=1500, deadline=None, database=None)

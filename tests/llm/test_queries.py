@@ -114,7 +114,8 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     assert [number in filtered for number in range(400)] == list(map(is_good, range(400)))
     assert (filtered - unique).keys() - {904} == {501} and max(unique.values()) == 1 and masked == unique
     (redacted,) = (row for row in seen["pii"] if row["doc_id"] == 500)
-    assert (redacted["text"], redacted["n_chars"]) == (original.replace("ann@example.org", "[EMAIL]"), len(original) - 8)
+    assert redacted["text"] == original.replace("ann@example.org", "[EMAIL]")
+    assert redacted["n_chars"] == len(redacted["text"])
     assert mixed.keys() <= masked.keys() and 1 < max(mixed.values()) <= 3
     lengths = map(len, whole_ids(WORD_BPE, [row["text"] for row in seen["source_mixing"]], 1))
     assert sum(row["length"] for row in seen["packing"]) == sum(lengths)

@@ -78,7 +78,8 @@ def test_a_lookup_reads_only_the_index_entries_that_may_hold_its_ids(spark, tmp_
     def rows_scanned(doc_ids):
         found = token_files.read_token_files(spark, path, doc_ids)
         assert [row["doc_id"] for row in found.collect()] == [doc_id for doc_id in doc_ids if doc_id % 2 == 0]
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     assert rows_scanned([5000]) <= 1024
     # An absent id lies within the bounds of some entry, so only the Bloom filter can rule it out.
@@ -104,7 +105,8 @@ def test_two_items_are_traded_for_one():
 def test_the_bound_and_the_packing_enclose_the_optimum(sizes):
     fills = {()}
     for size in sizes:
-        grown = ((*bins[:place], (*bins, 0)[place] + size, *bins[place + 1 :]) for bins in fills for place in range(len(bins) + 1))
+        choices = ((bins, place) for bins in fills for place in range(len(bins) + 1))
+        grown = ((*bins[:place], (*bins, 0)[place] + size, *bins[place + 1 :]) for bins, place in choices)
         fills = {tuple(sorted(bins)) for bins in grown if max(bins) <= 12}
     optimum, packed = min(map(len, fills)), np.bincount(bin_search.pack_items(np.array(sizes), 12), sizes)
     assert 0 < packed.min() and packed.max() <= 12
