@@ -156,8 +156,8 @@ def test_a_study_of_one_class_on_the_calendar_of_the_whole_feed(spark, odd, tmp_
             accuracies |= {(asset, family): np.mean((own > 0.5) == is_up) for family, own in chances.items()}
     assert_same_rows(outputs.read("predictions"), expected, "asset trade_date", absolute=1e-4)
     assert_same_rows(outputs.read("roc_auc"), areas, "asset")
-    measured = {(row["asset"], row["family"]): row["accuracy"] for row in rows_of(outputs.read("classification_metrics"))}
-    assert measured == pytest.approx(accuracies)
+    metrics = rows_of(outputs.read("classification_metrics"))
+    assert {(row["asset"], row["family"]): row["accuracy"] for row in metrics} == pytest.approx(accuracies)
     assert_same_rows(outputs.read("comparison"), comparison(odd, rows_of(outputs.read("trades"))), "asset trade_date")
 
 

@@ -71,7 +71,7 @@ def test_a_file_that_changed_after_loading_is_reported(spark, tmp_path):
 
 def test_a_stopped_backtest_of_a_folder_repeats_no_finished_file(spark, odd, tmp_path):
     by_file = f.grouped(odd.rows("panel_lines"), "file_id", order="line_no")
-    contents = {f"{n}.csv": [line["line_text"] for line in lines] for n, lines in by_file.items() if not lines[0]["line_no"]}
+    contents = {f"{n}.csv": [row["line_text"] for row in own] for n, own in by_file.items() if not own[0]["line_no"]}
     folder = write_files(tmp_path / "in", {name: "\n".join(lines) + "\n" for name, lines in contents.items()})
     stored = [(int(row["file_id"][:-4]), *row[1:]) for row in wide_csv.read_lines(spark, folder).collect()]
     tables, output = Tables(odd_tables.write_folder(tmp_path / "tables", {"panel_lines": stored})), f"{tmp_path}/out"
@@ -82,7 +82,8 @@ def test_a_stopped_backtest_of_a_folder_repeats_no_finished_file(spark, odd, tmp
     with stopping_at(BatchStore, "commit", 2):
         files.backtest_folder(spark, folder, output)
     finished = data_files(output, "*/batch=0")
-    assert_same_rows(files.backtest_folder(spark, folder, output), named(slow_backtests.file_backtest(tables)), "file_id")
+    report = files.backtest_folder(spark, folder, output)
+    assert_same_rows(report, named(slow_backtests.file_backtest(tables)), "file_id")
     assert finished <= data_files(output)
     daily = BatchStore(spark, output).read(files.FILE_PORTFOLIOS)
     assert_same_rows(daily, named(slow_backtests.file_portfolios(tables)), "file_id trade_date")

@@ -114,7 +114,7 @@ def test_one_joint_model_links_the_first_and_last_of_many_assets(spark, tmp_path
     by_asset = f.grouped(rows_of(result), "asset")
     assert {asset: len(days) for asset, days in by_asset.items()} == dict.fromkeys(series, 97)
     unexplained = {
-        asset: squared_error(days, f.column(days, "forecast")) / squared_error(days, 0) for asset, days in by_asset.items()
+        asset: squared_error(own, f.column(own, "forecast")) / squared_error(own, 0) for asset, own in by_asset.items()
     }
     assert unexplained.pop("A139") < 0.3 and min(unexplained.values()) > 0.8
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("weights", "channels")] == [3, 140]

@@ -54,6 +54,25 @@ def test_the_signal_chain_shuffles_once_after_reducing_the_feed(spark, odd, caps
     assert "received_at" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [data.select_series, backtests.forecast_backtest, backtests.probability_backtest],
+    ids=lambda query: query.__name__,
+)
+def test_assets_are_chosen_before_the_feed_is_reduced(spark, odd, capsys, cluster_like, query):
+    plan = physical_plan(query(spark, odd.folder), capsys)
+    assert re.findall("partial_max_by.ret|LeftSemi|FileScan parquet .record_id", plan) == [
+        "partial_max_by(ret",
+        "LeftSemi",
+        "FileScan parquet [record_id",
+    ]
+
+
+@pytest.mark.parametrize(("query", "n_scans"), [(backtests.portfolio_return, 1), (backtests.compare_strategies, 0)])
+def test_the_calendar_and_shared_inputs_are_not_derived_again(spark, odd, capsys, query, n_scans):
+    assert physical_plan(query(spark, odd.folder), capsys).count("daily_returns.parquet") == n_scans
+
+
 @pytest.mark.parametrize(
     "query",
     [backtests.portfolio_return, backtests.backtest_parameter_sweep, data.reindex_calendar],

@@ -1,7 +1,6 @@
 """The command line: one subcommand per job, whose options are the job's own parameters."""
 
 import argparse
-import datetime
 import inspect
 from collections.abc import Callable, Sequence
 

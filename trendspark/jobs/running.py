@@ -36,8 +36,8 @@ def commit_each(store: BatchStore, writers: Sequence[Callable[[int], object]], a
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        numbered = enumerate(writers, store.next_batch())
-        started = {batch: pool.submit(inheritable_thread_target(store.spark)(write), batch) for batch, write in numbered}
+        numbered = enumerate(map(inheritable_thread_target(store.spark), writers), store.next_batch())
+        started = {batch: pool.submit(write, batch) for batch, write in numbered}
         for batch, writing in started.items():
             writing.result()
             store.commit(batch)

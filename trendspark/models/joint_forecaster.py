@@ -158,7 +158,7 @@ class _Universe:
         spread = math.sqrt(abs(np.sum(echoes * leads / spreads**2)) / (self._n_assets * self.width))
 
         def start(batch: pa.RecordBatch) -> list[pa.Array]:
-            weights = np.array([own.levels @ echoes[own.ticks] / spreads for own in _channels(batch, steps)], np.float32)
+            weights = np.float32([own.levels @ echoes[own.ticks] / spreads for own in _channels(batch, steps)])
             return [to_lists(weights), *[to_lists(np.zeros_like(weights))] * 2]
 
         return with_computed(assets.unpersist().withColumn("spread", F.lit(spread)), _INPUT_KEYS, _INPUT_SCHEMA, start)
@@ -187,7 +187,7 @@ class _Universe:
     def demands(self, assets: DataFrame, outputs: np.ndarray, n_learned: int) -> tuple[float, np.ndarray, np.ndarray]:
         """The loss under the best output weights, and the curvature and pulls that :func:`train_core` follows.
 
-        The loss is the squared error after the first ``n_learned`` windows, as a share of that of forecasting no change.
+        The loss is the squared error after the first ``n_learned`` windows, over that of forecasting no change.
         """
         steps, variances = self._settings.steps, outputs[:n_learned].var(axis=0)
         by_date = _by_date(outputs, steps)

@@ -61,7 +61,8 @@ class PanelView(StreamJob):
         self._bucket = hash_bucket(["asset"], buckets)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.restate(self.store.write(RECORDS, batch, panel.current_panel(rows).withColumn(BUCKET, self._bucket)), batch)
+        days = panel.current_panel(rows).withColumn(BUCKET, self._bucket)
+        self.restate(self.store.write(RECORDS, batch, days), batch)
 
     @abstractmethod
     def restate(self, arrived: DataFrame, batch: int) -> None:
@@ -82,7 +83,8 @@ class MonthlyReturns(PanelView):
         months = arrived.select("asset", month_end.alias("month_end")).distinct()
         first, buckets = arrived.agg(F.min("trade_date"), F.collect_set(BUCKET)).first()
         # A business month can begin with the last weekend of the month before.
-        recent = self.history(batch, buckets).where(F.col("trade_date") >= F.date_sub(F.trunc(F.lit(first), "month"), 2))
+        start = F.date_sub(F.trunc(F.lit(first), "month"), 2)
+        recent = self.history(batch, buckets).where(F.col("trade_date") >= start)
         touched = recent.withColumn("month_end", month_end).join(months, months.columns, "left_semi")
         restated = statistics.monthly_returns(touched).withColumn(DELETED, F.col("n_obs") == 0)
         self.store.write(self.result_table, batch, restated)
