@@ -74,7 +74,7 @@ def test_only_relative_gains_decide_on_convergence(spark, tmp_path):
     losses = [1e-6, 1e-7, 2e-7, 0.98e-7, 0.979e-7, 0.978e-7, 0.0]
     for epoch in log.pending():
         log.record(losses[epoch], np.zeros(3, np.float32))
-    assert (log.n_epochs, log.best_epoch, log.rate_share) == (6, 5, 1 / 8)
+    assert (log.n_epochs, log.best_epoch, log.rate_share) == (6, 5, 1 / 2)
 
 
 def test_a_rerun_with_more_epochs_trains_on_even_after_convergence(spark, odd, tmp_path):

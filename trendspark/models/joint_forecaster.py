@@ -39,11 +39,12 @@ INPUTS = BatchTable("inputs")
 
 _LEAST_TASKS = 4
 _HELD_OUT_SHARE = 0.1
-_INITIAL_LAGS = 3
-_INITIAL_ROUNDS = 3
+_MOST_LEADS = 8
+_LEAD_LAGS = 3
+_LEAD_ROUNDS = 4
 # Input weights take one step an epoch, so it is a long one: this share of their initial spread.
 _INPUT_STEP = 0.2
-_INPUT_KEYS = ["asset", "centre", "scale", "spread"]
+_INPUT_KEYS = ["asset", "centre", "scale"]
 _INPUT_STATE = ("in_weights", "momentum", "energy")
 _INPUT_SCHEMA = ", ".join(f"{name} array<float>" for name in _INPUT_STATE)
 
@@ -119,11 +120,11 @@ class _Universe:
         calendar = stage(trading_calendar(signals), "calendar")
         lists = {"ticks": F.col(CALENDAR_CLOCK.tick), "values": F.col("signal_value")}
         self._histories = stage(pack_in_order(with_calendar_clock(signals, calendar), ["asset"], lists), "histories")
-        self._scaling = with_computed(self._histories, ["asset"], "centre double, scale double", _scaling)
         self._settings, self.width = settings, settings.units[0]
         self._n_dates, self._n_assets = calendar.count(), self._histories.count()
         self.n_windows = self._n_dates - settings.steps
         self._n_tasks = max(_LEAST_TASKS, math.ceil(self._n_assets / settings.assets_per_task))
+        self._input_spread = max(self._n_assets, 1) ** -0.5
 
     def with_weights(self, weights: DataFrame) -> DataFrame:
         """Each asset's history beside its weights, in an order that makes every sum repeatable."""
@@ -131,45 +132,51 @@ class _Universe:
         return assets.repartitionById(self._n_tasks, "part").sortWithinPartitions("asset")
 
     def initial_inputs(self, n_learned: int) -> DataFrame:
-        """Input weights that span the combinations of assets which best lead the others, scaled to unit variance.
+        """Random input weights, except for a few columns that span the assets which best lead the others.
 
-        From random weights, one leader among very many assets would be too faint for gradients to find.
+        From random weights alone, one leader among very many assets would be too faint for gradients to find.
         """
-        steps, shape = self._settings.steps, (self._n_dates, self.width)
+        steps, seed, width, spread = self._settings.steps, self._settings.seed, self.width, self._input_spread
+        assets = self.with_weights(with_computed(self._histories, ["asset"], "centre double, scale double", _scaling))
+        echoes = self._leading_echoes(assets.persist(), n_learned)
 
-        def project(by_date: np.ndarray, batch: pa.RecordBatch, leads: np.ndarray) -> None:
+        def start(batch: pa.RecordBatch) -> list[pa.Array]:
+            randoms = (np.random.default_rng([seed, key % 2**64]) for key in batch["key"].to_pylist())
+            weights = np.float32([random.normal(0, spread, width) for random in randoms])
+            weights[:, : echoes.shape[1]] = [own.levels @ echoes[own.ticks] for own in _channels(batch, steps)]
+            return [to_lists(weights), *[to_lists(np.zeros_like(weights))] * 2]
+
+        keyed = assets.unpersist().withColumn("key", F.xxhash64("asset"))
+        return with_computed(keyed, _INPUT_KEYS, _INPUT_SCHEMA, start)
+
+    def _leading_echoes(self, assets: DataFrame, n_learned: int) -> np.ndarray:
+        """Series by date whose products with an asset's levels are its weights in leads of unit variance."""
+        steps, shape = self._settings.steps, (self._n_dates, min(_MOST_LEADS, -(-self.width // 2), self._n_dates))
+
+        def project(echoes: np.ndarray, batch: pa.RecordBatch, leads: np.ndarray) -> None:
             for channel in _channels(batch, steps):
-                leads[channel.ticks] += np.outer(channel.levels, channel.levels @ by_date[channel.ticks])
+                leads[channel.ticks] += np.outer(channel.levels, channel.levels @ echoes[channel.ticks])
 
         def echo(leads: np.ndarray, batch: pa.RecordBatch, echoes: np.ndarray) -> None:
             for channel in _channels(batch, steps):
-                channel.echo(leads[: steps + n_learned], min(steps, _INITIAL_LAGS), echoes)
+                channel.echo(leads[: steps + n_learned], min(steps, _LEAD_LAGS), echoes)
 
         echoes = np.random.default_rng(self._settings.seed).standard_normal(shape)
-        assets = self.with_weights(self._scaling).persist()
         (leads,) = self._totals(assets, partial(project, echoes), shape)
-        for _ in range(_INITIAL_ROUNDS):
-            (echoes,) = self._totals(assets, partial(echo, leads), shape)
-            basis = np.linalg.qr(echoes).Q
-            echoes = np.pad(basis, ((0, 0), (0, self.width - basis.shape[1])))
+        for _ in range(_LEAD_ROUNDS):
+            echoes = np.linalg.qr(*self._totals(assets, partial(echo, leads), shape)).Q
             (leads,) = self._totals(assets, partial(project, echoes), shape)
-        # With fewer assets than columns, the surplus columns have no variance and must not be blown up.
-        spreads = np.maximum(leads.std(axis=0), 1e-3 * leads.std() or 1.0)
-        spread = math.sqrt(abs(np.sum(echoes * leads / spreads**2)) / (self._n_assets * self.width))
-
-        def start(batch: pa.RecordBatch) -> list[pa.Array]:
-            weights = np.float32([own.levels @ echoes[own.ticks] / spreads for own in _channels(batch, steps)])
-            return [to_lists(weights), *[to_lists(np.zeros_like(weights))] * 2]
-
-        return with_computed(assets.unpersist().withColumn("spread", F.lit(spread)), _INPUT_KEYS, _INPUT_SCHEMA, start)
+        # With fewer assets than leads, the surplus ones have no variance and must not be blown up.
+        return echoes / np.maximum(leads.std(axis=0), 1e-3 * leads.std() or 1.0)
 
     def stepped_inputs(self, assets: DataFrame, d_dates: np.ndarray, epoch: int, rate_share: float) -> DataFrame:
-        steps, size = self._settings.steps, adam.step_sizes(np.array(epoch + 1), _INPUT_STEP * rate_share)
+        steps = self._settings.steps
+        size = adam.step_sizes(np.array(epoch + 1), _INPUT_STEP * self._input_spread * rate_share)
 
         def step(batch: pa.RecordBatch) -> list[pa.Array]:
             state = [np.array(to_arrays(batch[name])) for name in _INPUT_STATE]
             gradient = [channel.levels @ d_dates[channel.ticks] for channel in _channels(batch, steps)]
-            adam.update(*state, np.array(gradient, np.float32), size * batch["spread"].to_numpy()[:, None])
+            adam.update(*state, np.float32(gradient), size)
             return list(map(to_lists, state))
 
         return with_computed(assets, _INPUT_KEYS, _INPUT_SCHEMA, step)
