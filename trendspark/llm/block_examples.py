@@ -27,6 +27,7 @@ _MARKS = {
 }
 _ARTICLE_MARKS = frozenset(_MARKS["article"].split())
 _FURNITURE_MARKS = frozenset(" ".join(_MARKS.values()).split()) - _ARTICLE_MARKS
+_NEUTRAL_TAGS = ("div", "div", "section")
 _NEUTRAL_CLASSES = "container wrapper row col inner box block page section left right top bottom site item text".split()
 
 # Stock wording of page furniture.
@@ -71,7 +72,14 @@ def training_examples(pages: Sequence[str], n_composed: int, seed: int) -> list[
     marked = [(blocks, labels) for blocks in map(reader.blocks, pages) if any(labels := label_by_markup(blocks))]
     prose = [block.text for blocks, labels in marked for block, label in zip(blocks, labels) if label]
     composer = LayoutComposer(prose, seed)
-    return marked + [composer.example(reader) for _ in range(n_composed)]
+    composed = [composer.example(reader) for _ in range(n_composed)]
+    return marked + _with_other_texts(marked, composed or marked, random.Random(seed)) + composed
+
+
+def _with_other_texts(marked: Sequence[Example], donors: Sequence[Example], draw: random.Random) -> list[Example]:
+    """The same layouts filled with arbitrary blocks' texts: where markup is clear, it outweighs any wording."""
+    texts = [block.text for blocks, _ in donors for block in blocks]
+    return [([block._replace(text=draw.choice(texts)) for block in blocks], labels) for blocks, labels in marked]
 
 
 class LayoutComposer:
@@ -100,7 +108,7 @@ class LayoutComposer:
         if parts and self._random.random() < 0.25:
             parts = [self._wrap("header", parts[0])]
         parts += [self._article_part() for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14, 30)))]
-        return self._wrap("article", "".join(parts) + self._some("menu", "comments", "footer", chance=0.15))
+        return self._wrap("article", "".join(parts) + self._some("menu", "comments", "footer", chance=0.3))
 
     def _article_part(self) -> str:
         shapes = {
@@ -155,11 +163,12 @@ class LayoutComposer:
         return "<ul>" + "".join(f"<li><a>{text}</a></li>" for text in links) + "</ul>"
 
     def _wrap(self, role: str, inner: str) -> str:
-        mark = self._random.choice(_MARKS[role].split()) if self._marked else "div"
+        mark = self._random.choice(_MARKS[role].split()) if self._marked else "."
         # Made-up class names teach the labeller to disregard names that it does not know.
         classes = [self._random.choice(_NEUTRAL_CLASSES), "".join(self._random.choices("bcdfghjklm", k=4))]
         classes = self._random.sample(classes, self._random.randint(0, 2))
-        tag, classes = ("div", [mark[1:], *classes]) if mark.startswith(".") else (mark, classes)
+        tag = self._random.choice(_NEUTRAL_TAGS) if mark.startswith(".") else mark
+        classes += [mark[1:]] * mark.startswith(".")
         return f'<{tag} class="{" ".join(classes)}">{inner}</{tag}>'
 
     def _words(self, least: int, most: int) -> str:
