@@ -13,13 +13,19 @@ _ONE = np.array(1.0, np.float32)
 # How many arrays of the hidden state's shape a step needs for its own use.
 STEP_ARRAYS = 7
 
+# Starting biases of the four blocks: for a cell that holds on to its past, and one that passes its input on.
+RETENTIVE = (0.0, 1.0, 0.0, 0.0)
+RESPONSIVE = (2.0, -2.0, 0.0, 2.0)
 
-def initial_layer(random: np.random.Generator, inputs: int, units: int) -> np.ndarray:
-    """A Glorot kernel, orthogonal recurrent weights, and a bias that opens the forget gate."""
+
+def initial_layer(
+    random: np.random.Generator, inputs: int, units: int, biases: tuple[float, ...] = RETENTIVE
+) -> np.ndarray:
+    """A Glorot kernel, orthogonal recurrent weights, and one bias for each block."""
     limit = np.sqrt(6 / (inputs + 4 * units))
     kernel = random.uniform(-limit, limit, (inputs, 4 * units))
     basis, triangle = np.linalg.qr(random.standard_normal((4 * units, units)))
-    bias = np.repeat([0.0, 1.0, 0.0, 0.0], units)
+    bias = np.repeat(biases, units)
     return np.vstack([kernel, (basis * np.sign(triangle.diagonal())).T, bias])
 
 
