@@ -16,8 +16,9 @@ from tests.brute_force import formulas as f
 from tests.comparing import assert_portfolio_of, assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
 from trendspark.jobs import forecast_study, scoring
-from trendspark.models import array_sums, forecaster
+from trendspark.models import array_sums, forecaster, joint_core
 from trendspark.models.epochs import EpochLog, ForecasterSettings
+from trendspark.models.kernels.stacked_lstm import Network, Windows, initial_parameters
 from trendspark.operators.sequences import sequence_segments
 from trendspark.operators.series import ASSET
 from trendspark.plans import models
@@ -122,6 +123,21 @@ def test_one_joint_model_links_the_first_and_last_of_many_assets(spark, tmp_path
     assert len(shares) == 5 and max(shares) < 50
 
 
+def test_stretches_of_dates_give_the_outputs_and_gradients_of_the_whole_calendar(spark, tmp_path):
+    random = np.random.default_rng(7)
+    by_date, pulls = random.normal(size=(50, 3)).astype(np.float32), random.normal(size=(40, 3))
+    state = np.pad(initial_parameters(random, 3, TINY.units)[None], ((0, 2), (0, 0)))
+    whole = replace(TINY, steps=4, dropout=0.0, learning_rate=0.0, batches_per_shard=10)
+    cut, core = replace(whole, batches_per_shard=2), Network(state[0], 3, TINY.units)
+
+    expected = core.forecast(Windows([by_date.ravel()], 3, 4))
+    np.testing.assert_allclose(joint_core.outputs(spark, core, by_date, cut), expected, atol=1e-6)
+    logs = (EpochLog(BatchStore(spark, str(tmp_path)), settings) for settings in (whole, cut))
+    in_one, in_five = (joint_core.train_epoch(log, state.copy(), by_date, np.eye(3), pulls) for log in logs)
+    np.testing.assert_allclose(in_five, in_one, atol=1e-6)
+    assert in_one[:43].all() and not in_one[43:].any()
+
+
 def test_joint_training_resumes_exactly_and_never_sees_the_test_period(spark, tmp_path):
     series = dict(zip("ABCDEF", np.random.default_rng(6).normal(0, 0.2, (6, 60))))
     series["D"][:], series["E"][1:50], series["F"][:50] = 0.5, np.nan, np.nan

@@ -3,8 +3,8 @@
 An asset's input and output weights are a table row. What the recurrent core reads on a date is the sum over
 assets of level times input weights, and what it should give is fixed by a like sum of errors times output
 weights. So no task ever holds the universe: tasks work through their own assets, and only the core and
-these sums by date travel. Their size depends on the calendar and the settings alone, and so does the
-core's own training, which therefore needs no more than the application's main process.
+these sums by date travel. Their size depends on the calendar and the settings alone. The core itself runs
+in tasks that each take a stretch of dates.
 
 An epoch trains the core by backpropagation, steps each asset's input weights along the gradient that
 comes back, and solves for its output weights. These also see the asset's last level and slope, which
@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.models import joint_core
 from trendspark.models.array_sums import PART_SCHEMA, as_part, sum_parts
 from trendspark.models.arrow_lists import to_arrays, to_lists, with_computed
 from trendspark.models.epochs import EpochLog, ForecasterSettings
 from trendspark.models.kernels import adam
-from trendspark.models.kernels.channels import Channel, output_weights, train_core
-from trendspark.models.kernels.stacked_lstm import Network, Windows
+from trendspark.models.kernels.channels import Channel, output_weights
+from trendspark.models.kernels.stacked_lstm import Network
 from trendspark.operators.calendar import trading_calendar, with_calendar_clock
 from trendspark.operators.partitioning import hash_bucket
 from trendspark.operators.sequences import pack_in_order
@@ -62,7 +63,6 @@ def train(signals: DataFrame, log: EpochLog) -> JointModel | None:
     if universe.n_windows < 1:
         return None
     n_learned = universe.n_windows - int(universe.n_windows * _HELD_OUT_SHARE)
-    n_batches = math.ceil(n_learned / settings.batch_size)
 
     def before(epoch: int) -> tuple[np.ndarray, DataFrame]:
         inputs = log.store.read_batch(INPUTS, epoch - 1) if epoch else universe.initial_inputs(n_learned)
@@ -70,23 +70,21 @@ def train(signals: DataFrame, log: EpochLog) -> JointModel | None:
 
     state, assets = before(log.n_epochs)
     core = Network(state[0], universe.width, settings.units)
-    windows = universe.core_inputs(assets)
-    _, *demands = universe.demands(assets, core.forecast(windows), n_learned)
+    by_date = universe.core_inputs(assets)
+    _, *demands = universe.demands(assets, universe.core_outputs(core, by_date), n_learned)
     for epoch in log.pending():
-        sizes = adam.step_sizes(epoch * n_batches + 1 + np.arange(n_batches), settings.learning_rate * log.rate_share)
-        random = np.random.default_rng([settings.seed, epoch])
-        d_dates = train_core(core, windows, state[1:], *demands, sizes, settings.dropout, random)
+        d_dates = joint_core.train_epoch(log, state, by_date, *demands)
         inputs = log.store.write(INPUTS, epoch, universe.stepped_inputs(assets, d_dates, epoch, log.rate_share))
         assets.unpersist()
         assets = universe.with_weights(inputs).persist()
-        windows = universe.core_inputs(assets)
-        loss, *demands = universe.demands(assets, core.forecast(windows), n_learned)
+        by_date = universe.core_inputs(assets)
+        loss, *demands = universe.demands(assets, universe.core_outputs(core, by_date), n_learned)
         log.record(loss, state)
     assets.unpersist()
 
     state, assets = before(log.best_epoch + 1)
     core = Network(state[0], universe.width, settings.units)
-    outputs = core.forecast(universe.core_inputs(assets))
+    outputs = universe.core_outputs(core, universe.core_inputs(assets))
     return JointModel(core, universe.fitted_channels(assets.unpersist(), outputs))
 
 
@@ -94,8 +92,9 @@ def forecast(signals: DataFrame, model: JointModel, settings: ForecasterSettings
     """``previous``, ``target`` and ``forecast`` for each day of a known asset with a window of dates before it."""
     universe, steps = _Universe(signals, settings), settings.steps
     assets = universe.with_weights(model.channels)
-    has_windows = universe.n_windows > 0 and not assets.isEmpty()
-    outputs = model.core.forecast(universe.core_inputs(assets)) if has_windows else np.empty((0, universe.width))
+    outputs = np.empty((0, universe.width))
+    if universe.n_windows > 0 and not assets.isEmpty():
+        outputs = universe.core_outputs(model.core, universe.core_inputs(assets))
     by_date = _by_date(outputs, steps)
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -181,7 +180,7 @@ class _Universe:
 
         return with_computed(assets, _INPUT_KEYS, _INPUT_SCHEMA, step)
 
-    def core_inputs(self, assets: DataFrame) -> Windows:
+    def core_inputs(self, assets: DataFrame) -> np.ndarray:
         steps = self._settings.steps
 
         def add(batch: pa.RecordBatch, by_date: np.ndarray) -> None:
@@ -189,10 +188,13 @@ class _Universe:
                 by_date[channel.ticks] += np.outer(channel.levels, weights)
 
         (by_date,) = self._totals(assets, add, (self._n_dates, self.width))
-        return Windows([by_date.astype(np.float32).ravel()], self.width, steps)
+        return by_date.astype(np.float32)
+
+    def core_outputs(self, core: Network, by_date: np.ndarray) -> np.ndarray:
+        return joint_core.outputs(self._histories.sparkSession, core, by_date, self._settings)
 
     def demands(self, assets: DataFrame, outputs: np.ndarray, n_learned: int) -> tuple[float, np.ndarray, np.ndarray]:
-        """The loss under the best output weights, and the curvature and pulls that :func:`train_core` follows.
+        """The loss under the best output weights, and the curvature and pulls that the core's training follows.
 
         The loss is the squared error after the first ``n_learned`` windows, over that of forecasting no change.
         """
