@@ -2,7 +2,7 @@
 
 Each round first lets every task contract its own share of the links, which settles most of a graph of
 near copies. What is left takes a large-star and a small-star step (Kiveris et al., 2014), so even long
-chains need only a logarithmic number of rounds. Hubs enter aggregations and joins, never a group.
+chains need only a logarithmic number of rounds. The links of a hub never meet in one task.
 """
 
 import math
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.llm.hot_keys import join_groups
 from trendspark.sources.scratch import stage
 
 LINKS_PER_TASK = 1_000_000
@@ -74,7 +75,8 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     above = nodes.select(F.col("node").alias("parent"), "least")
-    return links.join(above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    parents = stage(links.groupBy("parent").count().join(above, "parent", "left"), "parents")
+    return join_groups(links, parents, "parent", "count").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

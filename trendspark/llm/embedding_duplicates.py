@@ -21,6 +21,7 @@ from trendspark.llm import tiles
 from trendspark.llm.arrays import pack_rows, unpack_rows
 from trendspark.llm.binary_codes import Quantizer
 from trendspark.llm.components import connected_components, local_roots
+from trendspark.llm.hot_keys import join_groups
 from trendspark.llm.vectors import sign_strings, to_matrix, usable_vectors, usual_dimension
 from trendspark.sources.scratch import stage
 
@@ -67,10 +68,11 @@ def embedding_duplicate_groups(vectors: DataFrame, rule: CosineRule = CosineRule
     classes = stage(search.with_codes(classes.select("fingerprint", "copies", "first.*")), "vector-classes")
     found = stage(search.links(classes), "vector-links")
 
-    members = usable.join(classes, "fingerprint").select("vec_id", "member", "copies")
     counts = found.groupBy(F.col("node").alias("member")).agg(F.sum("n_links").alias("to_others"))
     components = connected_components(found).withColumnRenamed("node", "member")
-    linked = members.join(counts.join(components, "member", "left"), "member", "left")
+    answers = classes.select("fingerprint", "member", "copies").join(counts, "member", "left")
+    answers = stage(answers.join(components, "member", "left"), "linked-classes")
+    linked = join_groups(usable.select("vec_id", "fingerprint"), answers, "fingerprint", "copies")
     component = F.coalesce("parent", "member", "vec_id")
     return (
         vectors.select(F.col("vec_id").cast("long"))

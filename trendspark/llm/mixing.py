@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.llm.hot_keys import join_groups
 from trendspark.llm.prefix_sums import with_total_before
 from trendspark.sources.scratch import stage
 
@@ -82,9 +83,13 @@ def _plan(sizes: DataFrame, weighting: Weighting, budget_share: float, most_repe
     identity = [name for name in sizes.columns if name not in ("source", "size")]
     order = ["source", "size", F.xxhash64(F.lit(seed), "doc_id"), *identity]
     ranked = with_total_before(sizes, order, F.lit(1), "rank")
-    totals = ranked.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("rank").alias("first_rank"))
+    totals = ranked.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.min("rank").alias("first_rank"), F.count("*").alias("n_docs")
+    )
     sources = _with_targets(stage(weighting(totals), "sources"), budget_share, most_repeats)
-    sources = sources.withColumnRenamed("source", "its_source")
+    # Inside a struct, null joins like any other source.
+    key = {"key": F.struct("source")}
+    placed = join_groups(ranked.withColumns(key), sources.withColumns(key).drop("source"), "key", "n_docs")
 
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(most_repeats)))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
@@ -92,8 +97,7 @@ def _plan(sizes: DataFrame, weighting: Weighting, budget_share: float, most_repe
     # copies are kept out of it, where rounding could otherwise add one beyond the limit.
     before, fraction = F.col("rank") - F.col("first_rank"), rate - F.floor(rate)
     copies = F.floor(rate) + F.floor((before + 1) * fraction + offset) - F.floor(before * fraction + offset)
-    # Spark broadcasts the staged sources if they are small enough, and else splits a hot one.
-    return ranked.join(sources, F.col("source").eqNullSafe(F.col("its_source"))).select(
+    return placed.select(
         *identity,
         "size",
         "source_size",

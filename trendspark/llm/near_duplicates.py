@@ -36,6 +36,7 @@ from trendspark.llm.arrays import (
     unpack_rows,
 )
 from trendspark.llm.components import LINK_SCHEMA, connected_components, local_roots
+from trendspark.llm.hot_keys import join_groups
 from trendspark.llm.setsketch import REGISTER, JointLikelihood, sketch_sets
 from trendspark.llm.words import shingle_sets
 from trendspark.sources.scratch import stage
@@ -85,8 +86,9 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplica
     classes = linkable.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
     classes = stage(classes.select("fingerprint", "copies", "first.*"), "shingle-classes")
 
-    originals = classes.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("parent"))
-    copy_links = linkable.join(originals, "fingerprint").select(F.col("doc_id").alias("node"), "parent")
+    originals = classes.where(F.col("copies") > 1).select("fingerprint", "copies", F.col("doc_id").alias("parent"))
+    copies = join_groups(linkable, originals, "fingerprint", "copies")
+    copy_links = copies.select(F.col("doc_id").alias("node"), "parent")
     components = connected_components(_class_links(classes, texts, rule).unionByName(copy_links))
 
     component = F.coalesce("parent", "doc_id")
@@ -145,8 +147,9 @@ def _class_links(classes: DataFrame, texts: DataFrame, rule: NearDuplicateRule)
 def _tiles_across_components(members: DataFrame, block_size: int) -> DataFrame:
     """Tiles that cover every pair of a bucket, except those within its largest component."""
     shares = members.groupBy("bucket", "component").count()
-    mains = shares.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"))
-    members = members.join(mains, "bucket").where(F.col("main.count") < F.col("size"))
+    main = F.max(F.struct("count", "component")).alias("main")
+    mixed = shares.groupBy("bucket").agg(main, F.sum("count").alias("size")).where(F.col("main.count") < F.col("size"))
+    members = join_groups(members.drop("size"), stage(mixed, "mixed-buckets"), "bucket", "size")
     n_outer = F.ceil((F.col("size") - F.col("main.count")) / block_size)
     n_inner = F.ceil(F.col("main.count") / block_size)
     inside = F.col("component") == F.col("main.component")

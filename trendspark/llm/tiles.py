@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import offsets_of, owners_of, whole_groups
+from trendspark.llm.hot_keys import join_groups
+from trendspark.sources.scratch import stage
 
 TILE_COLUMNS = ["tile", "band", "diagonal", "second", "member"]
 TILE_SCHEMA = "tile bigint, band int, diagonal boolean, second boolean, member bigint"
@@ -24,7 +26,7 @@ def shared_buckets(rows: DataFrame, signature: str, n_bands: int, band_bytes: in
     bands = rows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
     members = bands.select(F.xxhash64(*within, "band", value).alias("bucket"), "band", "member")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return members.join(sizes, "bucket")
+    return join_groups(members, stage(sizes, "bucket-sizes"), "bucket", "size")
 
 
 def random_block(n_blocks: Column) -> Column:
