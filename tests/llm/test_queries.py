@@ -38,6 +38,14 @@ COLUMNS = {
     queries.quality_scores: "doc_id bigint, held_out boolean, score double, predicted int, merit double",
     queries.near_duplicate_embeddings: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
     queries.token_file_manifest: "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
+    queries.language_model_scores: (
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
+        "score double, perplexity double"
+    ),
+    queries.token_alignments: (
+        "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
+        "groups_sha256 string, n_overlaps bigint"
+    ),
 }
 
 
@@ -58,10 +66,11 @@ def test_empty_tables_give_no_rows_in_the_promised_columns(spark, tmp_path):
     [
         (queries.near_duplicate_documents, sql.NEAR_DUPLICATE_DOCUMENTS, DOCUMENTS, "doc_id"),
         (queries.near_duplicate_embeddings, sql.NEAR_DUPLICATE_EMBEDDINGS, EMBEDDINGS, "vec_id"),
+        (queries.language_model_scores, sql.LANGUAGE_MODEL_SCORES, DOCUMENTS, "doc_id"),
     ],
-    ids=["documents", "embeddings"],
+    ids=["documents", "embeddings", "language model"],
 )
-def test_duplicate_searches_equal_their_statements(spark, medium, query, statement, table, key):
+def test_queries_equal_their_statements(spark, medium, query, statement, table, key):
     with duckdb.connect() as database:
         database.read_parquet(table.path(medium.folder)).create_view(table.name)
         result = database.sql(statement)

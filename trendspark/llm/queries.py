@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.llm import mixing, packing, personal_data, quality, token_files
+from trendspark.llm.alignment import AlignedCorpus
 from trendspark.llm.anchors import SELF_EVIDENT_KINDS
 from trendspark.llm.embedding_duplicates import CosineRule, embedding_duplicate_groups
 from trendspark.llm.html_extraction import extract_main_text
+from trendspark.llm.language_model import score_texts, train_language_model
 from trendspark.llm.licenses import scan_licenses
 from trendspark.llm.near_duplicates import NearDuplicateRule, near_duplicate_groups
 from trendspark.llm.neighbours import nearest_neighbours
@@ -106,3 +108,21 @@ def token_file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = join_path(scratch_folder(spark, "token-files"), "tokens")
     token_files.write_token_files(DOCUMENTS.load(spark, sf_dir), path, vocabulary_path("byte_bpe_50k.json"), end_id=0)
     return token_files.token_manifest(token_files.read_token_files(spark, path))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of four fifths of them, beside a unigram baseline."""
+    docs, held_out = DOCUMENTS.load(spark, sf_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = train_language_model(docs.where(~held_out), scratch_folder(spark, "language-model"))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    counts = "n_tokens", "n_known", train_tokens
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "perplexity")
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    vocabularies = map(vocabulary_path, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    report = AlignedCorpus(DOCUMENTS.load(spark, sf_dir), *vocabularies).report()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return report.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "n_overlaps")
