@@ -54,13 +54,25 @@ class Grams(NamedTuple):
         return Grams(self.words.take(order[bounds[:-1]], axis=1), sums)
 
     def shortened(self) -> "Grams":
-        """What these distinct n-grams, fully counted, add to their suffixes and their contexts."""
-        own, n = self.counts[COUNT], self.words.shape[1]
-        counts = np.zeros((N_COUNTS, 2 * n), np.int64)
-        # Runs of start marks are contexts only, and have no count.
-        counts[COUNT, :n], counts[OCCURRENCES, :n] = own > 0, self.counts[OCCURRENCES]
-        counts[TOTAL, n:], counts[FOLLOWERS, n:] = own, (own == 1, own == 2, own > 2)
-        return Grams(np.hstack([self.words[1:], self.words[:-1]]), counts).merged()
+        """What these distinct n-grams, fully counted, add to their suffixes and their contexts.
+
+        Most occur once, and their context can tell as much from its own occurrences. So only the others report to it,
+        saying in a further count how many of its occurrences they explain. Start marks have none, and hear from all.
+        """
+        own, occurrences, n = self.counts[COUNT], self.counts[OCCURRENCES], self.words.shape[1]
+        reporting = np.flatnonzero((occurrences > 1) | (self.words[-2] == _START))
+        in_transit = np.zeros((N_COUNTS + 1, n + len(reporting)), np.int64)
+        to_suffix, to_context, reported = in_transit[:-1, :n], in_transit[:-1, n:], own[reporting]
+        to_suffix[COUNT], to_suffix[OCCURRENCES] = own > 0, occurrences
+        to_context[TOTAL], to_context[FOLLOWERS] = reported, (reported == 1, reported == 2, reported > 2)
+        in_transit[-1, n:] = occurrences[reporting]
+        return Grams(np.hstack([self.words[1:], self.words[:-1, reporting]]), in_transit).merged()
+
+    def completed(self) -> "Grams":
+        """Merged results of :meth:`shortened`, with a single follower for each occurrence that is left unexplained."""
+        counts, explained = self.counts[:-1], self.counts[-1]
+        counts[[TOTAL, FOLLOWERS.start]] += np.maximum(counts[OCCURRENCES] - explained, 0)
+        return Grams(self.words, counts)
 
 
 def token_stream(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,9 +109,10 @@ def count_ngrams(docs: DataFrame, tables: Sequence[HashTable], common: np.ndarra
     codec = docs.sparkSession.sparkContext.broadcast(ParcelCodec(common))
     rows, produce = docs.select("text"), partial(_grams_of_texts, len(tables))
     for order, table in reversed(list(enumerate(tables, start=1))):
+        width = 1 if order == len(tables) else N_COUNTS + 1
         for span in _hop_spans(table.n_shards, fan_out):
             parcels = rows.mapInArrow(partial(_send, produce, codec, table, span), _PARCEL_SCHEMA)
-            rows, produce = _by_shard(parcels, table.n_shards), partial(_receive, codec, order, table.width)
+            rows, produce = _by_shard(parcels, table.n_shards), partial(_receive, codec, order, width)
         produce = partial(_store, produce, table)
     rows.mapInArrow(produce, _PARCEL_SCHEMA).write.format("noop").mode("append").save()
 
@@ -199,7 +212,8 @@ def _joined(lots: Sequence[Grams]) -> Grams:
 
 
 def _store(receive: Producer, table: HashTable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Grams]]:
-    for shard, grams in receive(batches):
+    for shard, received in receive(batches):
+        grams = received.completed() if len(received.counts) > table.width else received
         table.write_shard(shard, Shard.of(chain_hashes(grams.words), grams.counts.T))
         if len(grams.words) > 1:
             yield shard, grams.shortened()
