@@ -131,7 +131,9 @@ def _initial() -> Column:
 def _diagnosed(messages: DataFrame) -> DataFrame:
     """Each message without its text, but with its ``position`` among all, its ``initial`` and its ``fault``."""
     text = F.col("text")
-    own_fault = F.when(~text.rlike(_SOLID), BLANK).when(~text.rlike(_ENDS_SENTENCE), TRUNCATED)
+    # Most texts stop right at their last mark, which is seen without decoding and searching them.
+    plainly_whole = F.when(text.endswith(".") | text.endswith("!") | text.endswith("?"), None)
+    own_fault = plainly_whole.when(~text.rlike(_SOLID), BLANK).when(~text.rlike(_ENDS_SENTENCE), TRUNCATED)
     facts = {"opening": F.substring(text, 1, _OPENING_CHARACTERS), "fault": own_fault}
     narrow = _identified(messages).withColumns(facts).drop("text")
     numbered = number_rows(narrow, ["conv_id", "turn", "role", "opening", "digest"], "position").drop("opening")
