@@ -4,6 +4,7 @@ import string
 from collections import Counter
 
 from tests.brute_force import formulas as f
+from tests.brute_force import series
 from tests.brute_force.formulas import NAN, grouped, is_finite
 
 
@@ -45,6 +46,16 @@ def to_wide(t):
                 yield {"sheet": start // 60, "trade_date": date, "first_asset": codes[start], "rets": rets}
 
 
+def summary_sheets(t):
+    titles = ["Asset", "Start", "Mean", "Std", "Skew", "Kurt", "Sharpe Ratio", "ASSET_CLASS", "FUTURES"]
+    names = ["asset", "start_date", "mean", "std", "skew", "kurt", "sharpe", "asset_class", "description"]
+    summary = [row | {"start_date": row["start_date"].isoformat()} for row in series.asset_summary(t)]
+    for start in range(0, len(summary), 60):
+        for line_no, (title, name) in enumerate(zip(titles, names)):
+            cells = {"numbers" if 2 <= line_no <= 6 else "texts": [row[name] for row in summary[start : start + 60]]}
+            yield {"sheet": start // 60, "line_no": line_no, "statistic": title, "texts": None, "numbers": None} | cells
+
+
 def profile_panel(t):
     for asset, rows in grouped(t.feed, "asset").items():
         dates = {day["trade_date"] for day in t.series.get(asset, [])}

@@ -199,16 +199,18 @@ def sigmoid(values):
 
 def lstm_states(layer, inputs):
     """The hidden state after each step; ``inputs`` is (step, ..., feature)."""
+    return np.array([hidden for hidden, _ in lstm_memories(layer, inputs)])
+
+
+def lstm_memories(layer, inputs):
     units = layer["units"]
     kernel, recurrent = (np.reshape(layer[name], (-1, 4 * units)) for name in ("kernel", "recurrent"))
     h = c = np.zeros((*inputs.shape[1:-1], units))
-    states = []
     for x in inputs:
         i, f, g, o = np.split(x @ kernel + h @ recurrent + layer["bias"], 4, axis=-1)
         c = sigmoid(f) * c + sigmoid(i) * np.tanh(g)
         h = sigmoid(o) * np.tanh(c)
-        states.append(h)
-    return np.array(states)
+        yield h, c
 
 
 def stacked_forecasts(layers, windows):

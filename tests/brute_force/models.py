@@ -1,5 +1,8 @@
 """Scoring with stored models, and logistic fits by a slow first-order method."""
 
+import datetime
+from itertools import pairwise
+
 import numpy as np
 
 from tests.brute_force import datasets
@@ -97,6 +100,14 @@ def predict_sequence_classifier(t):
             yield from _scored(model, days, states @ model["out_weights"] + model["out_bias"])
 
 
+def resume_sequence_scoring(t, cuts=(datetime.date(2023, 7, 1), datetime.date(2024, 1, 1))):
+    models = {model["model_id"]: model for model in t.rows("lstm_classifiers")}
+    for model_id, days in grouped(predict_sequence_classifier(t), "model_id").items():
+        for day, (hidden, cell) in zip(days, f.lstm_memories(models[model_id], datasets.matrix(days))):
+            run_no = 1 + sum(day["trade_date"] >= cut for cut in cuts)
+            yield day | {"run_no": run_no, "n_seen": day["row_no"] + 1, "hidden": hidden, "cell": cell}
+
+
 def predict_sequence_forecaster(t):
     windows = [row for row in datasets.sequence_windows(t) if row["split"] == "test"]
     f.assign(windows, forecast=f.stacked_forecasts(t.rows("forecaster_layers"), [row["seq"] for row in windows]))
@@ -113,3 +124,20 @@ def stored_model_leaderboard(t):
     for rivals in grouped(board, "asset").values():
         for model in rivals:
             yield model | {"place": 1 + sum(other["n_right"] > model["n_right"] for other in rivals)}
+
+
+def stored_model_returns(t):
+    before = {(b["asset"], b["trade_date"]): a["trade_date"] for own in t.series.values() for a, b in pairwise(own)}
+    for family, predict in (("logistic", predict_logistic), ("lstm", predict_sequence_classifier)):
+        series = {(row["model_id"], row["trade_date"]): row for row in predict(t) if row["asset_split"] == "test"}
+        for (model_id, date), row in series.items():
+            last, earned = series.get((model_id, before[row["asset"], date])), dict.fromkeys(("model", "rule"), f.NAN)
+            if last and is_finite(last["position"]) and last["sigma"] > 0:
+                unit = row["ret"] * 0.15 / (last["sigma"] * 252**0.5)
+                earned = {"model": unit * (2 * last["probability"] - 1), "rule": unit * last["position"]}
+            yield from (row | {"family": family, "strategy": name, "strat_ret": r} for name, r in earned.items())
+
+
+def stored_signal_study(t):
+    for days in grouped(stored_model_returns(t), "family", "model_id", "strategy", order="trade_date").values():
+        yield days[0] | f.metrics(column(days, "strat_ret"))

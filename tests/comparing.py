@@ -52,6 +52,8 @@ def assert_portfolio_of(trades, outputs, variant):
 def _agree(value, expected, relative, absolute):
     if isinstance(expected, (float, np.floating)) and math.isnan(expected):
         expected = None
+    if isinstance(value, list) and isinstance(expected, (list, np.ndarray)) and len(value) == len(expected):
+        return all(_agree(*pair, relative, absolute) for pair in zip(value, expected))
     if isinstance(value, float) and expected is not None:
         return math.isclose(value, expected, rel_tol=relative, abs_tol=absolute)
     return value == expected

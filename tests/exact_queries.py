@@ -16,6 +16,7 @@ KEYS = {
     data.merge_returns: DAY,
     data.backfill_from_files: DAY,
     data.to_wide: "sheet trade_date",
+    data.summary_sheets: "sheet line_no",
     data.profile_panel: "asset",
     data.unmatched_assets: "asset",
     data.select_series: DAY,
@@ -74,8 +75,10 @@ KEYS = {
     evaluation.roc_auc: "run_id",
     models.predict_logistic: "model_id trade_date",
     models.predict_sequence_classifier: "model_id trade_date",
+    models.resume_sequence_scoring: "model_id trade_date",
     models.predict_sequence_forecaster: DAY,
     models.stored_model_leaderboard: "family model_id",
+    models.stored_signal_study: "family model_id strategy",
     models.selected_features: "model_id",
     steps.drop_missing: DAY,
     steps.series_start: "asset",

@@ -89,6 +89,36 @@ def test_a_stopped_study_finishes_and_trades_its_saved_models(spark, odd, tmp_pa
     assert_same_rows(outputs.read("comparison"), comparison(odd, expected), "asset trade_date")
 
 
+def test_both_look_backs_rank_the_holdout_well(spark, medium):
+    for own in f.grouped(rows_of(models.look_back_study(spark, medium.folder)), "look_back").values():
+        labels = [day["label"] for model in own for day in medium.features[model["asset"]][model["n_train"] :]]
+        chances = [probabilities(model | {"units": 1}, medium.features[model["asset"]]) for model in own]
+        assert f.auc(labels, np.concatenate([p[model["n_train"] :] for p, model in zip(chances, own)])) > 0.85
+
+
+def test_a_stopped_look_back_study_keeps_its_fits_and_reports_its_saved_models(spark, odd, tmp_path):
+    arguments = spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), (1, 5, 400), ClassifierSettings(2, epochs=2)
+    with stopping_at(BatchStore, "commit", 8):
+        lstm_study.compare_look_backs(*arguments)
+    logs = {look_back: BatchStore(spark, f"{tmp_path}/training/{look_back}") for look_back in (1, 5, 400)}
+    finished = [data_files(log.root, f"*/batch={batch}") for log in logs.values() for batch in log.committed()]
+    report = lstm_study.compare_look_backs(*arguments)
+    assert set().union(*finished) <= data_files(tmp_path)
+
+    expected = []
+    for look_back in logs:
+        for model in rows_of(LSTM_CLASSIFIERS.read(spark, f"{tmp_path}/models/{look_back}")):
+            days, n_train = odd.features[model["asset"]], len(datasets.training(odd.features[model["asset"]]))
+            chances, labels = probabilities(model, days)[n_train:], f.column(days[n_train:], "label")
+            quality = {"accuracy": np.mean((chances > 0.5) == (labels > 0)), "auc": f.auc(labels, chances)}
+            expected.append(model | quality | {"look_back": look_back, "n_train": n_train, "n_test": len(labels)})
+    assert_same_rows(report, expected, "asset look_back")
+    assert len(expected) == 3 * sum(len(days) > 1 for days in odd.features.values())
+    assert len({tuple(row["kernel"]) for row in expected}) == len(expected)
+    metrics = spark.read.parquet(f"{tmp_path}/classification_metrics").select("asset", "look_back", "accuracy")
+    assert_same_rows(metrics, expected, "asset look_back")
+
+
 def test_the_study_computes_one_trend_chain_and_one_calendar(spark, odd, tmp_path):
     with (
         mock.patch.object(signals, "with_macd", wraps=signals.with_macd) as chains,

@@ -4,6 +4,7 @@ import datetime
 import math
 import re
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -16,8 +17,9 @@ from tests.brute_force import formulas as f
 from tests.comparing import assert_portfolio_of, assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
 from trendspark.jobs import forecast_study, scoring
-from trendspark.models import array_sums, forecaster, joint_core
+from trendspark.models import array_sums, forecaster, forecaster_training, joint_core
 from trendspark.models.epochs import EpochLog, ForecasterSettings
+from trendspark.models.forecaster_training import Schedule
 from trendspark.models.kernels.stacked_lstm import Network, Windows, initial_parameters
 from trendspark.operators.sequences import sequence_segments
 from trendspark.operators.series import ASSET
@@ -40,6 +42,67 @@ def test_the_forecaster_beats_repeating_the_previous_value(spark, medium):
     no_change = squared_error(windows, [window["seq"][-1] for window in windows])
     assert squared_error(rows, f.column(rows, "forecast")) < no_change
 
+    training = f.grouped(datasets.sequence_windows(medium), "split")["train"]
+    learned, tested = (np.array([[*window["seq"][-2:], 1] for window in own]) for own in (training, windows))
+    linear = squared_error(windows, tested @ np.linalg.lstsq(learned, f.column(training, "target"))[0])
+    assert squared_error(rows, f.column(rows, "forecast")) < 1.1 * linear
+
+
+def test_steps_in_sequence_and_tasks_side_by_side_both_grow_with_the_data():
+    small, large, huge = (Schedule.of(n_windows, ForecasterSettings()) for n_windows in (10**6, 10**8, 10**10))
+    assert all(9 * fewer.n_rounds < more.n_rounds for fewer, more in ((small, large), (large, huge)))
+    assert all(9 * fewer.width < more.width for fewer, more in ((small, large), (large, huge)))
+    assert all(7 * 256 < own.n_windows / own.n_rounds / own.width <= 8 * 256 for own in (small, large, huge))
+
+
+def test_outer_momentum_speeds_up_slow_progress_and_stops_when_it_overshoots():
+    def distance_after(n_rounds, momentum, progress):
+        state = np.array([[1.0], [0], [0], [0]])
+        for _ in range(n_rounds):
+            start = state[:-1] + [momentum * state[-1], [0], [0]]
+            forecaster_training.outer_step(state, start, start * (1 - progress))
+        return abs(state[0, 0])
+
+    assert distance_after(40, 0.5, progress=0.05) < distance_after(40, 0.0, progress=0.05) / 5
+    assert distance_after(40, 0.99, progress=0.3) < 1e-6
+
+
+def test_held_out_dates_choose_the_epoch_and_teach_only_the_output(spark, tmp_path):
+    settings = replace(TINY, steps=5, batch_size=16, local_steps=4, least_width=2, learning_rate=0.02, patience=9)
+    series = dict(zip("AB", np.sin(np.arange(400).reshape(2, 200) / 3)))
+
+    def trained(folder):
+        signals = write_universe(tmp_path / f"{folder}.parquet", series, 200)
+        layers = forecast_study.train_forecaster(spark, signals, f"{tmp_path}/{folder}", 3, settings)
+        store = BatchStore(spark, f"{tmp_path}/{folder}/training")
+        return forecaster.load(layers).parameters, EpochLog(store, settings)
+
+    with mock.patch.object(forecaster_training, "outer_step", wraps=forecaster_training.outer_step) as rounds:
+        kept, log = trained("plain")
+    # The last 19 of each asset's 195 windows are held out.
+    for values in series.values():
+        values[-19:] = np.random.default_rng(0).uniform(-1, 1, 19)
+    record, seen = EpochLog.record, []
+
+    def record_made_up_loss(log, loss, state, **facts):
+        seen.append(loss)
+        record(log, abs(log.n_epochs - 1) + 1, state, **facts)
+
+    with (
+        mock.patch.object(EpochLog, "record", record_made_up_loss),
+        mock.patch.object(forecaster_training, "cross_fit", wraps=forecaster_training.cross_fit) as cross_fit,
+    ):
+        other_kept, other_log = trained("noisy")
+
+    assert rounds.call_count == 3 * 3
+    assert [call.args[0].reshape(2, 5, 5)[:, 3, 3].sum() for call in cross_fit.call_args_list] == [38, 38, 38, 390]
+    np.testing.assert_array_equal(log.state_before(3, 1, 4), other_log.state_before(3, 1, 4))
+    assert min(seen) > 2 * log.history().agg(F.max("loss")).first()[0]
+    assert [row["epoch"] for row in other_log.history().where("kept").collect()] == [1]
+    for parameters, own in ((kept, log), (other_kept, other_log)):
+        changed = parameters != own.state_before(own.best_epoch + 1, 1, 4)[0]
+        assert changed[-4:].all() and not changed[:-4].any()
+
 
 def test_resumed_training_equals_uninterrupted_training(spark, odd, tmp_path, monkeypatch, spark_settings):
     signals = SPLIT_SIGNALS.path(odd.folder)
@@ -156,6 +219,17 @@ def test_joint_training_resumes_exactly_and_never_sees_the_test_period(spark, tm
     assert_same_rows(study(altered, "straight"), resumed, "asset trade_date", 0, 0)
 
 
+def test_a_late_starter_gets_a_forecast_and_an_untrained_asset_is_reported(spark, tmp_path):
+    series = dict(zip("ABC", np.random.default_rng(7).normal(0, 0.2, (3, 60))))
+    series["B"][50:56], series["C"][:50] = np.nan, np.nan
+    signals = write_universe(tmp_path / "signals", series, 50)
+    result = forecast_study.run_joint_study(spark, signals, signals, str(tmp_path), 1, replace(TINY, steps=3))
+    late = rows_of(result.where("asset != 'A'").orderBy("trade_date"))
+    assert [row["previous"] for row in late] == [None, *series["B"][56:59]]
+    assert np.isfinite(f.column(late, "forecast")).all()
+    assert spark.read.parquet(f"{tmp_path}/left_out").collect() == [("C",)]
+
+
 def test_without_training_windows_there_are_no_forecasts(spark, odd, tmp_path):
     tested = [row for row in odd.rows("split_signals") if row["split"] == "test"]
     folder = odd_tables.write_folder(tmp_path, {"split_signals": tested})

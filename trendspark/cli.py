@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame
 
 from trendspark.jobs import (
     asset_study,
+    continued_scoring,
     datasets,
     files,
     forecast_study,
+    growing_folder,
     logistic_study,
     lstm_study,
     maintenance,
+    pipeline_study,
     rule_choice,
     rule_study,
     scoring,
+    signal_store,
+    summary_sheets,
 )
+from trendspark.jobs.signal_store import IncompleteStore
 from trendspark.models.forecaster import InvalidModel
 from trendspark.options import add_options, job_arguments
 from trendspark.session import build_session
@@ -32,9 +38,12 @@ BATCH_JOBS = {
     "import-signals": files.import_signals,
     "load-assets": files.load_assets,
     "load-panel": files.load_panel_folder,
+    "refresh-panel": growing_folder.refresh_panel,
     "validate-files": files.validate_folder,
     "backtest-files": files.backtest_folder,
     "export-sheets": files.export_sheets,
+    "export-summary": summary_sheets.export_summary_sheets,
+    "import-summary": summary_sheets.import_summary_sheets,
     "merge-delivery": maintenance.merge_delivery,
     "merge-feed": maintenance.merge_feed,
     "backfill": maintenance.backfill_panel,
@@ -43,6 +52,7 @@ BATCH_JOBS = {
     "performance": rule_study.write_performance_report,
     "monthly-panel": rule_study.write_monthly_panel,
     "signals": rule_study.write_signal_table,
+    "store-signals": signal_store.store_signals,
     "backtest": rule_study.run_backtest,
     "target-positions": rule_study.write_target_positions,
     "rule-study": rule_study.run_rule_study,
@@ -56,10 +66,12 @@ BATCH_JOBS = {
     "logistic-study": logistic_study.run_pooled_study,
     "tune-logistic-per-asset": logistic_study.tune_per_asset,
     "walk-forward-backtest": logistic_study.run_walk_forward_backtest,
+    "tune-pipeline": pipeline_study.tune_pipeline,
     "train-lstm": lstm_study.train_classifiers,
     "lstm-study": lstm_study.run_study,
     "lstm-search": lstm_study.run_search,
     "tune-lstm": lstm_study.tune_classifiers,
+    "look-back-study": lstm_study.compare_look_backs,
     "asset-study": asset_study.run_asset_study,
     "train-forecaster": forecast_study.train_forecaster,
     "forecast-study": forecast_study.run_study,
@@ -67,7 +79,11 @@ BATCH_JOBS = {
     "score-logistic": scoring.score_logistic,
     "score-lstm": scoring.score_classifiers,
     "score-forecaster": scoring.score_forecaster,
+    "score-pipeline": pipeline_study.score_pipeline,
+    "score-by-periods": continued_scoring.score_by_periods,
+    "continue-scoring": continued_scoring.continue_scoring,
     "leaderboard": scoring.rank_stored_models,
+    "trade-stored-models": scoring.trade_stored_models,
 }
 
 STREAM_JOBS = {
@@ -106,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         outcome = options.job(build_session(), **settings)
         (_run_stream(outcome, options) if isinstance(outcome, StreamJob) else outcome).show()
-    except (SchemaMismatch, InputsChanged, InvalidModel, NothingCommitted) as refusal:
+    except (SchemaMismatch, InputsChanged, InvalidModel, NothingCommitted, IncompleteStore) as refusal:
         parser.exit(1, f"trendspark: {refusal}\n")
 
 

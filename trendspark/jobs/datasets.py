@@ -1,4 +1,4 @@
-"""The data sets that the model jobs start from."""
+"""The data sets that the model jobs start from. Their ``returns`` may be a feed or a signal store."""
 
 from dataclasses import dataclass
 from fractions import Fraction
@@ -6,15 +6,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.operators import features, panel, signals, splits, strategy
-from trendspark.operators.market import Market
+from trendspark.jobs.signal_store import SignalStore, open_market
+from trendspark.operators import features, panel, splits, strategy
+from trendspark.operators.market import AssetFilter
 from trendspark.operators.series import CALENDAR_CLOCK
 from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.splits import N_FOLDS, TEST, TRAIN, TRAIN_SHARE
 from trendspark.operators.strategy import SAME_DAY
 from trendspark.sources.filesystem import join_path
 from trendspark.sources.outputs import Outputs
-from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS, SPLIT_SIGNALS
+from trendspark.sources.tables import ASSET_LIST, SPLIT_SIGNALS
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,13 @@ class StudyDesign:
         if not 0 < self.train_share < 1 or self.n_folds < 1:
             raise ValueError("the training share must lie between 0 and 1, and there must be a fold")
 
-    def chosen(self, rows: DataFrame) -> DataFrame:
-        """The rows of the chosen assets, from the raw feed or any other table by asset and day."""
+    def chosen(self, rows: DataFrame, of_assets: AssetFilter = panel.of_assets) -> DataFrame:
+        """The rows of the chosen assets, from any table by asset and day."""
         if self.codes:
             rows = rows.where(F.col("asset").isin(*self.codes))
         if self.asset_list:
             listings = ASSET_LIST.read(rows.sparkSession, self.asset_list)
-            rows = panel.feed_of(rows, listings.where(F.col("asset_class") == self.asset_class))
+            rows = of_assets(rows, listings.where(F.col("asset_class") == self.asset_class))
         return rows
 
 
@@ -56,8 +57,8 @@ def write_feature_table(
     spark: SparkSession, returns: str, output: str, rule: TrendRule = STANDARD_RULE
 ) -> DataFrame:
     """Write the classifiers' ``feature_table``, replacing an earlier one."""
-    observations = panel.observations_on_calendar(DAILY_RETURNS.read(spark, returns))
-    return Outputs(spark, output).write("feature_table", features.feature_table(observations, rule))
+    table = features.labelled_features(open_market(spark, returns).signals(rule))
+    return Outputs(spark, output).write("feature_table", table)
 
 
 def export_signals(
@@ -72,9 +73,9 @@ def export_signals(
     All assets are cut on the same date of the feed's calendar, and signals do not restart there. The two
     tables are ``signals/part=train`` and ``signals/part=test``; one write replaces both.
     """
-    feed = DAILY_RETURNS.read(spark, returns)
-    positions = signals.signal_table(panel.observations(feed), rule).withColumnRenamed("position", "signal_value")
-    dates = splits.pooled_dates(feed, train_share).withColumnRenamed("pooled_split", "split")
+    market = open_market(spark, returns)
+    positions = market.signals(rule).withColumnRenamed("position", "signal_value")
+    dates = splits.pooled_dates(market.dates, train_share).withColumnRenamed("pooled_split", "split")
     exported = positions.dropna(subset="signal_value").join(F.broadcast(dates), "trade_date")
     exported = exported.select(*panel.DAY_KEY, "split", "signal_value")
     folder = join_path(output, "signals")
@@ -90,8 +91,8 @@ def export_signals(
 class ModelRun:
     """A restartable model job's market, output folder and stored ``features`` with their splits.
 
-    A job ``against_rule`` also needs the whole feed's rule portfolio. Its ``signals`` are then stored
-    first, so that one trend chain serves both the labels and the portfolio.
+    A job ``against_rule`` also needs the whole feed's rule portfolio. Unless it starts from a signal store, its
+    ``signals`` are then stored first, so that one trend chain serves both the labels and the portfolio.
     """
 
     def __init__(
@@ -104,7 +105,7 @@ class ModelRun:
         against_rule: bool = False,
     ):
         self.design = design
-        self.market = Market(DAILY_RETURNS.read(spark, returns))
+        self.market = open_market(spark, returns)
         inputs = [returns, design.asset_list] if design.asset_list else [returns]
         self.outputs = Outputs.resume(spark, output, inputs, (settings, design))
         self.features = self.outputs.once("features", lambda: self._split_features(against_rule))
@@ -117,16 +118,13 @@ class ModelRun:
 
     def _signals(self) -> DataFrame:
         def trade() -> DataFrame:
-            exposed = strategy.trend_strategy(self.market.observations(), [SAME_DAY], self.design.rule)
+            exposed = self.market.exposures([SAME_DAY], self.design.rule)
             clock = CALENDAR_CLOCK.tick, CALENDAR_CLOCK.last
             return exposed.select(*panel.DAY_KEY, *clock, "ret", "trend", SAME_DAY.exposure_column)
 
-        return self.outputs.once("signals", trade)
+        return trade() if isinstance(self.market, SignalStore) else self.outputs.once("signals", trade)
 
     def _split_features(self, against_rule: bool) -> DataFrame:
         design = self.design
-        if against_rule:
-            table = features.labelled_features(design.chosen(self._signals()))
-        else:
-            table = features.feature_table(self.market.on_calendar(design.chosen(self.market.feed)), design.rule)
-        return splits.with_asset_split(table, design.train_share, design.n_folds)
+        signals = design.chosen(self._signals()) if against_rule else self.market.signals(design.rule, design.chosen)
+        return splits.with_asset_split(features.labelled_features(signals), design.train_share, design.n_folds)

@@ -1,12 +1,13 @@
 """Jobs on CSV files: loading, checking, backtesting and exporting them.
 
-The jobs on wide files take a table of lines, either an archive of them or a folder as read
-by :func:`trendspark.sources.wide_csv.read_lines`. Those that take each file once warn of files that
-have changed since, and list them in ``changed_files``.
+The jobs on wide files take a table of lines or a folder. Those that take each file once warn of files that have
+changed since, and list them in ``changed_files``. In a folder they go by size and change time, and open only new
+files. To have changed files replaced instead, see :mod:`trendspark.jobs.growing_folder`.
 """
 
 import warnings
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +31,15 @@ FILE_REPORT = BatchTable("report")
 def load_panel(lines: DataFrame, output: str, commits: int = COMMITS) -> DataFrame:
     """Add the files not loaded yet to the long ``panel``; rejected lines go to ``quarantine``."""
     store = BatchStore(lines.sparkSession, output)
-
-    def load(new: DataFrame, batch: int) -> None:
-        tables = {FILE_PANEL: wide_csv.parse_panel(new), REJECTED_LINES: wide_csv.rejected_lines(new)}
-        write_tables(store, batch, tables)
-
-    _process_new_files(store, lines, load, commits)
+    _process_new_files(store, lines, partial(_load, store), commits)
     return store.read(FILE_PANEL)
 
 
 def load_panel_folder(spark: SparkSession, folder: str, output: str, commits: int = COMMITS) -> DataFrame:
     """Load a folder of wide CSV return files into one long table; no file is loaded twice."""
-    return load_panel(wide_csv.read_lines(spark, folder), output, commits)
+    store = BatchStore(spark, output)
+    _process_folder(store, folder, partial(_load, store), commits)
+    return store.read(FILE_PANEL)
 
 
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -63,16 +61,7 @@ def backtest_files(
     """
     store = BatchStore(lines.sparkSession, output)
     insist_on(store.spark, output, rule)
-
-    def backtest(new: DataFrame, batch: int) -> None:
-        tables = {
-            FILE_PORTFOLIOS: backtests.file_portfolios(wide_csv.parse_panel(new), rule),
-            REJECTED_LINES: wide_csv.rejected_lines(new),
-        }
-        portfolios, _ = write_tables(store, batch, tables)
-        store.write(FILE_REPORT, batch, backtests.file_report(portfolios))
-
-    _process_new_files(store, lines, backtest, commits)
+    _process_new_files(store, lines, partial(_backtest, store, rule), commits)
     return store.read(FILE_REPORT)
 
 
@@ -80,7 +69,10 @@ def backtest_folder(
     spark: SparkSession, folder: str, output: str, commits: int = COMMITS, rule: TrendRule = STANDARD_RULE
 ) -> DataFrame:
     """Backtest each wide CSV return file in a folder; no finished file is repeated."""
-    return backtest_files(wide_csv.read_lines(spark, folder), output, commits, rule)
+    store = BatchStore(spark, output)
+    insist_on(spark, output, rule)
+    _process_folder(store, folder, partial(_backtest, store, rule), commits)
+    return store.read(FILE_REPORT)
 
 
 def import_returns(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -129,15 +121,40 @@ def export_sheets(
     return wide.withColumnRenamed("cells", "rets")
 
 
+def _load(store: BatchStore, lines: DataFrame, batch: int) -> None:
+    tables = {FILE_PANEL: wide_csv.parse_panel(lines), REJECTED_LINES: wide_csv.rejected_lines(lines)}
+    write_tables(store, batch, tables)
+
+
+def _backtest(store: BatchStore, rule: TrendRule, lines: DataFrame, batch: int) -> None:
+    tables = {
+        FILE_PORTFOLIOS: backtests.file_portfolios(wide_csv.parse_panel(lines), rule),
+        REJECTED_LINES: wide_csv.rejected_lines(lines),
+    }
+    portfolios, _ = write_tables(store, batch, tables)
+    store.write(FILE_REPORT, batch, backtests.file_report(portfolios))
+
+
+def _process_folder(
+    store: BatchStore, folder: str, write_batch: Callable[[DataFrame, int], object], commits: int
+) -> None:
+    """The listing is dealt into shares, not the lines, so each batch reads its own files and nothing is copied."""
+
+    def read_and_write(files: DataFrame, batch: int) -> None:
+        write_batch(wide_csv.read_lines(store.spark, folder, only=files), batch)
+
+    _process_new_files(store, wide_csv.list_files(store.spark, folder), read_and_write, commits)
+
+
 def _process_new_files(
-    store: BatchStore, lines: DataFrame, write_batch: Callable[[DataFrame, int], object], commits: int
+    store: BatchStore, rows: DataFrame, write_batch: Callable[[DataFrame, int], object], commits: int
 ) -> None:
     if store.next_batch():
         outputs = Outputs(store.spark, store.root)
-        if n_changed := outputs.write("changed_files", changed_keys(store, lines, "file_id")).count():
+        if n_changed := outputs.write("changed_files", changed_keys(store, rows, "file_id")).count():
             listed = outputs.path("changed_files")
             warnings.warn(f"{n_changed} finished file(s) changed and are not taken again; see {listed}", stacklevel=3)
-    process_new_keys(store, lines, "file_id", write_batch, commits)
+    process_new_keys(store, rows, "file_id", write_batch, commits)
 
 
 def _imported_values(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from trendspark.jobs.running import side_by_side
+from trendspark.jobs.signal_store import open_market
 from trendspark.operators import backtests, panel, performance, signals, statistics, strategy
 from trendspark.operators.market import Market
 from trendspark.operators.signals import STANDARD_RULE, TrendRule
@@ -73,17 +74,16 @@ def run_backtest(
     """Backtest the trend portfolio and write ``signals``, ``portfolio_returns`` and the ``report``.
 
     ``variant`` is ``same_day`` or ``lagged``; by default both run. Without a volatility target
-    positions are held unscaled. Every run replaces all outputs, the report last.
+    positions are held unscaled. Every run replaces all outputs, the report last. ``returns`` may be a signal store.
     """
     variants = [replace(v, target=target_volatility) for v in VARIANTS if variant in (None, v.name)]
     if not variants:
         raise ValueError(f"variant must be one of {[v.name for v in VARIANTS]}, not {variant!r}")
-    feed, outputs = DAILY_RETURNS.read(spark, returns), Outputs(spark, output)
-    market = Market(feed)
+    market, outputs = open_market(spark, returns), Outputs(spark, output)
     exposed, _ = side_by_side(
         spark,
         lambda: outputs.write("signals", _exposed_signals(market, variants, rule)),
-        lambda: outputs.write("quarantine", panel.undated(feed)),
+        lambda: outputs.write("quarantine", market.undated()),
     )
     daily = strategy.portfolio_returns(exposed, market.dates, variants)
     daily = outputs.write("portfolio_returns", daily)
@@ -140,7 +140,7 @@ def run_rule_study(
 
 def _exposed_signals(market: Market, variants: Sequence[Variant], rule: TrendRule) -> DataFrame:
     """The signals with all that needs an asset's history, so later steps only aggregate."""
-    return strategy.trend_strategy(market.observations(), variants, rule).select(
+    return market.exposures(variants, rule).select(
         *signals.SIGNAL_COLUMNS, "ret", "sigma", *(variant.exposure_column for variant in variants)
     )
 

@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark.functions.numeric import floor_divide
+from trendspark.models.histories import training_histories
 from trendspark.operators.partitioning import hash_bucket
 from trendspark.sources.batches import BatchStore, BatchTable
 from trendspark.sources.scratch import stage
@@ -29,7 +31,7 @@ def write_tables(store: BatchStore, batch: int, tables: Mapping[BatchTable, Data
     return side_by_side(store.spark, *steps)
 
 
-def commit_each(store: BatchStore, writers: Sequence[Callable[[int], object]], at_once: int = 2) -> None:
+def commit_each(store: BatchStore, writers: Sequence[Callable[[int], object]], at_once: int = COMMITS) -> None:
     """Give each writer of appended tables a new batch, and commit it as soon as it and those before it are done.
 
     A few run at once, so that one's last tasks do not leave the cluster idle.
@@ -51,10 +53,12 @@ def process_new_keys(
     key: str,
     write_batch: Callable[[DataFrame, int], object],
     commits: int = COMMITS,
+    deal_by: str | None = None,
 ) -> None:
     """Hand ``write_batch`` the rows of every key that the store has not finished yet.
 
-    The rows are dealt by key into ``commits`` shares and written once, so that each batch reads only its own.
+    The rows are dealt into ``commits`` shares and written once, so that each batch reads only its own. They go by
+    their key's hash, or by an integer column ``deal_by`` that is the same for all rows of a key.
     A batch is committed together with the list of its keys. A stopped run therefore loses only the batches
     under way, and no key is ever processed twice.
     """
@@ -62,7 +66,8 @@ def process_new_keys(
     started = store.next_batch() > 0
     if started:
         rows = rows.join(store.read(finished), key, "left_anti")
-    dealt = stage(rows.withColumn("share", hash_bucket([key], commits)), "shares", partition_by="share")
+    share_of_row = F.col(deal_by) % commits if deal_by else hash_bucket([key], commits)
+    dealt = stage(rows.withColumn("share", share_of_row), "shares", partition_by="share")
     shares = sorted(row["share"] for row in dealt.select("share").distinct().collect())
 
     def process(share: int, batch: int) -> None:
@@ -74,6 +79,24 @@ def process_new_keys(
     commit_each(store, [partial(process, share) for share in (shares if shares or started else [0])])
 
 
+def process_new_histories(
+    store: BatchStore, split_rows: DataFrame, write_batch: Callable[[DataFrame, int], object], commits: int = COMMITS
+) -> None:
+    """:func:`process_new_keys` for the assets' training histories.
+
+    They are built and divided among tasks once, and a share is some of these tasks. Models of similar length thus
+    still train together, however many shares there are.
+    """
+    histories = training_histories(split_rows, least_tasks=commits).withColumn("task", F.spark_partition_id())
+
+    def process(share: DataFrame, batch: int) -> None:
+        place = floor_divide("task", commits).cast("int")
+        n_tasks = (share.agg(F.max(place)).first()[0] or 0) + 1
+        write_batch(share.repartitionById(n_tasks, place).drop("task"), batch)
+
+    process_new_keys(store, histories, "asset", process, commits, deal_by="task")
+
+
 def changed_keys(store: BatchStore, rows: DataFrame, key: str) -> DataFrame:
     """The keys that :func:`process_new_keys` has finished, but with other rows than they have now."""
     earlier = store.read(_finished(key)).withColumnRenamed("digest", "earlier")

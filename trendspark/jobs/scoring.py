@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.jobs.running import side_by_side
+from trendspark.jobs.signal_store import SignalStore, open_market
 from trendspark.models import classifier, forecaster, logistic
-from trendspark.operators import evaluation, features, sequences, splits
-from trendspark.operators.market import Market
-from trendspark.operators.panel import DAY_KEY
-from trendspark.operators.series import ASSET
+from trendspark.operators import evaluation, features, model_trading, sequences, splits
+from trendspark.operators.panel import DAY_KEY, of_assets
+from trendspark.operators.performance import performance_report, with_equity_curve
+from trendspark.operators.series import ASSET, Series
 from trendspark.sources import tables
 from trendspark.sources.outputs import Outputs
 from trendspark.sources.scratch import stage
 
+_MODEL = Series(("family", "model_id"))
+_MODEL_STRATEGY = Series((*_MODEL.keys, "strategy", "asset"))
+
 
 def score_logistic(spark: SparkSession, models: str, returns: str, output: str) -> DataFrame:
     """Write the ``predictions`` of stored logistic models over their assets' histories."""
@@ -47,21 +51,45 @@ def rank_stored_models(
     An LSTM also reads the training period first, so it enters the holdout with its memory.
     """
     outputs = Outputs(spark, output)
+    linear, recurrent, assets = _both_families(outputs, logistic_models, lstm_models)
+    rows = stage(splits.with_asset_split(features.feature_table(_observations_of(assets, returns))), "features")
+    return outputs.write("leaderboard", evaluation.rank_models(_scored_holdout(linear, recurrent, rows), _MODEL.keys))
+
+
+def trade_stored_models(
+    spark: SparkSession, store: str, logistic_models: str, lstm_models: str, output: str
+) -> DataFrame:
+    """Trade every stored classifier on its holdout beside the trend rule, from a signal store alone.
+
+    Both strategies are sized at the previous close and trade on exactly the same days. Writes their daily and
+    cumulative ``strategy_returns`` for each model, and the ``report`` of their six metrics.
+    """
+    signals, outputs = SignalStore(spark, store).rows, Outputs(spark, output)
+    linear, recurrent, assets = _both_families(outputs, logistic_models, lstm_models)
+    rows = stage(model_trading.holdout_trading_days(of_assets(signals, assets)), "features")
+    returns = model_trading.beside_the_rule(_scored_holdout(linear, recurrent, rows), _MODEL)
+    returns = outputs.write("strategy_returns", with_equity_curve(returns, "strat_ret", _MODEL_STRATEGY))
+    return outputs.write("report", performance_report(returns, "strat_ret", _MODEL_STRATEGY))
+
+
+def _both_families(outputs: Outputs, logistic_models: str, lstm_models: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The usable logistic models, the usable LSTMs, and the assets of either."""
     linear, recurrent = side_by_side(
-        spark,
+        outputs.spark,
         lambda: _usable_logistic(outputs, logistic_models),
         lambda: _usable_classifiers(outputs, lstm_models),
     )
-    observations = _observations_of(linear.select("asset").union(recurrent.select("asset")), returns)
-    rows = stage(splits.with_asset_split(features.feature_table(observations)), "features")
-    holdout = rows.where(F.col("asset_split") == splits.TEST)
+    return linear, recurrent, linear.select("asset").union(recurrent.select("asset"))
+
+
+def _scored_holdout(linear: DataFrame, recurrent: DataFrame, split_rows: DataFrame) -> DataFrame:
+    holdout = split_rows.where(F.col("asset_split") == splits.TEST)
     predictions = (
         logistic.predict(linear, holdout)
         .withColumn("family", F.lit("logistic"))
-        .unionByName(classifier.predict(recurrent, rows).withColumn("family", F.lit("lstm")))
+        .unionByName(classifier.predict(recurrent, split_rows).withColumn("family", F.lit("lstm")))
     )
-    board = evaluation.rank_models(predictions.join(holdout, DAY_KEY), ["family", "model_id"])
-    return outputs.write("leaderboard", board)
+    return predictions.join(holdout, DAY_KEY)
 
 
 def _usable_logistic(outputs: Outputs, path: str) -> DataFrame:
@@ -80,5 +108,4 @@ def _set_faulty_aside(outputs: Outputs, name: str, checked: DataFrame) -> DataFr
 
 
 def _observations_of(models: DataFrame, returns: str) -> DataFrame:
-    feed = tables.DAILY_RETURNS.read(models.sparkSession, returns)
-    return Market(feed).observations(models)
+    return open_market(models.sparkSession, returns).observations(models)

@@ -18,7 +18,7 @@ _LANES = 1024
 _ASSETS_PER_TASK = 1000
 
 
-def training_histories(split_rows: DataFrame) -> DataFrame:
+def training_histories(split_rows: DataFrame, least_tasks: int = 1) -> DataFrame:
     """Each asset's training rows: ``features`` row after row, ``labels`` and fold ``blocks``.
 
     Every task gets about the same number of rows, from histories of similar length. The assets are
@@ -32,7 +32,8 @@ def training_histories(split_rows: DataFrame) -> DataFrame:
     by_length = ["last_row_no", "asset"]
     training = split_rows.where(F.col("asset_split") == TRAIN)
     n_assets = training.where(F.col("row_no") == 0).count()
-    training = training.repartitionByRange(tasks_for(training.sparkSession, n_assets, _ASSETS_PER_TASK), *by_length)
+    n_tasks = max(least_tasks, tasks_for(training.sparkSession, n_assets, _ASSETS_PER_TASK))
+    training = training.repartitionByRange(n_tasks, *by_length)
     return pack_in_order(training, by_length, lists).select(
         "asset", F.flatten("features").alias("features"), "labels", "blocks"
     )

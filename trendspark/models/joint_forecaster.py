@@ -98,18 +98,14 @@ def forecast(signals: DataFrame, model: JointModel, settings: ForecasterSettings
     by_date = _by_date(outputs, steps)
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
-        changes = []
-        for channel, weights in zip(_channels(batch, steps), to_arrays(batch["out_weights"])):
-            changes.append(np.full(len(channel.ticks), np.nan))
-            changes[-1][channel.targets] = channel.terms(by_date) @ weights
-        return [to_lists(changes)]
+        channels = zip(_channels(batch, steps), to_arrays(batch["out_weights"]))
+        return [to_lists([channel.predicted_changes(by_date, weights) for channel, weights in channels])]
 
-    predicted = with_computed(assets, ["asset", "dates", "values"], "changes array<double>", predict)
+    predicted = with_computed(assets, ["asset", "centre", "dates", "values"], "changes array<double>", predict)
     earlier = F.array_prepend("values", F.lit(None).cast("double")).alias("previous")
-    days = predicted.select("asset", F.inline(F.arrays_zip("dates", earlier, "values", "changes")))
-    return days.where(F.isnotnull("changes")).selectExpr(
-        "asset", "dates AS trade_date", "previous", "values AS target", "previous + changes AS forecast"
-    )
+    days = predicted.select("asset", "centre", F.inline(F.arrays_zip("dates", earlier, "values", "changes")))
+    columns = "dates AS trade_date", "previous", "values AS target", "coalesce(previous, centre) + changes AS forecast"
+    return days.where(F.isnotnull("changes")).selectExpr("asset", *columns)
 
 
 class _Universe:

@@ -21,7 +21,7 @@ class Channel:
     """
 
     def __init__(self, ticks: np.ndarray, values: np.ndarray, centre: float, scale: float, steps: int):
-        self.ticks = ticks
+        self.ticks, self._steps = ticks, steps
         self.levels = ((values - centre) / scale).clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
         self.targets = 1 + np.flatnonzero(ticks[1:] >= steps)
         previous, before = values[self.targets - 1], values[np.maximum(self.targets - 2, 0)]
@@ -32,6 +32,14 @@ class Channel:
         """What the output weights multiply for each target: the core's outputs, then the asset's level and slope."""
         return np.hstack([outputs[self.ticks[self.targets]], self._own_terms])
 
+    def predicted_changes(self, outputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each day, NaN unless it has a whole window. The asset's first day starts at rest from its usual level."""
+        changes = np.full(len(self.ticks), np.nan)
+        changes[self.targets] = self.terms(outputs) @ weights
+        if self.ticks[0] >= self._steps:
+            changes[0] = np.append(outputs[self.ticks[0]], [0, 0, 1]) @ weights
+        return changes
+
     def echo(self, leads: np.ndarray, n_lags: int, into: np.ndarray) -> None:
         """Add this asset's part in one step of subspace iteration on lagged covariances.
 

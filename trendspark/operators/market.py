@@ -1,13 +1,28 @@
 """A feed with its trading calendar, for jobs that need the calendar more than once or only some assets."""
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
 from trendspark.operators import panel
 from trendspark.operators.calendar import calendar_length, trading_calendar, with_calendar_clock
+from trendspark.operators.series import CALENDAR_CLOCK
+from trendspark.operators.signals import TrendRule, with_signals
+from trendspark.operators.strategy import Variant, trend_strategy
 from trendspark.sources.scratch import stage
 
+OBSERVATION_COLUMNS = [*panel.DAY_KEY, "ret", CALENDAR_CLOCK.tick, CALENDAR_CLOCK.last]
+
+AssetFilter = Callable[[DataFrame, DataFrame], DataFrame]
+Choice = Callable[[DataFrame, AssetFilter], DataFrame]
+"""Keeps the rows of some assets. For a table of assets it is handed the filter that suits these rows."""
+
+
+def every_asset(rows: DataFrame, _: AssetFilter) -> DataFrame:
+    """The choice that keeps all rows."""
+    return rows
+
 
 class Market:
     """The raw ``feed``, and what follows from it on the calendar of all its assets."""
@@ -37,3 +52,16 @@ class Market:
     def on_calendar(self, records: DataFrame) -> DataFrame:
         """The observations among some assets' records of the feed, with the clock of the whole calendar."""
         return with_calendar_clock(panel.observations(records), self.calendar)
+
+    def signals(self, rule: TrendRule, choose: Choice = every_asset) -> DataFrame:
+        """The chosen assets' observations with the rule's ``price``, ``trend`` and ``position``."""
+        observations = self.on_calendar(choose(self.feed, panel.feed_of))
+        return with_signals(observations, rule).select(*OBSERVATION_COLUMNS, "price", "trend", "position")
+
+    def exposures(self, variants: Sequence[Variant], rule: TrendRule) -> DataFrame:
+        """All assets' signals with their ``sigma`` and each variant's exposure."""
+        return trend_strategy(self.observations(), variants, rule)
+
+    def undated(self) -> DataFrame:
+        """The records that belong to no day, for quarantine."""
+        return panel.undated(self.feed)

@@ -99,6 +99,16 @@ def profile_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def panel_figures() -> list[Column]:
+    """A panel's rows, missing returns and date range, as aggregates that ``DataFrame.observe`` accepts too."""
+    return [
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("ret")).alias("n_missing"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+    ]
+
+
 def align_series(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
     """Line up two tables that are unique by asset and day, keeping the days of either.
 

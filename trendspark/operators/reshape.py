@@ -1,5 +1,6 @@
 """Small changes of shape: several rows from one, one or none, and tables of constants."""
 
+import datetime
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -32,7 +33,7 @@ def where_present(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def literal_rows(records: Sequence[Mapping[str, object]], schema: str) -> Column:
     """A short, fixed list of settings as a constant array of structs, to index or ``inline``."""
-    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
+    return F.from_json(F.lit(json.dumps(records, default=datetime.date.isoformat)), f"array<struct<{schema}>>")
 
 
 def literal_table(

@@ -30,6 +30,7 @@ _FORMS = {
     str: (str, "TEXT"),
     str | None: (str, "TEXT"),
     int: (int, "N"),
+    int | None: (int, "N"),
     float: (float, "X"),
     float | None: (lambda text: None if text == "none" else float(text), "X|none"),
     Fraction: (Fraction, "SHARE"),
@@ -37,6 +38,7 @@ _FORMS = {
     tuple[int, ...]: (_listed(int), "N,..."),
     tuple[str, ...]: (_listed(str), "TEXT,..."),
     Sequence[str]: (_listed(str), "TEXT,..."),
+    Sequence[datetime.date]: (_listed(datetime.date.fromisoformat), "DATE,..."),
     Sequence[float]: (_listed(float), "X,..."),
     tuple[tuple[int, int], ...]: (_PAIRS, "N:N,..."),
     tuple[tuple[tuple[int, int], ...], ...]: (_listed(_PAIRS, "/"), "N:N,.../..."),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.numeric import finite
 from trendspark.jobs import files, maintenance
+from trendspark.jobs.summary_sheets import export_summary_sheets
 from trendspark.operators import assets, calendar, panel, sequences, sketches
 from trendspark.operators.series import ASSET, carried_forward
 from trendspark.plans.inputs import run_job
@@ -39,6 +40,11 @@ def to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(files.export_sheets, spark, data_dir, DAILY_RETURNS)
 
 
+def summary_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset summary as sheets of statistics by assets, as they are read back from CSV."""
+    return run_job(export_summary_sheets, spark, data_dir, DAILY_RETURNS, ASSET_LIST)
+
+
 def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, versions, usable returns, date range and gaps of each asset in the feed."""
     return panel.profile_feed(DAILY_RETURNS.load(spark, data_dir))

@@ -1,13 +1,26 @@
 """Training, tuning and applying the logistic and recurrent models."""
 
+import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendspark.jobs import asset_study, forecast_study, logistic_study, lstm_study, scoring
+from trendspark.jobs import (
+    asset_study,
+    continued_scoring,
+    forecast_study,
+    logistic_study,
+    lstm_study,
+    pipeline_study,
+    scoring,
+    signal_store,
+)
 from trendspark.jobs.datasets import StudyDesign
 from trendspark.models import logistic
+from trendspark.operators.tuning import parameter_grid
 from trendspark.plans.inputs import run_job
+from trendspark.sources.outputs import Outputs
+from trendspark.sources.scratch import scratch_folder
 from trendspark.sources.tables import (
     ASSET_LIST,
     DAILY_RETURNS,
@@ -44,6 +57,12 @@ def logistic_direction_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(logistic_study.run_pooled_study, spark, data_dir, DAILY_RETURNS)
 
 
+def logistic_pipeline_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout predictions of a saved and reloaded pipeline, whose penalty and step limit won by ROC area."""
+    options = {"grid": parameter_grid(l1_ratios=[0.4]), "max_iters": (2, 50), "tol": 1e-6, "metric": "auc"}
+    return run_job(pipeline_study.tune_pipeline, spark, data_dir, DAILY_RETURNS, **options)
+
+
 def tune_logistic_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's own winning candidate and its holdout quality."""
     return run_job(logistic_study.tune_per_asset, spark, data_dir, DAILY_RETURNS)
@@ -77,6 +96,11 @@ def tune_sequence_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("asset", *settings, "n_train", "n_test", *verdicts)
 
 
+def look_back_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's LSTM weights and holdout quality when errors teach through one day, and through a month."""
+    return run_job(lstm_study.compare_look_backs, spark, data_dir, DAILY_RETURNS)
+
+
 def chosen_asset_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned logistic and LSTM probabilities for the last fifth of each currency's days, from four folds."""
     listings = ASSET_LIST.path(data_dir)
@@ -89,6 +113,13 @@ def fit_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(forecast_study.train_forecaster, spark, data_dir, SPLIT_SIGNALS)
 
 
+def forecaster_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled forecaster epoch by epoch: steps so far, training and held-out error, and which one is kept."""
+    outputs = Outputs(spark, scratch_folder(spark, "learning-curve"))
+    forecast_study.train_forecaster(spark, SPLIT_SIGNALS.path(data_dir), outputs.root)
+    return outputs.read("losses").select("epoch", "n_steps", "train_loss", "loss", "kept")
+
+
 def signal_forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period forecasts and returns of one stacked LSTM trained on all assets' signals."""
     inputs = SPLIT_SIGNALS, SPLIT_SIGNALS, DAILY_RETURNS
@@ -115,6 +146,12 @@ def predict_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     return run_job(scoring.score_classifiers, spark, data_dir, LSTM_CLASSIFIERS, DAILY_RETURNS)
 
 
+def resume_sequence_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored LSTM classifiers' scores and memories from three runs: to mid-2023, its second half, and after."""
+    cuts = datetime.date(2023, 7, 1), datetime.date(2024, 1, 1)
+    return run_job(continued_scoring.score_by_periods, spark, data_dir, LSTM_CLASSIFIERS, DAILY_RETURNS, cuts=cuts)
+
+
 def predict_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test-period signal as the stored forecaster predicts it from the 63 before."""
     return run_job(scoring.score_forecaster, spark, data_dir, FORECASTER_LAYERS, SPLIT_SIGNALS)
@@ -126,6 +163,14 @@ def stored_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(scoring.rank_stored_models, spark, data_dir, *inputs)
 
 
+def stored_signal_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six metrics of trading each stored classifier, and the trend rule, on its holdout; from stored signals."""
+    store = scratch_folder(spark, "signal-store")
+    signal_store.store_signals(spark, DAILY_RETURNS.path(data_dir), store)
+    families = LOGISTIC_MODELS.path(data_dir), LSTM_CLASSIFIERS.path(data_dir)
+    return scoring.trade_stored_models(spark, store, *families, scratch_folder(spark, "stored-models"))
+
+
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that each stored logistic model keeps."""
     return logistic.selected_features(LOGISTIC_MODELS.load(spark, data_dir))

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Decades of daily rows should stay in a window's plain buffer, not move to a spillable one.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # A signal store has one sorted file for each bucket, so windows over it need not sort again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Streams here accept rows of any age, so their state must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -81,6 +81,10 @@ class BatchStore:
         """Whether this batch has taken effect."""
         return batch >= 0 and filesystem.exists(self.spark, self._marker(batch))
 
+    def is_written(self, table: BatchTable, batch: int) -> bool:
+        """Whether the batch has files of the table, visible or not."""
+        return filesystem.exists(self.spark, self._path(table.name, batch))
+
     def write(self, table: BatchTable, batch: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a batch, still invisible, and return it as read back."""
         if batch < self.next_batch():
@@ -104,7 +108,11 @@ class BatchStore:
 
     def read_batch(self, table: BatchTable, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan(table, table.name, [batch]).drop(_BATCH)
+        return self.read_batches(table, [batch])
+
+    def read_batches(self, table: BatchTable, batches: list[int]) -> DataFrame:
+        """The rows that some batches wrote, one after another."""
+        return self._scan(table, table.name, batches).drop(_BATCH)
 
     def read(self, table: BatchTable, including: int | None = None, since: int = 0) -> DataFrame:
         """The table's current rows, or just those of the batches from number ``since`` on.

@@ -70,6 +70,13 @@ class Outputs:
         """The named table, built and written only if it is not complete yet."""
         return self.read(name) if self.is_complete(name) else self.write(name, build())
 
+    def save_once(self, name: str, save: Callable[[str], object]) -> str:
+        """The path of an output that is no plain table. Unless it is complete, ``save`` writes it there first."""
+        if not self.is_complete(name):
+            save(self.path(name))
+            self._mark_complete(name)
+        return self.path(name)
+
     def step(self, name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         """:meth:`once` as a step that can run beside others."""
         return partial(self.once, name, build)

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendspark.functions.dates import ISO_DATE
@@ -23,6 +24,27 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.csv(path, mode=mode, lineSep="\n", **_DIALECT)
 
 
+def write_by_sheet(records: DataFrame, widths: DataFrame, order: str, path: str, **options: str) -> None:
+    """Write the ``fields`` of each ``sheet`` in order, as one file under ``sheet=<n>``, replacing the folder.
+
+    One write has one width, so there is one for each of the ``widths``. As only the last sheet can be narrower,
+    there are two at most.
+    """
+    distinct = [width for (width,) in widths.distinct().collect()] or [1]
+    for width in distinct:
+        fields = (f"fields[{place}] AS field_{place}" for place in range(width))
+        (
+            records.where(F.size("fields") == width)
+            .repartition("sheet")
+            .sortWithinPartitions("sheet", order)
+            .selectExpr("sheet", *fields)
+            .write.partitionBy("sheet")
+            .option("partitionOverwriteMode", "static")
+            .mode("overwrite" if width == distinct[0] else "append")
+            .csv(path, lineSep="\n", **VERBATIM, **options)
+        )
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, line_ending: str | None = None
 ) -> DataFrame:

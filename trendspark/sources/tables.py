@@ -75,6 +75,10 @@ SEARCH_RESULTS = InputTable(
     "search_id bigint, penalty string, alpha double, l1_ratio double, fold int, "
     "accuracy double, auc double",
 )
+FEATURE_ROWS = InputTable(
+    "feature_table",
+    "asset string, trade_date date, nr_1 double, nr_21 double, nr_63 double, nr_126 double, nr_252 double",
+)
 LOGISTIC_MODELS = InputTable(
     "logistic_models",
     "model_id bigint, asset string, means array<double>, scales array<double>, "

@@ -5,6 +5,8 @@ These files are therefore handled as a table of lines with ``file_id``, ``line_n
 the header) and ``line_text``. Fields are separated by commas and never quoted.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,23 +14,38 @@ from trendspark.functions.dates import format_date, parse_date
 from trendspark.functions.text import parse_decimal
 from trendspark.operators.partitioning import salted_join
 from trendspark.sources import filesystem
-from trendspark.sources.quoted_csv import VERBATIM
+from trendspark.sources.quoted_csv import write_by_sheet
 
 DATE_HEADER = "Date"
 
 _LINE_KEY = ["file_id", "line_no"]
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id``, ``n_bytes`` and ``modified`` time of each non-empty file under a folder, opening none."""
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    facts = F.col("length").alias("n_bytes"), F.col("modificationTime").alias("modified")
+    return files.select(_file_id(spark, folder), *facts)
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The numbered lines of the files under a folder; a file's path within it is its ``file_id``.
 
     A large file is read in several splits. Lines are numbered within a split and shifted by
     the lengths of the splits before it, so no task ever needs a whole file.
+
+    Given ``only`` some rows of :func:`list_files`, no other file is opened. Their names are gathered here, as Spark
+    does with those of any scan.
     """
-    split = ["file_id", "split_start"]
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    text = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.replace(location, F.lit(filesystem.qualified(spark, folder) + "/")).alias("file_id"),
+    split, paths = ["file_id", "split_start"], [folder]
+    if only is not None:
+        names = only.select("file_id").toArrow()["file_id"].to_pylist()
+        names = [_GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in names]
+        # Where the folder is a pattern or a single file, a file goes by its whole URI.
+        paths = [name if ":/" in name else filesystem.join_path(folder, name) for name in names]
+    text = spark.read.text(paths, recursiveFileLookup=True).select(
+        _file_id(spark, folder),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
@@ -98,20 +115,12 @@ def write_sheets(sheets: DataFrame, headers: DataFrame, path: str) -> None:
     lines = headers.select("sheet", titles).unionByName(
         sheets.select("sheet", "trade_date", values), allowMissingColumns=True
     )
-    # One write has one width. Only the last sheet can be narrower, so there are two at most.
-    widths = [width for (width,) in headers.select(F.size("assets") + 1).distinct().collect()] or [1]
-    for width in widths:
-        fields = (f"fields[{place}] AS field_{place}" for place in range(width))
-        (
-            lines.where(F.size("fields") == width)
-            .repartition("sheet")
-            .sortWithinPartitions("sheet", F.asc_nulls_first("trade_date"))
-            .selectExpr("sheet", *fields)
-            .write.partitionBy("sheet")
-            .option("partitionOverwriteMode", "static")
-            .mode("overwrite" if width == widths[0] else "append")
-            .csv(path, emptyValue="", lineSep="\n", **VERBATIM)
-        )
+    write_by_sheet(lines, headers.select(F.size("assets") + 1), "trade_date", path, emptyValue="")
+
+
+def _file_id(spark: SparkSession, folder: str) -> Column:
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.replace(location, F.lit(filesystem.qualified(spark, folder) + "/")).alias("file_id")
 
 
 def _field_count() -> Column:
