@@ -16,6 +16,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
 from trendspark import cli
 from trendspark.jobs import lstm_study
+from trendspark.jobs.asset_study import FAMILIES
 from trendspark.jobs.datasets import ModelRun, StudyDesign
 from trendspark.models import classifier
 from trendspark.models.classifier import ClassifierSettings
@@ -64,6 +65,13 @@ def test_the_wide_classifier_validates_well(spark, medium):
     assert np.average(f.column(late, "accuracy"), weights=f.column(late, "n_valid")) > 0.75
 
 
+def test_tuned_classifiers_and_those_of_chosen_assets_hold_up(spark, medium):
+    winners = rows_of(models.tune_sequence_classifiers(spark, medium.folder).where("chosen"))
+    assert np.average(f.column(winners, "test_accuracy"), weights=f.column(winners, "n_test")) > 0.75
+    rows = rows_of(models.chosen_asset_study(spark, medium.folder))
+    assert all(f.auc(f.column(rows, "label"), f.column(rows, f"{own}_probability")) > 0.8 for own in FAMILIES)
+
+
 def test_a_stopped_study_finishes_and_trades_its_saved_models(spark, odd, tmp_path):
     arguments = spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), ClassifierSettings(epochs=2)
     with stopping_at(BatchStore, "commit", 2):

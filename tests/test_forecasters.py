@@ -186,6 +186,11 @@ def test_one_joint_model_links_the_first_and_last_of_many_assets(spark, tmp_path
     assert len(shares) == 5 and max(shares) < 50
 
 
+def test_the_joint_forecaster_uses_the_links_of_a_universe(spark, medium):
+    rows = rows_of(models.linked_signal_forecaster(spark, medium.folder).dropna(subset="previous"))
+    assert squared_error(rows, f.column(rows, "forecast")) < squared_error(rows, f.column(rows, "previous")) / 2
+
+
 def test_stretches_of_dates_give_the_outputs_and_gradients_of_the_whole_calendar(spark, tmp_path):
     random = np.random.default_rng(7)
     by_date, pulls = random.normal(size=(50, 3)).astype(np.float32), random.normal(size=(40, 3))

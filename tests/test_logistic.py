@@ -17,10 +17,10 @@ from tests.comparing import assert_portfolio_of, assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
 from trendspark.jobs import logistic_study, scoring
 from trendspark.jobs.datasets import StudyDesign
-from trendspark.operators.tuning import parameter_grid
+from trendspark.operators.tuning import METRICS, best_candidates, best_of_grid, parameter_grid
 from trendspark.plans import models
 from trendspark.sources.batches import BatchStore
-from trendspark.sources.outputs import Outputs
+from trendspark.sources.outputs import InputsChanged, Outputs
 from trendspark.sources.tables import DAILY_RETURNS
 
 ELASTIC_NET = {"penalty": "elasticnet", "alpha": 0.0012, "l1_ratio": 0.4}
@@ -114,6 +114,21 @@ def test_pooled_study(spark, odd, tmp_path):
     assert data_files(tmp_path) == written
 
 
+def test_the_metric_chooses_the_winner(spark, odd, tmp_path):
+    rows = [("l1", 0.1, 0.0, 0.9, 0.6), ("l2", 0.1, 0.0, 0.8, 0.7)]
+    scores = spark.createDataFrame(rows, [*ELASTIC_NET, "mean_accuracy", "mean_auc"])
+    for choose in (best_candidates, best_of_grid):
+        assert [choose(scores, [], metric).first()["penalty"] for metric in METRICS] == ["l1", "l2"]
+
+    grid = parameter_grid([0.001, 0.3], [0.0], ["l1", "l2"])
+    arguments = spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), grid, StudyDesign(n_folds=2)
+    model = logistic_study.select_pooled_model(*arguments, metric="auc").first()
+    fits = f.grouped(rows_of(logistic_study.search_pooled(*arguments)), "candidate_no").values()
+    assert model["mean_auc"] == pytest.approx(max(f.column(own, "auc").mean() for own in fits))
+    with pytest.raises(InputsChanged):
+        logistic_study.select_pooled_model(*arguments)
+
+
 def test_a_restarted_search_runs_only_the_missing_fits(spark, odd, tmp_path):
     grid = parameter_grid([0.5], [0.0], ["l2"])
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.brute_force import Tables, streams
@@ -141,6 +142,32 @@ def test_a_correction_reads_only_the_bucket_of_its_asset(spark, odd, tmp_path, j
     scenario.assert_current()
 
 
+def rows_scanned(frame):
+    """What the frame's file scans deliver when it runs, by Spark's own metrics."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_corrections_in_every_bucket_read_little_beyond_their_assets(spark, tmp_path, spark_settings, monkeypatch):
+    columns = "id AS record_id", "'A' || id DIV 1000 AS asset", "date_from_unix_date(id % 1000) AS trade_date"
+    feed = spark.range(400_000).selectExpr(*columns, "sin(id) / 100 AS ret")
+    job = panel_views.LatestVolatility(spark, str(tmp_path), buckets=2)
+    job.write_batch(feed, 0)
+    job.store.commit(0)
+    corrected = job.store.read(job.records).where("trade_date = date'1970-02-01'").dropDuplicates(["bucket"])
+    arrived = job.store.write(job.records, 1, corrected.withColumns({"record_id": F.lit(10**10), "ret": F.lit(0.5)}))
+
+    def replayed():
+        return job.advance(arrived, arrived, 1, job.tracker()).select("asset", "n_obs", "state")
+
+    with spark_settings({"spark.sql.adaptive.enabled": "false"}):
+        assert arrived.count() == 2 and 2000 < rows_scanned(replayed()) < 35_000
+    by_name = sorted(replayed().collect())
+    monkeypatch.setattr(panel_views, "MOST_NAMED_ASSETS", 1)
+    assert sorted(replayed().collect()) == by_name and [row["n_obs"] for row in by_name] == [1000, 1000]
+
+
 def test_a_running_job_takes_one_file_at_a_time_across_snapshots(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
     for part in range(4):

@@ -1,6 +1,7 @@
 """Numbers and asset codes as they appear in hand-kept text files."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +23,9 @@ def parse_decimal(text: ColumnOrName) -> Column:
 def folded_code(code: ColumnOrName) -> Column:
     """An asset code without the usual typing slips: outer spaces and ASCII case."""
     return F.translate(F.trim(code), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def is_among(column: str, texts: Sequence[str]) -> Column:
+    """``isin`` for one text or very many, handed to the JVM in one call. In hexadecimal they need no escaping."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{column} IN ({literals})")

@@ -6,6 +6,7 @@ simply written again; committed files are never touched. Markers are filed by mi
 finding the latest ones costs the same however many there are.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import takewhile
@@ -20,11 +21,13 @@ from trendspark.sources.filesystem import join_path
 DELETED = "deleted"
 BUCKET = "bucket"
 
-# Every batch whose number is a multiple of this also stores keyed tables in full, which bounds
-# the number of batches that a reader has to merge. It is part of the stored layout.
+# A batch whose number is a multiple of this also merges the last so many batches of a keyed table, one at a multiple
+# of its square that many, and so on. A row is thus rewritten, and a reader meets this many batches, only once for
+# each such tier. It is part of the stored layout.
 SNAPSHOT_INTERVAL = 32
 
 _BATCH = "batch"
+_CLUSTER_ROWS = 8192
 _MARKER_LEVELS = (1_000_000, 1_000, 1)
 
 
@@ -41,8 +44,8 @@ class BatchTable:
     A winning row whose optional ``deleted`` column is true removes its key.
 
     A table with ``bucket`` among its keys gets a folder per bucket. As an empty batch then leaves no file,
-    it must declare its ``schema``. Its files are in order of the date column ``period``, if it names one,
-    so filters on bucket and date both skip what they do not need.
+    it must declare its ``schema``. Its files are in order of the date column ``period``, or else of the column
+    ``clustered_by`` and in small row groups, so that filters on that column skip what they do not need.
     """
 
     name: str
@@ -50,15 +53,19 @@ class BatchTable:
     version: str = _BATCH
     schema: str | None = None
     period: str | None = None
+    clustered_by: str | None = None
 
     @property
-    def snapshots(self) -> str:
-        """The name under which the table's full copies are stored."""
-        return f"{self.name}_snapshots"
+    def merges(self) -> str:
+        """The name under which the table's merged batches are stored."""
+        return f"{self.name}_merged"
 
-    def has_snapshot(self, batch: int) -> bool:
-        """Whether the batch stores a full copy of the table."""
-        return bool(self.keys) and batch > 0 and batch % SNAPSHOT_INTERVAL == 0
+    def merged_from(self, batch: int) -> int | None:
+        """The first of the batches that this one merges, if it does."""
+        span = 1
+        while self.keys and batch and batch % (span * SNAPSHOT_INTERVAL) == 0:
+            span *= SNAPSHOT_INTERVAL
+        return None if span == 1 else 0 if batch == span else batch - span + 1
 
 
 class BatchStore:
@@ -90,8 +97,8 @@ class BatchStore:
         if batch < self.next_batch():
             raise ValueError(f"batch {batch} is not newer than those committed in {self.root}")
         self._save(table, table.name, batch, rows)
-        if table.has_snapshot(batch):
-            self._save(table, table.snapshots, batch, self.read(table, including=batch))
+        if (first := table.merged_from(batch)) is not None:
+            self._save(table, table.merges, batch, self._winners(table, batch, first))
         return self.read_batch(table, batch)
 
     def commit(self, batch: int, stamp: str | None = None) -> None:
@@ -119,44 +126,53 @@ class BatchStore:
 
         A writer may include its own uncommitted batch.
         """
-        changes, snapshots = [] if including is None else [including], []
-        for batch in self._newest_first(since):
-            if table.has_snapshot(batch):
-                snapshots.append(batch)
-                break
-            changes.append(batch)
-        sources = {table.name: changes, table.snapshots: snapshots}
+        rows = self._winners(table, including, since)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED) if DELETED in rows.columns else rows
+
+    def _winners(self, table: BatchTable, including: int | None, since: int) -> DataFrame:
+        """Deletions are still rows here, since a merge must go on hiding what earlier batches hold."""
+        changes, merges = [] if including is None else [including], []
+        remaining = self._newest_first(since)
+        while (batch := next(remaining, None)) is not None:
+            if (first := table.merged_from(batch)) is None or first < since:
+                changes.append(batch)
+            else:
+                merges.append(batch)
+                remaining = self._newest_first(since, before=first)
+        sources = {table.name: changes, table.merges: merges}
         scans = [self._scan(table, name, batches) for name, batches in sources.items() if batches]
         if not scans:
             raise NothingCommitted(f"no batch has been committed in {self.root}")
         rows = scans[0].unionByName(scans[1], allowMissingColumns=True) if len(scans) > 1 else scans[0]
-        if table.keys and len(snapshots + changes) > 1:
+        if table.keys and len(merges + changes) > 1:
             values = [name for name in rows.columns if name not in table.keys]
             newest = (F.max_by(name, table.version).alias(name) for name in values)
             rows = rows.groupBy(*table.keys).agg(*newest).select(*rows.columns)
-        if DELETED in rows.columns:
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return rows.drop(DELETED, _BATCH)
+        return rows.drop(_BATCH)
 
     def _marker(self, batch: int) -> str:
         return join_path(self.root, "_commits", *(str(batch // size) for size in _MARKER_LEVELS))
 
-    def _newest_first(self, since: int = 0) -> Iterator[int]:
+    def _newest_first(self, since: int = 0, before: float = math.inf) -> Iterator[int]:
         """The committed batches; folders are listed only as far as the caller reads on."""
 
-        def descend(folder: str, levels: int) -> Iterator[int]:
+        def descend(folder: str, size: int, *smaller: int) -> Iterator[int]:
             for number in sorted(map(int, filesystem.list_names(self.spark, folder)), reverse=True):
-                yield from descend(join_path(folder, str(number)), levels - 1) if levels > 1 else [number]
+                if number * size < before:
+                    yield from descend(join_path(folder, str(number)), *smaller) if smaller else [number]
 
-        return takewhile(lambda batch: batch >= since, descend(join_path(self.root, "_commits"), len(_MARKER_LEVELS)))
+        return takewhile(lambda batch: batch >= since, descend(join_path(self.root, "_commits"), *_MARKER_LEVELS))
 
     def _save(self, table: BatchTable, name: str, batch: int, rows: DataFrame) -> None:
-        self._schemas[name] = rows.schema
+        self._schemas[name], options = rows.schema, {}
         if table.period:
             years = rows.withColumn("_year", F.year(table.period)).hint("rebalance", BUCKET, "_year")
             rows = years.drop("_year").sortWithinPartitions(BUCKET, table.period)
+        elif table.clustered_by:
+            rows = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, table.clustered_by)
+            options = {"parquet.block.row.count.limit": _CLUSTER_ROWS}
         folders = [BUCKET] if BUCKET in table.keys else None
-        rows.write.parquet(self._path(name, batch), mode="overwrite", partitionBy=folders)
+        rows.write.options(**options).parquet(self._path(name, batch), mode="overwrite", partitionBy=folders)
 
     def _scan(self, table: BatchTable, name: str, batches: list[int]) -> DataFrame:
         reader = self.spark.read.option("basePath", join_path(self.root, name))

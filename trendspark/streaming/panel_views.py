@@ -1,19 +1,20 @@
 """Tables derived from the return panel and kept current as the feed streams in.
 
-A micro-batch costs what it brings. The stored panel is laid out by asset bucket and date, and is only ever
-read within the buckets and dates concerned. Days that arrive in order continue a small state per asset and
-need no history at all. A late day, correction or withdrawal changes everything after it, so that one asset is
-replayed from its stored records.
+A micro-batch costs what it brings. Days that arrive in order continue a small state per asset and need no history
+at all. A late day, correction or withdrawal changes everything after it, so that one asset is replayed from its
+stored records. Each job lays these out for the way it reads them: by bucket, and then by date or by asset.
 """
 
 import datetime
 from abc import abstractmethod
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.functions.dates import business_month_end
+from trendspark.functions.text import is_among
 from trendspark.functions.trading import position_size
 from trendspark.jobs.running import write_tables
 from trendspark.models.kernels.running_signals import SignalTracker
@@ -31,6 +32,8 @@ from trendspark.sources.tables import DAILY_RETURNS
 from trendspark.streaming.job import StreamJob
 
 BUCKETS = 8
+# Up to so many late assets are named in the scan, which then skips all others. More are sought in their buckets.
+MOST_NAMED_ASSETS = 50_000
 
 _ASSET = ["asset", BUCKET]
 
@@ -41,6 +44,7 @@ RECORDS = BatchTable(
     schema="asset string, trade_date date, record_id bigint, ret double, bucket int",
     period="trade_date",
 )
+RECORDS_BY_ASSET = replace(RECORDS, period=None, clustered_by="asset")
 # ``seen_through`` is an asset's latest date with any record, and ``recent`` holds its last two observations.
 STATES = BatchTable(
     "states",
@@ -54,6 +58,7 @@ class PanelView(StreamJob):
     """A job whose table is a function of the stored panel. Its ``buckets`` stay as it was first started."""
 
     source = DAILY_RETURNS
+    records = RECORDS
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS):
         super().__init__(spark, output)
@@ -62,7 +67,7 @@ class PanelView(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         days = panel.current_panel(rows).withColumn(BUCKET, self._bucket)
-        self.restate(self.store.write(RECORDS, batch, days), batch)
+        self.restate(self.store.write(self.records, batch, days), batch)
 
     @abstractmethod
     def restate(self, arrived: DataFrame, batch: int) -> None:
@@ -70,7 +75,7 @@ class PanelView(StreamJob):
 
     def history(self, batch: int, buckets: list[int]) -> DataFrame:
         """The records in force in some buckets, those of the running batch included."""
-        return self.store.read(RECORDS, including=batch).where(F.col(BUCKET).isin(buckets))
+        return self.store.read(self.records, including=batch).where(F.col(BUCKET).isin(buckets))
 
 
 class MonthlyReturns(PanelView):
@@ -94,6 +99,7 @@ class AssetStates(PanelView):
     """A job that keeps a state for each asset, and whose table by default describes its latest observation."""
 
     result_table = STATES
+    records = RECORDS_BY_ASSET
 
     @abstractmethod
     def tracker(self) -> SignalTracker:
@@ -119,10 +125,15 @@ class AssetStates(PanelView):
         if self.store.next_batch():
             known = self.store.read(STATES).where(F.col(BUCKET).isin(_buckets_of(restarts)))
             late = restart.join(known, _ASSET).where(F.col("restart") <= F.col("seen_through")).select(*_ASSET)
-            if late_buckets := _buckets_of(late):
+            codes, buckets = late.limit(MOST_NAMED_ASSETS + 1).toArrow().to_pydict().values()
+            if len(codes) > MOST_NAMED_ASSETS:
                 known = known.join(late, _ASSET, "left_anti")
-                replayed = self.history(batch, late_buckets).join(late, _ASSET, "left_semi")
+                replayed = self.history(batch, _buckets_of(late)).join(late, _ASSET, "left_semi")
                 records = arrived.join(late, _ASSET, "left_anti").unionByName(replayed)
+            elif codes:
+                is_late = is_among("asset", codes)
+                replayed = self.history(batch, sorted(set(buckets))).where(is_late)
+                known, records = known.where(~is_late), arrived.where(~is_late).unionByName(replayed)
 
         observed = F.isnotnull("ret")
         additions = records.groupBy(*_ASSET).agg(
