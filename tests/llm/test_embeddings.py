@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import embeddings, least_reachable, with_clashing_columns
+from trendspark.llm import queries
 from trendspark.llm.binary_codes import Quantizer
 from trendspark.llm.embedding_duplicates import CosineRule, embedding_duplicate_groups
 from trendspark.llm.neighbours import ForestSettings, nearest_neighbours
@@ -16,7 +17,7 @@ from trendspark.llm.prefix_forest import PrefixForest
 
 def unusable_rows(dimension):
     spoiled = [[value, *[1.0] * (dimension - 1)] for value in (None, math.nan, math.inf, -math.inf)]
-    vectors = [None, [], [0.0] * dimension, [-0.0] * dimension, [1.0], *spoiled]
+    vectors = [None, [], [0.0] * dimension, [-0.0] * dimension, [0.0], *spoiled]
     return [(-1 - number, vector, 0) for number, vector in enumerate(vectors * 2)] + [(None, [1.0] * dimension, 0)]
 
 
@@ -62,6 +63,31 @@ def test_a_query_with_few_candidates_gets_them_all(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2.0), (0, 2, 2, 3.0)]
 
 
+def test_each_vector_length_is_searched_on_its_own(spark):
+    random, rows, links, neighbours = np.random.default_rng(3), [], [], []
+    for dimension, count in {4: 60, 3: 25, 1: 4, 300: 2, 9: 1}.items():
+        vectors, first = random.standard_normal((count, dimension)), len(rows)
+        vectors[-1] = vectors[0]
+        rows += [(first + number, vector, 0) for number, vector in enumerate(vectors)]
+        links += (first + np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.93, 1))).tolist()
+        neighbours += [(first + own, first + other) for own in range(count) for other, _ in nearest(vectors, own)]
+    table, least = embeddings(spark, rows), least_reachable(range(len(rows)), links)
+    found = nearest_neighbours(table, table, 10, ForestSettings(recall=1, n_trees=4)).orderBy("query_id", "rank")
+    assert found.select("query_id", "vec_id").collect() == neighbours
+    expected = [(own, np.ravel(links).tolist().count(own), least[own], least[own] == own) for own in least]
+    assert sorted(embedding_duplicate_groups(table).collect()) == expected
+
+
+def test_the_query_s_recall_on_a_whole_table(spark, medium):
+    rows = sorted(medium.rows("embeddings"), key=lambda row: row["vec_id"])
+    ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
+    asking = [place for place, vec_id in enumerate(ids) if vec_id % 100 == 0]
+    true = {(ids[place], ids[other]) for place in asking for other, _ in nearest(vectors, place)}
+    found = set(queries.nearest_embeddings(spark, medium.folder).select("query_id", "vec_id").collect())
+    assert Counter(query for query, _ in found) == {ids[place]: 10 for place in asking}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_code_estimates_are_unbiased_and_within_their_bound():
     first, aside = np.eye(63)[:2]
     pair = np.array([first, 0.93 * first + math.sqrt(1 - 0.93**2) * aside])

@@ -8,12 +8,14 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from trendspark.llm.arrays import pack_rows, unpack_rows
 from trendspark.llm.binary_codes import Quantizer
 from trendspark.llm.components import connected_components, local_roots
 from trendspark.llm.hot_keys import join_groups
-from trendspark.llm.vectors import sign_strings, to_matrix, usable_vectors, usual_dimension
+from trendspark.llm.sorting import run_bounds
+from trendspark.llm.tiles import TILE_COLUMNS, partner_ranges
+from trendspark.llm.vectors import sign_strings, to_matrix, usable_vectors
 from trendspark.sources.scratch import stage
 
 _VECTORS_PER_STEP = 2048
@@ -54,19 +58,19 @@ def embedding_duplicate_groups(vectors: DataFrame, rule: CosineRule = CosineRule
 
     Rows without a label, and those that :func:`~trendspark.llm.vectors.usable_vectors` leaves out, link with
     nothing and are kept. Rows that share an id count as one vector and get the same answer. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows. A cosine exists only between vectors of one length.
     """
-    dimension = usual_dimension(vectors)
-    usable = usable_vectors(vectors.where(F.col("label").isNotNull()), dimension, "label")
+    usable = usable_vectors(vectors.where(F.col("label").isNotNull()), "label")
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("low", "high")))
     usable = stage(usable.withColumn("fingerprint", fingerprint), "usable-vectors")
-    largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    search = _Search(rule, dimension, largest)
+    largest = usable.groupBy("label", "dimension").count().agg(F.max("count")).first()[0] or 0
+    searches = vectors.sparkSession.sparkContext.broadcast(_Searches(rule, largest))
 
-    first = F.min(F.struct(F.col("vec_id").alias("member"), F.xxhash64("label").alias("group"), "embedding"))
+    group = F.xxhash64("label", "dimension").alias("group")
+    first = F.min(F.struct(F.col("vec_id").alias("member"), group, "dimension", "embedding"))
     classes = usable.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("copies"))
-    classes = stage(search.with_codes(classes.select("fingerprint", "copies", "first.*")), "vector-classes")
-    found = stage(search.links(classes), "vector-links")
+    classes = stage(_with_codes(classes.select("fingerprint", "copies", "first.*"), searches), "vector-classes")
+    found = stage(_links(classes, searches, rule.hashing(largest)[0], rule.block_size), "vector-links")
 
     counts = found.groupBy(F.col("node").alias("member")).agg(F.sum("n_links").alias("to_others"))
     components = connected_components(found).withColumnRenamed("node", "member")
@@ -86,8 +90,48 @@ def embedding_duplicate_groups(vectors: DataFrame, rule: CosineRule = CosineRule
     )
 
 
+def _with_codes(classes: DataFrame, searches: Broadcast) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _VECTORS_PER_STEP):
+                for search, rows in searches.value.by_dimension(batch.slice(start, _VECTORS_PER_STEP)):
+                    yield search.encode(rows)
+
+    return classes.mapInArrow(encode, classes.withColumns({"code": F.lit(b""), "sides": F.lit(b"")}).schema)
+
+
+def _links(classes: DataFrame, searches: Broadcast, n_bands: int, block_size: int) -> DataFrame:
+    """Per tile and linked class: ``node``, its ``n_links`` there, and a ``parent`` that it is connected with."""
+
+    def run(step: Callable[..., pa.RecordBatch], rows: pa.RecordBatch, _: np.ndarray) -> pa.RecordBatch:
+        parts = searches.value.by_dimension(rows)
+        return pa.concat_batches([step(search, own, run_bounds(own["tile"].to_numpy())) for search, own in parts])
+
+    buckets = tiles.shared_buckets(classes, "sides", n_bands, 4, "group")
+    n_blocks = F.ceil(F.col("size") / block_size)
+    tiled = tiles.in_tiles(buckets, tiles.random_block(n_blocks), F.sequence(F.lit(0), n_blocks - 1))
+    coded = tiled.join(classes.select("member", "dimension", "code"), "member")
+    promising = tiles.map_tiles(coded, partial(run, _Search.screen), tiles.TILE_SCHEMA)
+    full = promising.join(classes.drop("fingerprint", "group"), "member")
+    return tiles.map_tiles(full, partial(run, _Search.verify), "node bigint, parent bigint, n_links bigint")
+
+
+class _Searches:
+    """One search for each vector length, made from the seed by each worker that meets that length."""
+
+    def __init__(self, rule: CosineRule, largest_label: int):
+        self._rule, self._largest_label, self._made = rule, largest_label, {}
+
+    def by_dimension(self, rows: pa.RecordBatch) -> Iterator[tuple["_Search", pa.RecordBatch]]:
+        dimensions = rows["dimension"].to_numpy()
+        for dimension in np.unique(dimensions).tolist():
+            if dimension not in self._made:
+                self._made[dimension] = _Search(self._rule, dimension, self._largest_label)
+            yield self._made[dimension], rows.filter(pa.array(dimensions == dimension))
+
+
 class _Search:
-    """The random rotation and hyperplanes of one run, and the steps that use them."""
+    """The random rotation and hyperplanes for one vector length, and what tasks do with them."""
 
     def __init__(self, rule: CosineRule, dimension: int, largest_label: int):
         random = np.random.default_rng(rule.seed)
@@ -95,27 +139,11 @@ class _Search:
         self._quantizer = Quantizer(dimension, random)
         self._planes = random.standard_normal((*rule.hashing(largest_label), dimension))
 
-    def with_codes(self, classes: DataFrame) -> DataFrame:
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _VECTORS_PER_STEP):
-                    rows = batch.slice(start, _VECTORS_PER_STEP)
-                    scaled, lengths = _scaled(rows)
-                    units = scaled / lengths[:, None]
-                    rows = rows.append_column("code", pack_rows(self._quantizer.encode(units)[:, None]))
-                    yield rows.append_column("sides", pack_rows(sign_strings(units, self._planes)))
-
-        return classes.mapInArrow(encode, classes.withColumns({"code": F.lit(b""), "sides": F.lit(b"")}).schema)
-
-    def links(self, classes: DataFrame) -> DataFrame:
-        """Per tile and linked class: ``node``, its ``n_links`` there, and a ``parent`` that it is connected with."""
-        buckets = tiles.shared_buckets(classes, "sides", len(self._planes), 4, "group")
-        n_blocks = F.ceil(F.col("size") / self._rule.block_size)
-        tiled = tiles.in_tiles(buckets, tiles.random_block(n_blocks), F.sequence(F.lit(0), n_blocks - 1))
-        coded = tiled.join(classes.select("member", "code"), "member")
-        promising = tiles.map_tiles(coded, self._screen, tiles.TILE_SCHEMA)
-        full = promising.join(classes.select("member", "copies", "embedding", "code", "sides"), "member")
-        return tiles.map_tiles(full, self._verify, "node bigint, parent bigint, n_links bigint")
+    def encode(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        scaled, lengths = _scaled(rows)
+        units = scaled / lengths[:, None]
+        rows = rows.append_column("code", pack_rows(self._quantizer.encode(units)[:, None]))
+        return rows.append_column("sides", pack_rows(sign_strings(units, self._planes)))
 
     def _pairs_in_play(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """Per tile with any: the rows compared, their partners, and which pairs the bound cannot rule out."""
@@ -123,7 +151,7 @@ class _Search:
         corners, rounded = self._quantizer.corrected_corners(codes), self._quantizer.rounded_vectors(codes)
         as_corner, as_rounded = self._quantizer.error_variances(codes, self._rule.cosine)
         reach = math.sqrt(-2 * math.log(self._rule.miss_chance)) / codes["factor"]
-        firsts, counts = tiles.partner_ranges(rows, offsets)
+        firsts, counts = partner_ranges(rows, offsets)
         for start, stop in pairwise(offsets.tolist()):
             left, right = slice(start, start + np.count_nonzero(counts[start:stop])), slice(firsts[start], stop)
             margins = reach[left, None] * np.sqrt(as_corner[left, None] + as_rounded[right])
@@ -132,14 +160,14 @@ class _Search:
             if in_play.any():
                 yield left, right, in_play
 
-    def _screen(self, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
+    def screen(self, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
         promising = np.zeros(rows.num_rows, bool)
         for left, right, in_play in self._pairs_in_play(rows, offsets):
             promising[left] |= in_play.any(axis=1)
             promising[right] |= in_play.any(axis=0)
-        return rows.select(tiles.TILE_COLUMNS).filter(pa.array(promising))
+        return rows.select(TILE_COLUMNS).filter(pa.array(promising))
 
-    def _verify(self, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
+    def verify(self, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
         ids, copies, bands = (rows[name].to_numpy() for name in ("member", "copies", "band"))
         sides = unpack_rows(rows["sides"], np.uint32)
         scaled, lengths = _scaled(rows)

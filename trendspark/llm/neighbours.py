@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.llm.prefix_forest import PrefixForest
-from trendspark.llm.vectors import to_matrix, usable_vectors, usual_dimension
+from trendspark.llm.vectors import to_matrix, usable_vectors
+from trendspark.operators.reshape import literal_table
 
 
 @dataclass(frozen=True)
@@ -36,20 +37,17 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. The score is the exact distance in double precision, ties go
     to the smaller id, and a query never finds its own id. With fewer than ``k`` candidates it gets them all.
     Rows that :func:`~trendspark.llm.vectors.usable_vectors` leaves out take no part, repeated rows count once,
-    and other columns are ignored.
+    other columns are ignored, and an empty table gives no rows. A distance exists only between vectors of one
+    length, so each length is searched on its own.
 
     Every vector is indexed once, in the shard that its id draws, so a mass of equal vectors spreads over all
     shards. A task builds one shard's forest at a time and streams all queries past it in batches.
     """
-    dimension = usual_dimension(vectors)
-    row_bytes = 8 * dimension + 12 * settings.n_trees
-    n_shards = max(settings.least_shards, math.ceil(vectors.count() * row_bytes / settings.shard_bytes))
-    indexed = usable_vectors(vectors, dimension).select(
-        "*", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int").alias("shard"), F.lit(0).alias("asks")
-    )
-    asking = usable_vectors(queries, dimension).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"), F.lit(1).alias("asks")
-    )
+    layout, n_shards = _shards_by_dimension(vectors, settings)
+    first, own = F.col("first_shard"), F.col("n_shards")
+    indexed, asking = (usable_vectors(rows).join(F.broadcast(layout), "dimension") for rows in (vectors, queries))
+    indexed = indexed.withColumns({"shard": first + F.pmod(F.xxhash64("vec_id"), own).cast("int"), "asks": F.lit(0)})
+    asking = asking.withColumns({"shard": F.explode(F.sequence(first, first + own - 1)), "asks": F.lit(1)})
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = forest_shard = None
@@ -63,7 +61,8 @@ def nearest_neighbours(
 
     found = (
         indexed.unionByName(asking)
-        .repartitionById(n_shards, "shard")
+        .drop(*layout.columns)
+        .repartitionById(max(n_shards, 1), "shard")
         .sortWithinPartitions("shard", "asks", "vec_id")
         .mapInArrow(search_shards, "query_id bigint, vec_id bigint, score double")
     )
@@ -71,6 +70,17 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _shards_by_dimension(vectors: DataFrame, settings: ForestSettings) -> tuple[DataFrame, int]:
+    """Each vector length's range of shards, and the number of all. The longest vector bounds its rows."""
+    lengths, ranges, n_before = vectors.select(F.size("embedding").alias("dimension")), [], 0
+    for dimension, count in sorted(lengths.where("dimension > 0").groupBy("dimension").count().collect()):
+        n_bytes = count * (8 * dimension + 12 * settings.n_trees)
+        n_shards = max(min(settings.least_shards, count), math.ceil(n_bytes / settings.shard_bytes))
+        ranges.append({"dimension": dimension, "first_shard": n_before, "n_shards": n_shards})
+        n_before += n_shards
+    return literal_table(vectors.sparkSession, ranges, "dimension int, first_shard int, n_shards int"), n_before
+
+
 def _runs_by_role(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
     """Sorted rows in runs of one shard's vectors or of its queries."""
     for batch in batches:

@@ -42,13 +42,13 @@ SELECT node AS doc_id, n_shingles, component_id, node = component_id AS kept FRO
 NEAR_DUPLICATE_EMBEDDINGS = f"""
 WITH RECURSIVE nodes AS (SELECT vec_id AS node FROM embeddings),
 usable AS MATERIALIZED (
-    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector, len(embedding) AS dimension
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
 ),
 links AS (
     SELECT a.vec_id AS node, b.vec_id AS other
-    FROM usable a JOIN usable b USING (label)
+    FROM usable a JOIN usable b USING (label, dimension)
     WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93
 ),{_COMPONENTS}
 SELECT node AS vec_id, count(other) AS n_links, component_id, node = component_id AS kept

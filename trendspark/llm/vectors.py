@@ -6,26 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usual_dimension(vectors: DataFrame) -> int:
-    """The most frequent length of ``embedding``, the least among equals; 1 if no row has any."""
-    length = F.size("embedding")
-    return vectors.where(length > 0).agg(F.mode(length, deterministic=True)).first()[0] or 1
+def usable_vectors(vectors: DataFrame, *carried: str) -> DataFrame:
+    """``vec_id``, ``embedding`` in double precision, the ``carried`` columns and the ``dimension``, once for each id.
 
-
-def usable_vectors(vectors: DataFrame, dimension: int, *carried: str) -> DataFrame:
-    """``vec_id``, ``embedding`` in double precision and the ``carried`` columns, once for each id.
-
-    Left out are rows without an id and vectors that are null, zero, of another length, or hold a null or
-    non-finite component. Of several usable vectors under one id the least counts.
+    Left out are rows without an id and vectors that are null, zero, or hold a null or non-finite component.
+    Of several usable vectors under one id the least counts.
     """
     embedding = F.col("embedding").cast("array<double>")
     # Spark orders NaN above infinity, and the extremes of an array skip its nulls.
     largest = F.greatest(F.array_max(embedding), -F.array_min(embedding))
-    complete = (F.size(embedding) == dimension) & (F.size(F.array_compact(embedding)) == dimension)
+    complete = F.size(F.array_compact(embedding)) == F.size(embedding)
     usable = vectors.where(F.col("vec_id").isNotNull() & complete & (largest > 0) & (largest < float("inf")))
     row = F.min(F.struct("embedding", *carried)).alias("row")
     once = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(row).select("vec_id", "row.*")
-    return once.withColumn("embedding", embedding)
+    return once.withColumns({"embedding": embedding, "dimension": F.size("embedding")})
 
 
 def to_matrix(embeddings: pa.Array) -> np.ndarray:
