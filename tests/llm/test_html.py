@@ -4,33 +4,21 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.layouts import ARTICLE, FIRST, LAYOUTS, SECOND
 from trendspark.llm import block_labeller
 from trendspark.llm.block_examples import LayoutComposer, training_examples
 from trendspark.llm.block_labeller import initial_weights, loss_and_gradients
 from trendspark.llm.html_blocks import BlockReader
 from trendspark.llm.html_extraction import LabellerSettings, extract_main_text
 from trendspark.llm.tables import PAGES
-
-FIRST = "Engineers finished the bridge in May, two years after the old one was swept away by a flood in the valley."
-SECOND = "Traffic returned the next morning, and the ferry that had served the town meanwhile made its last crossing."
-REMARK = "I crossed it yesterday with my children and must say that it looks far better than the old one ever did."
-LAYOUTS = {
-    "semantic": f"""<header><h1>Daily Paper</h1><nav><a>Home</a> <a>World</a></nav></header><main><article><header>
-        <h1>New bridge</h1></header><p>{FIRST}<div class="ad-slot">{REMARK}</div><p>{SECOND}
-        <section id="comments"><article><p>{REMARK}</p></article></section></article><aside><p>{REMARK}</aside></main>
-        <form><label>Name</label><button>Send</button></form><footer>{REMARK}</footer>""",
-    "classes": f"""<body class="has-sidebar"><div id="cookieBanner">{REMARK}</div><div class="post"><h1>New bridge</h1>
-        <p>{FIRST}</p><p>{SECOND}</p></div><div class="comment-list"><p>{REMARK}</p></div>
-        <div id=footer>Imprint</div>""",
-    "unmarked": f"""<body><div><ul><li><a>Start</a><li><a>World</a><li><a>Sport</a></ul></div><div class="x1">
-        <h1>New bridge</h1><p>{FIRST}</p><p>{SECOND}</p></div><div>© 2020 Daily Paper. All rights reserved.</div>""",
-}
+from trendspark.llm.tag_paths import common_marks
 
 
 @pytest.fixture(scope="module")
 def labeller():
     settings = LabellerSettings()
-    return block_labeller.train_labeller(training_examples([], 2000, 0), settings.units, settings.epochs, 0)
+    examples = training_examples([], settings.composed_pages, 0)
+    return block_labeller.train_labeller(examples, settings.units, settings.epochs, 0)
 
 
 @pytest.mark.parametrize(
@@ -54,26 +42,38 @@ def test_blocks(page, texts):
 
 def test_a_block_has_the_path_of_the_element_around_all_its_text():
     blocks = BlockReader().blocks("<div class='topBar x-y'><p><b>open<p><a>four</a> word<p><i id=ad>c</i></div>d")
-    around = {"", "div", ".top", ".bar", ".x", ".y", "p"}
-    assert [block.path for block in blocks] == [around | {"b"}, around, around | {"i", ".ad"}, {""}]
+    around = [("p", ()), ("div", (("top", "bar"), ("x", "y"))), ("", ())]
+    paths = [[(element.tag, element.names) for element in block.path.outwards()] for block in blocks]
+    assert paths == [[("b", ()), *around], around, [("i", (("ad",),)), *around], around[-1:]]
     assert blocks[1].link_share == pytest.approx(4 / 9)
 
 
 def test_gradients_equal_finite_differences():
     pages, labels = zip(*training_examples([], 3, seed=1))
-    random, given = np.random.default_rng(0), (block_labeller.Pages.of(pages), np.concatenate(labels))
-    weights = {name: random.normal(0, 0.3, own.shape) for name, own in initial_weights(3, random).items()}
+    marks = common_marks([block.path for block in blocks] for blocks in pages * 2)
+    random, given = np.random.default_rng(0), (block_labeller.Pages.of(pages, marks), np.concatenate(labels))
+    weights = {name: random.normal(0, 0.3, own.shape) for name, own in initial_weights(3, len(marks), random).items()}
     for name, gradient in loss_and_gradients(weights, *given)[1].items():
         step = random.normal(0, 1e-6, gradient.shape)
         up, down = (loss_and_gradients(weights | {name: weights[name] + s}, *given) for s in (step, -step))
         assert (up[0] - down[0]) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def kept_texts(labeller, page):
+    blocks = BlockReader().blocks(page)
+    (kept,) = block_labeller.label_blocks(labeller, [blocks])
+    return [block.text for block, keep in zip(blocks, kept) if keep]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_unseen_layouts(labeller, layout):
-    blocks = BlockReader().blocks(LAYOUTS[layout])
-    (kept,) = block_labeller.label_blocks(labeller, [blocks])
-    assert [block.text for block, keep in zip(blocks, kept) if keep] == ["New bridge", FIRST, SECOND]
+    assert kept_texts(labeller, LAYOUTS[layout]) == ARTICLE
+
+
+def test_no_number_of_unknown_wrappers_changes_a_page(labeller):
+    words = ["".join("xzq"[digit] for digit in number) for number in np.ndindex(*[3] * 7)]
+    for wrappers in ("".join(f"<div class={word}>" for word in words), f"<div class='{' '.join(words)}'>"):
+        assert kept_texts(labeller, wrappers + LAYOUTS["semantic"]) == ARTICLE
 
 
 def test_held_out_accuracy_on_other_prose(labeller):

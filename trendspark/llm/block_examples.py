@@ -1,14 +1,16 @@
 """Labelled pages for the block labeller, without annotation by hand.
 
 Pages whose markup says where the article is label themselves. Their texts are also set into composed
-layouts, many with uninformative markup, from which the labeller learns to go by wording, links and context.
+layouts, many with missing or misleading markup, from which the labeller learns to go by nesting, wording, links
+and context too.
 """
 
 import html
 import random
 from collections.abc import Sequence
+from itertools import compress, takewhile
 
-from trendspark.llm.html_blocks import Block, BlockReader
+from trendspark.llm.html_blocks import Block, BlockReader, Element
 
 Example = tuple[list[Block], list[bool]]
 """A page's blocks, and for each whether it belongs to the article."""
@@ -30,10 +32,16 @@ _FURNITURE_MARKS = frozenset(" ".join(_MARKS.values()).split()) - _ARTICLE_MARKS
 _NEUTRAL_TAGS = ("div", "div", "section")
 _NEUTRAL_CLASSES = "container wrapper row col inner box block page section left right top bottom site item text".split()
 
+# Words that make a name say what an element has or is about, not what it is; before that word and after it.
+_QUALIFIERS = "has with without no show hide use tag category template".split()
+_STATES = "open closed on off enabled disabled visible free layout".split()
+# Words that name a part of a thing, and leave it what it is.
+_PARTS = "list area box wrap wrapper container item body inner section block slot text content main".split()
+
 # Stock wording of page furniture.
 _LINK_TEXTS = ["Home", "News", "About us", "Contact", "Log in", "Shop", "Help", "Privacy policy", "Share", "Next"]
 _PHRASES = {
-    "header": ["Welcome to our site", "Skip to content", "News and opinion since 1998"],
+    "header": ["Welcome to our site", "Skip to content", "News and opinion since {year}"],
     "sidebar": ["Related articles", "Most read", "You may also like", "Categories"],
     "notice": [
         "We use cookies to improve your experience. By continuing to browse this site you accept our cookie policy.",
@@ -43,7 +51,7 @@ _PHRASES = {
     "advert": ["Advertisement", "Sponsored: buy now and save 20% on your first order!", "Click here for a free trial"],
     "form": ["Subscribe to our newsletter", "Your email address", "Sign up for updates", "Search this site"],
     "comments": ["Comments", "12 comments", "Leave a reply", "Join the discussion"],
-    "footer": ["© 2021 Example Media. All rights reserved.", "Copyright 2019 Example Inc.", "Powered by Example"],
+    "footer": ["© {year} {name}. All rights reserved.", "Copyright {year} {name}", "Powered by {name}", "Imprint"],
 }
 _STOCK_PROSE = (
     "The council met on Tuesday to discuss the plan, which had been delayed for more than a year.",
@@ -56,14 +64,23 @@ _ARTICLE_FLAG = ""
 
 
 def label_by_markup(blocks: Sequence[Block]) -> list[bool]:
-    """Whether the markup puts each block in the article. A page that marks no article has only False."""
+    """Whether the markup puts each block in the article. A page that marks none, or not plainly, has only False."""
+    found = {None: frozenset()}
+    paths = [_marks_around(block.path, found) for block in blocks]
+    wanted = {"article"} if any("article" in path for path in paths) else _ARTICLE_MARKS
+    marked = [not path.isdisjoint(wanted) for path in paths]
+    allowed = [{"header", ".header"} if "h1" in path else set() for path in paths]
+    labels = [is_marked and path & _FURNITURE_MARKS <= own for path, is_marked, own in zip(paths, marked, allowed)]
+    n_kept, n_marked = (sum(len(block.text) for block in compress(blocks, chosen)) for chosen in (labels, marked))
+    return labels if 2 * n_kept > n_marked else [False] * len(blocks)
 
-    def in_article(path: frozenset[str]) -> bool:
-        furniture = path & _FURNITURE_MARKS
-        is_headline = "h1" in path and furniture <= {"header", ".header"}
-        return not path.isdisjoint(_ARTICLE_MARKS) and (is_headline or not furniture)
 
-    return [in_article(block.path) for block in blocks]
+def _marks_around(path: Element, found: dict[Element | None, frozenset[str]]) -> frozenset[str]:
+    """The marks of page parts on a path. Those ``found`` for outer elements are reused."""
+    for element in reversed(list(takewhile(lambda element: element not in found, path.outwards()))):
+        own = {element.tag, *(f".{word}" for name in element.names for word in name)}
+        found[element] = found[element.parent] | own & (_ARTICLE_MARKS | _FURNITURE_MARKS)
+    return found[path]
 
 
 def training_examples(pages: Sequence[str], n_composed: int, seed: int) -> list[Example]:
@@ -88,27 +105,40 @@ class LayoutComposer:
     def __init__(self, prose: Sequence[str], seed: int):
         self._sources = [[text.replace(_ARTICLE_FLAG, "?") for text in prose] or _STOCK_PROSE] * 3 + [_STOCK_PROSE]
         self._random = random.Random(seed)
+        # Prose in words that never recur, so that an article is not known by its vocabulary.
+        self._sources.append([" ".join(self._made_up() for _ in range(20)) + "." for _ in range(2000)])
         self._prose, self._marked = _STOCK_PROSE, True
 
     def example(self, reader: BlockReader) -> Example:
         """A new page. Its middle is marked throughout or not at all, and so is the furniture around it."""
-        self._prose, self._marked = self._random.choice(self._sources), self._random.random() < 0.6
-        middle = self._some("sidebar", "advert", chance=0.25) + self._article() + self._some("comments", "sidebar")
-        if self._random.random() < 0.4:
-            middle = self._wrap("article", middle)
-        self._marked ^= self._random.random() < 0.25
+        self._prose, self._marked = self._random.choice(self._sources), self._chance(0.6)
+        mark = self._random.choice(["article"] * 4 + _MARKS["article"].split()) if self._marked else ""
+        article = self._element(mark, self._article(), self._misleading(self._marked and self._chance(0.2)))
+        if mark not in ("", "main", ".main", ".content") and self._chance(0.5):
+            # Beside a plainly marked article, other text needs no mark to be left out.
+            posts = self._posts()
+            article += posts if "<li>" in posts else self._element("", posts)
+        before = self._some("sidebar", "advert", chance=0.25)
+        middle = self._columns(before, article + self._some("comments"), self._some("sidebar"))
+        for _ in range(self._random.randint(0, 2)):
+            outer = self._random.choice(["main", ".main", ".content", "", ""]) if self._marked else ""
+            names = self._misleading(self._chance(0.5), any_word=mark in ("article", "main"))
+            middle = self._element(outer, middle, names)
+        self._marked ^= self._chance(0.25)
         before, after = self._some("notice", "header", "menu", "advert"), self._some("form", "menu", "footer", "notice")
-        page = before + middle + after
-        blocks = reader.blocks(page if self._random.random() < 0.1 else f"<html><body>{page}")
+        page = self._columns(before, middle, after)
+        if self._chance(0.15):
+            page = self._element(self._random.choice(["", "", "form"]), page, self._misleading(self._chance(0.5)))
+        blocks = reader.blocks(page if self._chance(0.1) else f"<html><body>{page}")
         labels = [_ARTICLE_FLAG in block.text for block in blocks]
         return [block._replace(text=block.text.replace(_ARTICLE_FLAG, "")) for block in blocks], labels
 
     def _article(self) -> str:
-        parts = [f"<h1>{_ARTICLE_FLAG}{self._words(2, 12)}</h1>"] if self._random.random() < 0.8 else []
-        if parts and self._random.random() < 0.25:
+        parts = [f"<h1>{_ARTICLE_FLAG}{self._words(2, 12)}</h1>"] if self._chance(0.8) else []
+        if parts and self._chance(0.25):
             parts = [self._wrap("header", parts[0])]
         parts += [self._article_part() for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14, 30)))]
-        return self._wrap("article", "".join(parts) + self._some("menu", "comments", "footer", chance=0.3))
+        return "".join(parts) + self._some("menu", "comments", "footer", chance=0.2)
 
     def _article_part(self) -> str:
         shapes = {
@@ -123,53 +153,92 @@ class LayoutComposer:
             "<blockquote><p>{long}</p></blockquote>": 1,
             "<pre><code>{short}</code></pre><figure><figcaption>{short}</figcaption></figure>": 0.5,
             "<table><tr><th>{short}<tr><td>{short}<td>{short}</table>": 0.5,
-            # Inside a marked article, even a bare link or the wording of a footer is part of it.
-            "<p>{stock}</p><p>{short}</p>": self._marked * 2,
+            # Inside a marked article, even a bare link or the wording of a menu or footer is part of it.
+            "<p>{stock}</p>": self._marked * 2,
+            "<p>{short} | {short} | {short}</p>": self._marked,
             "<p><a>{short}</a></p>": self._marked / 2,
         }
         (shape,) = self._random.choices(list(shapes), list(shapes.values()))
-        stock = self._random.choice(self._random.choice(list(_PHRASES.values())))
+        stock = self._random.choice(self._stock(self._random.choice(list(_PHRASES))).split(". "))
         texts = {"long": self._words(15, 60), "short": self._words(1, 9), "stock": stock}
         inset = self._some("advert", "sidebar", "form", "notice", chance=0.04)
         return shape.format(**{name: _ARTICLE_FLAG + text for name, text in texts.items()}) + inset
 
     def _some(self, *roles: str, chance: float = 0.5) -> str:
-        return "".join(self._wrap(role, self._furniture(role)) for role in roles if self._random.random() < chance)
+        return "".join(self._wrap(role, self._furniture(role)) for role in roles if self._chance(chance))
 
     def _furniture(self, role: str) -> str:
         if role == "menu":
             return self._links(2)
-        stock = self._random.choice(_PHRASES[role])
+        stock = self._stock(role)
         if role == "sidebar":
-            return f"<h3>{stock}</h3>{self._links(9)}" + f"<p>{self._words(5, 60)}</p>" * self._marked
+            teaser = self._random.choice(["<p>{}</p>", "<p>{}</p>", "<article><p>{}</p></article>"])
+            links = f"<h3>{stock}</h3>{self._links(9)}" if self._chance(0.7) or not self._marked else ""
+            return links + teaser.format(self._words(5, 60)) * self._marked
         if role == "comments":
-            counts = range(self._random.randint(1, 4))
-            posts = [(self._words(1, 2), self._words(4, 70)) for _ in counts]
-            if self._marked and self._random.random() < 0.5:
+            if self._marked and self._chance(0.5):
                 # Sites often mark each comment as an article of its own.
-                nested = self._random.random() < 0.5
-                return "".join(self._wrap("article" if nested else role, f"<p>{text}</p>") for _, text in posts)
+                nested = self._wrap(role, "<p>{}</p>"), self._wrap("article", "<p>{}</p>")
+                return self._posts("<article><p>{}</p></article>", *nested)
+            posts = [(self._words(1, 2), self._words(4, 70)) for _ in range(self._random.randint(1, 4))]
             signed = (f"<div>{who} says:<p>{text}</p><a>Reply</a></div>" for who, text in posts)
             return f"<h3>{stock}</h3>" + "".join(signed)
-        text = self._words(1, 60) if self._marked and self._random.random() < 0.5 else stock
+        text = self._words(1, 60) if self._marked and self._chance(0.5) else stock
         shapes = "{}", "<p>{}</p>", "<p>{}</p>" + self._links(2), "<h2><a>{}</a></h2>"
         return self._random.choice(shapes + ("<h1>{}</h1>",) * (role == "header")).replace("{}", text, 1)
 
+    def _posts(self, *more_shapes: str) -> str:
+        shape = self._random.choice(["<p>{}</p>", "<li>{}</li>", "<li><p>{}</p></li>", *more_shapes])
+        posts = "".join(shape.format(self._words(4, 70)) for _ in range(self._random.randint(1, 4)))
+        return self._element(self._random.choice(["ol", "ul"]), posts) if "<li>" in shape else posts
+
+    def _stock(self, role: str) -> str:
+        return self._random.choice(_PHRASES[role]).format(year=self._random.randint(1995, 2030), name=self._words(1, 3))
+
     def _links(self, most_words: int) -> str:
-        stock, counts = self._random.random() < 0.5, range(self._random.randint(1, 6))
+        stock, counts = self._chance(0.5), range(self._random.randint(1, 6))
         links = [self._random.choice(_LINK_TEXTS) if stock else self._words(1, most_words) for _ in counts]
-        if self._random.random() < 0.5:
+        if self._chance(0.5):
             return " | ".join(f"<a>{text}</a>" for text in links)
         return "<ul>" + "".join(f"<li><a>{text}</a></li>" for text in links) + "</ul>"
 
+    def _columns(self, *parts: str) -> str:
+        if self._chance(0.88):
+            return "".join(parts)
+        return "<table><tr><td>" + self._random.choice(["<td>", "<tr><td>"]).join(parts) + "</table>"
+
     def _wrap(self, role: str, inner: str) -> str:
-        mark = self._random.choice(_MARKS[role].split()) if self._marked else "."
-        # Made-up class names teach the labeller to disregard names that it does not know.
-        classes = [self._random.choice(_NEUTRAL_CLASSES), "".join(self._random.choices("bcdfghjklm", k=4))]
-        classes = self._random.sample(classes, self._random.randint(0, 2))
-        tag = self._random.choice(_NEUTRAL_TAGS) if mark.startswith(".") else mark
-        classes += [mark[1:]] * mark.startswith(".")
-        return f'<{tag} class="{" ".join(classes)}">{inner}</{tag}>'
+        return self._element(self._random.choice(_MARKS[role].split()) if self._marked else "", inner)
+
+    def _element(self, mark: str, inner: str, more_names: Sequence[str] = ()) -> str:
+        """An element whose tag is the mark, or one of whose names is built on it."""
+        names = [self._random.choice(_NEUTRAL_CLASSES), self._made_up(), f"{self._random.choice(_QUALIFIERS)}-x"]
+        names = [*self._random.sample(names, self._random.randint(0, 2)), *more_names]
+        if mark.startswith("."):
+            word, part, other = mark[1:], self._random.choice(_PARTS), self._made_up()
+            glued = word + self._random.choice([part, other]) if len(word) > 5 else word
+            before = self._random.choice([other, "main", "post", *_NEUTRAL_CLASSES[-6:]])
+            longer = f"{word}-{part}", f"{word}-{other}", f"{before}-{word}", glued
+            names.append(word if self._chance(0.4) else self._random.choice(longer))
+        tag = mark if mark.isalpha() else self._random.choice(_NEUTRAL_TAGS)
+        return f'<{tag} class="{" ".join(names)}">{inner}</{tag}>'
+
+    def _misleading(self, wanted: bool, any_word: bool = False) -> list[str]:
+        """A name that mentions furniture without being it. Around a plain article it may do so with ``any_word``."""
+        role = self._random.choice(["sidebar", "sidebar", "comments", *list(_MARKS)[1:]])
+        word = self._random.choice([role, *_MARKS[role].replace(".", "").split()[:4]])
+        forms = [f"{self._random.choice(_QUALIFIERS)}-{word}", f"{word}-{self._random.choice(_STATES)}"]
+        if any_word:
+            before = self._random.choice([self._made_up(), "content", "page", "and"])
+            forms += [f"{before}-{word}-{self._random.choice(_PARTS)}", f"{self._made_up()}-{word}"]
+        return [self._random.choice(forms)] if wanted else []
+
+    def _made_up(self) -> str:
+        """Such names teach the labeller to do without those that it does not know."""
+        return "".join(self._random.choices("bcdfghjklm", k=6))
+
+    def _chance(self, probability: float) -> bool:
+        return self._random.random() < probability
 
     def _words(self, least: int, most: int) -> str:
         words = []

@@ -11,58 +11,56 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trendspark.llm.arrays import offsets_of, owners_of, ranges
+from trendspark.llm.arrays import offsets_of, owners_of
 from trendspark.llm.block_examples import Example
 from trendspark.llm.html_blocks import Block
+from trendspark.llm.tag_paths import PathVectors, Tree, add_rows, common_marks
 from trendspark.llm.words import hash_words, split_words
 from trendspark.models.kernels import adam
 
-_TABLE_SHAPES = {"paths": (1 << 14, 12), "words": (1 << 12, 4)}
+_PATH_WIDTH = 16
+_WORD_ROWS, _WORD_WIDTH = 1 << 12, 4
+_PHRASE_WORDS = 3
 _N_MEASURES = 5
 _DIRECTIONS = ("forward", "backward")
 _PAGES_PER_STEP = 48
-_TRAINING_BLOCKS = 48
-_LEARNING_RATE = 0.04
+_TRAINING_BLOCKS = 80
+_LEARNING_RATE = 0.03
+_WEIGHT_DECAY = 0.002
 
 Weights = dict[str, np.ndarray]
 
 
 class Pages(NamedTuple):
-    """The blocks of some pages as numbers. A bag is each block's rows of a vector table, with offsets."""
+    """The blocks of some pages as numbers. ``words`` lists each block's rows of the word table."""
 
-    bags: dict[str, tuple[np.ndarray, np.ndarray]]
+    tree: Tree
+    words: np.ndarray
+    n_words: np.ndarray
     measures: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, pages: Sequence[Sequence[Block]]) -> "Pages":
+    def of(cls, pages: Sequence[Sequence[Block]], known_marks: np.ndarray) -> "Pages":
         """Encode pages that have at least one block among them."""
         texts, paths, link_shares, levels_up = zip(*(block for blocks in pages for block in blocks))
         words, word_offsets = split_words(pc.ascii_lower(pa.array(texts, pa.string())))
-        numbers = {path: number for number, path in enumerate(dict.fromkeys(paths))}
-        marks = pa.array([sorted(path) for path in numbers])
-        path_of, mark_offsets = np.array([numbers[path] for path in paths]), marks.offsets.to_numpy()
-        n_marks = np.diff(mark_offsets)[path_of]
-        hashed = {
-            "paths": (hash_words(marks.flatten())[ranges(mark_offsets[path_of], n_marks)], offsets_of(n_marks)),
-            "words": (hash_words(words), word_offsets),
-        }
-        bags = {name: (ids.view(np.int64) & (_TABLE_SHAPES[name][0] - 1), ends) for name, (ids, ends) in hashed.items()}
         n_words, ends_sentence = np.diff(word_offsets), [text[-1] in ".!?。" for text in texts]
         measures = np.log(n_words.clip(max=100)) / 3, n_words < 4, ends_sentence, link_shares, np.less(levels_up, 2)
-        return cls(bags, np.column_stack(measures).astype(np.float32), np.array([len(blocks) for blocks in pages]))
+        rows, lengths = hash_words(words).view(np.int64) & (_WORD_ROWS - 1), np.array(list(map(len, pages)))
+        return cls(Tree.of(paths, known_marks), rows, n_words, np.column_stack(measures).astype(np.float32), lengths)
 
 
 def label_blocks(weights: Weights, pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     """For each page, which of its blocks belong to the article. Pages are read whole, however long."""
-    verdicts = _Pass(weights, Pages.of(pages)).logits > 0 if any(pages) else np.empty(0, bool)
+    verdicts = _Pass(weights, Pages.of(pages, weights["marks"])).logits > 0 if any(pages) else np.empty(0, bool)
     return np.split(verdicts, np.cumsum([len(blocks) for blocks in pages]))[:-1]
 
 
-def initial_weights(units: int, random: np.random.Generator) -> Weights:
+def initial_weights(units: int, n_marks: int, random: np.random.Generator) -> Weights:
     """Random layers. The vector tables start at zero, so that what training never meets has no effect."""
-    width = sum(columns for _, columns in _TABLE_SHAPES.values()) + _N_MEASURES + 1
-    weights = {name: np.zeros(shape) for name, shape in _TABLE_SHAPES.items()}
+    width = _PATH_WIDTH + _WORD_WIDTH + _N_MEASURES + 1
+    weights = {"paths": np.zeros((n_marks, 2 * _PATH_WIDTH)), "words": np.zeros((_WORD_ROWS, _WORD_WIDTH))}
     weights |= {name: random.normal(0, (width + units) ** -0.5, (width + units, 4 * units)) for name in _DIRECTIONS}
     weights["output"] = random.normal(0, 0.3, width + 2 * units)
     return {name: values.astype(np.float32) for name, values in weights.items()}
@@ -78,19 +76,22 @@ def train_labeller(examples: Sequence[Example], units: int, epochs: int, seed: i
     ]
     # A step takes as long as its longest page, so pages of similar length go together.
     by_length = np.argsort([len(labels) for _, labels in stretches] + random.normal(0, 3, len(stretches)))
-    steps = []
+    steps, marks = [], common_marks([block.path for block in blocks] for blocks, _ in examples)
     for chosen in np.array_split(by_length, -(-len(stretches) // _PAGES_PER_STEP)):
         pages, labels = zip(*(stretches[number] for number in chosen))
-        steps.append((Pages.of(pages), np.concatenate(labels)))
+        steps.append((Pages.of(pages, marks), np.concatenate(labels)))
 
-    weights = initial_weights(units, random)
+    weights = initial_weights(units, len(marks), random)
     moments = {name: (np.zeros_like(values), np.zeros_like(values)) for name, values in weights.items()}
     order = np.concatenate([random.permutation(len(steps)) for _ in range(epochs)])
     sizes = adam.step_sizes(np.arange(1, len(order) + 1), _LEARNING_RATE) * np.linspace(1, 0.05, len(order))
     for step, size in zip(order, sizes.astype(np.float32)):
         for name, gradient in loss_and_gradients(weights, *steps[step])[1].items():
             adam.update(weights[name], *moments[name], gradient, size)
-    return weights
+        weights["paths"][:, :_PATH_WIDTH] *= 1 - _WEIGHT_DECAY
+        # An element may fade what it inherits, but never amplify it.
+        np.maximum(weights["paths"][:, _PATH_WIDTH:], 0, out=weights["paths"][:, _PATH_WIDTH:])
+    return weights | {"marks": marks}
 
 
 def loss_and_gradients(weights: Weights, pages: Pages, labels: np.ndarray) -> tuple[float, Weights]:
@@ -103,13 +104,10 @@ def loss_and_gradients(weights: Weights, pages: Pages, labels: np.ndarray) -> tu
     for name, by_own in zip(_DIRECTIONS, np.hsplit(by_hidden, 2)):
         gradients[name], through = run.directions[name].backpropagate(by_own)
         by_input += through
-    column = 0
-    for name, (ids, offsets) in pages.bags.items():
-        columns = weights[name].shape[1]
-        by_bag = (by_input[:, column : column + columns] * _bag_scales(name, offsets))[owners_of(np.diff(offsets))]
-        gradients[name] = np.zeros_like(weights[name])
-        np.add.at(gradients[name].reshape(-1), (ids[:, None] * columns + np.arange(columns)).ravel(), by_bag.ravel())
-        column += columns
+    by_path, by_words, _ = np.hsplit(by_input, [_PATH_WIDTH, _PATH_WIDTH + _WORD_WIDTH])
+    gradients |= {"paths": run.paths.backpropagate(by_path), "words": np.zeros_like(weights["words"])}
+    by_sum = by_words * (1 - run.wording**2) * run.word_shares
+    add_rows(gradients["words"], pages.words, by_sum[owners_of(pages.n_words)])
     return float(np.mean(np.logaddexp(0, run.logits) - run.logits * labels)), gradients
 
 
@@ -117,10 +115,13 @@ class _Pass:
     """The network's values on some pages."""
 
     def __init__(self, weights: Weights, pages: Pages, for_training: bool = False):
-        vectors = [
-            np.add.reduceat(weights[name].take(ids, axis=0), offsets[:-1]) * _bag_scales(name, offsets)
-            for name, (ids, offsets) in pages.bags.items()
-        ]
+        self.paths = PathVectors(weights["paths"], pages.tree)
+        # The words of a short phrase add up; those of a longer text are averaged, as there may be any number.
+        self.word_shares = np.float32(_PHRASE_WORDS / np.maximum(pages.n_words, _PHRASE_WORDS))[:, None]
+        word_sums = np.add.reduceat(weights["words"].take(pages.words, axis=0), offsets_of(pages.n_words)[:-1])
+        # Squashed, so that one word said over and over cannot outweigh the markup.
+        self.wording = np.tanh(word_sums * self.word_shares)
+        vectors = self.paths.vectors, self.wording
         self.inputs = np.column_stack([*vectors, pages.measures, np.ones(len(pages.measures), np.float32)])
         self.directions = {
             name: _Direction(weights[name], self.inputs, pages.lengths, name, for_training) for name in _DIRECTIONS
@@ -171,10 +172,5 @@ class _Direction:
         return np.hstack([self._inputs, previous]).T @ by_sums, by_sums @ self._kernel.T
 
 
-def _bag_scales(name: str, offsets: np.ndarray) -> np.ndarray | float:
-    """Words are averaged, as there may be any number. Marks are summed, so one counts the same at any depth."""
-    return (1 / np.diff(offsets)[:, None]).astype(np.float32) if name == "words" else 1.0
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -6,6 +6,7 @@ Real pages leave elements open and close others twice, so the scan never fails a
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 _BLOCK_TAGS = frozenset(
@@ -38,18 +39,36 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _REMEMBERED = 100_000
-_MOST_PATH_MARKS = 256
+
+
+class Element:
+    """A tag with the ``names`` in its class, id and role, each cut into words, and the element around it.
+
+    A path is its innermost element, so paths share their beginnings and take linear memory at any depth.
+    """
+
+    __slots__ = ("parent", "tag", "names", "depth")
+
+    def __init__(self, parent: "Element | None", tag: str, names: tuple[tuple[str, ...], ...]):
+        self.parent, self.tag, self.names, self.depth = parent, tag, names, parent.depth + 1 if parent else 0
+
+    def outwards(self) -> Iterator["Element"]:
+        """This element and all around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Block(NamedTuple):
     """A run of text between block-level tags.
 
-    ``path`` holds the enclosing tags, and the words of their class, id and role with a leading dot.
+    ``path`` is the innermost element around all its text.
     ``levels_up`` counts the elements around it that do not also hold the previous block.
     """
 
     text: str
-    path: frozenset[str]
+    path: Element
     link_share: float
     levels_up: int
 
@@ -60,12 +79,12 @@ class _Tag(NamedTuple):
     opens: bool
     is_block: bool
     hides: bool
-    marks: frozenset[str]
+    names: tuple[tuple[str, ...], ...]
 
 
 class _Open(NamedTuple):
     name: str
-    path: frozenset[str]
+    path: Element
     hidden: bool
     block_depth: int
 
@@ -75,13 +94,14 @@ class BlockReader:
 
     def __init__(self):
         self._tags: dict[str, _Tag] = {}
-        self._paths: dict[tuple[frozenset[str], frozenset[str]], frozenset[str]] = {}
+        self._paths: dict[tuple, Element] = {}
+        self._root = Element(None, "", ())
 
     def blocks(self, page: str) -> list[Block]:
         """All visible text in page order, with character references decoded and white space collapsed."""
         if len(self._tags) + len(self._paths) > _REMEMBERED:
             self._tags, self._paths = {}, {}
-        stack, open_counts = [_Open("", frozenset({""}), False, 0)], defaultdict(int)
+        stack, open_counts = [_Open("", self._root, False, 0)], defaultdict(int)
         blocks, pieces, linked = [], [], 0
         # The deepest element around all text of the current block, and the least depth since the last text.
         holder, holder_depth, levels_up, least_depth = None, 0, 0, 0
@@ -106,7 +126,7 @@ class BlockReader:
                     linked += len(pieces[-1].strip()) if open_counts["a"] else 0
             if source is None:
                 continue
-            name, closes, opens, is_block, hides, marks = self._tags.get(source) or self._read_tag(source)
+            name, closes, opens, is_block, hides, names = self._tags.get(source) or self._read_tag(source)
             if is_block and holder is not None:
                 joined = " ".join("".join(pieces).split())
                 blocks.append(Block(joined, holder.path, min(linked / len(joined), 1.0), levels_up))
@@ -122,26 +142,23 @@ class BlockReader:
                 while is_block and stack[stack[-1].block_depth].name in _ENDS.get(name, ()):
                     least_depth = close_from(stack[-1].block_depth)
                 parent = stack[-1]
-                path = self._paths.get((parent.path, marks)) or self._extend_path(parent.path, marks)
+                step = parent.path, name, names
+                path = self._paths.get(step) or self._paths.setdefault(step, Element(*step))
                 stack.append(_Open(name, path, parent.hidden or hides, len(stack) if is_block else parent.block_depth))
                 open_counts[name] += 1
         return blocks
 
-    def _extend_path(self, path: frozenset[str], marks: frozenset[str]) -> frozenset[str]:
-        # Without a bound, endless nesting under ever new names would take quadratic memory.
-        return self._paths.setdefault((path, marks), path | marks if len(path) < _MOST_PATH_MARKS else path)
-
     def _read_tag(self, source: str) -> _Tag:
         head = _TAG_NAME.match(source)
         name, closes = head[1].lower(), source.startswith("/")
         given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source, head.end())}
         # Classes of the whole page, such as has-sidebar, say nothing about any one block.
-        names = "" if name in ("html", "body") else " ".join(given.get(key, "") for key in ("class", "id", "role"))
-        marks = frozenset({name, *(f".{word.lower()}" for word in _NAME_WORD.findall(names))})
+        listed = "" if name in ("html", "body") else " ".join(given.get(key, "") for key in ("class", "id", "role"))
+        names = tuple(filter(None, (tuple(map(str.lower, _NAME_WORD.findall(own))) for own in listed.split())))
         hides = name in _UNRENDERED_TAGS or "hidden" in given or bool(_INVISIBLE_STYLE.search(given.get("style", "")))
         self_closed = name in _UNRENDERED_TAGS and source.endswith("/")
         opens = not (closes or self_closed or name in _VOID_TAGS or name == "head")
-        return self._tags.setdefault(source, _Tag(name, closes, opens, name in _BLOCK_TAGS, hides, marks))
+        return self._tags.setdefault(source, _Tag(name, closes, opens, name in _BLOCK_TAGS, hides, names))
 
 
 def _decoded(text: str) -> str:

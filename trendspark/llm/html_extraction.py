@@ -25,7 +25,7 @@ class LabellerSettings:
 
     sample_pages: int = 400
     sample_page_bytes: int = 256 << 10
-    composed_pages: int = 2000
+    composed_pages: int = 3000
     units: int = 16
     epochs: int = 6
     seed: int = 0
