@@ -1,7 +1,10 @@
-"""From raw documents to a plan of training sequences: filter, deduplicate, mask, mix and pack.
+"""From raw documents to training sequences: filter, deduplicate, mask, mix and pack.
 
 Each stage takes all that its predecessor kept. Its result is written as Parquet to the cluster's shared
 folder and read again, so a lost executor never costs more than part of one stage.
+
+Every stage reads whole texts of any length and gives no rows for an empty table. Further columns, whatever their
+names, pass through all stages but the last, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,36 +12,50 @@ from pyspark.sql import functions as F
 
 from trendspark.llm.mixing import cycled_weights, mix_documents
 from trendspark.llm.near_duplicates import drop_near_duplicates
+from trendspark.llm.packing import assemble_sequences, pack_pieces
 from trendspark.llm.personal_data import redact_personal_data
 from trendspark.llm.quality import drop_low_quality
-from trendspark.llm.queries import SOURCE_WEIGHTS, packing_plan, training_labels
+from trendspark.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, checked_pieces, training_labels
 from trendspark.llm.tables import DOCUMENTS
 from trendspark.sources.scratch import stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality ranker accepts. If none of them is labelled bad, all stay."""
+    """Keep the documents that the quality ranker accepts. If none of them is labelled bad, all stay.
+
+    A null text is judged as empty. Equal texts, repeated rows among them, stay or go together.
+    """
     return drop_low_quality(docs, training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose five-word shingles are 0.8 alike. Texts without words all stay."""
+    """Keep the least id of each group whose five-word shingles are 0.8 alike. Texts without words all stay.
+
+    Rows that repeat an id become one, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and count the characters anew. A null text keeps its count."""
+    """Replace personal data by markers and count the characters anew. A null text keeps its count.
+
+    Every row stays, also a repeated one or one without an id.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words. Repeats keep their id."""
+    """Drop and repeat documents until each source has its share of the words. Repeats keep their id.
+
+    A null text has no words, null is a source of its own, and a repeated row is drawn like any other.
+    """
     return mix_documents(docs, cycled_weights(SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeats included, in sequences of 4096 tokens. A null text is one end token."""
-    return packing_plan(docs)
+    """Place the token ``ids`` of every row, repeats included, in sequences of 4096. A null text is one end token."""
+    placed = pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -56,3 +73,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Run the pipeline and write its training sequences, one row each, to a new Parquet folder that outlasts it."""
+    assemble_sequences(run(spark, sf_dir)).write.parquet(output)
+    return spark.read.parquet(output)

@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from trendspark.llm.hash_arrays import HashTable, Shard
-from trendspark.llm.language_model import CountingSettings, LanguageModel, score_texts, train_language_model
+from trendspark.llm.language_model import CountingSettings, load_language_model, score_texts, train_language_model
 from trendspark.llm.ngram_counts import Grams, ParcelCodec
 
 START, END = " start", " end"
@@ -82,7 +82,8 @@ UNSEEN = [(200 + n, prose(f"unseen {n}", 40) + " Zzz") for n in range(20)]
 def test_scores_equal_the_textbook_recursion_on_either_path(spark, tmp_path, spark_settings, settings):
     training, everything = TRAINING + odd_rows(), TRAINING + UNSEEN + odd_rows()
     train_language_model(with_clashing_columns(documents(spark, training)), f"{tmp_path}/a model", settings)
-    model, docs = LanguageModel.load(spark, f"{tmp_path}/a model"), with_clashing_columns(documents(spark, everything))
+    model = load_language_model(spark, f"{tmp_path}/a model")
+    docs = with_clashing_columns(documents(spark, everything))
     textbook = TextbookModel([row[1] for row in training], settings.order)
     assert (model.n_tokens, model.n_types) == (textbook.seen.total(), len(textbook.seen))
     assert_scores(score_texts(docs, model), everything, textbook)
@@ -109,7 +110,7 @@ def test_held_out_sentences_are_likelier_in_their_own_word_order(spark, tmp_path
 def test_empty_tables_and_unfinished_models(spark, tmp_path):
     nothing, rows = documents(spark, []), [(1, "some words"), (2, None)]
     with pytest.raises(FileNotFoundError):
-        LanguageModel.load(spark, str(tmp_path))
+        load_language_model(spark, str(tmp_path))
     model = train_language_model(nothing, str(tmp_path))
     assert_scores(score_texts(documents(spark, rows), model), rows, TextbookModel([], 3))
     assert score_texts(nothing, model).collect() == score_texts(nothing, model, 0).collect() == []

@@ -7,9 +7,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, least_reachable, odd_rows, prose, with_clashing_columns
-from trendspark.llm import setsketch
+from trendspark.llm import setsketch, tiles
 from trendspark.llm.arrays import offsets_of
 from trendspark.llm.components import LINK_SCHEMA, connected_components
 from trendspark.llm.near_duplicates import NearDuplicateRule, drop_near_duplicates, near_duplicate_groups
@@ -102,3 +103,18 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(row["doc_id"] for row in kept.collect()) == Counter([1, 2, -5, *range(900, 905), None, None])
+
+
+def test_long_near_copies_meet_in_tiles_of_bounded_text(spark, monkeypatch):
+    shared, tile_bytes, map_tiles = prose("long", 20_000), [], tiles.map_tiles
+
+    def measuring(tiled, *arguments):
+        if "text" in tiled.columns:
+            tile_bytes.extend(row[1] for row in tiled.groupBy("tile").agg(F.sum(F.length("text"))).collect())
+        return map_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(tiles, "map_tiles", measuring)
+    docs = documents(spark, [(number, f"{shared} copy {number}") for number in range(120)])
+    groups = near_duplicate_groups(docs, NearDuplicateRule(block_size=128))
+    assert {row["component_id"] for row in groups.collect()} == {0}
+    assert max(tile_bytes) < 40 * len(shared)

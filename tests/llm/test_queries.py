@@ -6,24 +6,26 @@ import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 import duckdb
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from tests.brute_force.formulas import grouped
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_personal_data import PATTERNS, by_patterns
 from tests.llm.test_quality import corpus_rows, is_good
-from tests.llm.test_tokens import WORD_BPE, whole_ids
+from tests.llm.test_tokens import BYTE_BPE, WORD_BPE, whole_ids
 from trendspark.llm import queries, sql
 from trendspark.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from trendspark.sources.scratch import stage
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
 COLUMNS = {
-    corpus_pipeline.run: PIECES,
+    corpus_pipeline.run: f"{PIECES}, ids binary",
     queries.packed_sequences: PIECES,
     queries.document_licenses: "doc_id bigint, licenses string, n_matches bigint, containment double",
     queries.page_texts: "page_id bigint, url string, text string, n_chars bigint",
@@ -97,6 +99,44 @@ def test_page_texts_are_the_contents_of_their_articles(spark, medium):
     assert_same_rows(queries.page_texts(spark, medium.folder), expected, "page_id")
 
 
+def checksum(ids):
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_packed_pieces_and_token_files_hold_every_document_s_ids(spark, small):
+    ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in small.rows("documents")))
+    pieces = [
+        {"doc_id": doc_id, "piece": start // 4096, "start": start, "length": len(own[start : start + 4096])}
+        | {"ids_crc32": checksum(own[start : start + 4096])}
+        for doc_id, own in zip(ids, whole_ids(WORD_BPE, texts, 1))
+        for start in range(0, len(own), 4096)
+    ]
+    packed = queries.packed_sequences(spark, small.folder)
+    assert_same_rows(packed.drop("sequence_id", "offset"), pieces, "doc_id piece")
+    encoded = whole_ids(BYTE_BPE, texts, 0)
+    manifest = zip(ids, accumulate(map(len, encoded), initial=0), map(len, encoded), map(checksum, encoded))
+    assert sorted(queries.token_file_manifest(spark, small.folder).collect()) == list(manifest)
+
+
+def test_the_mix_has_its_targets_and_crosses_each_integer_once(spark, medium):
+    docs = {row["doc_id"]: row for row in medium.rows("documents")}
+    by_source = dict(sorted(grouped(rows_of(queries.source_mix(spark, medium.folder)), "source").items()))
+    words = {doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", row["text"] or "")) for doc_id, row in docs.items()}
+    sizes = np.array([sum(words[row["doc_id"]] for row in grouped(docs.values(), "source")[own]) for own in by_source])
+    weights, capped = np.resize([1.0, 2, 3], len(sizes)), np.zeros(len(sizes), bool)
+    for _ in sizes:
+        left = sizes.sum() - 3 * sizes[capped].sum()
+        targets = np.where(capped, 3 * sizes, left * weights / weights[~capped].sum())
+        capped = targets >= 3 * sizes
+    for rows, size, target in zip(by_source.values(), sizes, targets):
+        assert all((row["source_size"], row["target"]) == (size, pytest.approx(target)) for row in rows)
+        assert all(row["taken"] == row["copies"] * words[row["doc_id"]] <= 3 * row["size"] for row in rows)
+        # One offset explains all copies exactly if their running surplus stays within a band of width 1.
+        by_size = grouped(rows, "size", order="size").values()
+        surplus = [sum(row["copies"] - target / size for row in own) for own in by_size]
+        assert np.ptp(np.cumsum([0, *surplus])) < 1 + 1e-9
+
+
 def test_quality_on_held_out_labels(spark, medium):
     scores = {row["doc_id"]: row for row in rows_of(queries.quality_scores(spark, medium.folder))}
     held_out = {doc_id for doc_id in scores if zlib.crc32(str(doc_id).encode()) % 4 == 2}
@@ -129,3 +169,19 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     lengths = map(len, whole_ids(WORD_BPE, [row["text"] for row in seen["source_mixing"]], 1))
     assert sum(row["length"] for row in seen["packing"]) == sum(lengths)
     assert Counter(row["doc_id"] for row in seen["packing"] if row["piece"] == 0) == mixed
+
+    documents(spark, rows).write.parquet(DOCUMENTS.path(str(tmp_path)))
+    sequences = rows_of(corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/sequences"))
+    masked_ids = whole_ids(WORD_BPE, [row["text"] for row in seen["pii"]], 1)
+    allowed = {
+        (row["doc_id"], tuple(ids[start : start + 4096]))
+        for row, ids in zip(seen["pii"], masked_ids)
+        for start in range(0, len(ids), 4096)
+    }
+    written = {
+        (doc_id, tuple(ids))
+        for row in sequences
+        for doc_id, ids in zip(row["doc_ids"], np.split(np.frombuffer(row["ids"], "<i4"), row["offsets"][1:]))
+    }
+    taken = {doc_id for doc_id, _ in written}
+    assert len(taken) > 100 and written == {piece for piece in allowed if piece[0] in taken}

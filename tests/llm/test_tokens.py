@@ -142,3 +142,10 @@ def test_an_overlong_piece_is_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 11)], "doc_id bigint, piece int, length bigint")
     with pytest.raises(Exception, match="1 to 10 tokens"):
         packing.pack_pieces(pieces, 10).collect()
+
+
+def test_packing_carries_columns_of_any_name(spark):
+    pieces = with_clashing_columns(spark.range(5).selectExpr("id AS doc_id", "0 AS piece", "3 AS length", "1 AS tie"))
+    placed = packing.pack_pieces(pieces, 7)
+    assert sorted(placed.drop("sequence_id", "offset").collect()) == pieces.drop("sequence_id", "offset").collect()
+    assert sorted(row["offset"] for row in placed.collect()) == [0, 0, 0, 3, 3]

@@ -66,14 +66,6 @@ class LanguageModel:
     n_bytes: int = 0
     tallies: list[list[int]] | None = None
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
-        """The model that :func:`train_language_model` wrote to ``path``, if it got to its end."""
-        description = filesystem.read_note(spark, filesystem.join_path(path, _DESCRIPTION))
-        if description is None:
-            raise FileNotFoundError(f"{path} holds no complete language model")
-        return cls(**json.loads(description) | {"folder": filesystem.qualified(spark, path)})
-
     @property
     def n_types(self) -> int:
         """The number of distinct training tokens."""
@@ -116,6 +108,14 @@ def train_language_model(docs: DataFrame, path: str, settings: CountingSettings
     return model
 
 
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`train_language_model` wrote to ``path``, if it got to its end."""
+    description = filesystem.read_note(spark, filesystem.join_path(path, _DESCRIPTION))
+    if description is None:
+        raise FileNotFoundError(f"{path} holds no complete language model")
+    return LanguageModel(**json.loads(description) | {"folder": filesystem.qualified(spark, path)})
+
+
 def score_texts(docs: DataFrame, model: LanguageModel, most_mapped_bytes: int = MOST_MAPPED_BYTES) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known`` to the model, two log10 probabilities and the ``perplexity``.
 

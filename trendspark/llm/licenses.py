@@ -58,7 +58,8 @@ def scan_licenses(
 
     Case, punctuation and line breaks do not matter. Of matches that overlap, only the best supported stays, so
     one notice never yields two versions of a license. Null and empty texts match nothing. Repeated rows and
-    null ids stay; other columns are ignored. The catalogue goes to every task, and no text is shuffled.
+    null ids stay; other columns are ignored; an empty table gives no rows. The catalogue goes to every task, and no
+    text is shuffled.
     """
     if len(templates) > MOST_TEMPLATES or sum(len(text) for _, text in templates) > MOST_CATALOGUE_CHARACTERS:
         raise ValueError("the catalogue is too large to send to every task; scan for it in parts")

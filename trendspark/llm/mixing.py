@@ -56,7 +56,7 @@ def plan_mix(
 
     A null text has size 0, and null is a source of its own. A source without words or weight gets no
     copies. Repeated rows and rows without an id are planned like any other; other columns are ignored.
-    The plan depends on the rows and the seed only.
+    The plan depends on the rows and the seed only, and an empty table gives no rows.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return _plan(stage(sizes, "document-sizes"), weighting, budget_share, most_repeats, seed)

@@ -43,6 +43,7 @@ from trendspark.sources.scratch import stage
 
 _PAIRS_PER_STEP = 1 << 13
 _SHINGLES_PER_PRODUCT = 2048
+_SHINGLES_PER_PLACE = 2048
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ class NearDuplicateRule:
     """Documents link if their sets of ``shingle_words``-word shingles have this Jaccard ``similarity`` or more.
 
     The bands and the likelihood test each overlook a pair right at the threshold with ``miss_chance``
-    at most, and a closer pair far more rarely. ``block_size`` changes only how work is divided.
+    at most, and a closer pair far more rarely. ``block_size`` changes only how work is divided: a block has so
+    many places, and a long text takes one for every 2048 of its shingles, which bounds a task's memory.
     """
 
     shingle_words: int = 5
@@ -77,7 +79,7 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplica
     Words are runs between ASCII white space with A to Z lower-cased. A text with too few words has them all
     as one shingle; a null or blank text has none and links with nothing. Rows that share an id count as one
     document with the links of all its texts. A row without an id is kept, links with nothing and has no
-    component. Other columns are ignored.
+    component. Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("member", F.xxhash64("doc_id", "text"))
     sketches = stage(_sketches(texts, rule), "sketches")
@@ -98,9 +100,13 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplica
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
-    """One row of each group of :func:`near_duplicate_groups`, with all its columns; rows without an id all stay."""
+    """One row of each group of :func:`near_duplicate_groups`, with all its columns; rows without an id all stay.
+
+    Of several rows under the id that is kept, the one whose text has the least hash stays.
+    """
     dropped = near_duplicate_groups(docs, rule).where(~F.col("kept")).select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
+    others = F.min_by(F.struct(*docs.drop("doc_id")), F.xxhash64("text")).alias("others")
+    named = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(others).select("doc_id", "others.*")
     return docs.where(F.col("doc_id").isNull()).unionByName(named.join(dropped, "doc_id", "left_anti"))
 
 
@@ -126,7 +132,9 @@ def _sketches(texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 def _class_links(classes: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Enough links between the classes' first documents to connect all that can be connected."""
     band_bytes = rule.registers_per_band * np.dtype(REGISTER).itemsize
-    buckets = stage(tiles.shared_buckets(classes, "registers", rule.n_bands, band_bytes), "shared-buckets")
+    places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(rule.block_size))
+    buckets = tiles.shared_buckets(classes, "registers", rule.n_bands, band_bytes, weight=places)
+    buckets = stage(buckets, "shared-buckets")
     suspects = classes.drop("fingerprint", "copies").join(buckets.select("member").distinct(), "member")
     suspects = stage(suspects.join(texts.drop("doc_id").dropDuplicates(["member"]), "member"), "suspects")
 
@@ -146,7 +154,7 @@ def _class_links(classes: DataFrame, texts: DataFrame, rule: NearDuplicateRule)
 
 def _tiles_across_components(members: DataFrame, block_size: int) -> DataFrame:
     """Tiles that cover every pair of a bucket, except those within its largest component."""
-    shares = members.groupBy("bucket", "component").count()
+    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("count"))
     main = F.max(F.struct("count", "component")).alias("main")
     mixed = shares.groupBy("bucket").agg(main, F.sum("count").alias("size")).where(F.col("main.count") < F.col("size"))
     members = join_groups(members.drop("size"), stage(mixed, "mixed-buckets"), "bucket", "size")

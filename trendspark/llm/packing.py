@@ -24,7 +24,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
 
     Returns per piece: ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, and
     ``ids`` as little-endian 32-bit integers. A null or empty text is one piece of just ``end_id``.
-    Every row counts as a document, also a repeated one or one without an id. Other columns are ignored.
+    Every row counts as a document, also a repeated one or one without an id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     encode = batch_encoder(docs.sparkSession, vocabulary, end_id)
 
@@ -53,32 +54,37 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES
     shard has the length distribution of the whole corpus, however many pieces are alike. Each is then
     packed on its own, which costs about one partly filled sequence per shard. The result does not
     depend on partitioning. Columns beyond ``doc_id``, ``piece`` and ``length`` are carried along,
-    except that an earlier ``sequence_id`` or ``offset`` is replaced.
+    whatever their names, except that an earlier ``sequence_id`` or ``offset`` is replaced. They are moved only
+    once, to meet their place. Repeated pieces each get a place, and no pieces give no rows.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset").withColumn("_tie", F.monotonically_increasing_id()), "pieces")
-    n_shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
-    ranked = with_total_before(pieces, ["length", "doc_id", "piece", "_tie"], F.lit(1), "_rank")
-    carried = pieces.drop("_tie").schema
-    names = carried.fieldNames()
+    carried = F.struct(*pieces.drop("sequence_id", "offset")).alias("row")
+    rows = stage(pieces.select(F.monotonically_increasing_id().alias("tie"), carried), "pieces")
+    n_shards = max(1, math.ceil(rows.count() / pieces_per_shard))
+    sizes = rows.select("row.length", "row.doc_id", "row.piece", "tie")
+    ranked = with_total_before(sizes, sizes.columns, F.lit(1), "rank")
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("_rank")
+        shard = shard.sort_by("rank")
         lengths = shard["length"].to_numpy().astype(np.int64)
         if not 0 < lengths[0] <= lengths[-1] <= capacity:
             raise ValueError(f"pieces must hold 1 to {capacity} tokens")
         bins = pack_items(lengths, capacity)
         order = np.argsort(bins, kind="stable")
         bins, before = bins[order], offsets_of(lengths[order])[:-1]
-        placed = shard.select(names).take(order)
-        placed = placed.append_column("sequence_id", pa.array(bins * n_shards + shard["_shard"][0].as_py()))
-        return placed.append_column("offset", pa.array(before - before[np.searchsorted(bins, bins)]))
+        sequences, offsets = bins * n_shards + shard["shard"][0].as_py(), before - before[np.searchsorted(bins, bins)]
+        return pa.table({"tie": shard["tie"].take(order), "sequence_id": sequences, "offset": offsets})
 
-    schema = StructType([*carried, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return ranked.withColumn("_shard", F.col("_rank") % n_shards).groupBy("_shard").applyInArrow(pack, schema)
+    shards = ranked.withColumn("shard", F.col("rank") % n_shards).groupBy("shard")
+    places = shards.applyInArrow(pack, "tie bigint, sequence_id bigint, offset bigint")
+    return rows.join(places, "tie").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` in it."""
+    """One row per sequence of packed pieces: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` in it.
+
+    A group is one sequence, which the capacity bounds. Null ids stay in their place, other columns are ignored, and
+    no pieces give no rows.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         placed.groupBy("sequence_id")

@@ -16,7 +16,8 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[str] = KINDS) -> DataFra
     """Per row: ``doc_id`` and the ``spans`` of its whole ``text``, each with ``kind``, ``start`` and ``end``.
 
     Places count code points and ends are exclusive. Spans are ordered by kind, as given, and then by
-    start. Null and empty texts have none. Repeated rows and null ids stay; other columns are ignored.
+    start. Null and empty texts have none. Repeated rows and null ids stay; other columns are ignored. An empty
+    table gives no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -126,7 +126,8 @@ def score_quality(
     probability of being preferred to a yardstick, placed so that a document at the cut scores ``pass_score``.
 
     Null texts are scored as empty, equal texts score alike, and repeated rows and null ids stay. Null
-    labels are ignored, and of conflicting ones the lower counts. Other columns are ignored.
+    labels are ignored, and of conflicting ones the lower counts. Texts may have any length, other columns are
+    ignored, and an empty table gives no rows.
     """
     _, merits, cut = _rank_and_cut(docs, labels, quantile, settings)
     score = 1 / (1 + F.exp(cut.merit - F.col("merit") - math.log(pass_score / (1 - pass_score))))

@@ -32,15 +32,15 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return LABELS.load(spark, sf_dir).where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 4096 tokens, with a checksum of its ids."""
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit sequences of 4096 tokens, each with its ``ids`` and their checksum."""
     pieces = packing.cut_pieces(docs, vocabulary_path("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document, or piece of a long one, in tightly filled training sequences."""
-    return packing_plan(DOCUMENTS.load(spark, sf_dir))
+    return packing.pack_pieces(checked_pieces(DOCUMENTS.load(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

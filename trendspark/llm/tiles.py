@@ -20,13 +20,19 @@ TILE_COLUMNS = ["tile", "band", "diagonal", "second", "member"]
 TILE_SCHEMA = "tile bigint, band int, diagonal boolean, second boolean, member bigint"
 
 
-def shared_buckets(rows: DataFrame, signature: str, n_bands: int, band_bytes: int, *within: str) -> DataFrame:
-    """``bucket``, ``band``, ``member`` and bucket ``size`` wherever two members agree on a band of a binary column."""
+def shared_buckets(
+    rows: DataFrame, signature: str, n_bands: int, band_bytes: int, *within: str, weight: Column | int = 1
+) -> DataFrame:
+    """``bucket``, ``band`` and ``member`` wherever two members agree on a band of a binary column.
+
+    A member's ``weight`` is the room that it takes in a block, and ``size`` is that of its whole bucket.
+    """
     value = F.substring(signature, F.col("band") * band_bytes + 1, F.lit(band_bytes))
     bands = rows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-    members = bands.select(F.xxhash64(*within, "band", value).alias("bucket"), "band", "member")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return join_groups(members, stage(sizes, "bucket-sizes"), "bucket", "size")
+    bucket = F.xxhash64(*within, "band", value).alias("bucket")
+    members = bands.select(bucket, "band", "member", F.lit(weight).alias("weight"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("count"), F.sum("weight").alias("size")).where("count > 1")
+    return join_groups(members, stage(sizes, "bucket-sizes"), "bucket", "count").drop("count")
 
 
 def random_block(n_blocks: Column) -> Column:

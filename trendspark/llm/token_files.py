@@ -51,7 +51,8 @@ def write_token_files(
 
     Taken in the order of their names, the files hold the documents by ascending ``doc_id``, null first.
     A null or empty text is just ``end_id``; repeated rows are all written; other columns are ignored.
-    Texts are sorted before they are encoded because they are smaller than their ids.
+    An empty table gives a folder without rows. Texts are sorted before they are encoded because they are smaller
+    than their ids.
     """
     encode = batch_encoder(docs.sparkSession, vocabulary, end_id)
 
