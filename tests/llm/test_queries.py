@@ -2,11 +2,16 @@
 
 import hashlib
 import html
+import os
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
+from pathlib import Path
+from textwrap import dedent
 
 import duckdb
 import numpy as np
@@ -80,6 +85,19 @@ def test_queries_equal_their_statements(spark, medium, query, statement, table,
     assert_same_rows(query(spark, medium.folder), expected, key)
 
 
+def test_workers_need_no_copy_of_the_package(small, tmp_path):
+    script = dedent(f"""
+        import sys
+        sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+        from trendspark.llm import queries
+        from trendspark.session import build_session
+        spark = build_session(master="local[2]", settings={{"spark.sql.shuffle.partitions": "2"}})
+        for query in (queries.near_duplicate_embeddings, queries.language_model_scores, queries.token_alignments):
+            assert query(spark, {small.folder!r}).collect()
+    """)
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)
+
+
 def test_digests_of_personal_data(spark, medium):
     expected = []
     for row in medium.rows("documents"):

@@ -21,6 +21,7 @@ from trendspark.llm.arrays import binary_array, bounded_runs, offsets_of, owners
 from trendspark.llm.sorting import run_bounds, run_sums, sort_order
 from trendspark.llm.sparse import Csr
 from trendspark.llm.vocabularies import Vocabulary
+from trendspark.models.sharing import share
 from trendspark.sources.scratch import stage
 
 MOST_BROADCAST_PAIRS = 4_000_000
@@ -104,9 +105,8 @@ class AlignedCorpus:
     """
 
     def __init__(self, docs: DataFrame, a: str, b: str):
-        self._spark = docs.sparkSession
-        # A worker keeps a broadcast value between tasks, and with it the encoders' memos.
-        self._vocabularies = self._spark.sparkContext.broadcast((Vocabulary(a), Vocabulary(b)))
+        self._spark, both = docs.sparkSession, (Vocabulary(a), Vocabulary(b))
+        self._vocabularies, self._n_b = share(self._spark, both), len(both[1])
         encoded = _encode(docs.select(F.col("doc_id").cast("long"), "text"), self._vocabularies)
         self._encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
 
@@ -164,7 +164,7 @@ class AlignedCorpus:
         """
         counts, vocabularies = self.pair_counts, self._vocabularies
         common = counts.orderBy(F.desc("n_docs"), "a_id", "b_id").limit(most_broadcast).toArrow()
-        table = self._spark.sparkContext.broadcast(_PairTable(common, len(vocabularies.value[1])))
+        table = share(self._spark, _PairTable(common, self._n_b))
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labels = _id_labels(max(map(len, vocabularies.value)))

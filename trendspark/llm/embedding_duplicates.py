@@ -27,6 +27,7 @@ from trendspark.llm.hot_keys import join_groups
 from trendspark.llm.sorting import run_bounds
 from trendspark.llm.tiles import TILE_COLUMNS, partner_ranges
 from trendspark.llm.vectors import sign_strings, to_matrix, usable_vectors
+from trendspark.models.sharing import share
 from trendspark.sources.scratch import stage
 
 _VECTORS_PER_STEP = 2048
@@ -64,7 +65,7 @@ def embedding_duplicate_groups(vectors: DataFrame, rule: CosineRule = CosineRule
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("low", "high")))
     usable = stage(usable.withColumn("fingerprint", fingerprint), "usable-vectors")
     largest = usable.groupBy("label", "dimension").count().agg(F.max("count")).first()[0] or 0
-    searches = vectors.sparkSession.sparkContext.broadcast(_Searches(rule, largest))
+    searches = share(vectors.sparkSession, _Searches(rule, largest))
 
     group = F.xxhash64("label", "dimension").alias("group")
     first = F.min(F.struct(F.col("vec_id").alias("member"), group, "dimension", "embedding"))

@@ -9,7 +9,7 @@ A Spark row for each n-gram would shuffle some ten times the corpus. They travel
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, partial
+from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ from trendspark.llm.arrays import binary_array, offsets_of, ranges, text_steps
 from trendspark.llm.hash_arrays import HashTable, Shard
 from trendspark.llm.sorting import chain_hashes, key_runs, run_bounds, run_sums, sort_order
 from trendspark.llm.words import hash_words, split_words
+from trendspark.models.sharing import share
 
 # What is known of an n-gram. Its count is that of distinct words before it. As a context it has the total count of
 # its extensions, and the numbers of them that count 1, 2 and more. The longest n-grams have just their occurrences,
@@ -106,7 +107,7 @@ def count_ngrams(docs: DataFrame, tables: Sequence[HashTable], common: np.ndarra
     The ``common`` words get short codes in transit; no count depends on them. A task splits its n-grams into
     ``fan_out`` parcels at most. More shards than that are reached in several hops, so parcels never become tiny.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(ParcelCodec(common))
+    codec = share(docs.sparkSession, ParcelCodec(common))
     rows, produce = docs.select("text"), partial(_grams_of_texts, len(tables))
     for order, table in reversed(list(enumerate(tables, start=1))):
         width = 1 if order == len(tables) else N_COUNTS + 1
@@ -122,17 +123,14 @@ class ParcelCodec:
 
     def __init__(self, common: np.ndarray):
         # Code 0 stands for a word whose hash is sent in full.
-        self._words = np.append(np.uint64(0), common)
-
-    @cached_property
-    def _slots(self) -> np.ndarray:
-        slots = np.zeros(1 << 64 - int(_SLOT_SHIFT), np.uint32)
-        taken, commonest = np.unique(self._words >> _SLOT_SHIFT, return_index=True)
-        slots[taken] = commonest
-        return slots
+        self._words, self._slots = np.append(np.uint64(0), common), None
 
     def pack(self, grams: Grams, shards: np.ndarray) -> pa.RecordBatch:
         """One parcel for each of the n-grams' shards."""
+        if self._slots is None:
+            self._slots = np.zeros(1 << 64 - int(_SLOT_SHIFT), np.uint32)
+            taken, commonest = np.unique(self._words >> _SLOT_SHIFT, return_index=True)
+            self._slots[taken] = commonest
         codes = self._slots.take((grams.words >> _SLOT_SHIFT).view(np.int64))
         codes *= self._words.take(codes) == grams.words
         order = sort_order(shards * (MOST_CODES + 1) + codes[0])

@@ -1,7 +1,6 @@
 """Tokenizers whose tokens stand for bytes of the text: byte-level BPE files and SentencePiece models."""
 
 import json
-from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -37,19 +36,20 @@ class Vocabulary:
         self._spellings = pa.array(spellings, pa.binary())
         self.lengths = np.array([len(spelling) for spelling in spellings], np.int64)
         self.id_type = np.dtype("<u2" if len(spellings) <= 1 << 16 else "<i4")
+        self._encoder: Encoder | None = None
 
     def __len__(self) -> int:
         return len(self.lengths)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each text's offsets, and whether its tokens spell exactly that text."""
+        self._encoder = self._encoder or self._new_encoder()
         ids, offsets = self._encoder.encode(texts)
         spelled, bounds = raw_bytes(self._spellings.take(ids))
         intact = pc.equal(binary_array(spelled, bounds[offsets]), texts.cast(pa.binary()))
         return ids, offsets, intact.to_numpy(zero_copy_only=False)
 
-    @cached_property
-    def _encoder(self) -> Encoder:
+    def _new_encoder(self) -> Encoder:
         if self._has_pieces:
             return _PieceEncoder(_processor(self._content), self._spellings, self.id_type)
         return Encoder(json.dumps(json.loads(self._content) | {"added_tokens": []}))
