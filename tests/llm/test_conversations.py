@@ -39,8 +39,8 @@ def cheapest_repair(messages, costs):
                 ways.append(("K", surcharge, 1, [(role, text)]))
                 ways += [("R", costs.rerole + surcharge, 1, [(new, text)]) for new in ROLES]
         for edit, extra, read, added in ways:
-            letters = "".join(role[:1] or "?" for role, _ in added)
-            heapq.heappush(frontier, (cost + extra, audit + edit, n_read + read, initials + letters, (*repaired, *added)))
+            letters = initials + "".join(role[:1] or "?" for role, _ in added)
+            heapq.heappush(frontier, (cost + extra, audit + edit, n_read + read, letters, (*repaired, *added)))
 
 
 def slow_repairs(rows, costs=EditCosts()):
@@ -100,7 +100,8 @@ def chat_rows():
     texts = [None, "", " \n", "Cut off", "Hi!", "Fine. \n", "Größe 😀?", "Why? ", "Long. " * 20_000]
 
     def message(conv_id, turn):
-        role = draw.choices([ROLES[turn % 2], "user", "system", "tool", "agent", "User", "", None], [12, 3, *[1] * 6])[0]
+        roles = [ROLES[turn % 2], "user", "system", "tool", "agent", "User", "", None]
+        role = draw.choices(roles, [12, 3, *[1] * 6])[0]
         text = draw.choices([f"Message {draw.random()}.", *texts], [20, *[1] * 8, 0.1])[0]
         return conv_id, draw.choices([turn, turn + 1, None], [12, 1, 0.3])[0], role, text
 

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.arrays import binary_array, offsets_of, ranges, text_steps
+from trendspark.llm.arrays import binary_array, ranges, text_steps
 from trendspark.llm.hash_arrays import HashTable, Shard
 from trendspark.llm.sorting import chain_hashes, key_runs, run_bounds, run_sums, sort_order
 from trendspark.llm.words import hash_words, split_words

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trendspark.llm.arrays import binary_array, offsets_of, owners_of, ranges
 from trendspark.llm.bin_search import pack_items
