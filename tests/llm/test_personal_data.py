@@ -60,6 +60,12 @@ def test_the_common_kinds_equal_their_patterns(text):
         ("IBAN GB82 WEST 1234 5698 7654 32 BIC", "IBAN [IBAN] BIC"),
         ("account no. 12345678, SSN 219-09-9999", "account no. [ACCOUNT], SSN [SSN]"),
         ('auth_token = "00aa11bb22cc"', 'auth_token = "[SECRET]"'),
+        ("pay GB82WEST12345698765432 or GB82 WEST 1234 5698 7654 32.", "pay [IBAN] or [IBAN]."),
+        ("Authorization: Bearer made.up-token_0123456789.", "Authorization: Bearer [BEARER_TOKEN]."),
+        (f"use AKIA{'X0' * 8} or ghp_{'aB3' * 12}.", "use [ACCESS_KEY] or [ACCESS_KEY]."),
+        ("cookie eyJtYWRl.eyJ1cCJ9.c2lnbg; path", "cookie [WEB_TOKEN]; path"),
+        ("a -----BEGIN RSA PRIVATE KEY-----\nbWFkZQ\ndXA=\n-----END RSA PRIVATE KEY----- b", "a [PRIVATE_KEY] b"),
+        (f"-----BEGIN PRIVATE KEY-----\n{'bWFk' * 16}\nand it breaks off", "[PRIVATE_KEY]\nand it breaks off"),
         ("10.0.0.1@example.com or +1 (555) 010-0199", "[EMAIL] or [PHONE]"),
     ],
 )
@@ -74,13 +80,15 @@ def test_masking(text, masked):
         "std::vector, x[::2], a::b, https://example.org/a@b and version 1.2.3",
         "IBAN GB83 WEST 1234 5698 7654 32 fails its check, as does 4111 1111 1111 1112.",
         "The secret: patience. On account of 3 roads, 2 Long Streets closed.",
+        "The bearer misunderstandings of ASIAN risk-0123456789abcdefghijklmn and sk-learn-internationalization-notes",
+        "eyJust a word, -----BEGIN PUBLIC KEY----- and XGB82WEST12345698765432",
     ],
 )
 def test_look_alikes_are_left_alone(text):
     assert SCANNER.spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", ":", "+1 ", "a(at)", "token=", "://a:"])
+@pytest.mark.parametrize("unit", ["1", "1.", "a@", ":", "+1 ", "a(at)", "token=", "://a:", "sk-", "eyJ", "AB12 "])
 def test_long_runs_of_anchors_are_scanned_to_their_end(unit):
     text = unit * 50_000 + "\nann@example.org"
     assert ("email", len(text) - 15, len(text)) in SCANNER.spans(text)

@@ -1,6 +1,6 @@
 """Personal data in one text, found by expanding anchors.
 
-One Aho-Corasick pass finds every at-sign, digit, URL scheme and cue word. A small parser for the
+One Aho-Corasick pass finds every at-sign, digit, URL scheme, key prefix and cue word. A small parser for the
 anchor's kind then grows it to the item's boundaries and validates it, so the cost of a text without
 anchors does not depend on the number of kinds.
 """
@@ -37,13 +37,31 @@ _IPV6_REST = re.compile(r"[0-9A-Fa-f:]*(?:\.[0-9]+)*")
 _USER_AND_PASSWORD = re.compile(r"([^\s/@:]+:[^\s/@]+)@")
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.-])[0-9]{1,5}[A-Za-z]? (?:[A-Z][a-z]+ ){1,3}\Z")
 _LABEL_END = r"(?i:[ _]?(?:number|no\.?|id))?(?: is)?[ :#=.]{1,4}"
-_IBAN = re.compile(_LABEL_END + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_IBAN = re.compile(r"(?<![^\W_])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _LOCAL_PHONE = re.compile(_LABEL_END + r"(\(?[0-9][ ()./0-9-]{5,20}[0-9])(?![0-9])")
 _ACCOUNT = re.compile(_LABEL_END + r"([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,19})(?!\w)")
 _SOCIAL_SECURITY = re.compile(_LABEL_END + r"((?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4})(?!\w)")
 _ASSIGNED_SECRET = re.compile(r"""["']? {0,2}[:=] {0,2}["']?([^\s"',;]{8,})""")
+_BEARER_TOKEN = re.compile(r" {1,2}([A-Za-z0-9._~+/-]{15,}[A-Za-z0-9_~+/-]=*)")
+_KEY_BODY = re.compile(r"[A-Za-z0-9_-]*")
+_WEB_TOKEN = re.compile(r"[A-Za-z0-9_-]+(\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)?")
+_PRIVATE_KEY = re.compile(
+    r"[A-Z ]{0,20}PRIVATE KEY-----(?:\s+(?:Proc-Type|DEK-Info): \S+)*"
+    r"(?:[\sA-Za-z0-9+/=\\]+-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:\s+[A-Za-z0-9+/=]{40,})+)"
+)
 _LONGEST_STREET = 80
 
+# How the access keys of common services begin, and the fewest characters that follow.
+_KEY_PREFIXES = {
+    **dict.fromkeys(("AKIA", "ASIA"), 16),
+    **dict.fromkeys(("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "npm_"), 36),
+    **dict.fromkeys(("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-", "glpat-", "sk-"), 20),
+    **dict.fromkeys(("sk_live_", "sk_test_", "rk_live_"), 24),
+    "AIza": 35,
+    "hf_": 34,
+    "pypi-": 50,
+}
+
 
 def _reach_left(text: str, place: int, allowed: frozenset[str]) -> int:
     while place and text[place - 1] in allowed:
@@ -107,16 +125,36 @@ def _street(text: str, start: int, end: int) -> Reading | None:
 
 
 def _iban(text: str, start: int, end: int) -> Reading | None:
-    """The longest stretch after the cue that ends with a word and passes the mod-97 check."""
-    match = _IBAN.match(text, end)
-    for last in range(match.end(), match.start(1) + 14, -1) if match else ():
-        code = text[match.start(1) : last].replace(" ", "")
+    """From the first check digit, the longest stretch that ends with a word and passes the mod-97 check."""
+    match = _IBAN.match(text, start - 2) if start >= 2 else None
+    for last in range(match.end(), match.start() + 14, -1) if match else ():
+        code = text[match.start() : last].replace(" ", "")
         if text[last - 1] != " " and not text[last : last + 1].isalnum():
             if int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1:
-                return Reading(match.start(1), last)
+                return Reading(match.start(), last)
     return None
 
 
+def _access_key(text: str, start: int, end: int) -> Reading | None:
+    """A key is long enough and has a stretch of mixed characters, which hyphenated words lack."""
+    if text[start - 1 : start].isalnum():
+        return None
+    body = _KEY_BODY.match(text, end)[0]
+    stretches = (stretch for stretch in re.split("[_-]", body) if len(stretch) >= 12)
+    is_mixed = any(not (stretch.isalpha() and stretch[1:].islower()) for stretch in stretches)
+    return Reading(start, end + len(body), len(body) >= _KEY_PREFIXES[text[start:end]] and is_mixed)
+
+
+def _web_token(text: str, start: int, end: int) -> Reading:
+    match = _WEB_TOKEN.match(text, start)
+    return Reading(start, match.end(), bool(match[1]))
+
+
+def _private_key(text: str, start: int, end: int) -> Reading | None:
+    match = _PRIVATE_KEY.match(text, end)
+    return match and Reading(start, match.end())
+
+
 def _after_cue(value: re.Pattern, accepts: Callable[[str], bool] = bool) -> Parser:
     """A parser for a value that follows a cue word."""
 
@@ -145,13 +183,17 @@ RECOGNIZERS: dict[str, tuple[set[str], Parser]] = {
         _cues("tel", "telephone", "phone", "mobile", "fax"),
         _after_cue(_LOCAL_PHONE, lambda number: 7 <= len(_digits(number)) <= 15),
     ),
-    "iban": (_cues("iban"), _iban),
+    "iban": (set(string.digits), _iban),
     "account": (_cues("account", "acct", "passport"), _after_cue(_ACCOUNT)),
     "ssn": (_cues("ssn", "social security"), _after_cue(_SOCIAL_SECURITY)),
     "secret": (
         _cues("password", "passwd", "secret", "token", "api_key", "apikey", "api key", "access_key", "secret_key"),
         _after_cue(_ASSIGNED_SECRET, lambda secret: bool(_digits(secret))),
     ),
+    "bearer_token": (_cues("bearer"), _after_cue(_BEARER_TOKEN, lambda token: bool(_digits(token)))),
+    "access_key": (set(_KEY_PREFIXES), _access_key),
+    "web_token": ({"eyJ"}, _web_token),
+    "private_key": ({"-----BEGIN "}, _private_key),
 }
 KINDS = tuple(RECOGNIZERS)
 SELF_EVIDENT_KINDS = KINDS[:4]
