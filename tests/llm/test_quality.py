@@ -1,12 +1,14 @@
 """The Bradley-Terry ranker on made-up prose and deliberately corrupted copies of it."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from trendspark.llm import quality
+from trendspark.llm.text_statistics import text_statistics
 
 SPOILERS = [
     lambda text: " ".join(f"{word}!!" for word in text.upper().split()),
@@ -68,3 +70,29 @@ def test_a_quantile_cuts_the_ranking_from_preferences_and_keeps_ties_together(sp
 @pytest.mark.parametrize("given", [[], [(1, 1), (2, 1)], [(0, 0), (5, 0)]])
 def test_without_examples_of_both_kinds_nothing_is_rejected(spark, given):
     assert quality.drop_low_quality(documents(spark, corpus_rows()[:20]), labels(spark, given)).count() == 20
+
+
+def test_merits_and_cuts_equal_brute_force(spark):
+    rows, pairs, ridge = corpus_rows()[:60], [(number + 1, number) for number in range(0, 40, 5)], 0.5
+    statistics = np.vstack([text_statistics(pa.array([text])) for _, text in rows])
+    seen = statistics[np.unique(pairs)]
+    standard = ((statistics - seen.mean(axis=0)) / np.maximum(seen.std(axis=0), 0.01)).clip(-6, 6)
+    features = np.hstack([standard, *(np.maximum(standard - knot, 0) for knot in (-1, 0, 1, 2))])
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights, rate = np.zeros(features.shape[1]), 1 / (ridge + np.square(differences).sum(axis=1).max())
+    for _ in range(50_000):
+        weights += rate * (1 / (1 + np.exp(differences @ weights)) @ differences / len(pairs) - ridge * weights)
+
+    docs, preferences = documents(spark, rows), spark.createDataFrame(pairs, "winner bigint, loser bigint")
+    merits = quality.document_merits(docs, quality.fit_ranker(docs, preferences, quality.RankingSettings(ridge=ridge)))
+    found = np.array([merit for _, merit in sorted(merits.collect())])
+    assert found == pytest.approx(features @ weights, abs=1e-3)
+    for quantile in (0, 0.31, 1):
+        rejected = [np.mean(found <= merit) <= quantile for merit in found]
+        assert (found < quality.cut_at_quantile(merits, quantile).merit).tolist() == rejected
+
+
+def test_the_quantile_follows_the_share_of_bad_labels_also_under_a_poor_ranking(spark):
+    merits = spark.range(10_000).select(F.col("id").alias("doc_id"), (F.col("id") / 1024).alias("merit"))
+    given = merits.select("doc_id", (F.col("doc_id") % 10 >= 3).cast("int").alias("label"))
+    assert quality.quantile_by_labels(merits, given) == pytest.approx(0.3, abs=0.015)

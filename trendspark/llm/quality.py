@@ -26,6 +26,7 @@ _LEAST_DEVIATION = 0.01
 # Merits lie on a grid, which bounds their histogram and makes its quantiles exact.
 _MERIT_STEP = 1 / 1024
 _MOST_MERIT = 48.0
+_STANDARD_ERRORS = 3.0
 
 
 @dataclass(frozen=True)
@@ -101,16 +102,23 @@ def cut_at_quantile(merits: DataFrame, quantile: float) -> Cut:
     return Cut(float(cuts[place]), float(shares[place]))
 
 
-def cut_by_labels(merits: DataFrame, labels: DataFrame) -> Cut:
-    """The cut at the quantile of all merits that contradicts the fewest labels; among equals, the middle one.
+def quantile_by_labels(merits: DataFrame, labels: DataFrame) -> float:
+    """The quantile of the corpus that rejects as large a share of the labelled documents as is labelled bad.
 
-    Without examples of both kinds it rejects nothing.
+    Where labels are a fair sample, that is their share of bad ones; where bad documents were sought out for labelling,
+    it is rightly less. Labels fix the share only to within three standard errors, and in that range the middle of the
+    quantiles that contradict the fewest is taken. Without examples of both kinds it is 0.
     """
     cuts, shares, good_below, bad_below = _possible_cuts(merits.join(_usable(labels), "doc_id", "left"))
-    errors = good_below - bad_below
-    best = np.flatnonzero(errors == errors.min()) if good_below[-1] and bad_below[-1] else np.array([0])
-    place = best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()]
-    return Cut(float(cuts[place]), float(shares[place]))
+    n_good, n_bad = good_below[-1], bad_below[-1]
+    if not (n_good and n_bad):
+        return 0.0
+    bad_share = n_bad / (n_good + n_bad)
+    margin = _STANDARD_ERRORS * math.sqrt(bad_share * (1 - bad_share) / (n_good + n_bad))
+    distances = np.abs((good_below + bad_below) / (n_good + n_bad) - bad_share)
+    errors = np.where(distances <= max(margin, distances.min()), good_below - bad_below, np.inf)
+    best = np.flatnonzero(errors == errors.min())
+    return float(shares[best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()]])
 
 
 def score_quality(
@@ -147,7 +155,7 @@ def _rank_and_cut(
 ) -> tuple[Ranker, DataFrame, Cut]:
     ranker = fit_ranker_to_labels(docs, labels, settings)
     merits = document_merits(docs, ranker)
-    return ranker, merits, cut_by_labels(merits, labels) if quantile is None else cut_at_quantile(merits, quantile)
+    return ranker, merits, cut_at_quantile(merits, quantile_by_labels(merits, labels) if quantile is None else quantile)
 
 
 def _usable(labels: DataFrame) -> DataFrame:
