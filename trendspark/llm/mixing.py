@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trendspark.llm.hot_keys import join_groups
 from trendspark.llm.prefix_sums import with_total_before
+from trendspark.llm.sieves import repeat_rows, row_hash
 from trendspark.sources.scratch import stage
 
 Weighting = Callable[[DataFrame], DataFrame]
@@ -67,16 +68,13 @@ def mix_documents(
 ) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` decides.
 
-    Only ids and sizes take part in the planning, so texts are moved once, to meet their count. Rows
-    that share an id are told apart by a hash of their contents.
+    Only ids and sizes take part in the planning, and texts are repeated where they lie as far as
+    :mod:`~trendspark.llm.sieves` allow. Rows that share an id are told apart by a hash of their contents.
     """
-    row_key = F.xxhash64(F.to_json(F.struct(*docs))).alias("row_key")
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key)
+    row_key = row_hash()
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key.alias("row_key"))
     plan = _plan(stage(sizes, "document-sizes"), weighting, budget_share, most_repeats, seed)
-    key = F.struct("doc_id", "row_key").alias("key")
-    counts = plan.where(F.col("copies") > 0).groupBy(key).agg(F.sum("copies").alias("copies"))
-    rows = docs.select("doc_id", row_key, F.struct(*docs).alias("row")).select(key, "row").dropDuplicates(["key"])
-    return rows.join(counts, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return repeat_rows(docs, stage(plan.select("doc_id", "row_key", "copies"), "mix-plan"), row_key)
 
 
 def _plan(sizes: DataFrame, weighting: Weighting, budget_share: float, most_repeats: float, seed: int) -> DataFrame:

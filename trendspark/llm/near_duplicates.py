@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm import tiles
@@ -38,6 +38,7 @@ from trendspark.llm.arrays import (
 from trendspark.llm.components import LINK_SCHEMA, connected_components, local_roots
 from trendspark.llm.hot_keys import join_groups
 from trendspark.llm.setsketch import REGISTER, JointLikelihood, sketch_sets
+from trendspark.llm.sieves import repeat_rows, sift
 from trendspark.llm.words import shingle_sets
 from trendspark.sources.scratch import stage
 
@@ -81,7 +82,28 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplica
     document with the links of all its texts. A row without an id is kept, links with nothing and has no
     component. Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("member", F.xxhash64("doc_id", "text"))
+    return _groups(docs, rule).drop("member")
+
+
+def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
+    """One row of each group of :func:`near_duplicate_groups`, with all its columns; rows without an id all stay.
+
+    Of several rows under the id that is kept, the one whose text has the least hash stays.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    ids = _groups(named, rule).groupBy("doc_id", "kept").agg(F.min("member").alias("row_key"), F.count("*").alias("n"))
+    # Under a repeated id one row gets a copy and the others get none, which one line of the plan says for all.
+    copies = F.when(~F.col("kept"), F.lit([0])).when(F.col("n") > 1, F.lit([1, 0])).otherwise(F.lit([1]))
+    plan = stage(ids.select("doc_id", "row_key", F.explode(copies).alias("copies")), "survivors")
+    return docs.where(F.col("doc_id").isNull()).unionByName(repeat_rows(named, plan, _member()))
+
+
+def _member() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _groups(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), "text", _member().alias("member"))
     sketches = stage(_sketches(texts, rule), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     first = F.min(F.struct("doc_id", "member", "n_shingles", "registers")).alias("first")
@@ -95,21 +117,10 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplica
 
     component = F.coalesce("parent", "doc_id")
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("parent").isNull().alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("parent").isNull().alias("kept"), "member"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
-    """One row of each group of :func:`near_duplicate_groups`, with all its columns; rows without an id all stay.
-
-    Of several rows under the id that is kept, the one whose text has the least hash stays.
-    """
-    dropped = near_duplicate_groups(docs, rule).where(~F.col("kept")).select("doc_id")
-    others = F.min_by(F.struct(*docs.drop("doc_id")), F.xxhash64("text")).alias("others")
-    named = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(others).select("doc_id", "others.*")
-    return docs.where(F.col("doc_id").isNull()).unionByName(named.join(dropped, "doc_id", "left_anti"))
-
-
 def _sketches(texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, step in text_steps(batches):
@@ -136,7 +147,9 @@ def _class_links(classes: DataFrame, texts: DataFrame, rule: NearDuplicateRule)
     buckets = tiles.shared_buckets(classes, "registers", rule.n_bands, band_bytes, weight=places)
     buckets = stage(buckets, "shared-buckets")
     suspects = classes.drop("fingerprint", "copies").join(buckets.select("member").distinct(), "member")
-    suspects = stage(suspects.join(texts.drop("doc_id").dropDuplicates(["member"]), "member"), "suspects")
+    suspects = stage(suspects, "suspect-sketches")
+    fetched = sift(texts, suspects).drop("doc_id").dropDuplicates(["member"])
+    suspects = stage(suspects.join(fetched, "member"), "suspects")
 
     block = tiles.random_block(F.ceil(F.col("size") / rule.block_size))
     apart = suspects.withColumn("component", F.col("doc_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import offsets_of, pack_rows, text_steps, unpack_rows
+from trendspark.llm.sieves import repeat_rows, row_hash
 from trendspark.llm.text_statistics import NAMES, text_statistics
 from trendspark.sources.scratch import stage
 
@@ -90,9 +91,9 @@ def fit_ranker_to_labels(docs: DataFrame, labels: DataFrame, settings: RankingSe
     return _fit(docs, np.resize(good, n_pairs), losers, settings)
 
 
-def document_merits(docs: DataFrame, ranker: Ranker) -> DataFrame:
-    """``doc_id`` and ``merit`` of every row, computed once."""
-    return stage(docs.select("doc_id", ranker.merit(F.col("text")).alias("merit")), "merits")
+def document_merits(docs: DataFrame, ranker: Ranker, *carried: Column) -> DataFrame:
+    """``doc_id``, ``merit`` and the ``carried`` columns of every row, computed once."""
+    return stage(docs.select("doc_id", ranker.merit(F.col("text")).alias("merit"), *carried), "merits")
 
 
 def cut_at_quantile(merits: DataFrame, quantile: float) -> Cut:
@@ -130,14 +131,14 @@ def score_quality(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``merit``, a ``score`` between 0 and 1, and whether it is ``kept``.
 
-    The lowest ``quantile`` of the corpus is rejected; by default the labels choose it. The score is the
+    The lowest ``quantile`` of the corpus is rejected; by default that of :func:`quantile_by_labels`. The score is the
     probability of being preferred to a yardstick, placed so that a document at the cut scores ``pass_score``.
 
     Null texts are scored as empty, equal texts score alike, and repeated rows and null ids stay. Null
     labels are ignored, and of conflicting ones the lower counts. Texts may have any length, other columns are
     ignored, and an empty table gives no rows.
     """
-    _, merits, cut = _rank_and_cut(docs, labels, quantile, settings)
+    merits, cut = _rank_and_cut(docs, labels, quantile, settings)
     score = 1 / (1 + F.exp(cut.merit - F.col("merit") - math.log(pass_score / (1 - pass_score))))
     return merits.withColumns({"score": score, "kept": score >= pass_score})
 
@@ -145,17 +146,17 @@ def score_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, quantile: float | None = None, settings: RankingSettings = RankingSettings()
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`score_quality` keeps. Scoring texts again is cheaper than shuffling them."""
-    ranker, _, cut = _rank_and_cut(docs, labels, quantile, settings)
-    return docs.where(ranker.merit(F.col("text")) > cut.merit)
+    """The rows of ``docs`` that :func:`score_quality` keeps, with all their columns. Each text is scored once."""
+    row_key = row_hash()
+    merits, cut = _rank_and_cut(docs, labels, quantile, settings, row_key.alias("row_key"))
+    return repeat_rows(docs, merits.withColumn("copies", (F.col("merit") > cut.merit).cast("int")), row_key)
 
 
 def _rank_and_cut(
-    docs: DataFrame, labels: DataFrame, quantile: float | None, settings: RankingSettings
-) -> tuple[Ranker, DataFrame, Cut]:
-    ranker = fit_ranker_to_labels(docs, labels, settings)
-    merits = document_merits(docs, ranker)
-    return ranker, merits, cut_at_quantile(merits, quantile_by_labels(merits, labels) if quantile is None else quantile)
+    docs: DataFrame, labels: DataFrame, quantile: float | None, settings: RankingSettings, *carried: Column
+) -> tuple[DataFrame, Cut]:
+    merits = document_merits(docs, fit_ranker_to_labels(docs, labels, settings), *carried)
+    return merits, cut_at_quantile(merits, quantile_by_labels(merits, labels) if quantile is None else quantile)
 
 
 def _usable(labels: DataFrame) -> DataFrame:
