@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
-from trendspark.llm.license_templates import COMMON_LICENSES, Template
-from trendspark.llm.licenses import ScanSettings, TemplateIndex, scan_licenses
+from trendspark.llm.license_templates import COMMON_LICENSES, LICENSE_FIELDS, Template
+from trendspark.llm.licenses import Catalogue, ScanSettings, TemplateIndex, scan_licenses
 
 
 def shingles(text):
@@ -64,3 +64,18 @@ def test_a_table_is_scanned_whole(spark):
 def test_a_template_shorter_than_a_shingle_is_refused():
     with pytest.raises(ValueError, match="at least 3 words"):
         TemplateIndex([Template("MIT", "MIT License")], ScanSettings())
+
+
+def test_short_notices_are_found_and_yield_to_longer_ones():
+    templates = COMMON_LICENSES + LICENSE_FIELDS
+    mit, mit_0 = (next(text for name, text in templates if name == wanted) for wanted in ("MIT", "MIT-0"))
+    expected = {text: [name] for name, text in LICENSE_FIELDS} | {
+        "Licensed under MIT.": ["MIT"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        '{"license": "ISC"} and parts released under Apache-2.0': ["ISC", "Apache-2.0"],
+        mit + " " + mit_0[mit_0.index("THE SOFTWARE IS") :]: ["MIT"],
+        "A license from MIT is no notice.": [],
+    }
+    found = Catalogue(templates, ScanSettings()).matches(pa.array(list(expected)))
+    assert [[match.license for match in matches] for matches in found] == list(expected.values())
+    assert all(templates[match.template].license == match.license for matches in found for match in matches)

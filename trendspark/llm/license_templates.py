@@ -13,6 +13,7 @@ class Template(NamedTuple):
 # The names that one-line notices such as "Released under the ..." use.
 _NAMES = {
     "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0 License"],
     "ISC": ["ISC License"],
     "Zlib": ["zlib License"],
     "Unlicense": ["Unlicense"],
@@ -33,10 +34,18 @@ _NAMES = {
     "ODbL-1.0": ["Open Database License"],
 }
 
+# What stands before a bare identifier.
+_IDENTIFIER_LEADS = ("SPDX-License-Identifier:", "Licensed under", "Released under", "Distributed under")
+
 # The conditions of the Creative Commons licenses.
 _COMMONS_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMMONS_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
+_MIT_GRANT = """
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including
+    without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+    copies of the Software, and to permit persons to whom the Software is furnished to do so"""
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided
     that the following conditions are met: 1. Redistributions of source code must retain the above copyright
@@ -50,13 +59,12 @@ _GNU_GRANT = """
 
 # The granting passages of the licenses' standard texts and headers, and other fixed phrases.
 _PASSAGES = {
-    "MIT": """
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions: The above copyright notice and this permission notice shall be included in all
-        copies or substantial portions of the Software.""",
+    "MIT": f"""{_MIT_GRANT},
+        subject to the following conditions: The above copyright notice and this permission notice shall be included
+        in all copies or substantial portions of the Software.""",
+    "MIT-0": f"""{_MIT_GRANT}.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+        TO THE WARRANTIES OF MERCHANTABILITY""",
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
@@ -87,7 +95,7 @@ def _catalogue() -> list[Template]:
     for license_id, names in _NAMES.items():
         leads = ("under the", "under the terms of the")
         templates += [Template(license_id, f"{lead} {name}") for name in names for lead in leads]
-        templates.append(Template(license_id, f"SPDX-License-Identifier: {license_id}"))
+        templates += [Template(license_id, f"{lead} {license_id}") for lead in _IDENTIFIER_LEADS]
     for code in _COMMONS_CODES:
         conditions = "-".join(_COMMONS_CONDITIONS[part] for part in code.split("-"))
         for version in ("3.0", "4.0"):
@@ -97,3 +105,7 @@ def _catalogue() -> list[Template]:
 
 
 COMMON_LICENSES = tuple(_catalogue())
+"""Passages and notices of three words or more."""
+
+LICENSE_FIELDS = tuple(Template(license_id, f"License: {license_id}") for license_id in _NAMES)
+"""The lines of package metadata, some of which have only two words."""

@@ -9,7 +9,7 @@ the group gets as many bands as make a collision at that floor all but certain.
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import binary_array, ranges, raw_bytes, text_steps
-from trendspark.llm.license_templates import COMMON_LICENSES, Template
+from trendspark.llm.license_templates import COMMON_LICENSES, LICENSE_FIELDS, Template
 from trendspark.llm.words import hash_shingles, hash_words, split_words
 
 MOST_CATALOGUE_CHARACTERS = 16 << 20
@@ -52,7 +52,9 @@ class Match(NamedTuple):
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, settings: ScanSettings = ScanSettings()
+    docs: DataFrame,
+    templates: Sequence[Template] = COMMON_LICENSES + LICENSE_FIELDS,
+    settings: ScanSettings = ScanSettings(),
 ) -> DataFrame:
     """Per row: ``doc_id``, the sorted ``licenses`` that its whole ``text`` names, and the ``matches`` in text order.
 
@@ -63,7 +65,7 @@ def scan_licenses(
     """
     if len(templates) > MOST_TEMPLATES or sum(len(text) for _, text in templates) > MOST_CATALOGUE_CHARACTERS:
         raise ValueError("the catalogue is too large to send to every task; scan for it in parts")
-    index = TemplateIndex(templates, settings)
+    index = Catalogue(templates, settings)
     types = pa.string(), pa.int32(), pa.float64(), pa.int64(), pa.int64()
     match_list = pa.list_(pa.struct(list(zip(Match._fields, types))))
 
@@ -77,8 +79,35 @@ def scan_licenses(
     return scanned.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
 
+class Catalogue:
+    """Templates of any length. One with too few words for a shingle is a single shingle in an index of shorter ones."""
+
+    def __init__(self, templates: Sequence[Template], settings: ScanSettings):
+        _, offsets = _hashed_words(pa.array([template.text for template in templates], pa.string()))
+        widths = np.minimum(np.diff(offsets), settings.shingle_words)
+        if not templates or not widths.all():
+            raise ValueError("give one template or more, each with a word")
+        self._parts = []
+        for width in np.unique(widths)[::-1].tolist():
+            numbers = np.flatnonzero(widths == width).tolist()
+            index = TemplateIndex([templates[number] for number in numbers], replace(settings, shingle_words=width))
+            self._parts.append((numbers, index))
+
+    def matches(self, texts: pa.Array) -> list[list[Match]]:
+        """The matches of each text. Those of shorter shingles count only where no other has been found."""
+        found, taken = [[] for _ in range(len(texts))], defaultdict(set)
+        for numbers, index in self._parts:
+            for text, matches in enumerate(index.matches(texts)):
+                for match in matches:
+                    words = range(match.first_word, match.end_word)
+                    if taken[text].isdisjoint(words):
+                        taken[text].update(words)
+                        found[text].append(match._replace(template=numbers[match.template]))
+        return [sorted(matches, key=lambda match: match.first_word) for matches in found]
+
+
 class TemplateIndex:
-    """A catalogue prepared for retrieval."""
+    """Templates of at least one shingle each, prepared for retrieval."""
 
     def __init__(self, templates: Sequence[Template], settings: ScanSettings):
         self._settings = settings
