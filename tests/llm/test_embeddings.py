@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import embeddings, least_reachable, with_clashing_columns
-from trendspark.llm import queries
+from trendspark.llm import queries, tiles
 from trendspark.llm.binary_codes import Quantizer
 from trendspark.llm.embedding_duplicates import CosineRule, embedding_duplicate_groups
 from trendspark.llm.neighbours import ForestSettings, nearest_neighbours
@@ -121,3 +121,22 @@ def test_embedding_groups_equal_brute_force(spark, cluster_like, rule):
     expected = Counter((vec_id, counts[vec_id], least[vec_id], least[vec_id] == vec_id) for vec_id, _, _ in rows)
     found = embedding_duplicate_groups(with_clashing_columns(embeddings(spark, rows)), rule)
     assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_a_dense_group_s_vectors_are_tiled_once(spark, monkeypatch):
+    vectors = np.random.default_rng(4).standard_normal((3000, 64))
+    vectors[:2000] = vectors[0] + 0.1 * vectors[:2000]
+    map_tiles, shipped = tiles.map_tiles, []
+
+    def counting(tiled, *rest):
+        if "embedding" in tiled.columns:
+            shipped.append(tiled.count())
+        return map_tiles(tiled, *rest)
+
+    monkeypatch.setattr(tiles, "map_tiles", counting)
+    found = embedding_duplicate_groups(embeddings(spark, [(number, own, 0) for number, own in enumerate(vectors)]))
+    n_links = (unit(vectors) @ unit(vectors).T >= 0.93).sum(axis=1) - 1
+    components = [0] * 2000 + list(range(2000, 3000))
+    assert sorted(found.drop("kept").collect()) == list(zip(range(3000), n_links, components))
+    # The group fills two blocks, so each of its vectors belongs in two tiles.
+    assert 4000 <= sum(shipped) < 4400

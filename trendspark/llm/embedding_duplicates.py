@@ -5,6 +5,9 @@
    stays in play if the upper confidence bound of its estimate reaches the threshold.
 3. Only vectors with such a pair are fetched, and only those pairs' cosines are computed exactly.
 4. Tasks return link counts and spanning links, never the pairs themselves.
+
+Each pair is looked at once, in the first bucket that it shares. Classes that keep meeting in overfull buckets form
+a *crowd*, which counts as a bucket before all others. So a mass of near copies is tiled once, not once per string.
 """
 
 import math
@@ -31,6 +34,7 @@ from trendspark.models.sharing import share
 from trendspark.sources.scratch import stage
 
 _VECTORS_PER_STEP = 2048
+_CROWD_BAND = -1
 
 
 @dataclass(frozen=True)
@@ -50,9 +54,13 @@ class CosineRule:
     def hashing(self, largest_label: int) -> tuple[int, int]:
         """The number and length of sign strings that make buckets of about ``bucket_size`` in the largest label."""
         n_bits = min(32, max(1, (largest_label // self.bucket_size).bit_length()))
-        apart = 1 - (1 - math.acos(self.cosine) / math.pi) ** n_bits
+        apart = 1 - self.meeting_chance(n_bits)
         return math.ceil(math.log(self.miss_chance, apart)) if apart else 1, n_bits
 
+    def meeting_chance(self, n_bits: int) -> float:
+        """The chance that a pair right at the threshold agrees on a string of this length."""
+        return (1 - math.acos(self.cosine) / math.pi) ** n_bits
+
 
 def embedding_duplicate_groups(vectors: DataFrame, rule: CosineRule = CosineRule()) -> DataFrame:
     """Per row: ``vec_id``, ``n_links`` to other ids, ``component_id`` (the least id reachable) and ``kept``.
@@ -71,7 +79,7 @@ def embedding_duplicate_groups(vectors: DataFrame, rule: CosineRule = CosineRule
     first = F.min(F.struct(F.col("vec_id").alias("member"), group, "dimension", "embedding"))
     classes = usable.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("copies"))
     classes = stage(_with_codes(classes.select("fingerprint", "copies", "first.*"), searches), "vector-classes")
-    found = stage(_links(classes, searches, rule.hashing(largest)[0], rule.block_size), "vector-links")
+    found = stage(_links(classes, searches, rule, *rule.hashing(largest)), "vector-links")
 
     counts = found.groupBy(F.col("node").alias("member")).agg(F.sum("n_links").alias("to_others"))
     components = connected_components(found).withColumnRenamed("node", "member")
@@ -101,22 +109,57 @@ def _with_codes(classes: DataFrame, searches: Broadcast) -> DataFrame:
     return classes.mapInArrow(encode, classes.withColumns({"code": F.lit(b""), "sides": F.lit(b"")}).schema)
 
 
-def _links(classes: DataFrame, searches: Broadcast, n_bands: int, block_size: int) -> DataFrame:
+def _links(classes: DataFrame, searches: Broadcast, rule: CosineRule, n_bands: int, n_bits: int) -> DataFrame:
     """Per tile and linked class: ``node``, its ``n_links`` there, and a ``parent`` that it is connected with."""
 
     def run(step: Callable[..., pa.RecordBatch], rows: pa.RecordBatch, _: np.ndarray) -> pa.RecordBatch:
         parts = searches.value.by_dimension(rows)
         return pa.concat_batches([step(search, own, run_bounds(own["tile"].to_numpy())) for search, own in parts])
 
-    buckets = tiles.shared_buckets(classes, "sides", n_bands, 4, "group")
-    n_blocks = F.ceil(F.col("size") / block_size)
-    tiled = tiles.in_tiles(buckets, tiles.random_block(n_blocks), F.sequence(F.lit(0), n_blocks - 1))
-    coded = tiled.join(classes.select("member", "dimension", "code"), "member")
+    buckets = stage(tiles.shared_buckets(classes, "sides", n_bands, _string_type(n_bits).itemsize, "group"), "buckets")
+    is_overfull = F.col("size") > rule.block_size
+    tiled, overfull = tiles.in_tiles(buckets.where(~is_overfull), F.lit(0), F.lit([0])), buckets.where(is_overfull)
+    if overfull.isEmpty():
+        classes = classes.withColumn("crowd", F.col("member"))
+    else:
+        crowds = stage(_crowds(overfull, n_bands * rule.meeting_chance(n_bits) / 2), "crowds")
+        crowd = F.coalesce("crowd", "member")
+        classes = classes.join(crowds, "member", "left").withColumn("crowd", crowd)
+        overfull = overfull.join(crowds, "member", "left").withColumn("component", crowd)
+        across = tiles.across_components(stage(overfull, "overfull-buckets"), rule.block_size)
+        tiled = tiled.unionByName(across).unionByName(_crowd_tiles(crowds, rule.block_size))
+
+    coded = tiled.join(classes.select("member", "crowd", "dimension", "code", "sides"), "member")
     promising = tiles.map_tiles(coded, partial(run, _Search.screen), tiles.TILE_SCHEMA)
     full = promising.join(classes.drop("fingerprint", "group"), "member")
     return tiles.map_tiles(full, partial(run, _Search.verify), "node bigint, parent bigint, n_links bigint")
 
 
+def _crowds(overfull: DataFrame, least_meetings: float) -> DataFrame:
+    """``member`` and ``crowd``: the leader that it meets most often, if often enough. The least hash leads a bucket.
+
+    Any choice of crowds gives all links. A leader meets itself at least as often as any follower does, so it is
+    listed too, and a member that is not can take its own id as a crowd of one.
+    """
+    leader = F.min_by("member", F.xxhash64("member")).alias("crowd")
+    leaders = stage(overfull.groupBy("bucket").agg(leader, F.count("*").alias("size")), "bucket-leaders")
+    led = join_groups(overfull.select("bucket", "member"), leaders, "bucket", "size")
+    meetings = led.groupBy("member", "crowd").count().where(F.col("count") >= least_meetings)
+    return meetings.groupBy("member").agg(F.max_by("crowd", F.struct("count", "crowd")).alias("crowd"))
+
+
+def _crowd_tiles(crowds: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that cover every pair within a crowd."""
+    members = join_groups(crowds, stage(crowds.groupBy("crowd").count(), "crowd-sizes"), "crowd", "count")
+    members = members.withColumns({"bucket": F.xxhash64("crowd"), "band": F.lit(_CROWD_BAND)})
+    n_blocks = F.ceil(F.col("count") / block_size)
+    return tiles.in_tiles(members, tiles.random_block(n_blocks), F.sequence(F.lit(0), n_blocks - 1))
+
+
+def _string_type(n_bits: int) -> np.dtype:
+    return np.min_scalar_type((1 << n_bits) - 1)
+
+
 class _Searches:
     """One search for each vector length, made from the seed by each worker that meets that length."""
 
@@ -144,10 +187,14 @@ class _Search:
         scaled, lengths = _scaled(rows)
         units = scaled / lengths[:, None]
         rows = rows.append_column("code", pack_rows(self._quantizer.encode(units)[:, None]))
-        return rows.append_column("sides", pack_rows(sign_strings(units, self._planes)))
-
-    def _pairs_in_play(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Per tile with any: the rows compared, their partners, and which pairs the bound cannot rule out."""
+        n_bits = self._planes.shape[1]
+        sides = sign_strings(units, self._planes) >> (32 - n_bits)
+        return rows.append_column("sides", pack_rows(sides.astype(_string_type(n_bits))))
+
+    def _pairs_in_play(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each tile with the pairs of rows that meet in it first and that the bound cannot rule out, if it has any."""
+        crowds, bands = rows["crowd"].to_numpy(), rows["band"].to_numpy()
+        sides = unpack_rows(rows["sides"], _string_type(self._planes.shape[1]))
         codes = unpack_rows(rows["code"], self._quantizer.record)[:, 0]
         corners, rounded = self._quantizer.corrected_corners(codes), self._quantizer.rounded_vectors(codes)
         as_corner, as_rounded = self._quantizer.error_variances(codes, self._rule.cosine)
@@ -158,33 +205,33 @@ class _Search:
             margins = reach[left, None] * np.sqrt(as_corner[left, None] + as_rounded[right])
             in_play = corners[left] @ rounded[right].T + margins >= self._rule.cosine
             in_play &= np.arange(right.start, stop) >= firsts[left, None]
-            if in_play.any():
-                yield left, right, in_play
+            if bands[start] != _CROWD_BAND:
+                in_play &= crowds[left, None] != crowds[right]
+            if not in_play.any():
+                continue
+            pairs = np.argwhere(in_play) + (left.start, right.start)
+            for earlier in range(bands[start]):
+                pairs = pairs[sides[pairs[:, 0], earlier] != sides[pairs[:, 1], earlier]]
+            if len(pairs):
+                yield slice(start, stop), pairs
 
     def screen(self, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
         promising = np.zeros(rows.num_rows, bool)
-        for left, right, in_play in self._pairs_in_play(rows, offsets):
-            promising[left] |= in_play.any(axis=1)
-            promising[right] |= in_play.any(axis=0)
+        for _, pairs in self._pairs_in_play(rows, offsets):
+            promising[pairs] = True
         return rows.select(TILE_COLUMNS).filter(pa.array(promising))
 
     def verify(self, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
-        ids, copies, bands = (rows[name].to_numpy() for name in ("member", "copies", "band"))
-        sides = unpack_rows(rows["sides"], np.uint32)
+        ids, copies = rows["member"].to_numpy(), rows["copies"].to_numpy()
         scaled, lengths = _scaled(rows)
         roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for left, right, in_play in self._pairs_in_play(rows, offsets):
-            # A pair is counted in the first bucket that it shares.
-            for earlier in sides.T[: bands[left.start]]:
-                in_play &= earlier[left, None] != earlier[right]
-            pairs = np.argwhere(in_play) + (left.start, right.start)
+        for tile, pairs in self._pairs_in_play(rows, offsets):
             cosines = [
                 np.einsum("ij,ij->i", *scaled[part.T]) / lengths[part].prod(axis=1)
                 for part in np.array_split(pairs, len(pairs) // _VECTORS_PER_STEP + 1)
             ]
             pairs = pairs[np.concatenate(cosines) >= self._rule.cosine]
             np.add.at(n_links, pairs.ravel(), copies[pairs[:, ::-1]].ravel())
-            tile = slice(left.start, right.stop)
             roots[tile] = tile.start + local_roots(*(pairs.T - tile.start), tile.stop - tile.start)
         return pa.record_batch({"node": ids, "parent": ids[roots], "n_links": n_links}).filter(pa.array(n_links > 0))
 

@@ -161,24 +161,10 @@ def _class_links(classes: DataFrame, texts: DataFrame, rule: NearDuplicateRule)
     known = connected_components(links)
     placed = suspects.select("member", F.col("doc_id").alias("node")).join(known, "node", "left")
     placed = stage(placed.select("member", F.coalesce("parent", "node").alias("component")), "suspect-components")
-    rest = _tiles_across_components(split.join(placed, "member"), rule.block_size)
+    rest = tiles.across_components(split.join(placed, "member"), rule.block_size)
     return known.unionByName(_confirmed_links(rest, suspects.join(placed, "member"), rule))
 
 
-def _tiles_across_components(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket, except those within its largest component."""
-    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("count"))
-    main = F.max(F.struct("count", "component")).alias("main")
-    mixed = shares.groupBy("bucket").agg(main, F.sum("count").alias("size")).where(F.col("main.count") < F.col("size"))
-    members = join_groups(members.drop("size"), stage(mixed, "mixed-buckets"), "bucket", "size")
-    n_outer = F.ceil((F.col("size") - F.col("main.count")) / block_size)
-    n_inner = F.ceil(F.col("main.count") / block_size)
-    inside = F.col("component") == F.col("main.component")
-    block = F.when(inside, n_outer + tiles.random_block(n_inner)).otherwise(tiles.random_block(n_outer))
-    n_partners = F.when(inside, n_outer).otherwise(n_outer + n_inner)
-    return tiles.in_tiles(members, block, F.sequence(F.lit(0), n_partners - 1))
-
-
 def _confirmed_links(tiled: DataFrame, suspects: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     sketched = tiled.join(suspects.select("member", "component", "n_shingles", "registers"), "member")
     promising = tiles.map_tiles(sketched, lambda rows, offsets: _screen(rows, offsets, rule), tiles.TILE_SCHEMA)

@@ -48,6 +48,20 @@ def in_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> DataF
     return paired.select(tile, "band", own == other, own > other, "member").toDF(*TILE_COLUMNS)
 
 
+def across_components(members: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that cover every pair of a bucket, except those within its largest ``component``."""
+    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("count"))
+    main = F.max(F.struct("count", "component")).alias("main")
+    mixed = shares.groupBy("bucket").agg(main, F.sum("count").alias("size")).where(F.col("main.count") < F.col("size"))
+    members = join_groups(members.drop("size"), stage(mixed, "mixed-buckets"), "bucket", "size")
+    n_outer = F.ceil((F.col("size") - F.col("main.count")) / block_size)
+    n_inner = F.ceil(F.col("main.count") / block_size)
+    inside = F.col("component") == F.col("main.component")
+    block = F.when(inside, n_outer + random_block(n_inner)).otherwise(random_block(n_outer))
+    n_partners = F.when(inside, n_outer).otherwise(n_outer + n_inner)
+    return in_tiles(members, block, F.sequence(F.lit(0), n_partners - 1))
+
+
 def map_tiles(
     tiled: DataFrame, compute: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
