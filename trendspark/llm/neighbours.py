@@ -1,25 +1,41 @@
-"""Approximate nearest neighbours by Euclidean distance, from a hash-prefix forest on each shard."""
+"""Approximate nearest neighbours by Euclidean distance, from hash-prefix forests on shards cut by hash prefix.
+
+Every vector is indexed once. The prefix of a hash string names its *cell*, and grows a bit longer whenever the table
+doubles. A cell too full for one *shard*, such as a mass of equal vectors, is dealt into several by id. A query visits
+the cells nearest to it first, and several times as many in each further round. The radius found so far decides how
+far it ascends in their forests, and when it has seen enough cells.
+"""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspark.llm.arrays import offsets_of
 from trendspark.llm.prefix_forest import PrefixForest
+from trendspark.llm.prefix_routing import PrefixRouter
+from trendspark.llm.sorting import key_runs
 from trendspark.llm.vectors import to_matrix, usable_vectors
-from trendspark.operators.reshape import literal_table
+from trendspark.operators.partitioning import salted_join
+from trendspark.sources.scratch import stage
+
+_CELL = ["dimension", "cell"]
+_SHARD = [*_CELL, "part"]
+_FIRST_CELLS = 4
+_WIDENING = 4
+_CHANCES_PER_STEP = 1 << 20
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Each true neighbour is found with probability ``recall`` or more; 1 makes the search exact.
 
-    More trees need fewer distance computations for that. A shard, with its trees, takes about ``shard_bytes``.
+    More trees need fewer distance computations for that. A shard, with its trees, takes up to about ``shard_bytes``.
     """
 
     recall: float = 0.95
@@ -28,6 +44,15 @@ class ForestSettings:
     least_shards: int = 4
     seed: int = 0
 
+    @property
+    def step_recall(self) -> float:
+        """A neighbour is found if its cell is visited and that forest meets it; both steps get the same odds."""
+        return math.sqrt(self.recall)
+
+    def shards_filled(self, count, dimension):
+        """How many shards so many vectors fill, for numbers or columns."""
+        return count * (8 * dimension + 12 * self.n_trees) / self.shard_bytes
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, settings: ForestSettings = ForestSettings()
@@ -39,59 +64,159 @@ def nearest_neighbours(
     Rows that :func:`~trendspark.llm.vectors.usable_vectors` leaves out take no part, repeated rows count once,
     other columns are ignored, and an empty table gives no rows. A distance exists only between vectors of one
     length, so each length is searched on its own.
+    """
+    return _ranked(_visits(vectors, queries, k, settings), k)
+
+
+def search_effort(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """What each query of :func:`nearest_neighbours` costs: ``n_shards`` visited and ``n_scored`` exact distances.
 
-    Every vector is indexed once, in the shard that its id draws, so a mass of equal vectors spreads over all
-    shards. A task builds one shard's forest at a time and streams all queries past it in batches.
+    Run on a few queries, it shows how well the settings suit a table.
     """
-    layout, n_shards = _shards_by_dimension(vectors, settings)
-    first, own = F.col("first_shard"), F.col("n_shards")
-    indexed, asking = (usable_vectors(rows).join(F.broadcast(layout), "dimension") for rows in (vectors, queries))
-    indexed = indexed.withColumns({"shard": first + F.pmod(F.xxhash64("vec_id"), own).cast("int"), "asks": F.lit(0)})
-    asking = asking.withColumns({"shard": F.explode(F.sequence(first, first + own - 1)), "asks": F.lit(1)})
+    visits = _visits(vectors, queries, k, settings).groupBy("query_id")
+    return visits.agg(F.count("*").alias("n_shards"), F.sum("n_scored").alias("n_scored"))
+
+
+def _visits(vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings) -> DataFrame:
+    """A row for each query and shard that it searched, with the lists of what it found there."""
+    routers = _fit_routers(vectors, settings)
+    located = stage(_locate(vectors, routers), "vector-cells")
+    n_parts = F.ceil(settings.shards_filled(F.count("*"), F.col("dimension"))).alias("n_parts")
+    cells = located.groupBy(_CELL).agg(n_parts, F.min("length").alias("least"), F.max("length").alias("most"))
+    cells = stage(cells, "cells")
+    totals = cells.groupBy("dimension").agg(F.min("least"), F.max("most"), F.sum("n_parts")).collect()
+    extents = {dimension: (least, most) for dimension, least, most, _ in totals}
+    n_tasks = max(1, sum(n_shards for *_, n_shards in totals))
+    most_cells = max((1 << router.n_bits for router in routers.values()), default=0)
+
+    asking = usable_vectors(queries).withColumn("radius", F.lit(None).cast("double"))
+    visits, places = None, slice(0, _FIRST_CELLS)
+    while True:
+        routed = _route(asking.repartition(n_tasks, "vec_id"), routers, extents, settings.step_recall, places)
+        routed = stage(routed, "itineraries")
+        if visits is not None and routed.isEmpty():
+            return visits
+        found = _search(*_meet(located, cells, routed), n_tasks, k, settings)
+        is_last = places.stop >= most_cells
+        found = found if is_last else stage(found, "visits")
+        visits = found if visits is None else visits.unionByName(found)
+        if is_last:
+            return visits
+        radii = _ranked(visits, k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS radius")
+        asking = routed.drop("cells", "radius").join(radii, "vec_id", "left")
+        places = slice(places.stop, places.stop * _WIDENING)
+
+
+def _ranked(visits: DataFrame, k: int) -> DataFrame:
+    found = visits.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _meet(located: DataFrame, cells: DataFrame, routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors of the visited cells, each in one ``part`` of its cell, and the visitors, in every part."""
+    asking = routed.withColumn("cell", F.explode("cells")).drop("cells")
+    visited = cells.select(*_CELL, "n_parts").join(asking.select(_CELL).distinct(), _CELL, "left_semi")
+    indexed, asking = (salted_join(rows, visited, _CELL, ["vec_id"]) for rows in (located, asking))
+    return (
+        indexed.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("n_parts"))),
+        asking.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))),
+    )
+
+
+def _fit_routers(vectors: DataFrame, settings: ForestSettings) -> dict[int, PrefixRouter]:
+    """A router for each dimension, centred on all finite components. The longest vector bounds what is collected."""
+    embedding = F.col("embedding").cast("array<double>")
+    components = vectors.select(F.size(embedding).alias("dimension"), F.posexplode(embedding).alias("place", "value"))
+    means = components.where(F.abs("value") < math.inf).groupBy("dimension", "place").agg(F.avg("value"), F.count("*"))
+    routers = {}
+    for dimension, rows in groupby(sorted(means.collect()), key=lambda row: row[0]):
+        _, places, centre, counts = zip(*rows)
+        if len(places) == dimension:
+            count, finite = min(counts), np.nan_to_num(centre, posinf=0, neginf=0)
+            n_cells = max(min(settings.least_shards, count), math.ceil(settings.shards_filled(count, dimension)))
+            routers[dimension] = PrefixRouter(finite, (n_cells - 1).bit_length(), settings.seed)
+    return routers
+
+
+def _locate(vectors: DataFrame, routers: Mapping[int, PrefixRouter]) -> DataFrame:
+    """The usable vectors with their ``cell`` and their ``length`` from the centre."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dimension, rows in _by_dimension(batches, routers):
+            cells, lengths = routers[dimension].locate(to_matrix(rows["embedding"]))
+            yield rows.append_column("cell", pa.array(cells)).append_column("length", pa.array(lengths))
+
+    schema = "vec_id bigint, embedding array<double>, dimension int, cell bigint, length double"
+    return usable_vectors(vectors).mapInArrow(locate, schema)
+
+
+def _route(
+    queries: DataFrame,
+    routers: Mapping[int, PrefixRouter],
+    extents: Mapping[int, tuple[float, float]],
+    recall: float,
+    places: slice,
+) -> DataFrame:
+    """The queries whose ``radius``, if they have one yet, leaves them ``cells`` at these places of their order."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dimension, rows in _by_dimension(batches, extents):
+            router, extent = routers[dimension], extents[dimension]
+            step = max(1, _CHANCES_PER_STEP >> router.n_bits)
+            for some in (rows[start : start + step] for start in range(0, len(rows), step)):
+                radii = some["radius"].fill_null(math.inf).to_numpy()
+                plans = zip(*router.itinerary(to_matrix(some["embedding"]), radii, extent, recall))
+                yield some.append_column("cells", _lists([order[:n_needed][places] for order, n_needed in plans]))
+
+    schema = queries.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
+    return queries.mapInArrow(route, schema).where(F.size("cells") > 0)
+
+
+def _search(indexed: DataFrame, asking: DataFrame, n_tasks: int, k: int, settings: ForestSettings) -> DataFrame:
+    """A task builds one shard's forest at a time, if any query visits it, and streams the visitors past it."""
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = forest_shard = None
-        for (shard, asks), runs in groupby(_runs_by_role(batches), key=lambda run: run[0]):
-            if not asks:
-                rows = pa.concat_batches([rows for _, rows in runs])
-                ids, matrix = rows["vec_id"].to_numpy(), to_matrix(rows["embedding"])
-                forest, forest_shard = PrefixForest(ids, matrix, settings.n_trees, settings.seed), shard
-            elif shard == forest_shard:
-                yield from (_answer(forest, rows, k, settings.recall) for _, rows in runs)
-
-    found = (
-        indexed.unionByName(asking)
-        .drop(*layout.columns)
-        .repartitionById(max(n_shards, 1), "shard")
-        .sortWithinPartitions("shard", "asks", "vec_id")
-        .mapInArrow(search_shards, "query_id bigint, vec_id bigint, score double")
+        for _, runs in groupby(key_runs(batches, *_SHARD, "asks"), key=lambda run: run[0][:-1]):
+            members, forest = [], None
+            for (*_, asks), rows in runs:
+                if not asks:
+                    members.append(rows)
+                elif forest or members:
+                    forest, members = forest or _forest_of(pa.concat_batches(members), settings), []
+                    yield _answer(forest, rows, k, settings.step_recall)
+
+    columns = [*_SHARD, "vec_id", "embedding"]
+    return (
+        indexed.select(*columns, F.lit(0).alias("asks"))
+        .unionByName(asking.select(*columns, F.lit(1).alias("asks"), "radius"), allowMissingColumns=True)
+        .repartitionById(n_tasks, (sum(map(F.col, _SHARD)) % n_tasks).cast("int"))
+        .sortWithinPartitions(*_SHARD, "asks", "vec_id")
+        .mapInArrow(search_shards, "query_id bigint, vec_id array<bigint>, score array<double>, n_scored bigint")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _shards_by_dimension(vectors: DataFrame, settings: ForestSettings) -> tuple[DataFrame, int]:
-    """Each vector length's range of shards, and the number of all. The longest vector bounds its rows."""
-    lengths, ranges, n_before = vectors.select(F.size("embedding").alias("dimension")), [], 0
-    for dimension, count in sorted(lengths.where("dimension > 0").groupBy("dimension").count().collect()):
-        n_bytes = count * (8 * dimension + 12 * settings.n_trees)
-        n_shards = max(min(settings.least_shards, count), math.ceil(n_bytes / settings.shard_bytes))
-        ranges.append({"dimension": dimension, "first_shard": n_before, "n_shards": n_shards})
-        n_before += n_shards
-    return literal_table(vectors.sparkSession, ranges, "dimension int, first_shard int, n_shards int"), n_before
+def _forest_of(rows: pa.RecordBatch, settings: ForestSettings) -> PrefixForest:
+    return PrefixForest(rows["vec_id"].to_numpy(), to_matrix(rows["embedding"]), settings.n_trees, settings.seed)
 
 
-def _runs_by_role(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """Sorted rows in runs of one shard's vectors or of its queries."""
+def _answer(forest: PrefixForest, queries: pa.RecordBatch, k: int, recall: float) -> pa.RecordBatch:
+    radii = queries["radius"].fill_null(math.inf).to_pylist()
+    asked = zip(to_matrix(queries["embedding"]), queries["vec_id"].to_numpy(), radii)
+    ids, distances, n_scored = zip(*(forest.search(query, own, k, recall, radius) for query, own, radius in asked))
+    found = {"vec_id": _lists(ids), "score": _lists(distances), "n_scored": pa.array(n_scored)}
+    return pa.record_batch({"query_id": queries["vec_id"]} | found)
+
+
+def _by_dimension(batches: Iterable[pa.RecordBatch], known: Container[int]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        roles = 2 * batch["shard"].to_numpy() + batch["asks"].to_numpy()
-        for start, stop in pairwise([*np.flatnonzero(np.diff(roles, prepend=-1)), len(roles)]):
-            yield divmod(int(roles[start]), 2), batch[start:stop]
+        dimensions = batch["dimension"].to_numpy()
+        for dimension in np.unique(dimensions).tolist():
+            if dimension in known:
+                yield dimension, batch.filter(dimensions == dimension)
 
 
-def _answer(forest: PrefixForest, queries: pa.RecordBatch, k: int, recall: float) -> pa.RecordBatch:
-    query_ids = queries["vec_id"].to_numpy()
-    asked = zip(to_matrix(queries["embedding"]), query_ids)
-    ids, distances = zip(*(forest.search(query, own_id, k, recall) for query, own_id in asked))
-    repeated = np.repeat(query_ids, [len(found) for found in ids])
-    return pa.record_batch({"query_id": repeated, "vec_id": np.concatenate(ids), "score": np.concatenate(distances)})
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of([len(own) for own in arrays]).astype(np.int32), np.concatenate(arrays))

@@ -37,15 +37,21 @@ class PrefixForest:
         keys.sort(axis=1)
         self._keys = keys.ravel()
 
-    def search(self, query: np.ndarray, own_id: int, k: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the ``k`` nearest vectors found but ``own_id``, nearest first, ties to the least id."""
-        keys = self._keys_of(query[None])[0]
+    def search(
+        self, query: np.ndarray, own_id: int, k: int, recall: float, radius: float = math.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and distances of the ``k`` nearest vectors found but ``own_id``, and how many vectors were scored.
+
+        The nearest comes first, and ties go to the least id. A ``radius`` within which ``k`` vectors are known
+        elsewhere ends the ascent sooner; nothing beyond it is returned.
+        """
+        keys, length = self._keys_of(query[None])[0], float(np.linalg.norm(query - self._centre))
         starts = stops = np.searchsorted(self._keys, keys)
         beside = self._keys[np.stack([starts - 1, starts]).clip(0, len(self._keys) - 1)]
         least_cut = min(HASH_BITS, int((beside ^ keys).min()).bit_length())
 
         seen = self._ids == own_id
-        best, distances = np.empty(0, np.int64), np.empty(0)
+        best, distances, n_scored = np.empty(0, np.int64), np.empty(0), 0
         for cut in range(least_cut, HASH_BITS + 1):
             prefixes = keys >> cut << cut
             lows, highs = np.searchsorted(self._keys, [prefixes, prefixes + (1 << cut)])
@@ -54,25 +60,35 @@ class PrefixForest:
             new = np.flatnonzero(met & ~seen)
             seen[new], starts, stops = True, lows, highs
 
-            best = np.append(best, self._ids[new])
-            distances = np.append(distances, np.sqrt(np.square(self._vectors[new] - query).sum(axis=1)))
+            n_scored += len(new)
+            best, distances = np.append(best, self._ids[new]), np.append(distances, self._distances(new, query))
             if len(best) >= k:
-                radius = np.partition(distances, k - 1)[k - 1]
-                best, distances = best[distances <= radius], distances[distances <= radius]
-                if (1 - self._least_agreement(query, radius) ** (HASH_BITS - cut)) ** len(keys) < 1 - recall:
-                    break
+                radius = min(radius, float(np.partition(distances, k - 1)[k - 1]))
+            best, distances = best[distances <= radius], distances[distances <= radius]
+            agreement = 1 - widest_angle(length, radius, self._shortest, self._longest) / math.pi
+            if (1 - agreement ** (HASH_BITS - cut)) ** len(keys) < 1 - recall:
+                break
         order = np.lexsort((best, distances))[:k]
-        return best[order], distances[order]
+        return best[order], distances[order], n_scored
 
     def _keys_of(self, vectors: np.ndarray) -> np.ndarray:
         return self._tree_marks | sign_strings(vectors - self._centre, self._planes)
 
-    def _least_agreement(self, query: np.ndarray, radius: float) -> float:
-        """The least chance that an indexed vector within ``radius`` of the query agrees with it in one bit."""
-        own = float(np.linalg.norm(query - self._centre))
-        # At a given distance, the angle is widest for a vector of this length.
-        other = min(max(math.sqrt(max(own * own - radius * radius, 0)), self._shortest), self._longest)
-        if not 0 < own * other < math.inf:
-            return 0.0
-        cosine = (own * own + other * other - radius * radius) / (2 * own * other)
-        return 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
+    def _distances(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """In steps that stay in the processor's cache."""
+        squares = np.empty(len(rows))
+        for start in range(0, len(rows), _VECTORS_PER_STEP):
+            gaps = self._vectors.take(rows[start : start + _VECTORS_PER_STEP], axis=0)
+            gaps -= query
+            squares[start : start + _VECTORS_PER_STEP] = np.square(gaps, out=gaps).sum(axis=1)
+        return np.sqrt(squares)
+
+
+def widest_angle(length: float, radius: float, shortest: float, longest: float) -> float:
+    """The widest angle between a vector of this ``length`` and one within ``radius`` whose length is in the range."""
+    # At a given distance, the angle is widest for a vector of this length.
+    other = min(max(math.sqrt(max(length * length - radius * radius, 0)), shortest), longest)
+    if not 0 < length * other < math.inf:
+        return math.pi
+    cosine = (length * length + other * other - radius * radius) / (2 * length * other)
+    return math.acos(min(cosine, 1)) if cosine > -1 else math.pi
