@@ -10,17 +10,20 @@ from tests.brute_force import backtests as slow_backtests
 from tests.brute_force import datasets as slow_datasets
 from tests.brute_force import formulas as f
 from tests.brute_force import models as slow_models
+from tests.brute_force import series as slow_series
 from tests.comparing import assert_same_rows, rows_of
 from tests.restarting import data_files, stopping_at
-from trendspark.jobs import datasets, logistic_study, lstm_study, rule_study, scoring
+from trendspark.jobs import datasets, forecast_study, logistic_study, lstm_study, rule_choice, rule_study, scoring
 from trendspark.jobs.datasets import StudyDesign
 from trendspark.jobs.signal_store import IncompleteStore, SignalStore, store_signals
 from trendspark.models.classifier import ClassifierSettings
+from trendspark.models.epochs import ForecasterSettings
 from trendspark.operators import features, model_trading, splits
+from trendspark.operators.market import Market
 from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.strategy import VARIANTS
 from trendspark.sources.outputs import InputsChanged, Outputs
-from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS, LOGISTIC_MODELS, LSTM_CLASSIFIERS
+from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS, LOGISTIC_MODELS, LSTM_CLASSIFIERS, SPLIT_SIGNALS
 
 DAY = "asset trade_date"
 
@@ -62,6 +65,37 @@ def test_features_backtest_and_export_from_the_store(spark, odd, store, tmp_path
     assert_same_rows(datasets.export_signals(*places), slow_datasets.export_forecaster_signals(odd), DAY)
 
 
+def test_rule_jobs_from_the_store(spark, odd, store, tmp_path):
+    places = spark, store, str(tmp_path)
+    assert_same_rows(rule_study.write_signal_table(*places), odd.days.values(), DAY)
+    assert_same_rows(rule_study.write_target_positions(*places), slow_backtests.target_positions(odd), "asset")
+    assert_same_rows(rule_study.write_monthly_panel(*places), slow_series.monthly_asset_panel(odd), "asset month_end")
+    choices = rule_choice.run_rule_choice(spark, store, f"{tmp_path}/choice")
+    choices = choices.select("rule_no", "trade_year", "n_returns", "year_ret", "prior_sharpe", "chosen")
+    assert_same_rows(choices, slow_backtests.walk_forward_rule_choice(odd), "rule_no trade_year")
+    assert not (tmp_path / "choice" / "observations").exists()
+
+
+def test_the_whole_rule_study_from_the_store(spark, odd, store, tmp_path):
+    manifest = rule_study.run_rule_study(spark, store, ASSET_LIST.path(odd.folder), str(tmp_path))
+    assert_same_rows(manifest, slow_backtests.rule_strategy_run(odd), "output_name")
+
+
+def test_forecasts_are_traded_on_the_stored_volatility(spark, odd, store, tmp_path):
+    signals, settings = SPLIT_SIGNALS.path(odd.folder), ForecasterSettings(units=(2,), steps=5)
+    places = {"train": signals, "test": signals, "returns": store, "output": str(tmp_path)}
+    trades = rows_of(forecast_study.run_study(spark, **places, epochs=1, settings=settings))
+    traded = [(row, odd.days[row["asset"], row["trade_date"]]) for row in trades if row["strat_ret"] is not None]
+    expected = [row["forecast"] * day["ret"] * 0.15 / day["sigma"] for row, day in traded]
+    assert traded and [row["strat_ret"] for row, _ in traded] == pytest.approx(expected)
+
+
+def test_a_volatility_of_another_span_is_computed_from_the_stored_returns(spark, odd, store):
+    opened, feed = SignalStore(spark, store), DAILY_RETURNS.load(spark, odd.folder)
+    expected = rows_of(model_trading.market_of(Market(feed), feed, span=20))
+    assert_same_rows(model_trading.market_of(opened, feed, span=20), expected, DAY)
+
+
 def test_model_studies_give_the_same_from_the_store_as_from_the_feed(spark, odd, store, tmp_path):
     design = StudyDesign(asset_class="currency", asset_list=ASSET_LIST.path(odd.folder))
 
@@ -91,7 +125,7 @@ def test_an_unfinished_store_is_refused_until_a_restart_completes_it(spark, odd,
     arguments = spark, DAILY_RETURNS.path(odd.folder), f"{tmp_path}/store"
     with pytest.raises(IncompleteStore):
         SignalStore(spark, f"{tmp_path}/store")
-    with stopping_at(Outputs, "_mark_complete", 3):
+    with stopping_at(Outputs, "_mark_complete", 4):
         store_signals(*arguments)
     with pytest.raises(IncompleteStore):
         datasets.write_feature_table(spark, f"{tmp_path}/store", str(tmp_path))

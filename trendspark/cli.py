@@ -53,6 +53,7 @@ BATCH_JOBS = {
     "monthly-panel": rule_study.write_monthly_panel,
     "signals": rule_study.write_signal_table,
     "store-signals": signal_store.store_signals,
+    "update-signals": signal_store.update_signals,
     "backtest": rule_study.run_backtest,
     "target-positions": rule_study.write_target_positions,
     "rule-study": rule_study.run_rule_study,

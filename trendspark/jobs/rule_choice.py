@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.aggregates import sharpe_ratio
 from trendspark.jobs.running import side_by_side
+from trendspark.jobs.signal_store import SignalStore, open_market
 from trendspark.operators import signals, strategy
 from trendspark.operators.market import Market
 from trendspark.operators.performance import report_of_each, with_equity_curve
@@ -18,7 +19,6 @@ from trendspark.operators.series import Series
 from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.strategy import LAGGED, PORTFOLIO, Book
 from trendspark.sources.outputs import Outputs
-from trendspark.sources.tables import DAILY_RETURNS
 
 Pairs = tuple[tuple[int, int], ...]
 
@@ -47,10 +47,10 @@ def run_rule_choice(
     Rules are numbered with the speeds changing slowest. Each year goes to the rule with the greatest Sharpe
     ratio over all earlier years, or to the first rule among equals; signals never restart. Writes every rule's
     ``rule_returns`` and ``rule_report``, the yearly ``choices``, and the ``portfolio_returns`` and ``report``
-    of following them. A restart keeps the finished backtests.
+    of following them. A restart keeps the finished backtests. ``returns`` may be a signal store of any rule.
     """
     rules = [TrendRule(speeds, *window, span) for speeds, window, span in product(speed_sets, windows, spans)]
-    market = Market(DAILY_RETURNS.read(spark, returns))
+    market = open_market(spark, returns)
     outputs = Outputs.resume(spark, output, [returns], rules)
     daily = outputs.once("rule_returns", lambda: _backtest_rules(outputs, market, rules))
     choices = outputs.once("choices", lambda: _yearly_choices(daily, rules))
@@ -70,7 +70,8 @@ def run_rule_choice(
 
 def _backtest_rules(outputs: Outputs, market: Market, rules: Sequence[TrendRule]) -> DataFrame:
     """Each rule's tradable portfolio. The feed is reduced once, and rules that differ in span share their trend."""
-    observations = outputs.once("observations", market.observations)
+    is_stored = isinstance(market, SignalStore)
+    observations = market.observations() if is_stored else outputs.once("observations", market.observations)
     steps = []
     for trend_rule, numbers in groupby(range(len(rules)), key=lambda number: replace(rules[number], span=0)):
         spans = {number: rules[number].span for number in numbers}

@@ -1,4 +1,7 @@
-"""The rule-based study: asset statistics, trend signals and the portfolio backtest."""
+"""The rule-based study: asset statistics, trend signals and the portfolio backtest.
+
+``returns`` is a feed or a signal store. Only the performance report needs a feed, as it counts days without a return.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from trendspark.jobs.running import side_by_side
-from trendspark.jobs.signal_store import open_market
+from trendspark.jobs.signal_store import SignalStore, open_market
 from trendspark.operators import backtests, panel, performance, signals, statistics, strategy
 from trendspark.operators.market import Market
 from trendspark.operators.signals import STANDARD_RULE, TrendRule
@@ -31,7 +34,7 @@ STUDY_TABLES = (
 
 def write_asset_summary(spark: SparkSession, returns: str, assets: str, output: str) -> DataFrame:
     """Write the sorted ``asset_summary`` CSV report, replacing an earlier one."""
-    observations = panel.observations(DAILY_RETURNS.read(spark, returns))
+    observations = open_market(spark, returns).returns()
     summary = statistics.asset_summary(observations, ASSET_LIST.read(spark, assets))
     summary = stage(summary, "summary")
     Outputs(spark, output).write_csv("asset_summary", summary.orderBy("row_no"))
@@ -46,7 +49,7 @@ def write_performance_report(spark: SparkSession, returns: str, output: str) ->
 
 def write_monthly_panel(spark: SparkSession, returns: str, output: str) -> DataFrame:
     """Write the ``monthly_asset_panel`` table, replacing an earlier one."""
-    observations = panel.observations(DAILY_RETURNS.read(spark, returns))
+    observations = open_market(spark, returns).returns()
     return Outputs(spark, output).write("monthly_asset_panel", statistics.monthly_asset_panel(observations))
 
 
@@ -54,11 +57,11 @@ def write_signal_table(
     spark: SparkSession, returns: str, output: str, rule: TrendRule = STANDARD_RULE
 ) -> DataFrame:
     """Write the ``signal_table``, replacing an earlier one; undated records go to ``quarantine``."""
-    feed, outputs = DAILY_RETURNS.read(spark, returns), Outputs(spark, output)
+    market, outputs = open_market(spark, returns), Outputs(spark, output)
     table, _ = side_by_side(
         spark,
-        lambda: outputs.write("signal_table", signals.signal_table(panel.observations(feed), rule)),
-        lambda: outputs.write("quarantine", panel.undated(feed)),
+        lambda: outputs.write("signal_table", market.signal_table(rule)),
+        lambda: outputs.write("quarantine", market.undated()),
     )
     return table
 
@@ -94,9 +97,13 @@ def write_target_positions(
     spark: SparkSession, returns: str, output: str, rule: TrendRule = STANDARD_RULE
 ) -> DataFrame:
     """Write the next session's book as ``books/<latest date>``; other dates' books stay."""
-    feed = DAILY_RETURNS.read(spark, returns)
-    as_of = feed.agg(F.max("trade_date")).first()[0]
-    book = backtests.target_book(feed, as_of, rule)
+    market = open_market(spark, returns)
+    if isinstance(market, SignalStore):
+        as_of = market.dates.agg(F.max("trade_date")).first()[0]
+        book = backtests.book_of(market.signals(rule).where(F.col("trade_date") == F.lit(as_of)))
+    else:
+        as_of = market.feed.agg(F.max("trade_date")).first()[0]
+        book = backtests.target_book(market.feed, as_of, rule)
     return Outputs(spark, output).write(f"books/{as_of}", book) if as_of else book
 
 
@@ -107,9 +114,9 @@ def run_rule_study(
 
     Started again on the same inputs, it keeps the complete tables and builds only the others.
     """
-    feed, listings = DAILY_RETURNS.read(spark, returns), ASSET_LIST.read(spark, assets)
+    market, listings = open_market(spark, returns), ASSET_LIST.read(spark, assets)
     outputs = Outputs.resume(spark, output, [returns, assets], rule)
-    observations, market = panel.observations(feed), Market(feed)
+    observations = market.returns()
 
     def store_portfolio(exposed: DataFrame) -> None:
         daily = outputs.once("portfolio_return", lambda: strategy.portfolio_returns(exposed, market.dates))
@@ -133,7 +140,7 @@ def run_rule_study(
         store_strategy,
         outputs.step("asset_summary", lambda: statistics.asset_summary(observations, listings)),
         outputs.step("monthly_asset_panel", lambda: statistics.monthly_asset_panel(observations)),
-        outputs.step("quarantine", lambda: panel.undated(feed)),
+        outputs.step("quarantine", market.undated),
     )
     return reduce(DataFrame.unionByName, (_describe(name, outputs.read(name)) for name in STUDY_TABLES))
 

@@ -2,6 +2,8 @@
 
 The store is bucketed by asset and sorted by date. A job that starts from it skips the reduction of the feed and the
 trend chain, and its windows run where the rows lie. Jobs that call :func:`open_market` take it in place of a feed.
+
+A store is never altered, so a study can always be repeated on it. A delivery makes a new store from the last one.
 """
 
 import json
@@ -13,9 +15,11 @@ from pyspark.sql.types import StructType
 
 from trendspark.jobs.running import side_by_side
 from trendspark.operators import panel, strategy
+from trendspark.operators.calendar import trading_calendar, with_calendar_clock
 from trendspark.operators.market import OBSERVATION_COLUMNS, Choice, Market, every_asset
 from trendspark.operators.partitioning import task_count
-from trendspark.operators.signals import STANDARD_RULE, TrendRule, with_sigma, with_signals
+from trendspark.operators.restating import restate_signals
+from trendspark.operators.signals import SIGNAL_COLUMNS, STANDARD_RULE, TrendRule, with_sigma, with_signals
 from trendspark.operators.strategy import Variant
 from trendspark.sources import filesystem
 from trendspark.sources.bucketed import BucketedTable
@@ -25,11 +29,11 @@ from trendspark.sources.tables import DAILY_RETURNS
 
 SIGNAL_SCHEMA = (
     "asset string, trade_date date, ret double, cal_idx int, cal_last int, price double, trend double, "
-    "position double, sigma double"
+    "position double, sigma double, record_id bigint"
 )
 
 _DESCRIPTION = "_signal_store"
-_TABLES = ("calendar", "quarantine", "signals")
+_TABLES = ("calendar", "quarantine", "signals", "withdrawals")
 
 
 class IncompleteStore(RuntimeError):
@@ -44,14 +48,25 @@ class SignalStore(Market):
         if not (is_store(spark, root) and all(map(self._outputs.is_complete, _TABLES))):
             raise IncompleteStore(f"{root} holds no complete signal store; run the job that stores the signals")
         description = json.loads(filesystem.read_note(spark, join_path(root, _DESCRIPTION)))
-        self.rows = _signal_table(root, description.pop("buckets")).read(spark)
+        self.buckets = description.pop("buckets")
+        self._records = _signal_table(root, self.buckets).read(spark)
+        self.rows = self._records.drop("record_id")
         self.rule = TrendRule(**description | {"speeds": tuple(map(tuple, description["speeds"]))})
         self.calendar = self._outputs.read("calendar")
 
+    def returns(self) -> DataFrame:
+        return self.rows.select(*panel.DAY_KEY, "ret")
+
     def observations(self, assets: DataFrame | None = None) -> DataFrame:
         rows = self.rows.select(*OBSERVATION_COLUMNS)
         return rows if assets is None else panel.of_assets(rows, assets)
 
+    def volatilities(self, assets: DataFrame, span: int) -> DataFrame:
+        return panel.of_assets(self.rows, assets) if span == self.rule.span else super().volatilities(assets, span)
+
+    def signal_table(self, rule: TrendRule) -> DataFrame:
+        return self.signals(rule).select(*SIGNAL_COLUMNS)
+
     def signals(self, rule: TrendRule, choose: Choice = every_asset) -> DataFrame:
         if rule != self.rule:
             raise InputsChanged(f"{self._outputs.root} holds the signals of {self.rule}; store those of {rule} apart")
@@ -63,6 +78,16 @@ class SignalStore(Market):
     def undated(self) -> DataFrame:
         return self._outputs.read("quarantine")
 
+    def withdrawals(self) -> DataFrame:
+        """Each day's newest record without a return, kept so that an older one that arrives late stays void."""
+        return self._outputs.read("withdrawals")
+
+    def after(self, delivery: DataFrame, calendar: DataFrame) -> DataFrame:
+        """The stored rows as they stand after a delivery, on the ``calendar`` of both. They are not shuffled."""
+        withdrawn = self.withdrawals()
+        records = panel.current_panel(delivery.select(*withdrawn.columns).union(withdrawn))
+        return restate_signals(self._records, records.repartition(self.buckets, "asset"), calendar, self.rule)
+
 
 def store_signals(
     spark: SparkSession, returns: str, output: str, rule: TrendRule = STANDARD_RULE, buckets: int | None = None
@@ -76,19 +101,47 @@ def store_signals(
     outputs = Outputs.resume(spark, output, [returns], (rule, buckets))
 
     def write_signals(_: str) -> None:
-        table = _signal_table(output, buckets or task_count(market.feed))
-        description = asdict(rule) | {"buckets": table.buckets}
-        filesystem.write_note(spark, join_path(output, _DESCRIPTION), json.dumps(description))
+        table = _describe(outputs, rule, buckets or task_count(market.feed))
+        records = panel.drop_missing(panel.current_panel(market.feed), ["ret"])
         # The shuffle that the windows need is the one that fills the buckets.
-        observations = market.observations().repartition(table.buckets, "asset")
+        observations = with_calendar_clock(records, market.calendar).repartition(table.buckets, "asset")
         rows = with_sigma(with_signals(observations, rule), span=rule.span)
         table.write(rows.select(*StructType.fromDDL(SIGNAL_SCHEMA).names))
 
-    side_by_side(spark, lambda: outputs.save_once("signals", write_signals), outputs.step("quarantine", market.undated))
+    side_by_side(
+        spark,
+        lambda: outputs.save_once("signals", write_signals),
+        outputs.step("quarantine", market.undated),
+        outputs.step("withdrawals", lambda: panel.withdrawals(market.feed)),
+    )
     outputs.once("calendar", lambda: market.calendar)
     return SignalStore(spark, output).rows
 
 
+def update_signals(spark: SparkSession, store: str, delivery: str, output: str) -> DataFrame:
+    """Make the next signal store from an earlier one and a delivery of feed rows, without reading the earlier feed.
+
+    The delivery may hold new days and assets, corrections, withdrawals, and records that are late or were seen before.
+    The result equals a store of all the rows together, with the same rule and buckets. Each asset is computed anew
+    only from its first changed day. The earlier store stays as it is, and a restart writes only what is missing.
+    """
+    earlier, arrived = SignalStore(spark, store), DAILY_RETURNS.read(spark, delivery)
+    outputs = Outputs.resume(spark, output, [store, delivery])
+    withdrawn = earlier.withdrawals()
+
+    def write_signals(_: str) -> None:
+        calendar = outputs.once("calendar", lambda: trading_calendar(earlier.dates.union(arrived.select("trade_date"))))
+        _describe(outputs, earlier.rule, earlier.buckets).write(earlier.after(arrived, calendar))
+
+    side_by_side(
+        spark,
+        lambda: outputs.save_once("signals", write_signals),
+        outputs.step("quarantine", lambda: earlier.undated().unionByName(panel.undated(arrived))),
+        outputs.step("withdrawals", lambda: panel.withdrawals(withdrawn.union(arrived.select(*withdrawn.columns)))),
+    )
+    return SignalStore(spark, output).rows
+
+
 def is_store(spark: SparkSession, location: str) -> bool:
     """Whether a signal store has been begun at the location."""
     return filesystem.exists(spark, join_path(location, _DESCRIPTION))
@@ -99,5 +152,12 @@ def open_market(spark: SparkSession, returns: str) -> Market:
     return SignalStore(spark, returns) if is_store(spark, returns) else Market(DAILY_RETURNS.read(spark, returns))
 
 
+def _describe(outputs: Outputs, rule: TrendRule, buckets: int) -> BucketedTable:
+    """Note what a later session needs to open the store, and return the table that is to hold its signals."""
+    description = json.dumps(asdict(rule) | {"buckets": buckets})
+    filesystem.write_note(outputs.spark, outputs.path(_DESCRIPTION), description)
+    return _signal_table(outputs.root, buckets)
+
+
 def _signal_table(root: str, buckets: int) -> BucketedTable:
     return BucketedTable(join_path(root, "signals"), SIGNAL_SCHEMA, "asset", "trade_date", buckets)

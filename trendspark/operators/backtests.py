@@ -124,9 +124,12 @@ def target_book(feed: DataFrame, as_of: datetime.date | None, rule: TrendRule =
     known = feed.where(F.col("trade_date") <= F.lit(as_of))
     live = panel.observations(feed.where(F.col("trade_date") == F.lit(as_of)))
     history = signals.with_sigma(Market(known).observations(live), span=rule.span)
-    sized = signals.with_signals(history, rule, latest=F.lit(1)).select(
-        *panel.DAY_KEY, "trend", "position", "sigma", LAGGED.size().alias("exposure")
-    )
+    return book_of(signals.with_signals(history, rule, latest=F.lit(1)))
+
+
+def book_of(day: DataFrame) -> DataFrame:
+    """The next session's book from one date's signals and volatilities."""
+    sized = day.select(*panel.DAY_KEY, "trend", "position", "sigma", LAGGED.size().alias("exposure"))
     book = stage(where_present(sized, ["exposure"]), "book")
     return book.withColumn("weight", F.col("exposure") / book.agg(F.count(F.lit(1))).scalar())
 

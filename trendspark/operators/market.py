@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from trendspark.operators import panel
 from trendspark.operators.calendar import calendar_length, trading_calendar, with_calendar_clock
 from trendspark.operators.series import CALENDAR_CLOCK
-from trendspark.operators.signals import TrendRule, with_signals
+from trendspark.operators.signals import TrendRule, signal_table, with_sigma, with_signals
 from trendspark.operators.strategy import Variant, trend_strategy
 from trendspark.sources.scratch import stage
 
@@ -45,6 +45,10 @@ class Market:
         """The number of trading dates."""
         return calendar_length(self.calendar)
 
+    def returns(self) -> DataFrame:
+        """All observations, for work that needs no calendar."""
+        return panel.observations(self.feed)
+
     def observations(self, assets: DataFrame | None = None) -> DataFrame:
         """The observations with the calendar clock, of all assets or of those that occur in ``assets``."""
         return self.on_calendar(self.feed if assets is None else panel.feed_of(self.feed, assets))
@@ -53,6 +57,14 @@ class Market:
         """The observations among some assets' records of the feed, with the clock of the whole calendar."""
         return with_calendar_clock(panel.observations(records), self.calendar)
 
+    def volatilities(self, assets: DataFrame, span: int) -> DataFrame:
+        """The observations of the assets that occur in ``assets``, with their ``sigma``."""
+        return with_sigma(self.observations(assets), span=span)
+
+    def signal_table(self, rule: TrendRule) -> DataFrame:
+        """Price, trend and position of every observation."""
+        return signal_table(self.returns(), rule)
+
     def signals(self, rule: TrendRule, choose: Choice = every_asset) -> DataFrame:
         """The chosen assets' observations with the rule's ``price``, ``trend`` and ``position``."""
         observations = self.on_calendar(choose(self.feed, panel.feed_of))

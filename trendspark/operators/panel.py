@@ -50,6 +50,11 @@ def current_panel(feed: DataFrame) -> DataFrame:
     return records_in_force(dated(feed))
 
 
+def withdrawals(feed: DataFrame) -> DataFrame:
+    """Each day's newest record without a return, in force or not. No older record may replace it."""
+    return current_panel(feed.where(F.isnull(finite("ret"))))
+
+
 def observations(feed: DataFrame) -> DataFrame:
     """The days that have a return: ``asset``, ``trade_date`` and ``ret``."""
     return observed(current_panel(feed))
