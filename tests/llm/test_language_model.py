@@ -4,12 +4,15 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from trendspark.llm import hash_arrays, ngram_counts
 from trendspark.llm.hash_arrays import HashTable, Shard
 from trendspark.llm.language_model import CountingSettings, load_language_model, score_texts, train_language_model
 from trendspark.llm.ngram_counts import Grams, ParcelCodec
@@ -91,6 +94,33 @@ def test_scores_equal_the_textbook_recursion_on_either_path(spark, tmp_path, spa
         assert_scores(score_texts(docs, model, most_mapped_bytes=0), everything, textbook)
 
 
+def test_scoring_by_shard_stores_its_blocks_of_text_a_few_to_a_row_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_BLOCK_BYTES", 1000)
+    docs = documents(spark, TRAINING).coalesce(1)
+    scored = score_texts(docs, train_language_model(docs, str(tmp_path)), most_mapped_bytes=0)
+    files = [pq.read_metadata(path) for path in scored.inputFiles()]
+    n_blocks = [file.row_group(number).num_rows for file in files for number in range(file.num_row_groups)]
+    assert sum(n_blocks) > 10 and max(n_blocks) <= 2
+    assert_scores(scored, TRAINING, TextbookModel([text for _, text in TRAINING], 3))
+
+
+def test_counts_of_any_size_make_the_round_trip_and_small_ones_take_a_byte():
+    counts = np.array([0, 1, 127, 128, 5, 16_383, 16_384, 0, 1 << 40, (1 << 63) - 1])
+    packed = hash_arrays._pack_counts(counts, np.array([0, 3, 3, 7, 10]))
+    assert [len(content) for content in packed.to_pylist()] == [3, 0, 8, 16]
+    for lists, expected in ((packed, counts), (packed[:2], counts[:3]), (packed[2:3], counts[3:7])):
+        np.testing.assert_array_equal(hash_arrays._unpack_counts(lists), expected)
+
+
+def test_a_crowded_stopover_passes_all_its_n_grams_on_in_bounded_lots(monkeypatch):
+    monkeypatch.setattr(ngram_counts, "_RELAYED_AT_ONCE", 250)
+    words = np.random.default_rng(2).integers(1 << 64, size=(10, 3, 100), dtype=np.uint64)
+    codec = ParcelCodec(words[0, 0])
+    parcels = [codec.pack(Grams(own, np.ones((1, 100), np.int64)), np.full(100, 4)) for own in words]
+    lots = ngram_counts._relay(SimpleNamespace(value=codec), 3, 1, iter(parcels))
+    assert [(shard, grams.counts.sum()) for shard, grams in lots] == [(4, 300), (4, 300), (4, 300), (4, 100)]
+
+
 def test_the_textbook_chances_of_every_context_sum_to_one():
     textbook = TextbookModel([text for _, text in TRAINING], 3)
     for context in [(START, START), (START, "ka"), ("the", "the"), ("never", "ka"), ("ka", "never")]:

@@ -15,16 +15,19 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.arrays import binary_array, offsets_of, raw_bytes, text_steps, whole_groups
+from trendspark.llm.arrays import binary_array, bounded_runs, offsets_of, raw_bytes, text_steps
 from trendspark.llm.sorting import chain_hashes, key_runs, run_bounds, sort_order
 from trendspark.sources.scratch import stage
 
 _STRETCHES = 1 << 16
 _BLOCK_BYTES = 4 << 20
+_BLOCKS_PER_ROW_GROUP = 2
+_REQUEST_BYTES_PER_STEP = 1 << 20
 _MESSAGE_SCHEMA = "block bigint, table int, shard bigint, content binary"
 
 
@@ -137,11 +140,15 @@ def read_by_shard(
     """The result of :func:`read_in_place` for tables of any size: hashes travel to their shard, and counts back.
 
     Each shard is opened by one task. A block asks for a hash once, so even the commonest makes no hot key.
+    Every step works on one block or on a megabyte of requests, however much its task receives.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in text_steps(batches, most_bytes=_BLOCK_BYTES):
-            yield pa.record_batch({"content": [b"".join([rows.schema.serialize(), rows.serialize()])]})
+            content = pa.BufferOutputStream()
+            with pa.ipc.new_stream(content, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows)
+            yield pa.record_batch({"content": [content.getvalue().to_pybytes()]})
 
     def unpack(content: pa.BinaryScalar) -> tuple[pa.RecordBatch, Reading]:
         rows = pa.ipc.open_stream(content.as_py()).read_next_batch()
@@ -152,27 +159,28 @@ def read_by_shard(
             for block, content in zip(batch["block"], batch["content"]):
                 for number, request in enumerate(map(_Request, tables, unpack(content)[1].hashes)):
                     origin = (pa.repeat(value, len(request.shards)) for value in (block, np.int32(number)))
-                    columns = *origin, request.shards, binary_array(request.hashes, request.bounds)
+                    columns = *origin, request.shards, _pack_addresses(request.hashes, request.bounds)
                     yield pa.record_batch(list(columns), ["block", "table", "shard", "content"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (table, number), runs in groupby(key_runs(batches, "table", "shard"), key=lambda run: run[0]):
             shard = tables[table].open_shard(number)
             for _, messages in runs:
-                hashes, offsets = raw_bytes(messages["content"])
-                counts = binary_array(shard.look_up(hashes.view(np.uint64)).ravel(), offsets // 8 * tables[table].width)
-                yield messages.set_column(3, "content", counts)
+                for step in bounded_runs(pc.binary_length(messages["content"]).to_numpy(), _REQUEST_BYTES_PER_STEP):
+                    hashes, offsets = _unpack_addresses(messages["content"][step])
+                    counts = _pack_counts(shard.look_up(hashes).ravel(), offsets * tables[table].width)
+                    yield messages[step].set_column(3, "content", counts)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _ in whole_groups(batches, "block"):
-            for _, messages in key_runs([batch], "block"):
-                texts, *by_table = (run["content"] for _, run in key_runs([messages], "table"))
-                rows, reading = unpack(texts[0])
-                answers = zip(map(_Request, tables, reading.hashes), by_table, strict=True)
-                yield reading.finish(rows, (asked.spread(raw_bytes(got)[0].view(np.int64)) for asked, got in answers))
-
-    blocks = docs.mapInArrow(cut, "content binary")
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+        for _, runs in groupby(key_runs(batches, "block"), key=lambda run: run[0]):
+            messages = pa.concat_batches([part for _, part in runs])
+            texts, *by_table = (run["content"] for _, run in key_runs([messages], "table"))
+            rows, reading = unpack(texts[0])
+            answers = zip(map(_Request, tables, reading.hashes), by_table, strict=True)
+            yield reading.finish(rows, (asked.spread(_unpack_counts(got)) for asked, got in answers))
+
+    blocks = docs.mapInArrow(cut, "content binary").withColumn("block", F.monotonically_increasing_id())
+    blocks = stage(blocks, "text-blocks", rows_per_group=_BLOCKS_PER_ROW_GROUP)
     requests = blocks.mapInArrow(ask, _MESSAGE_SCHEMA).repartition("table", "shard")
     answers = requests.sortWithinPartitions("table", "shard").mapInArrow(answer, _MESSAGE_SCHEMA)
     messages = answers.unionByName(blocks.withColumn("table", F.lit(-1)), allowMissingColumns=True)
@@ -200,5 +208,38 @@ class _Request:
         return counts.reshape(-1, self._table.width).take(self._places, axis=0)
 
 
+def _pack_addresses(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of hashes as one binary value, with just the 48 bits that a shard reads."""
+    return binary_array(hashes.view(np.uint16).reshape(-1, 4)[:, 1:].ravel(), 3 * offsets)
+
+
+def _unpack_addresses(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, offsets = raw_bytes(packed)
+    return np.pad(content.view(np.uint16).reshape(-1, 3), ((0, 0), (1, 0))).view(np.uint64).ravel(), offsets // 6
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of counts as one binary value, seven bits to a byte (LEB128). Nearly all counts need one byte."""
+    large = np.flatnonzero(counts > 127)
+    rest = counts[large, None] >> np.arange(0, 63, 7)
+    continued = rest > 127
+    n_continued = continued.sum(axis=1)
+    last = counts.astype(np.uint8)
+    last[large] = counts[large] >> 7 * n_continued
+    places = np.repeat(large, n_continued)
+    content = np.insert(last, places, rest[continued].astype(np.uint8) | 128)
+    return binary_array(content, offsets + np.searchsorted(places, offsets))
+
+
+def _unpack_counts(packed: pa.Array) -> np.ndarray:
+    content, _ = raw_bytes(packed)
+    counts, continued = content[content <= 127].astype(np.int64), np.flatnonzero(content > 127)
+    large, firsts, n_continued = np.unique(continued - np.arange(len(continued)), return_index=True, return_counts=True)
+    shifts = 7 * (np.arange(len(continued)) - np.repeat(firsts, n_continued))
+    low_bits = np.add.reduceat((content[continued] & 127).astype(np.int64) << shifts, firsts)
+    counts[large] = counts[large] << 7 * n_continued | low_bits
+    return counts
+
+
 def _address(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(48)).view(np.int64), (hashes >> np.uint64(16)).astype(np.uint32)

@@ -36,6 +36,7 @@ MOST_CODES = (1 << 20) - 1
 
 _START, _END = np.uint64(1), np.uint64(2)
 _STEP_BYTES = 4 << 20
+_RELAYED_AT_ONCE = 1 << 19
 _SLOT_SHIFT = np.uint64(42)
 _PARCEL_SCHEMA = "shard int, n_grams int, item_bytes int, planes binary, rare binary"
 
@@ -113,7 +114,8 @@ def count_ngrams(docs: DataFrame, tables: Sequence[HashTable], common: np.ndarra
         width = 1 if order == len(tables) else N_COUNTS + 1
         for span in _hop_spans(table.n_shards, fan_out):
             parcels = rows.mapInArrow(partial(_send, produce, codec, table, span), _PARCEL_SCHEMA)
-            rows, produce = _by_shard(parcels, table.n_shards), partial(_receive, codec, order, width)
+            rows = _by_shard(parcels, table.n_shards)
+            produce = partial(_relay if span > 1 else _receive, codec, order, width)
         produce = partial(_store, produce, table)
     rows.mapInArrow(produce, _PARCEL_SCHEMA).write.format("noop").mode("append").save()
 
@@ -204,6 +206,19 @@ def _receive(
         yield shard, _joined([nothing, *(codec.value.unpack(parcel, order, width) for parcel in parcels)]).merged()
 
 
+def _relay(codec: Broadcast, order: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Grams]]:
+    """Pass parcels on in bounded lots. They pick their stopovers by chance, so some get several times their share."""
+    lots, n_grams = [], 0
+    for parcel in (parcel for batch in batches for parcel in batch.to_pylist() if parcel["n_grams"]):
+        lots.append(codec.value.unpack(parcel, order, width))
+        n_grams += parcel["n_grams"]
+        if n_grams >= _RELAYED_AT_ONCE:
+            yield parcel["shard"], _joined(lots).merged()
+            lots, n_grams = [], 0
+    if lots:
+        yield parcel["shard"], _joined(lots).merged()
+
+
 def _joined(lots: Sequence[Grams]) -> Grams:
     words, counts = zip(*lots)
     return Grams(np.hstack(words), np.hstack(counts, dtype=np.int64))
