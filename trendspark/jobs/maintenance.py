@@ -98,10 +98,10 @@ class StoredSignals:
             return self.store.read_batch(SIGNALS, batch - 1).drop(DELETED)
         if batch:
             restarts = panel.dated(arrived).groupBy("asset").agg(F.min("trade_date").alias("restart_date"))
-            affected = panel.observations(panel.feed_of(feed, restarts))
+            affected = panel.histories(panel.feed_of(feed, restarts), panel.FeedLayout.of(feed))
             changes = signals.signal_changes(self.read(), affected, restarts, self._rule)
         else:
-            changes = signals.signal_table(panel.observations(feed), self._rule).select(
+            changes = signals.signal_table(panel.histories(feed), self._rule).select(
                 *DAY_KEY, F.lit("inserted").alias("outcome"), "price", "trend", "position"
             )
         marked = changes.withColumn(DELETED, F.col("outcome") == "deleted")
