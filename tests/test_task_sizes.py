@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.exact_queries import KEYS, brute_force
 from trendspark.operators import panel, partitioning
-from trendspark.plans import trends
+from trendspark.plans import datasets, trends
 from trendspark.sources.batches import BatchStore
 from trendspark.sources.tables import DAILY_RETURNS
 
@@ -71,3 +71,10 @@ def test_a_refresh_sizes_its_tasks_for_the_first_table_and_for_the_changes(spark
     query, writes = trends.refresh_signal_table, writes_of(monkeypatch, BatchStore)
     assert_same_rows(query(spark, odd.folder), brute_force(query, odd), KEYS[query])
     assert [shuffles_of(rows, capsys)[0] for *_, rows in writes] == [["asset"], ["asset"]]
+
+
+def test_exported_signals_come_from_many_tasks(spark, odd):
+    query = datasets.export_forecaster_signals
+    exported = query(spark, odd.folder)
+    assert_same_rows(exported, brute_force(query, odd), KEYS[query])
+    assert len([path for path in exported.inputFiles() if "part=train" in path]) > 1

@@ -13,6 +13,7 @@ from trendspark.jobs.running import side_by_side
 from trendspark.jobs.signal_store import SignalStore, open_market
 from trendspark.operators import signals, strategy
 from trendspark.operators.market import Market
+from trendspark.operators.partitioning import by_series
 from trendspark.operators.performance import report_of_each, with_equity_curve
 from trendspark.operators.reshape import literal_rows
 from trendspark.operators.series import Series
@@ -70,8 +71,10 @@ def run_rule_choice(
 
 def _backtest_rules(outputs: Outputs, market: Market, rules: Sequence[TrendRule]) -> DataFrame:
     """Each rule's tradable portfolio. The feed is reduced once, and rules that differ in span share their trend."""
-    is_stored = isinstance(market, SignalStore)
-    observations = market.observations() if is_stored else outputs.once("observations", market.observations)
+    if isinstance(market, SignalStore):
+        observations = market.observations()
+    else:
+        observations = by_series(outputs.once("observations", market.observations), ["asset"], market.layout.n_tasks)
     steps = []
     for trend_rule, numbers in groupby(range(len(rules)), key=lambda number: replace(rules[number], span=0)):
         spans = {number: rules[number].span for number in numbers}
