@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.exact_queries import KEYS, brute_force
+from trendspark.jobs import rule_study
 from trendspark.operators import panel, partitioning
 from trendspark.plans import datasets, trends
 from trendspark.sources.batches import BatchStore
-from trendspark.sources.tables import DAILY_RETURNS
+from trendspark.sources.outputs import Outputs
+from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS
 
 
 @pytest.fixture(autouse=True)
@@ -78,3 +80,15 @@ def test_exported_signals_come_from_many_tasks(spark, odd):
     exported = query(spark, odd.folder)
     assert_same_rows(exported, brute_force(query, odd), KEYS[query])
     assert len([path for path in exported.inputFiles() if "part=train" in path]) > 1
+
+
+def test_the_rule_study_reads_the_feed_once_and_shuffles_no_daily_row_again(spark, odd, tmp_path, capsys, monkeypatch):
+    writes = writes_of(monkeypatch, Outputs)
+    rule_study.run_rule_study(spark, DAILY_RETURNS.path(odd.folder), ASSET_LIST.path(odd.folder), str(tmp_path))
+    tables = dict(writes)
+    from_feed = [name for name, rows in tables.items() if any("daily_returns" in path for path in rows.inputFiles())]
+    assert from_feed == ["quarantine"]
+    assert shuffles_of(tables["signal_table"], capsys) == shuffles_of(tables["vol_target_return"], capsys) == [[], []]
+    for query, key in KEYS.items():
+        if query.__name__ in rule_study.STUDY_TABLES:
+            assert_same_rows(Outputs(spark, str(tmp_path)).read(query.__name__), brute_force(query, odd), key)

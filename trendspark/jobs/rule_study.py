@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from trendspark.functions.trading import position_size
 from trendspark.jobs.running import side_by_side
 from trendspark.jobs.signal_store import SignalStore, open_market
 from trendspark.operators import backtests, panel, performance, signals, statistics, strategy
 from trendspark.operators.market import Market
 from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.strategy import TARGET_VOLATILITY, VARIANTS, Variant
+from trendspark.sources import filesystem
+from trendspark.sources.bucketed import BucketedTable
 from trendspark.sources.outputs import Outputs
 from trendspark.sources.scratch import stage
 from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS
@@ -31,6 +34,9 @@ STUDY_TABLES = (
     "momentum_backtest",
 )
 
+_TREND_COLUMNS = (*panel.DAY_KEY, "ret", "trend", "sigma")
+_TREND_SCHEMA = "asset string, trade_date date, ret double, trend double, sigma double"
+
 
 def write_asset_summary(spark: SparkSession, returns: str, assets: str, output: str) -> DataFrame:
     """Write the sorted ``asset_summary`` CSV report, replacing an earlier one."""
@@ -116,9 +122,13 @@ def run_rule_study(
     """
     market, listings = open_market(spark, returns), ASSET_LIST.read(spark, assets)
     outputs = Outputs.resume(spark, output, [returns, assets], rule)
-    observations = market.returns()
+    trends, _ = side_by_side(
+        spark, lambda: _stored_trends(outputs, market, rule), outputs.step("quarantine", market.undated)
+    )
+    observations = trends.select(*panel.DAY_KEY, "ret")
+    exposed = strategy.with_exposures(trends, VARIANTS)
 
-    def store_portfolio(exposed: DataFrame) -> None:
+    def store_portfolio() -> None:
         daily = outputs.once("portfolio_return", lambda: strategy.portfolio_returns(exposed, market.dates))
         side_by_side(
             spark,
@@ -126,25 +136,37 @@ def run_rule_study(
             outputs.step("momentum_backtest", lambda: strategy.portfolio_report(daily)),
         )
 
-    def store_strategy() -> None:
-        exposed = outputs.once("exposures", lambda: _exposed_signals(market, VARIANTS, rule))
-        side_by_side(
-            spark,
-            outputs.step("signal_table", lambda: exposed.select(*signals.SIGNAL_COLUMNS)),
-            outputs.step("vol_target_return", lambda: strategy.strategy_returns(exposed)),
-            lambda: store_portfolio(exposed),
-        )
-
     side_by_side(
         spark,
-        store_strategy,
+        store_portfolio,
+        outputs.step("signal_table", lambda: exposed.select(*signals.SIGNAL_COLUMNS)),
+        outputs.step("vol_target_return", lambda: strategy.strategy_returns(exposed)),
         outputs.step("asset_summary", lambda: statistics.asset_summary(observations, listings)),
         outputs.step("monthly_asset_panel", lambda: statistics.monthly_asset_panel(observations)),
-        outputs.step("quarantine", market.undated),
     )
     return reduce(DataFrame.unionByName, (_describe(name, outputs.read(name)) for name in STUDY_TABLES))
 
 
+def _stored_trends(outputs: Outputs, market: Market, rule: TrendRule) -> DataFrame:
+    """The signals with ``ret`` and ``sigma``, bucketed by asset so that no table of the study shuffles them again.
+
+    Prices and positions cost less to derive than to store.
+    """
+    if isinstance(market, SignalStore):
+        return market.signals(rule)
+    spark, note = outputs.spark, outputs.path("_trend_buckets")
+
+    def table(path: str) -> BucketedTable:
+        return BucketedTable(path, _TREND_SCHEMA, *panel.DAY_KEY, int(filesystem.read_note(spark, note)))
+
+    def write(path: str) -> None:
+        filesystem.write_note(spark, note, str(market.layout.n_tasks))
+        table(path).write(market.exposures(VARIANTS, rule).select(*_TREND_COLUMNS))
+
+    stored = table(outputs.save_once("trends", write)).read(spark)
+    return signals.with_price(stored).withColumn("position", position_size("trend"))
+
+
 def _exposed_signals(market: Market, variants: Sequence[Variant], rule: TrendRule) -> DataFrame:
     """The signals with all that needs an asset's history, so later steps only aggregate."""
     return market.exposures(variants, rule).select(
