@@ -92,3 +92,15 @@ def test_the_rule_study_reads_the_feed_once_and_shuffles_no_daily_row_again(spar
     for query, key in KEYS.items():
         if query.__name__ in rule_study.STUDY_TABLES:
             assert_same_rows(Outputs(spark, str(tmp_path)).read(query.__name__), brute_force(query, odd), key)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        datasets.trend_label,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_trend_windows_run_in_counted_tasks(spark, odd, capsys, query):
+    counted, adaptive = shuffles_of(query(spark, odd.folder), capsys)
+    assert counted == ["asset"] and "asset" not in adaptive
