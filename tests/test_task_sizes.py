@@ -104,3 +104,10 @@ def test_the_rule_study_reads_the_feed_once_and_shuffles_no_daily_row_again(spar
 def test_trend_windows_run_in_counted_tasks(spark, odd, capsys, query):
     counted, adaptive = shuffles_of(query(spark, odd.folder), capsys)
     assert counted == ["asset"] and "asset" not in adaptive
+
+
+def test_the_windows_over_wide_files_run_in_counted_tasks(spark, odd, capsys):
+    query = trends.accumulated_trend_score
+    cells = query(spark, odd.folder)
+    assert shuffles_of(cells, capsys)[0] == ["file_id, trade_date", "file_id, asset_ord"]
+    assert_same_rows(cells, brute_force(query, odd), KEYS[query])

@@ -11,6 +11,7 @@ from trendspark.functions.aggregates import TRADING_DAYS
 from trendspark.functions.trading import position_size
 from trendspark.operators import panel, signals, strategy
 from trendspark.operators.market import Market
+from trendspark.operators.partitioning import by_series, series_tasks
 from trendspark.operators.performance import performance_report, report_of_each, with_equity_curve
 from trendspark.operators.reshape import stack, where_present
 from trendspark.operators.series import ASSET, CALENDAR_CLOCK, Series, with_row_clock
@@ -138,14 +139,16 @@ def file_signals(file_panel: DataFrame, rule: TrendRule = STANDARD_RULE) -> Data
     """Accumulated trend, position and volatility for every cell of wide return files.
 
     Each file is a universe of its own. Its columns all have a cell on each of its dates, so
-    numbering a column's cells gives the file's calendar without a join.
+    numbering a column's cells gives the file's calendar without a join. The cells are counted
+    first, to size the tasks.
     """
-    cells = with_row_clock(file_panel, FILE_COLUMN, CALENDAR_CLOCK)
+    n_tasks = series_tasks(file_panel.sparkSession, file_panel.count())
+    cells = with_row_clock(by_series(file_panel, FILE_COLUMN.keys, n_tasks), FILE_COLUMN, CALENDAR_CLOCK)
     scored = signals.with_normalized_macd(cells.where(F.isnotnull("ret")), rule, FILE_COLUMN)
     all_cells = signals.with_sigma(scored, series=FILE_COLUMN, span=rule.span).unionByName(
         file_panel.where(F.isnull("ret")), allowMissingColumns=True
     )
-    return signals.with_accumulated_trend(all_cells, FILE_LINE, rule)
+    return signals.with_accumulated_trend(by_series(all_cells, FILE_LINE.keys, n_tasks), FILE_LINE, rule)
 
 
 def file_portfolios(file_panel: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFrame:
