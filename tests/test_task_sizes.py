@@ -9,7 +9,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.exact_queries import KEYS, brute_force
 from trendspark.jobs import rule_study
 from trendspark.operators import panel, partitioning
-from trendspark.plans import datasets, trends
+from trendspark.plans import datasets, steps, trends
 from trendspark.sources.batches import BatchStore
 from trendspark.sources.outputs import Outputs
 from trendspark.sources.tables import ASSET_LIST, DAILY_RETURNS
@@ -99,6 +99,7 @@ def test_the_rule_study_reads_the_feed_once_and_shuffles_no_daily_row_again(spar
     [
         datasets.trend_label,
         trends.approx_trend_quantiles,
+        steps.position_size,
     ],
     ids=lambda query: query.__name__,
 )
