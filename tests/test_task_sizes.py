@@ -101,6 +101,7 @@ def test_the_rule_study_reads_the_feed_once_and_shuffles_no_daily_row_again(spar
         trends.approx_trend_quantiles,
         steps.position_size,
         trends.normalized_macd,
+        steps.trend_score,
     ],
     ids=lambda query: query.__name__,
 )
