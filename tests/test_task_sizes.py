@@ -115,3 +115,9 @@ def test_the_windows_over_wide_files_run_in_counted_tasks(spark, odd, capsys):
     cells = query(spark, odd.folder)
     assert shuffles_of(cells, capsys)[0] == ["file_id, trade_date", "file_id, asset_ord"]
     assert_same_rows(cells, brute_force(query, odd), KEYS[query])
+
+
+def test_the_signal_table_is_written_by_counted_tasks(spark, odd, capsys, monkeypatch):
+    query, writes = trends.signal_table, writes_of(monkeypatch, Outputs)
+    assert_same_rows(query(spark, odd.folder), brute_force(query, odd), KEYS[query])
+    assert shuffles_of(dict(writes)["signal_table"], capsys)[0] == ["asset"]
