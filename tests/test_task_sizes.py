@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.exact_queries import KEYS, brute_force
 from trendspark.jobs import rule_study
+from trendspark.jobs.datasets import ModelRun
 from trendspark.operators import panel, partitioning
 from trendspark.plans import datasets, steps, trends
 from trendspark.sources.batches import BatchStore
@@ -121,3 +122,10 @@ def test_the_signal_table_is_written_by_counted_tasks(spark, odd, capsys, monkey
     query, writes = trends.signal_table, writes_of(monkeypatch, Outputs)
     assert_same_rows(query(spark, odd.folder), brute_force(query, odd), KEYS[query])
     assert shuffles_of(dict(writes)["signal_table"], capsys)[0] == ["asset"]
+
+
+def test_model_jobs_build_their_features_in_counted_tasks(spark, odd, tmp_path, capsys, monkeypatch):
+    writes = writes_of(monkeypatch, Outputs)
+    ModelRun(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), settings=None)
+    counted, adaptive = shuffles_of(dict(writes)["features"], capsys)
+    assert counted == ["asset"] and "asset" not in adaptive
