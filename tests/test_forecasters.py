@@ -104,6 +104,17 @@ def test_held_out_dates_choose_the_epoch_and_teach_only_the_output(spark, tmp_pa
         assert changed[-4:].all() and not changed[:-4].any()
 
 
+def test_the_kept_epoch_is_not_judged_a_second_time(spark, tmp_path):
+    signals = write_universe(tmp_path / "signals.parquet", {"A": np.sin(np.arange(100) / 3)}, 100)
+    arguments = spark, signals, str(tmp_path / "run"), 1, replace(TINY, steps=5, batch_size=16, least_width=2)
+    shards = forecaster_training._Shards
+    with mock.patch.object(shards, "readout_sums", autospec=True, side_effect=shards.readout_sums) as passes:
+        straight = forecaster.load(forecast_study.train_forecaster(*arguments))
+    assert passes.call_count == 2
+    restarted = forecaster.load(forecast_study.train_forecaster(*arguments))
+    np.testing.assert_array_equal(straight.parameters, restarted.parameters)
+
+
 def test_resumed_training_equals_uninterrupted_training(spark, odd, tmp_path, monkeypatch, spark_settings):
     signals = SPLIT_SIGNALS.path(odd.folder)
 
