@@ -6,6 +6,7 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.brute_force import backtests, datasets
@@ -223,6 +224,15 @@ def test_neither_the_holdout_nor_other_assets_influence_a_model(spark, odd):
     assert model_of_one_asset(alone) == model_of_one_asset(datasets.feature_table(odd))
 
 
+def test_scoring_reads_every_row_and_hands_on_only_the_wanted_ones(spark, odd):
+    days, rows = odd.features["LONG1"], split_frame(spark, odd.features["LONG1"])
+    fitted = classifier.fit(training_histories(rows), ClassifierSettings(epochs=1))
+    scores = zip(days, probabilities(fitted.first().asDict(), days))
+    expected = [day | {"probability": chance} for day, chance in scores if day["asset_split"] == "test"]
+    scored = classifier.predict(fitted, rows, F.col("asset_split") == "test")
+    assert_same_rows(scored.select("trade_date", "probability"), expected, "trade_date")
+
+
 def test_without_feature_rows_there_are_no_results(spark, odd, tmp_path):
     returns = odd_tables.write_table(tmp_path / "feed", "daily_returns", odd.feed[:50])
     assert lstm_study.run_study(spark, returns, str(tmp_path / "study")).isEmpty()

@@ -83,11 +83,12 @@ def _both_families(outputs: Outputs, logistic_models: str, lstm_models: str) ->
 
 
 def _scored_holdout(linear: DataFrame, recurrent: DataFrame, split_rows: DataFrame) -> DataFrame:
-    holdout = split_rows.where(F.col("asset_split") == splits.TEST)
+    is_held_out = F.col("asset_split") == splits.TEST
+    holdout = split_rows.where(is_held_out)
     predictions = (
         logistic.predict(linear, holdout)
         .withColumn("family", F.lit("logistic"))
-        .unionByName(classifier.predict(recurrent, split_rows).withColumn("family", F.lit("lstm")))
+        .unionByName(classifier.predict(recurrent, split_rows, is_held_out).withColumn("family", F.lit("lstm")))
     )
     return predictions.join(holdout, DAY_KEY)
 
