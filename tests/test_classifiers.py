@@ -233,6 +233,25 @@ def test_scoring_reads_every_row_and_hands_on_only_the_wanted_ones(spark, odd):
     assert_same_rows(scored.select("trade_date", "probability"), expected, "trade_date")
 
 
+def test_training_tasks_fill_their_last_wave(spark, monkeypatch):
+    monkeypatch.setattr("trendspark.models.histories._ASSETS_PER_TASK", 20)
+    cores, number = spark.sparkContext.defaultParallelism, F.col("id")
+    days = spark.range(2 * 20 * (cores + 1)).select(
+        F.floor(number / 2).cast("string").alias("asset"),
+        F.date_from_unix_date((number % 2).cast("int")).alias("trade_date"),
+        *(F.lit(1.0).alias(name) for name in [*FEATURES, "label"]),
+    )
+    tasks = rows_of(training_histories(with_asset_split(days)).select(F.spark_partition_id().alias("task")))
+    assert len(tasks) == 20 * (cores + 1) and len({row["task"] for row in tasks}) == 2 * cores
+
+
+def test_histories_in_training_precision_give_the_same_search(spark, odd):
+    rows = split_frame(spark, odd.features["LONG1"])
+    full, halved = (training_histories(own) for own in (rows, classifier.in_training_precision(rows)))
+    assert dict(halved.dtypes)["features"] == "array<float>"
+    assert classifier.search(full).collect() == classifier.search(halved).collect()
+
+
 def test_without_feature_rows_there_are_no_results(spark, odd, tmp_path):
     returns = odd_tables.write_table(tmp_path / "feed", "daily_returns", odd.feed[:50])
     assert lstm_study.run_study(spark, returns, str(tmp_path / "study")).isEmpty()
