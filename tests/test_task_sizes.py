@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.exact_queries import KEYS, brute_force
-from trendspark.jobs import rule_study
+from trendspark.jobs import lstm_study, rule_study
 from trendspark.jobs.datasets import ModelRun
+from trendspark.models.classifier import ClassifierSettings
 from trendspark.operators import panel, partitioning
 from trendspark.plans import datasets, steps, trends
 from trendspark.sources.batches import BatchStore
@@ -129,3 +130,9 @@ def test_model_jobs_build_their_features_in_counted_tasks(spark, odd, tmp_path,
     ModelRun(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), settings=None)
     counted, adaptive = shuffles_of(dict(writes)["features"], capsys)
     assert counted == ["asset"] and "asset" not in adaptive
+
+
+def test_all_look_backs_score_one_copy_of_each_history(spark, odd, tmp_path, capsys, monkeypatch):
+    writes, settings = writes_of(monkeypatch, Outputs), ClassifierSettings(epochs=1)
+    lstm_study.compare_look_backs(spark, DAILY_RETURNS.path(odd.folder), str(tmp_path), settings=settings, commits=1)
+    assert shuffles_of(dict(writes)["predictions"], capsys)[0] == ["asset"]
