Compute each position once in export_forecaster_signals

Symptom: The stage that computes and writes the positions took over nine tenths of the export's CPU.
Evidence: The optimizer inlined the position into the dropna filter, which then held 18 copies of the score formula and ran them on every row before the position was computed again.
Fix: Drop missing and NaN positions with where_present, as the features do, so the formula stays in one place. A plain filter on the trend still repeats it and was slower.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3932 -> 873 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 22841 -> 3541 s, shuffle 9.57 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 10.85 -> 10.85 GB, longest task 47 -> 7 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 3082 -> 734 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 521 -> 521 MB.

@@ -6,9 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark.functions.numeric import finite
 from trendspark.jobs.signal_store import SignalStore, open_market
 from trendspark.operators import features, panel, splits, strategy
 from trendspark.operators.market import AssetFilter
+from trendspark.operators.reshape import where_present
 from trendspark.operators.series import CALENDAR_CLOCK
 from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.splits import N_FOLDS, TEST, TRAIN, TRAIN_SHARE
@@ -76,7 +78,8 @@ def export_signals(
     market = open_market(spark, returns)
     positions = market.signals(rule).withColumnRenamed("position", "signal_value")
     dates = splits.pooled_dates(market.dates, train_share).withColumnRenamed("pooled_split", "split")
-    exported = positions.dropna(subset="signal_value").join(F.broadcast(dates), "trade_date")
+    present = where_present(positions.withColumn("signal_value", finite("signal_value")), ["signal_value"])
+    exported = present.join(F.broadcast(dates), "trade_date")
     exported = exported.select(*panel.DAY_KEY, "split", "signal_value")
     folder = join_path(output, "signals")
     writer = exported.withColumn("part", F.col("split")).write.option("partitionOverwriteMode", "static")
