Share passes between rules in walk_forward_rule_choice

Symptom: The observations were read and shuffled four times, once for each combination of speeds and windows.
Evidence: Four stages each shuffled the same 128 MB and together took 346 of 391 task seconds. Each computed both volatilities again, and speeds that two rules have in common were scored twice.
Fix: Rules with equal windows share one trend chain. The observations are stored bucketed by asset with their volatilities, so no pass shuffles or recomputes them, and wider passes get proportionally more tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3085 -> 1876 s, shuffle 6.91 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.90 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 587 -> 436 MB; at 6 GB of input CPU 18202 -> 9061 s, shuffle 42.05 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 25.73 -> 29.76 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 587 -> 436 MB; with hot keys, at 1 GB of input CPU 2810 -> 1502 s, shuffle 5.79 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 4.39 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 587 -> 403 MB.

@@ -1,24 +1,28 @@
 """Walk-forward choice among trend rules: each year trades the rule with the best record before it."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial, reduce
-from itertools import groupby, product
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendspark.functions.aggregates import sharpe_ratio
+from trendspark.functions.numeric import mean_present
+from trendspark.functions.trading import position_size
 from trendspark.jobs.running import side_by_side
 from trendspark.jobs.signal_store import SignalStore, open_market
 from trendspark.operators import signals, strategy
 from trendspark.operators.market import Market
-from trendspark.operators.partitioning import by_series
 from trendspark.operators.performance import report_of_each, with_equity_curve
 from trendspark.operators.reshape import literal_rows
 from trendspark.operators.series import Series
 from trendspark.operators.signals import STANDARD_RULE, TrendRule
 from trendspark.operators.strategy import LAGGED, PORTFOLIO, Book
+from trendspark.sources.bucketed import BucketedTable
 from trendspark.sources.outputs import Outputs
 
 Pairs = tuple[tuple[int, int], ...]
@@ -31,6 +35,10 @@ SPANS = (60, 20)
 # Sharpe ratios this close count as equal.
 SHARPE_TIE = 1e-9
 
+# With more speeds, or more sets of them, the method that Spark generates for a pass is too large for the JIT compiler.
+_SPEEDS_PER_PASS = 5
+_SPEED_SETS_PER_PASS = 4
+
 _RULE = Series(("rule_no",))
 _RULE_SCHEMA = "speeds array<array<int>>, price_window int, signal_window int, span int"
 
@@ -70,26 +78,84 @@ def run_rule_choice(
 
 
 def _backtest_rules(outputs: Outputs, market: Market, rules: Sequence[TrendRule]) -> DataFrame:
-    """Each rule's tradable portfolio. The feed is reduced once, and rules that differ in span share their trend."""
+    """Each rule's tradable portfolio. The feed is reduced once, and rules with equal windows share a pass over it."""
+    own_speeds = max(len(rule.speeds) for rule in rules)
     if isinstance(market, SignalStore):
-        observations = market.observations()
+        # Its buckets fix the rows of each task, so no pass may hold more speeds than a single rule.
+        passes, observations = _shared_passes(rules, own_speeds), market.observations()
     else:
-        observations = by_series(outputs.once("observations", market.observations), ["asset"], market.layout.n_tasks)
-    steps = []
-    for trend_rule, numbers in groupby(range(len(rules)), key=lambda number: replace(rules[number], span=0)):
-        spans = {number: rules[number].span for number in numbers}
-        days = signals.with_signals(observations, trend_rule).select(*observations.columns, "position")
-        for span in set(spans.values()):
-            days = signals.with_sigma(days, name=f"sigma_{span}", span=span)
-        books = [
-            Book({"rule_no": number}, LAGGED.exposure(sigma=f"sigma_{span}") * F.col("ret"))
-            for number, span in spans.items()
-        ]
-        backtest = partial(strategy.equal_weight, days, books, dates=market.dates)
-        steps.append(outputs.step(f"backtests/{min(spans)}", backtest))
+        passes = _shared_passes(rules, max(own_speeds, _SPEEDS_PER_PASS))
+        # More speeds make wider rows, so each task gets fewer of them.
+        widening = max(len(_speeds(members.values())) for members in passes) / own_speeds
+        market.layout = market.layout._replace(n_tasks=math.ceil(market.layout.n_tasks * widening))
+        observations = _stored_observations(outputs, market, rules)
+    steps = [
+        outputs.step(f"passes/{min(members)}", partial(_backtest_pass, observations, members, market.dates))
+        for members in passes
+    ]
     return with_equity_curve(reduce(DataFrame.union, side_by_side(outputs.spark, *steps)), "port_ret", _RULE)
 
 
+def _shared_passes(rules: Sequence[TrendRule], most_speeds: int) -> list[dict[int, TrendRule]]:
+    """The rules by number, in groups whose scores one trend chain can compute together."""
+
+    def can_share(*group: TrendRule) -> bool:
+        shorts = [short for short, _ in _speeds(group)]
+        windows = {(rule.price_window, rule.signal_window) for rule in group}
+        fits = len(shorts) <= most_speeds and len({_speeds([rule]) for rule in group}) <= _SPEED_SETS_PER_PASS
+        # A score is named after its short time scale, so two speeds of a chain cannot have the same.
+        return fits and len(windows) == 1 and len(set(shorts)) == len(shorts)
+
+    passes: list[dict[int, TrendRule]] = []
+    for number, rule in enumerate(rules):
+        for members in passes:
+            if can_share(rule, *members.values()):
+                members[number] = rule
+                break
+        else:
+            passes.append({number: rule})
+    return passes
+
+
+def _speeds(rules: Collection[TrendRule]) -> Pairs:
+    """Every speed that any of the rules follows, once."""
+    return tuple(sorted({(short, long) for rule in rules for short, long in rule.speeds}))
+
+
+def _stored_observations(outputs: Outputs, market: Market, rules: Sequence[TrendRule]) -> DataFrame:
+    """Returns and volatilities, bucketed by the shuffle that reduces the feed, so that no pass needs another."""
+    sigmas = [f"sigma_{span} double" for span in sorted({rule.span for rule in rules})]
+    schema, buckets = ", ".join(["asset string, trade_date date, ret double", *sigmas]), market.layout.n_tasks
+    # A restart on another cluster may count other buckets, and must not take the earlier files for them.
+    name = f"observations/{buckets}"
+    table = BucketedTable(outputs.path(name), schema, "asset", "trade_date", buckets)
+    columns = StructType.fromDDL(schema).names
+    outputs.save_once(name, lambda _: table.write(_with_sigmas(market.observations(), rules).select(*columns)))
+    return table.read(outputs.spark)
+
+
+def _with_sigmas(days: DataFrame, rules: Collection[TrendRule]) -> DataFrame:
+    """Add each rule's ``sigma_<span>``, unless it is there already."""
+    for rule in rules:
+        if f"sigma_{rule.span}" not in days.columns:
+            days = signals.with_sigma(days, name=f"sigma_{rule.span}", span=rule.span)
+    return days
+
+
+def _backtest_pass(observations: DataFrame, rules: Mapping[int, TrendRule], dates: DataFrame) -> DataFrame:
+    """Score all speeds of the numbered rules in one chain. A rule's trend is the mean of its own scores."""
+    all_speeds = replace(rules[min(rules)], speeds=_speeds(rules.values()))
+    names = {number: "_".join(["position", *rule.scores]) for number, rule in rules.items()}
+    positions = {names[number]: position_size(mean_present(rule.scores)) for number, rule in rules.items()}
+    days = signals.with_signals(observations, all_speeds).withColumns(positions)
+    days = _with_sigmas(days.select(*observations.columns, *positions), rules.values())
+    books = [
+        Book({"rule_no": number}, LAGGED.exposure(names[number], f"sigma_{rule.span}") * F.col("ret"))
+        for number, rule in rules.items()
+    ]
+    return strategy.equal_weight(days, books, dates=dates)
+
+
 def _yearly_choices(daily: DataFrame, rules: Sequence[TrendRule]) -> DataFrame:
     """A portfolio day counts towards its own year's return and towards the record of every later year."""
     year = F.year("trade_date")
