@@ -66,7 +66,8 @@ def trade_stored_models(
     """
     signals, outputs = SignalStore(spark, store).rows, Outputs(spark, output)
     linear, recurrent, assets = _both_families(outputs, logistic_models, lstm_models)
-    rows = stage(model_trading.holdout_trading_days(of_assets(signals, assets)), "features")
+    # Only the LSTMs need the training rows; the other readers open just the holdout's folder.
+    rows = stage(model_trading.holdout_trading_days(of_assets(signals, assets)), "features", partition_by="asset_split")
     returns = model_trading.beside_the_rule(_scored_holdout(linear, recurrent, rows), _MODEL)
     returns = outputs.write("strategy_returns", with_equity_curve(returns, "strat_ret", _MODEL_STRATEGY))
     return outputs.write("report", performance_report(returns, "strat_ret", _MODEL_STRATEGY))
